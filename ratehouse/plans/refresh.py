@@ -13,7 +13,7 @@ from ratehouse.operators.joins import lookup, not_matching
 from ratehouse.operators.keys import highest_key
 from ratehouse.operators.shapes import conform, stack
 from ratehouse.operators.snapshots import REQUEST
-from ratehouse.plans.currencies import bootstrap_currencies
+from ratehouse.plans.currencies import bootstrap_currencies, require_currencies
 from ratehouse.plans.loading import LOADED_SNAPSHOTS, append_snapshots
 from ratehouse.schemas import Table
 from ratehouse.scratch import freeze
@@ -31,10 +31,6 @@ FAILED_DAYS = Table(
 )
 
 
-class NoCurrenciesError(Exception):
-    """The currency dimension is empty, so a load would mark every day as done and store no rate."""
-
-
 def high_water_marks(star: Star) -> DataFrame:
     """Per `requested_base`, the last date that has facts. The warehouse needs no other record of progress."""
     by_base = star.with_dates(star.facts, "left").where("base_currency IS NOT NULL").groupBy("base_currency")
@@ -95,8 +91,8 @@ def refresh(
     daily one are the same job. Each base resumes after its last stored day.
     """
     warehouse = Warehouse.open(spark, location)
-    if not bootstrap_currencies(warehouse, pages):
-        raise NoCurrenciesError("The catalogue is empty or was refused, so no day was loaded.")
+    bootstrap_currencies(warehouse, pages)
+    require_currencies(warehouse)
     with warehouse.change() as change:
         finished_days = responses.where(f"requested_date <= DATE '{clock.yesterday}'")
         marked = lookup(finished_days, high_water_marks(Star(change.read)), ["requested_base"], "left")
@@ -107,6 +103,7 @@ def refresh(
 
 def backfill(warehouse: Warehouse, responses: DataFrame, start: date, clock: Clock) -> DataFrame:
     """Load every day from `start` through yesterday that a base lacks, gaps included; returns the new facts."""
+    require_currencies(warehouse)
     with warehouse.change() as change:
         in_range = responses.where(f"requested_date BETWEEN DATE '{start}' AND DATE '{clock.yesterday}'")
         stored = Star(change.read).stored_days(among=in_range.selectExpr("requested_date AS date")).toDF(*REQUEST)

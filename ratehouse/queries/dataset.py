@@ -1,12 +1,18 @@
 """What the queries share: the time at which a data set was taken, and places to write."""
 
-from pyspark.sql import SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.clock import Clock
+from ratehouse.plans.currencies import NoCurrenciesError
 from ratehouse.scratch import new_folder
 from ratehouse.sources.store import Store
 from ratehouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The default "now" of the queries that need one. The jobs themselves always take their clock as an argument.
 AS_OF = Clock.at("2002-01-08T12:00")
 
@@ -21,3 +27,12 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 def copy_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.copy_of(spark, folder, new_folder(spark, "warehouse"))
+
+
+def facts_loaded(warehouse: Warehouse, load: Callable[[], DataFrame]) -> DataFrame:
+    """The new facts that a load returns, or none if it stops for want of currencies."""
+    try:
+        return load()
+    except NoCurrenciesError as stop:
+        log.error("%s", stop)
+        return warehouse.facts_after(warehouse.highest_fact_id())

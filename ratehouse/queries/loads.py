@@ -1,6 +1,5 @@
 """Loading rates into the warehouse."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.operators import snapshots
 from ratehouse.plans import loading, refresh
-from ratehouse.queries.dataset import AS_OF, copy_warehouse
+from ratehouse.queries.dataset import AS_OF, copy_warehouse, facts_loaded
 from ratehouse.schemas import CATALOG_RESPONSES, DIM_DATE, SNAPSHOT_RESPONSES, STAGED_QUOTES
 from ratehouse.scratch import new_folder
 from ratehouse.sources.landing import Landing
 from ratehouse.sources.tables import read_star, read_table
 from ratehouse.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def initial_historical_load(spark: SparkSession, folder: str, clock: Clock = AS_OF) -> DataFrame:
     """Build a new warehouse from the catalogue and all snapshots since 1996; returns its facts."""
@@ -30,7 +27,8 @@ def incremental_refresh(spark: SparkSession, folder: str, clock: Clock = AS_OF)
 
 def backfill_date_range(spark: SparkSession, folder: str, start: date = HISTORY_START, clock: Clock = AS_OF) -> DataFrame:
     """Load every day since `start` that a base lacks, gaps included; returns the new facts."""
-    return refresh.backfill(copy_warehouse(spark, folder), read_table(spark, folder, SNAPSHOT_RESPONSES), start, clock)
+    warehouse, responses = copy_warehouse(spark, folder), read_table(spark, folder, SNAPSHOT_RESPONSES)
+    return facts_loaded(warehouse, lambda: refresh.backfill(warehouse, responses, start, clock))
 
 
 def quarantine_failed_days(spark: SparkSession, folder: str, clock: Clock = AS_OF) -> DataFrame:
@@ -72,8 +70,4 @@ def load_fact_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def _refresh(spark: SparkSession, folder: str, location: str, clock: Clock) -> DataFrame:
     responses, pages = read_table(spark, folder, SNAPSHOT_RESPONSES), read_table(spark, folder, CATALOG_RESPONSES)
-    try:
-        return refresh.refresh(spark, responses, pages, location, clock)
-    except refresh.NoCurrenciesError as stop:
-        log.error("%s", stop)
-        return Warehouse(spark, location).facts_after(0).where("false")
+    return facts_loaded(Warehouse(spark, location), lambda: refresh.refresh(spark, responses, pages, location, clock))

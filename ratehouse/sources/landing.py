@@ -46,24 +46,33 @@ class Landing:
         return self.spark.read.schema(ddl(columns)).parquet(self.path(table))
 
 
-def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses from documents saved one per file, as `requested_base=USD/requested_date=2001-12-24/*.json`."""
-    files = _whole_files(spark, folder, "requested_base string, requested_date date")
-    return files.select(*SNAPSHOT_RESPONSES.columns)
-
-
-def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalogue pages from documents saved one per file, as `fetch_date=2002-01-08/*.json`."""
-    return _whole_files(spark, folder, "fetch_date date").select(*CATALOG_RESPONSES.columns)
-
-
-def _whole_files(spark: SparkSession, folder: str, folder_columns: str) -> DataFrame:
-    """A file's id is a hash of its path and text, so it is the same in every run until the file is corrected."""
-    files = spark.read.schema(f"body string, {folder_columns}").text(folder, wholetext=True, pathGlobFilter="*.json")
-    return files.withColumns(
-        {
-            "response_id": F.xxhash64("_metadata.file_path", "body"),
-            "fetched_at": F.col("_metadata.file_modification_time"),
-            "error": F.lit(None).cast("string"),
-        }
-    )
+class DocumentFolder:
+    """Documents that another tool saved one per file, read as responses.
+
+    They lie in `catalog/fetch_date=2002-01-08/*.json` and
+    `snapshots/requested_base=USD/requested_date=2001-12-24/*.json`.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self._folder = Folder(spark, location)
+
+    def catalog(self) -> DataFrame:
+        return self._read(CATALOG_RESPONSES, "catalog", "fetch_date date")
+
+    def snapshots(self) -> DataFrame:
+        return self._read(SNAPSHOT_RESPONSES, "snapshots", "requested_base string, requested_date date")
+
+    def _read(self, table: Table, name: str, folder_columns: str) -> DataFrame:
+        """A file's id is a hash of its path and text, so it is the same in every run until the file is corrected."""
+        if not self._folder.exists(name):
+            return no_rows(self.spark, table.columns)
+        reader = self.spark.read.schema(f"body string, {folder_columns}")
+        files = reader.text(f"{self._folder.path}/{name}", wholetext=True, pathGlobFilter="*.json")
+        responses = files.selectExpr(
+            "*",
+            "xxhash64(_metadata.file_path, body) AS response_id",
+            "_metadata.file_modification_time AS fetched_at",
+            "string(NULL) AS error",
+        )
+        return responses.select(*table.columns)

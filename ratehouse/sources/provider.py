@@ -81,16 +81,17 @@ class Connection:
         url = template.format(**{name: quote(value, safe="") for name, value in fields.items()})
         for attempt in range(provider.attempts):
             self._wait_for_turn()
+            sent_at = datetime.now(UTC)
             try:
                 body = provider.download(url, provider.timeout_seconds)
             except (OSError, HTTPException, ValueError) as failure:
-                yield Attempt(datetime.now(UTC), None, _describe(failure))
+                yield Attempt(sent_at, None, _describe(failure))
                 if isinstance(failure, HTTPError) and failure.code not in PASSING_STATUSES:
                     return
                 pause = max(provider.retry_seconds * 2**attempt, _requested_pause(failure))
                 self._next_turn = max(self._next_turn, time.monotonic() + pause)
             else:
-                yield Attempt(datetime.now(UTC), self._without_key(body), None)
+                yield Attempt(sent_at, self._without_key(body), None)
                 return
 
     def _wait_for_turn(self) -> None:
