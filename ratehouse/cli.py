@@ -12,6 +12,7 @@ from ratehouse.analytics import monitoring, reports
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.operators.constraints import IntegrityError
 from ratehouse.plans import currencies, facts, refresh, upkeep
+from ratehouse.plans.outline import outlined_star
 from ratehouse.schemas import SNAPSHOT_RESPONSES
 from ratehouse.session import start_session
 from ratehouse.sources.landing import DocumentFolder, Landing
@@ -49,7 +50,9 @@ def run_fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
         connections=args.connections,
     )
     landing = Landing(warehouse.spark, args.landing)
-    landed = refresh.fetch_pending(warehouse.star(), provider, landing, args.now, args.bases, args.start)
+    with warehouse.change() as change:
+        star = outlined_star(change)
+    landed = refresh.fetch_pending(star, provider, landing, args.now, args.bases, args.start)
     log.info("Landed %d responses, %d of them errors.", *landed.selectExpr("count(*)", "count(error)").first())
 
 
@@ -91,7 +94,7 @@ def run_deduplicate(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def run_compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the small fact files that daily loads leave."""
-    upkeep.compact_facts(warehouse)
+    upkeep.compact_facts(warehouse, everything=args.all)
 
 
 def run_export(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -146,7 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("currencies", run_currencies, sourced)
     command("quarantine", run_quarantine, sourced, timed, shown)
     command("deduplicate", run_deduplicate)
-    command("compact", run_compact)
+    command("compact", run_compact).add_argument("--all", action="store_true", help="sort the large files anew too")
     command("export", run_export).add_argument("target", help="the folder to publish in")
     report = command("report", run_report, timed, shown)
     report.add_argument("name", choices=REPORTS)

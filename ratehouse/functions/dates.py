@@ -13,8 +13,9 @@ def parse_iso_date(text: str, fallback: str) -> Column:
              WHEN {text} RLIKE r'{ISO_DATE}' THEN try_cast({text} AS date) END""")
 
 
-def iso_text(day: Column | str) -> Column:
-    return F.date_format(day, "yyyy-MM-dd")
+def iso_text(day: str) -> Column:
+    """A date as yyyy-MM-dd."""
+    return F.expr(f"string({day})")
 
 
 def date_parts(day: Column | str) -> list[Column]:

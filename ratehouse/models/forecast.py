@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.models.history import DEFAULT_MOVE, returns_with_history
 from ratehouse.operators.series import SERIES
+from ratehouse.scratch import freeze
 from ratehouse.star import Star
 
 CLIP_IN_TYPICAL_MOVES = 4
@@ -42,12 +43,18 @@ def examples(star: Star) -> DataFrame:
 
 
 def train(past: DataFrame) -> LinearRegressionModel:
-    """Fit the share of a day's move that carries on into the next, in one pass over the examples."""
-    # One imagined move that did not carry on, so that with no history the forecast is "no change".
-    prior = past.sparkSession.sql(f"SELECT {DEFAULT_MOVE}D AS momentum, 0D AS label, {1 / DEFAULT_MOVE}D AS weight")
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-    observed = past.where("momentum != 0").select(*prior.columns)
-    return regression.fit(_with_features(observed.union(prior).union(prior.withColumn("momentum", F.negative("momentum")))))
+    """Fit the share of a day's move that carries on into the next.
+
+    One pass pools the examples by momentum, to a hundredth of a percent; the regression sees only the pools.
+    """
+    # One imagined rise and one fall that did not carry on, so that with no history the forecast is "no change".
+    prior = past.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"explode(array({DEFAULT_MOVE}D, -{DEFAULT_MOVE}D)) AS momentum", "0D AS label", f"{1 / DEFAULT_MOVE}D AS weight"
+    )
+    pools = past.select(*prior.columns).union(prior).groupBy(F.expr("rint(momentum * 1e4) / 1e4 AS momentum")).agg(
+        F.expr("sum(weight * label) / sum(weight) AS label"), F.expr("sum(weight) AS weight")
+    )
+    return LinearRegression(weightCol="weight", fitIntercept=False, solver="normal").fit(_with_features(freeze(pools)))
 
 
 def predict(model: LinearRegressionModel, days: DataFrame) -> DataFrame:

@@ -13,17 +13,24 @@ MOVE_CAP = 0.05
 DEFAULT_MOVE = 0.01
 
 # How many earlier returns each mean move covers.
-MOVE_SPANS = {"recent_move": "5", "typical_move": "20", "lifetime_move": "UNBOUNDED"}
+MOVE_SPANS = {"recent_move": 5, "typical_move": 20, "yearly_move": 365}
 
 
 def returns_with_history(star: Star) -> DataFrame:
-    """Every return with its series' mean moves so far and `last_return`, that of the day before (0 if missing)."""
-    move = f"least(abs(log_return), {MOVE_CAP}D)"
-    return series.returns(series.points(star)).selectExpr(
-        "*",
+    """Every return with its series' mean moves so far and `last_return`, that of the day before (0 if missing).
+
+    Each mean is the difference of two running totals, so its cost does not depend on its span.
+    """
+    earlier = f"OVER ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    totals = series.returns(series.points(star)).selectExpr(
+        "*", f"count(*) {earlier} AS moves", f"sum(least(abs(log_return), {MOVE_CAP}D)) {earlier} AS moved"
+    )
+
+    def mean_move(span: int) -> str:
+        return f"if(moves = 0, {DEFAULT_MOVE}D, (moved - coalesce(lag(moved, {span}) OVER ({BY_DATE}), 0)) / least(moves, {span}))"
+
+    return totals.selectExpr(
+        "* EXCEPT (moves, moved)",
         f"if(lag(date) OVER ({BY_DATE}) = date - 1, lag(log_return) OVER ({BY_DATE}), 0) AS last_return",
-        *(
-            f"coalesce(avg({move}) OVER ({BY_DATE} ROWS BETWEEN {span} PRECEDING AND 1 PRECEDING), {DEFAULT_MOVE}D) AS {name}"
-            for name, span in MOVE_SPANS.items()
-        ),
+        *(f"{mean_move(span)} AS {name}" for name, span in MOVE_SPANS.items()),
     )

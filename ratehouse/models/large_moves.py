@@ -3,11 +3,12 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.models.history import MOVE_CAP, MOVE_SPANS, returns_with_history
 from ratehouse.operators.series import SERIES
+from ratehouse.scratch import freeze
 from ratehouse.star import Star
 
 # Added to a mean move before its logarithm is taken, since that of a pegged series is 0.
@@ -20,26 +21,32 @@ def examples(star: Star, threshold: float = 0.01) -> DataFrame:
 
 
 def train(past: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression on the logarithms of the mean moves."""
+    """Fit a logistic regression on the logarithms of the mean moves.
+
+    One pass counts the examples on a grid of at most 41 steps per feature. The optimizer then iterates over
+    those counts, whose number does not grow with the data.
+    """
     # One imagined calm day and one wild one, so that a history with only one outcome, or none, still gives a model.
     prior = past.sparkSession.range(2, numPartitions=1).selectExpr(
         "id = 1 AS is_large", *(f"id * {MOVE_CAP}D AS {name}" for name in MOVE_SPANS)
     )
-    labelled = past.select(*prior.columns).union(prior).selectExpr("*", "double(is_large) AS label")
-    return LogisticRegression(regParam=1e-4, tol=1e-4).fit(_with_features(labelled))
+    on_grid = ((F.rint(_log_move(name) * 10) / 10).alias(name) for name in MOVE_SPANS)
+    cells = past.select(*prior.columns).union(prior).groupBy(F.expr("double(is_large) AS label"), *on_grid).count()
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)
+    return regression.fit(freeze(cells).withColumn("features", array_to_vector(F.array(*MOVE_SPANS))))
 
 
 def predict(model: LogisticRegressionModel, days: DataFrame) -> DataFrame:
     """Each example's `is_large` beside the `probability` that the model gave it."""
-    scored = model.transform(_with_features(days))
+    scored = model.transform(days.withColumn("features", array_to_vector(F.array(*map(_log_move, MOVE_SPANS)))))
     return scored.select(*SERIES, "date", "is_large", vector_to_array("probability")[1].alias("probability"))
 
 
 def area_under_roc(predictions: DataFrame) -> float:
-    """The chance that a large move was given a higher probability than a small one."""
-    labelled = predictions.selectExpr("probability", "double(is_large) AS label")
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+    """The chance that a large move was given a higher probability than a small one, to four decimals of it."""
+    counts = predictions.groupBy(F.expr("rint(probability * 1e4) AS score"), F.expr("double(is_large) AS label")).count()
+    return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(counts)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*(F.expr(f"ln({name} + {MIN_MOVE}D)") for name in MOVE_SPANS))))
+def _log_move(name: str) -> Column:
+    return F.expr(f"ln({name} + {MIN_MOVE}D)")

@@ -52,8 +52,7 @@ def _fit_in_task(edges: pa.Table, anchor: str) -> pa.Table:
         level, residual = level + step * direction, residual - step * effect
         previous, misfit = misfit, residual @ (residual / degree)
         direction = residual / degree + misfit / previous * direction
-    fitted = pa.table({"date": pa.repeat(edges["date"][0], graph.size), "currency_code": graph.codes, "rate": np.exp(level)})
-    return fitted.filter(is_free)
+    return graph.table(rate=np.exp(level)).filter(is_free)
 
 
 def _fit_across_cluster(edges: DataFrame, anchor: str) -> DataFrame:

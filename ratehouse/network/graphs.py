@@ -50,9 +50,10 @@ def solve_by_day(
 
 
 class TaskGraph:
-    """Edges within one task, with the codes numbered in bytewise order."""
+    """One day's edges within a task, with the codes numbered in bytewise order."""
 
     def __init__(self, edges: pa.Table):
+        self.date = edges["date"][0]
         self.codes = pa.chunked_array(edges["source"].chunks + edges["target"].chunks).unique().sort()
         self.size = len(self.codes)
         self.source, self.target = (pc.index_in(edges[end], self.codes).to_numpy() for end in ("source", "target"))
@@ -61,6 +62,10 @@ class TaskGraph:
         """The code's number, or nothing if the graph lacks it."""
         return np.flatnonzero(pc.equal(self.codes, code))
 
+    def table(self, **columns: np.ndarray | pa.Array) -> pa.Table:
+        """One row per node: the `date`, its `currency_code` and the given values."""
+        return pa.table({"date": pa.repeat(self.date, self.size), "currency_code": self.codes, **columns})
+
 
 def edges_by_node(source: np.ndarray, size: int) -> Callable[[np.ndarray], np.ndarray]:
     """An index that lists the edges leaving some nodes, node by node and then in their given order."""

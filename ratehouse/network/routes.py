@@ -5,14 +5,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.network.graphs import MAX_TASK_EDGES, TaskGraph, both_ways, edges_by_node, rate_edges, solve_by_day
+from ratehouse.network.graphs import MAX_TASK_EDGES, TaskGraph, both_ways, edges_by_node, solve_by_day
 from ratehouse.operators.joins import lookup
 from ratehouse.operators.shapes import stack
-from ratehouse.scratch import freeze, freeze_as_table
+from ratehouse.scratch import freeze_as_table
 from ratehouse.star import Star
 
 NODE = ["date", "currency_code"]
 DERIVED_SCHEMA = "date date, currency_code string, hops int, via string, rate double"
+BEST_SCHEMA = "date date, currency_code string, best_rate double, direct_rate double"
 
 
 def derived_rates(star: Star, anchor: str = "USD", max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
@@ -30,21 +31,21 @@ def derived_rates(star: Star, anchor: str = "USD", max_task_edges: int = MAX_TAS
     )
 
 
-def best_rates(star: Star, anchor: str = "USD", max_exchanges: int = 4) -> DataFrame:
-    """The most of each code that one unit of the anchor buys each day in up to `max_exchanges`, beside the direct rate.
+def best_rates(
+    star: Star, anchor: str = "USD", max_exchanges: int = 4, max_task_edges: int = MAX_TASK_EDGES
+) -> DataFrame:
+    """The most of each code that one unit of the anchor buys each day in up to `max_exchanges`, and the direct rate.
 
     Only the best amount of each code goes on to the next exchange, so routes are never listed.
     """
-    edges = freeze(rate_edges(star).where("source != target"))
-    direct = edges.where(F.col("source") == anchor).selectExpr("date", "target", "rate AS best_rate", "rate AS direct_rate")
-    best = direct
-    for _ in range(max_exchanges - 1):
-        held = best.selectExpr("date", "target AS source", "best_rate")
-        onward = lookup(edges, held, ["date", "source"]).selectExpr("date", "target", "best_rate * rate", "NULL")
-        best = direct.union(onward).groupBy("date", "target").agg(
-            F.expr("max(best_rate) AS best_rate"), F.expr("max(direct_rate) AS direct_rate")
-        )
-    return best.where(F.col("target") != anchor).withColumnRenamed("target", "currency_code")
+    best = solve_by_day(
+        star,
+        BEST_SCHEMA,
+        lambda edges: _best_in_task(edges, anchor, max_exchanges),
+        lambda edges: _best_across_cluster(edges, anchor, max_exchanges),
+        max_task_edges,
+    )
+    return best.where(F.col("currency_code") != anchor)
 
 
 def walk_in_task(graph: TaskGraph, quotes: np.ndarray, anchor: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,14 +87,10 @@ def walk_across_cluster(edges: DataFrame, anchor: str) -> DataFrame:
 def _derive_in_task(edges: pa.Table, anchor: str) -> pa.Table:
     graph = TaskGraph(edges)
     hops, via, rate = walk_in_task(graph, edges["rate"].to_numpy(), anchor)
-    derived = pa.table(
-        {
-            "date": pa.repeat(edges["date"][0], graph.size),
-            "currency_code": graph.codes,
-            "hops": pa.array(hops, mask=hops < 0),
-            "via": graph.codes.take(pa.array(via, mask=via < 0)),
-            "rate": pa.array(rate, mask=hops < 0),
-        }
+    derived = graph.table(
+        hops=pa.array(hops, mask=hops < 0),
+        via=graph.codes.take(pa.array(via, mask=via < 0)),
+        rate=pa.array(rate, mask=hops < 0),
     )
     is_link = graph.source != graph.target
     return derived.take(np.union1d(graph.source[is_link], graph.target[is_link]))
@@ -102,3 +99,28 @@ def _derive_in_task(edges: pa.Table, anchor: str) -> pa.Table:
 def _derive_across_cluster(edges: DataFrame, anchor: str) -> DataFrame:
     linked = both_ways(edges).selectExpr("date", "source AS currency_code").distinct()
     return linked.join(walk_across_cluster(edges, anchor), NODE, "left")
+
+
+def _best_in_task(edges: pa.Table, anchor: str, max_exchanges: int) -> pa.Table:
+    """NaN stands for "no route", which `fmax` ignores."""
+    graph = TaskGraph(edges)
+    rate = np.where(graph.source == graph.target, np.nan, edges["rate"])
+    is_direct, direct = np.isin(graph.source, graph.nodes_named(anchor)), np.full(graph.size, np.nan)
+    direct[graph.target[is_direct]] = rate[is_direct]
+    best = direct.copy()
+    for _ in range(max_exchanges - 1):
+        np.fmax.at(best, graph.target, best[graph.source] * rate)
+    found = graph.table(best_rate=best, direct_rate=pa.array(direct, mask=np.isnan(direct)))
+    return found.filter(~np.isnan(best))
+
+
+def _best_across_cluster(edges: DataFrame, anchor: str, max_exchanges: int) -> DataFrame:
+    edges = edges.where("source != target").withColumnRenamed("target", "currency_code")
+    best = direct = edges.where(F.col("source") == anchor).selectExpr(*NODE, "rate AS best_rate", "rate AS direct_rate")
+    for _ in range(max_exchanges - 1):
+        held = best.selectExpr("date", "currency_code AS source", "best_rate")
+        onward = lookup(edges, held, ["date", "source"]).selectExpr(*NODE, "best_rate * rate", "NULL")
+        best = direct.union(onward).groupBy(*NODE).agg(
+            F.expr("max(best_rate) AS best_rate"), F.expr("max(direct_rate) AS direct_rate")
+        )
+    return best

@@ -27,15 +27,19 @@ def usable_facts(star: Star) -> DataFrame:
 
 def points(star: Star) -> DataFrame:
     """(`base_currency`, `currency_id`, `date`, `rate`, `fact_id`), one row per series and day."""
-    return _first_per_day(usable_facts(star), SERIES)
+    return _first_per_day(usable_facts(star))
 
 
 def points_to(star: Star, codes: Sequence[str]) -> DataFrame:
-    """The points of a few currencies, with their `currency_code`. Other facts are dropped before any shuffle."""
-    # Short codes are unique, so the limit removes nothing; it tells Spark how small this side is.
-    chosen = star.currencies.where(F.col("short_code").isin(list(codes))).limit(len(codes))
-    facts = usable_facts(star).join(chosen.selectExpr("currency_id", "short_code AS currency_code"), "currency_id")
-    return _first_per_day(facts, [*SERIES, "currency_code"])
+    """The points of a few currencies, with their `currency_code`.
+
+    Their ids, one per code, are looked up first. That needs no join on what are the hottest of all keys, and it
+    lets the scan skip other currencies' facts.
+    """
+    code_of = dict(star.currencies.where(F.col("short_code").isin(*codes)).select("currency_id", "short_code").collect())
+    facts = usable_facts(star).where(F.col("currency_id").isin(list(code_of)))
+    names = (F.when(F.expr(f"currency_id = {currency_id}"), code) for currency_id, code in code_of.items())
+    return _first_per_day(facts).withColumn("currency_code", F.coalesce(*names, F.expr("string(NULL)")))
 
 
 def coded_points(star: Star) -> DataFrame:
@@ -73,5 +77,5 @@ def without_self_quotes(rows: DataFrame, star: Star) -> DataFrame:
     return lookup(rows, own, SERIES, "left_anti")
 
 
-def _first_per_day(facts: DataFrame, series: Sequence[str]) -> DataFrame:
-    return facts.groupBy(*series, "date").agg(F.expr("min_by(rate, fact_id) AS rate"), F.expr("min(fact_id) AS fact_id"))
+def _first_per_day(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(*SERIES, "date").agg(F.expr("min_by(rate, fact_id) AS rate"), F.expr("min(fact_id) AS fact_id"))

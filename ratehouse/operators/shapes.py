@@ -1,4 +1,4 @@
-"""Fitting rows to a table's columns."""
+"""Stacking, spreading and fitting rows to a table's columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -20,6 +20,14 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are small but about to cause much work out to all tasks, by a key that does not repeat.
+
+    Adaptive execution judges by bytes, and would otherwise give them to only a few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the named columns, in order: missing ones are added as typed nulls and others are dropped."""
     present = set(rows.columns)

@@ -11,12 +11,14 @@ from ratehouse.functions.dates import each_day, parse_iso_date
 from ratehouse.functions.json_values import distinct_entries, json_number, json_object, typed_value
 from ratehouse.operators.joins import not_matching
 from ratehouse.operators.quotes import DAY, known_quotes
+from ratehouse.operators.shapes import spread
 
 # Rates are read as text because one quoted number would otherwise void the whole map. The variants keep
 # the JSON kind of a value, which tells the text "5" from the number 5.
 DOCUMENT_SCHEMA = "base variant, date string, timestamp variant, rates map<string, string>"
 
 REQUEST = ["requested_base", "requested_date"]
+RESPONSE = ["response_id", *REQUEST, "body", "error"]
 
 # Which of several valid documents for one base and day is loaded: the least by these columns.
 EARLIEST_REQUEST = ("requested_date", "response_id")
@@ -28,14 +30,13 @@ def read_fields(responses: DataFrame) -> DataFrame:
 
     `fault` is `fetch_failed`, `malformed_json` or `no_rates` where there is nothing to unpack, else null.
     """
-    answers = responses.selectExpr("response_id", *REQUEST, "if(error IS NULL, body, NULL) AS body").distinct()
+    document = json_object("if(error IS NULL, body, NULL)", DOCUMENT_SCHEMA)
     # Behind a generator the body is parsed once; in a projection it would be parsed again for every filter.
-    parsed = answers.withColumn("document", F.explode(F.array(json_object("body", DOCUMENT_SCHEMA))))
+    parsed = responses.select(*RESPONSE).distinct().withColumn("document", F.explode(F.array(document)))
     return parsed.select(
-        "response_id",
-        *REQUEST,
+        *RESPONSE,
         F.expr("""
-            CASE WHEN body IS NULL THEN 'fetch_failed'
+            CASE WHEN error IS NOT NULL OR body IS NULL THEN 'fetch_failed'
                  WHEN document IS NULL THEN 'malformed_json'
                  WHEN document.rates IS NULL OR size(document.rates) = 0 THEN 'no_rates'
             END AS fault"""),
@@ -62,8 +63,7 @@ def parse_documents(responses: DataFrame, clock: Clock) -> DataFrame:
     )
     fields = read_fields(responses).withColumns({"date": parse_iso_date("date_text", "requested_date"), "quotes": quotes})
     return fields.selectExpr(
-        "response_id",
-        *REQUEST,
+        *RESPONSE,
         "coalesce(fault, if(date IS NULL, 'bad_date', NULL)) AS fault",
         "base_currency",
         "date",
@@ -116,7 +116,7 @@ def answer_per_day(responses: DataFrame, bases: DataFrame, first: date, last: da
         F.expr("min_by(body, response_id) FILTER (WHERE error IS NULL AND body IS NOT NULL) AS body"),
         F.expr("max_by(error, response_id) FILTER (WHERE error IS NOT NULL) AS error"),
     )
-    wanted = bases.select("requested_base", each_day(F.lit(first), F.lit(last)).alias("requested_date"))
+    wanted = spread(bases, "requested_base").select("requested_base", each_day(F.lit(first), F.lit(last)).alias("requested_date"))
     return wanted.join(answers, REQUEST, "left").selectExpr(
         *REQUEST, "body", "if(body IS NULL, coalesce(error, 'missing'), NULL) AS error"
     )

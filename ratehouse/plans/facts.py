@@ -9,7 +9,7 @@ from ratehouse.operators.keys import highest_key
 from ratehouse.operators.quotes import latest_corrections, with_fact_id
 from ratehouse.operators.shapes import stack
 from ratehouse.schemas import FACTS, STAGED_FACTS, Table
-from ratehouse.scratch import freeze, freeze_as_table
+from ratehouse.scratch import freeze_as_table
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.star import Star
 
@@ -66,11 +66,11 @@ def merge_corrections(warehouse: Warehouse, staged: DataFrame) -> None:
     """
     with warehouse.change() as change:
         star = Star(change.read)
-        corrections = freeze(latest_corrections(staged, star.dates, star.currencies))
+        corrections = freeze_as_table(latest_corrections(staged, star.dates, star.currencies))
         in_reach = star.facts.where(F.col("date_id") >= corrections.agg(F.min("date_id")).scalar())
         stored = in_reach.selectExpr(*GRAIN, "fact_id", "struct(rate, timestamp) AS stored_value")
         revised = lookup(stored, corrections, GRAIN)
-        paired = freeze(revised.withColumn("differs", F.expr("stored_value IS DISTINCT FROM struct(rate, timestamp)")))
+        paired = freeze_as_table(revised.withColumn("differs", F.expr("stored_value IS DISTINCT FROM struct(rate, timestamp)")))
         late = corrections.join(paired.select(*GRAIN).distinct(), GRAIN, "left_anti")
         inserted = with_fact_id(late, highest_key(star.facts, "fact_id").first().highest_key, within_day="currency_id")
         change.upsert(FACTS, stack(rows.select(*FACTS.columns) for rows in (paired.where("differs"), inserted)))
@@ -80,7 +80,7 @@ def repeated_facts(facts: DataFrame) -> DataFrame:
     """The facts that repeat an earlier one's base, day and currency. Facts without a base never do."""
     groups = facts.where("base_currency IS NOT NULL").groupBy(*GRAIN)
     repeated = groups.agg(F.expr("min(fact_id) AS first_id"), F.expr("count(*) AS copies")).where("copies > 1")
-    return lookup(facts, repeated, GRAIN).where("fact_id > first_id").select(*facts.columns)
+    return lookup(facts, freeze_as_table(repeated), GRAIN).where("fact_id > first_id").select(*facts.columns)
 
 
 def deduplicate(warehouse: Warehouse) -> None:

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.clock import HISTORY_START, Clock
+from ratehouse.concurrency import together
 from ratehouse.functions.dates import each_day, iso_text
-from ratehouse.operators import snapshots
 from ratehouse.operators.joins import lookup, not_matching
 from ratehouse.operators.keys import highest_key
-from ratehouse.operators.shapes import conform, stack
+from ratehouse.operators.shapes import conform, spread, stack
 from ratehouse.operators.snapshots import REQUEST
 from ratehouse.plans.currencies import bootstrap_currencies, require_currencies
-from ratehouse.plans.loading import LOADED_SNAPSHOTS, append_snapshots
+from ratehouse.plans.loading import append_snapshots, new_documents, rejections
+from ratehouse.plans.outline import outlined_star
 from ratehouse.schemas import Table
-from ratehouse.scratch import freeze
+from ratehouse.scratch import freeze_as_table
 from ratehouse.sources.landing import Landing
 from ratehouse.sources.provider import Provider, fetch_catalog, fetch_snapshots
 from ratehouse.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def resume_dates(marks: DataFrame, start: date = HISTORY_START) -> DataFrame:
 def days_to_request(marks: DataFrame, clock: Clock, start: date = HISTORY_START) -> DataFrame:
     """One row per base and day from its resume date through yesterday. Gaps below a mark are not listed."""
     requested_date = each_day(F.col("resume_date"), F.lit(clock.yesterday))
-    days = resume_dates(marks, start).withColumn("requested_date", requested_date)
+    days = resume_dates(spread(marks, "requested_base"), start).withColumn("requested_date", requested_date)
     return days.select(*REQUEST, iso_text("requested_date").alias("request_text"), "high_water_mark")
 
 
@@ -95,7 +96,7 @@ def refresh(
     require_currencies(warehouse)
     with warehouse.change() as change:
         finished_days = responses.where(f"requested_date <= DATE '{clock.yesterday}'")
-        marked = lookup(finished_days, high_water_marks(Star(change.read)), ["requested_base"], "left")
+        marked = lookup(finished_days, high_water_marks(outlined_star(change)), ["requested_base"], "left")
         due = resume_dates(marked, start).where("requested_date >= resume_date")
         highest_before = append_snapshots(change, due, clock)
     return warehouse.facts_after(highest_before)
@@ -106,7 +107,7 @@ def backfill(warehouse: Warehouse, responses: DataFrame, start: date, clock: Clo
     require_currencies(warehouse)
     with warehouse.change() as change:
         in_range = responses.where(f"requested_date BETWEEN DATE '{start}' AND DATE '{clock.yesterday}'")
-        stored = Star(change.read).stored_days(among=in_range.selectExpr("requested_date AS date")).toDF(*REQUEST)
+        stored = outlined_star(change).stored_days(among=in_range.selectExpr("requested_date AS date")).toDF(*REQUEST)
         highest_before = append_snapshots(change, not_matching(in_range, stored, REQUEST), clock)
     return warehouse.facts_after(highest_before)
 
@@ -117,13 +118,13 @@ def quarantine(warehouse: Warehouse, responses: DataFrame, clock: Clock, start:
     Nothing is loaded. The table is replaced, so it always shows what is wrong now; it is returned as read back.
     """
     with warehouse.change() as change:
-        star, loaded = Star(change.read), change.read(LOADED_SNAPSHOTS)
-        unseen = responses.join(loaded, "response_id", "left_anti")
-        documents = freeze(snapshots.parse_documents(unseen, clock).drop("quotes"))
-        taken_days = star.stored_days().unionByName(loaded.drop("response_id"))
-        reasons = snapshots.rejections(documents, star.currencies, taken_days)
-        refused = lookup(responses, reasons, ["response_id"]).groupBy(*FAILED_DAYS.key).agg(
-            F.expr("count(DISTINCT response_id) AS responses"), F.expr("min_by(body, response_id) AS body")
+        star, documents = together(
+            change.spark,
+            lambda: outlined_star(change),
+            lambda: freeze_as_table(new_documents(change, responses, clock).drop("quotes")),
+        )
+        refused = documents.join(rejections(change, documents), "response_id").groupBy(*FAILED_DAYS.key).agg(
+            F.expr("count(*) AS responses"), F.expr("min_by(body, response_id) AS body")
         )
         asked = responses.select(*REQUEST).distinct()
         marks = asked.select("requested_base").distinct().join(high_water_marks(star), "requested_base", "left")

@@ -19,6 +19,7 @@ from ratehouse.star import Star
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
+MIN_FILE_BYTES = 2**20
 
 # Compacted facts are in this order, so that filters on a day or a currency skip most row groups.
 CLUSTERING = ["date_id", "currency_id", "fact_id"]
@@ -71,18 +72,24 @@ def describe_columns(star: Star) -> DataFrame:
     return stack(map(describe, STAR_TABLES))
 
 
-def compact_facts(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> FileCounts:
-    """Rewrite the fact files of under half the target size into fewer, sorted ones. Larger files are not read."""
+def compact_facts(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES, everything: bool = False) -> FileCounts:
+    """Rewrite the fact files of under half the target size into fewer, sorted ones.
+
+    Larger files are not read, unless `everything` is to be sorted anew, as may pay after a very large merge.
+    """
     with warehouse.change() as change:
         if not change.paths(FACTS):
             return FileCounts(0, 0)
         listing = change.spark.read.format("binaryFile").load(change.paths(FACTS))
         sizes = {path_of(uri): size for uri, size in listing.select("_metadata.file_path", "length").collect()}
-        small = {path: size for path, size in sizes.items() if size < target_bytes / 2}
-        wanted = math.ceil(sum(small.values()) / target_bytes)
-        if wanted < len(small):
-            merged = change.read(FACTS, small).repartitionByRange(wanted, *CLUSTERING).sortWithinPartitions(*CLUSTERING)
-            change.replace_files(FACTS, small, merged)
+        chosen = {path: size for path, size in sizes.items() if everything or size < target_bytes / 2}
+        total = sum(chosen.values())
+        # Rather than leave cores idle, a small table settles for smaller files.
+        shared_out = min(change.spark.sparkContext.defaultParallelism, total // MIN_FILE_BYTES, len(chosen) // 3)
+        wanted = max(math.ceil(total / target_bytes), shared_out)
+        if everything or wanted < len(chosen):
+            ranges = change.read(FACTS, chosen).repartitionByRange(wanted, *CLUSTERING)
+            change.replace_files(FACTS, chosen, ranges.sortWithinPartitions(*CLUSTERING))
         counts = FileCounts(len(sizes), len(change.read(FACTS).inputFiles()))
     log.info("Compacted %s from %d files to %d.", FACTS.name, *counts)
     return counts

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.operators.joins import matching, not_matching
 from ratehouse.schemas import Table, ddl, quoted
-from ratehouse.scratch import freeze
+from ratehouse.scratch import freeze_as_table
 from ratehouse.sources.files import Folder, path_of
 from ratehouse.sources.tables import no_rows
 
@@ -63,7 +63,7 @@ class Change:
         self.spark = store.spark
         self._folder = store.folder
         self._version = store.version()
-        empty = json.dumps({"tables": {}, "applied": []})
+        empty = json.dumps({"tables": {}, "notes": {}})
         self._committed = self._folder.read_text(COMMIT_NAME.format(self._version)) if self._version else empty
         self._state = json.loads(self._committed)
 
@@ -73,11 +73,17 @@ class Change:
             self._folder.publish_text(COMMIT_NAME.format(self._version + 1), state)
             self._version, self._committed = self._version + 1, state
 
+    @property
+    def notes(self) -> dict:
+        """Small JSON values that are committed together with the tables."""
+        return self._state["notes"]
+
     def claim(self, name: str) -> bool:
-        """Record that the input of this name is applied by this change; false if it was applied before."""
-        if name in self._state["applied"]:
+        """Note that the input of this name is applied by this change; false if it was applied before."""
+        applied = self.notes.setdefault("applied", [])
+        if name in applied:
             return False
-        self._state["applied"].append(name)
+        applied.append(name)
         return True
 
     def create(self, table: Table, paths: Sequence[str] = ()) -> None:
@@ -140,7 +146,7 @@ class Change:
         """Rewrite only the files that match `rows`, by key or `on` other columns, as `combine(their rows, rows)`."""
         files, on = [], on or table.key
         if self.paths(table):
-            rows = freeze(rows)
+            rows = freeze_as_table(rows)
             hits = matching(self.read(table).select(*on, "_metadata.file_path"), rows, on)
             files = [path_of(hit.file_path) for hit in hits.select("file_path").distinct().collect()]
         self.replace_files(table, files, combine(self.read(table, files), rows))
