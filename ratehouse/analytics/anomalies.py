@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.operators import series
 from ratehouse.operators.joins import lookup
-from ratehouse.operators.series import BY_DATE, SERIES
+from ratehouse.operators.series import BY_DATE, SERIES, SO_FAR
 from ratehouse.star import Star
 
 # Two ways to the same rate agree if they are within this fraction of each other.
@@ -15,7 +15,7 @@ TOLERANCE = 0.005
 def stale_runs(star: Star, min_points: int = 5) -> DataFrame:
     """Stretches of successive points with exactly the same rate, a sign of a frozen feed or a peg."""
     steps = series.with_previous(series.points(star))
-    numbered = steps.selectExpr("*", f"count_if(rate != previous_rate) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING) AS run")
+    numbered = steps.selectExpr("*", f"count_if(rate != previous_rate) {SO_FAR} AS run")
     runs = numbered.groupBy(*SERIES, "run").agg(
         F.expr("min(date) AS run_start"),
         F.expr("max(date) AS run_end"),
@@ -35,6 +35,28 @@ def spikes(star: Star, days: int = 5, min_points: int = 5, factor: float = 2.0)
     return judged.where(f"rate > median_rate * {factor}D OR rate < median_rate / {factor}D")
 
 
+def redenominations(star: Star, points: int = 3, slack: float = 0.1) -> DataFrame:
+    """The days on which a currency lost `zeros` for good; a negative number means that it gained some.
+
+    The `points` rates from that day on must all lie that many powers of ten below the `points` before it, give or
+    take `slack` of a power. A slipped decimal point comes back sooner, and inflation is too gradual.
+    """
+    before = f"OVER ({BY_DATE} ROWS BETWEEN {points} PRECEDING AND 1 PRECEDING)"
+    after = f"OVER ({BY_DATE} ROWS BETWEEN CURRENT ROW AND {points - 1} FOLLOWING)"
+    levels = series.with_previous(series.points(star)).selectExpr(
+        *SERIES,
+        "date",
+        "int(rint(log10(previous_rate) - log10(rate))) AS zeros",
+        "previous_rate",
+        "rate",
+        f"count(*) {before} + count(*) {after} AS points",
+        f"log10(min(rate) {before}) - log10(max(rate) {after}) AS least_fall",
+        f"log10(max(rate) {before}) - log10(min(rate) {after}) AS most_fall",
+    )
+    lasting = f"points = {2 * points} AND least_fall >= zeros - {slack}D AND most_fall <= zeros + {slack}D"
+    return levels.where(f"zeros != 0 AND {lasting}").drop("points", "least_fall", "most_fall")
+
+
 def inverse_check(star: Star, tolerance: float = TOLERANCE) -> DataFrame:
     """Each day's pairs of codes that quote each other, and whether going there and back gives about 1."""
     quotes = star.with_codes(series.usable_facts(star)).where("base_currency != currency_code")
@@ -53,11 +75,11 @@ def inverse_check(star: Star, tolerance: float = TOLERANCE) -> DataFrame:
 
 def triangular_check(star: Star, through: str = "USD", tolerance: float = TOLERANCE) -> DataFrame:
     """Direct quotes that disagree with the rate implied by the same day's quotes of the base `through`."""
-    hub = F.lit(through)
-    legs = star.with_codes(series.points(star).where(F.col("base_currency") == hub)).where(F.col("currency_code") != hub)
+    points = series.points(star)
+    legs = star.with_codes(points.where(F.col("base_currency") == through)).where(F.col("currency_code") != through)
     to_currency = legs.selectExpr("date", "currency_id", "currency_code", "rate AS hub_to_currency")
     to_base = legs.selectExpr("date", "currency_code AS base_currency", "rate AS hub_to_base")
-    triangles = lookup(lookup(series.points(star), to_base, ["date", "base_currency"]), to_currency, ["date", "currency_id"])
+    triangles = lookup(lookup(points, to_base, ["date", "base_currency"]), to_currency, ["date", "currency_id"])
     compared = triangles.where("base_currency != currency_code").selectExpr(
         "date", "base_currency", "currency_code", "rate", "hub_to_currency / hub_to_base AS implied_rate"
     )

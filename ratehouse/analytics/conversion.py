@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.analytics import trends
+from ratehouse.functions.codes import value_for_code
 from ratehouse.functions.rates import is_finite
 from ratehouse.operators import series
 from ratehouse.operators.joins import broadcast_calendar, lookup
@@ -24,16 +25,15 @@ MAX_DISPLAYED_RATE = 1e15
 def with_rates_as_of(
     rows: DataFrame, when: str, star: Star, codes: Sequence[str] = REPORTING_CURRENCIES, base: str = "USD"
 ) -> DataFrame:
-    """Each row once per code, with the `rate` from `base` in force on the day of its column `when`, and its `rate_date`.
+    """Each row once per code, with the `rate` from `base` in force at its column `when`, and its `rate_date`.
 
     Rates are carried forward onto a calendar with one row per day, which turns the as-of join into a broadcast
     lookup: the rows themselves are never shuffled. Days after the calendar's end take its last row.
     """
     points = series.points_to(star, codes).where(F.col("base_currency") == base)
     quotes = {f"quote_{i}": code for i, code in enumerate(codes)}
-    quote = F.expr("struct(date AS rate_date, rate)")
     quoted_days = points.groupBy("date").agg(
-        *(F.max(F.when(F.col("currency_code") == code, quote)).alias(name) for name, code in quotes.items())
+        *(value_for_code(code, "struct(date AS rate_date, rate)").alias(name) for name, code in quotes.items())
     )
     in_force = quoted_days.selectExpr(
         "sequence(date, coalesce(lead(date) OVER (ORDER BY date) - 1, date)) AS days",
@@ -43,7 +43,9 @@ def with_rates_as_of(
     day = F.when(F.isnotnull(when), F.least(F.to_date(when), calendar.agg(F.max("_day")).scalar()))
     matched = rows.withColumn("_day", day).join(broadcast_calendar(calendar), "_day", "left")
     per_code = (
-        F.struct(F.lit(code).alias("currency_code"), f"{name}.rate_date", f"{name}.rate") for name, code in quotes.items()
+        F.struct(
+            F.lit(code).alias("currency_code"), f"{name}.rate_date", f"{name}.rate"
+        ) for name, code in quotes.items()
     )
     return matched.select(*rows.columns, F.inline(F.array(*per_code)))
 
@@ -107,4 +109,5 @@ def display_amounts(star: Star) -> DataFrame:
     )
     grouped = "replace(format_number(whole + minor DIV minor_per_unit, 0), ',', separator)"
     fraction = "right(string(minor + minor_per_unit), places)"
-    return split.selectExpr("fact_id", "currency_id", f"concat(prefix, {grouped}, mark, {fraction}, suffix) AS display_text")
+    text = f"concat(prefix, {grouped}, mark, {fraction}, suffix)"
+    return split.selectExpr("fact_id", "currency_id", f"{text} AS display_text")

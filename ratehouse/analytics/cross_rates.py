@@ -29,7 +29,11 @@ def matrix(star: Star, codes: Sequence[str] = MAJOR_CURRENCIES) -> DataFrame:
 
     The length of the list bounds the rows of a base and day, so they are spread from one row without a join.
     """
-    days = series.points_to(star, codes).groupBy(*DAY).agg(F.expr("collect_list(struct(currency_code, rate)) AS quotes"))
+    days = (
+        series.points_to(star, codes)
+        .groupBy(*DAY)
+        .agg(F.expr("collect_list(struct(currency_code, rate)) AS quotes"))
+    )
     cells = days.selectExpr(*DAY, "inline(quotes) AS (currency_1, rate_1)", "inline(quotes) AS (currency_2, rate_2)")
     return cells.where("currency_1 != currency_2").select(*DAY, "currency_1", "currency_2", cross_ratio())
 

@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from ratehouse.clock import Clock
 from ratehouse.functions.dates import grain
 from ratehouse.functions.rates import is_usable
+from ratehouse.operators import constraints
+from ratehouse.operators.quotes import repeated_quotes, unknown_quotes
+from ratehouse.operators.shapes import labelled, stack
 from ratehouse.operators.snapshots import REQUEST
+from ratehouse.schemas import DIM_DATE, FACTS, STAR_TABLES
 from ratehouse.star import Star
 
 
 def load_progress(star: Star, clock: Clock) -> DataFrame:
     """How far each base is loaded, and how many days it is behind. Facts without a base form one row."""
-    days = star.facts.groupBy("base_currency", "date_id").agg(F.expr("count(*) AS facts"), F.expr("max(fact_id) AS last_id"))
+    days = star.facts.groupBy("base_currency", "date_id").agg(
+        F.expr("count(*) AS facts"), F.expr("max(fact_id) AS last_id")
+    )
     return star.with_dates(days).groupBy("base_currency").agg(
         F.expr("min(date) AS first_date"),
         F.expr("max(date) AS last_date"),
@@ -36,7 +42,7 @@ def missing_day_ranges(star: Star) -> DataFrame:
 
 
 def currency_coverage(star: Star) -> DataFrame:
-    """For every currency: when and against how many bases it is quoted, and whether it is `current`, `lapsed` or `never`."""
+    """For every currency: when and against how many bases it is quoted. `status` is current, lapsed or never."""
     quoted = star.dated_facts().groupBy("currency_id").agg(
         F.expr("count(*) AS fact_count"),
         F.expr("count(DISTINCT date) AS quoted_days"),
@@ -54,12 +60,11 @@ def calendar_rollup(star: Star) -> DataFrame:
 
     One pass reduces the facts to each month's days, currencies and bases; only those are rolled up.
     """
-    month = ["year", "month"]
+    month, member = ["year", "month"], ["date", "currency_id", "base_currency"]
     facts = star.dated_facts().withColumn("usable", is_usable())
-    members = facts.groupingSets(
-        [[*month, "date"], [*month, "currency_id"], [*month, "base_currency"]], *month, "date", "currency_id", "base_currency"
-    ).agg(F.expr("count(*) AS facts"), F.expr("count(*) - count_if(usable) AS unusable"))
-    member = ["date", "currency_id", "base_currency"]
+    members = facts.groupingSets([[*month, name] for name in member], *month, *member).agg(
+        F.expr("count(*) AS facts"), F.expr("count(*) - count_if(usable) AS unusable")
+    )
     per_level = members.groupingSets([[*month, *member], ["year", *member], member], *month, *member).agg(
         F.expr("sum(facts) AS facts"), F.expr("sum(unusable) AS unusable")
     )
@@ -75,6 +80,30 @@ def calendar_rollup(star: Star) -> DataFrame:
     return totals.select(grain(), "*")
 
 
+def audit(star: Star) -> DataFrame:
+    """How often each stored table breaks each rule: its declared constraints, and those that loads only intend.
+
+    The latter are one fact per base, day and currency, usable rates, catalogued bases, and days that have facts
+    and the right calendar parts. Rules that hold give no row.
+    """
+    facts, dates = star.facts, star.dates
+    declared = (constraints.violations(table, star.read(table), None, star.read) for table in STAR_TABLES)
+    bases = facts.selectExpr("base_currency AS currency_code").distinct()
+    intended = [
+        (FACTS, "one_per_day", "fact_id", repeated_quotes(facts)),
+        (FACTS, "usable", "rate", facts.where(~is_usable().eqNullSafe(True))),
+        (FACTS, "catalogued", "base_currency", unknown_quotes(bases, star.currencies)),
+        (DIM_DATE, "has_facts", "date_id", dates.join(facts.select("date_id").distinct(), "date_id", "left_anti")),
+        (DIM_DATE, "parts_agree", "date", dates.where("(year, month, day) != (year(date), month(date), day(date))")),
+    ]
+    names = ["table_name", "rule", "column_name"]
+    others = (
+        labelled(rows, table_name=table.name, rule=rule, column_name=name) for table, rule, name, rows in intended
+    )
+    findings = stack(rows.select(*names) for rows in (*declared, *others))
+    return findings.groupBy(*names).agg(F.expr("count(*) AS findings"))
+
+
 def fetch_reliability(responses: DataFrame) -> DataFrame:
     """Per base: attempts and failures, the days that were retried or lost altogether, and the commonest error."""
     attempts = responses.select("response_id", *REQUEST, "error").distinct()

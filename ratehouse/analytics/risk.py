@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.operators import series
 from ratehouse.operators.joins import lookup
 from ratehouse.operators.keys import number_within
-from ratehouse.operators.series import BY_DATE, SERIES
+from ratehouse.operators.series import ALL_EARLIER, BY_DATE, SERIES, SO_FAR
 from ratehouse.scratch import freeze
 from ratehouse.star import Star
 
@@ -21,8 +21,6 @@ DAYS_PER_YEAR = 365
 # A quantile's rank is off by at most the number of returns divided by this.
 QUANTILE_ACCURACY = 2000
 
-SO_FAR = f"OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)"
-
 
 def yearly_volatility(star: Star, min_returns: int = MIN_RETURNS) -> DataFrame:
     """The annualised deviation of each series' daily returns per year, and its `place` among those of its base.
@@ -70,13 +68,12 @@ def ewma_volatility(star: Star, decay: float = 0.94) -> DataFrame:
     )
     in_block = "OVER (PARTITION BY base_currency, currency_id, block ORDER BY date ROWS UNBOUNDED PRECEDING)"
     own = terms.selectExpr("*", f"weight * sum(term / weight) {in_block} AS own")
-    earlier = f"OVER ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    inherited = f"coalesce(last(if(step = {block}, own, NULL), true) {earlier}, 0)"
+    inherited = f"coalesce(last(if(step = {block}, own, NULL), true) {ALL_EARLIER}, 0)"
     return own.selectExpr(*SERIES, "date", f"sqrt(own + weight * {inherited}) AS volatility")
 
 
 def return_quantiles(star: Star) -> DataFrame:
-    """Estimates of the 1st, 50th and 99th percentile of all returns against a base in a year, from mergeable sketches."""
+    """Estimates of the 1st, 50th and 99th percentile of all returns against a base in a year."""
     years = series.returns(series.points(star)).groupBy("base_currency", F.expr("year(date) AS year")).agg(
         F.expr("count(*) AS return_count"),
         F.expr(f"percentile_approx(log_return, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY}) AS q"),
@@ -93,8 +90,8 @@ def correlation_with(star: Star, code: str = "EUR", min_returns: int = MIN_RETUR
     moments = paired.where("currency_id != leader_id").groupBy(*SERIES).agg(
         F.expr("count(*) AS shared_days"),
         F.expr("covar_pop(log_return, leader_return) AS covariance"),
-        F.expr("var_pop(log_return) AS own_variance"),
-        F.expr("var_pop(leader_return) AS leader_variance"),
+        _variance("log_return").alias("own_variance"),
+        _variance("leader_return").alias("leader_variance"),
     )
     return moments.where(f"shared_days >= {min_returns}").selectExpr(
         *SERIES,
@@ -102,3 +99,8 @@ def correlation_with(star: Star, code: str = "EUR", min_returns: int = MIN_RETUR
         "try_divide(covariance, sqrt(own_variance * leader_variance)) AS correlation",
         "try_divide(covariance, leader_variance) AS beta",
     )
+
+
+def _variance(value: str) -> Column:
+    """Exactly 0 for a constant, which merging the moments of several tasks would not guarantee."""
+    return F.expr(f"if(min({value}) = max({value}), 0, var_pop({value}))")

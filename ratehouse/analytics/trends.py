@@ -11,7 +11,8 @@ from ratehouse.star import Star
 def latest_rate_per_currency(star: Star) -> DataFrame:
     """The last usable rate of every series, however old, with its age in days at the latest loaded date."""
     latest = star.with_codes(series.latest_points(star), "left")
-    return latest.select(*SERIES, "currency_code", "date", "rate", F.datediff(star.latest_date(), "date").alias("age_days"))
+    age = F.datediff(star.latest_date(), "date")
+    return latest.select(*SERIES, "currency_code", "date", "rate", age.alias("age_days"))
 
 
 def daily_changes(star: Star) -> DataFrame:
@@ -49,7 +50,9 @@ def rolling_statistics(star: Star, days: int = 30) -> DataFrame:
 def carried_forward(points: DataFrame) -> DataFrame:
     """Repeat each point on every calendar day until the series' next; its own date becomes `source_date`."""
     spans = points.selectExpr("*", f"coalesce(lead(date) OVER ({BY_DATE}) - 1, date) AS last_day")
-    days = spans.withColumnRenamed("date", "source_date").selectExpr("*", "explode(sequence(source_date, last_day)) AS date")
+    days = spans.withColumnRenamed("date", "source_date").selectExpr(
+        "*", "explode(sequence(source_date, last_day)) AS date"
+    )
     return days.drop("last_day")
 
 
@@ -77,7 +80,9 @@ def top_movers(star: Star, top: int = 5) -> DataFrame:
 def strength_index(star: Star) -> DataFrame:
     """Each base's value against all else that it quotes: 100, chained by the mean return of every day since."""
     moves = series.without_self_quotes(series.returns(series.points(star)), star)
-    steps = moves.groupBy("base_currency", "date").agg(F.expr("count(*) AS currencies"), F.expr("avg(log_return) AS step"))
+    steps = moves.groupBy("base_currency", "date").agg(
+        F.expr("count(*) AS currencies"), F.expr("avg(log_return) AS step")
+    )
     return steps.selectExpr(
         "base_currency",
         "date",

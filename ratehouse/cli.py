@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ratehouse.analytics import monitoring, reports
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.operators.constraints import IntegrityError
-from ratehouse.plans import currencies, facts, refresh, upkeep
+from ratehouse.plans import currencies, facts, loading, refresh, upkeep
 from ratehouse.plans.outline import outlined_star
 from ratehouse.schemas import SNAPSHOT_RESPONSES
 from ratehouse.session import start_session
@@ -36,6 +36,7 @@ REPORTS: dict[str, Callable[[Star, argparse.Namespace], DataFrame]] = {
     "ranges": lambda star, args: reports.widest_ranges(star, args.top),
     "progress": lambda star, args: monitoring.load_progress(star, args.now),
     "gaps": lambda star, args: monitoring.missing_day_ranges(star),
+    "audit": lambda star, args: monitoring.audit(star),
     "coverage": lambda star, args: monitoring.currency_coverage(star),
 }
 
@@ -59,7 +60,9 @@ def run_fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def run_refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load each base's landed days after its last stored one; the first run also loads the catalogue."""
     source = _source(warehouse, args)
-    added = refresh.refresh(warehouse.spark, source.snapshots(), source.catalog(), warehouse.location, args.now, args.start)
+    added = refresh.refresh(
+        warehouse.spark, source.snapshots(), source.catalog(), warehouse.location, args.now, args.start
+    )
     log.info("Loaded %d facts.", added.count())
 
 
@@ -77,9 +80,10 @@ def run_stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def run_currencies(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Refresh the currency dimension from the latest landed catalogue."""
+    """Refresh the currency dimension from the latest catalogue, and load the dropped quotes that it explains."""
     if not currencies.refresh_currencies(warehouse, _source(warehouse, args).catalog()):
         raise IntegrityError(warehouse.read(currencies.CURRENCY_VIOLATIONS))
+    log.info("Recovered %d facts.", loading.load_unmatched(warehouse).count())
 
 
 def run_quarantine(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -136,7 +140,9 @@ def build_parser() -> argparse.ArgumentParser:
     fetch = command("fetch", run_fetch, timed)
     fetch.add_argument("--landing", required=True, help="the folder to land responses in")
     fetch.add_argument("--snapshot-url", required=True, help="a template with {base}, {date} and {key}")
-    fetch.add_argument("--catalog-url", required=True, help=f"a template with {{key}}, taken from {ACCESS_KEY_VARIABLE}")
+    fetch.add_argument(
+        "--catalog-url", required=True, help=f"a template with {{key}}, taken from {ACCESS_KEY_VARIABLE}"
+    )
     fetch.add_argument("--bases", nargs="+", default=refresh.DEFAULT_BASES, help="bases to add to the known ones")
     fetch.add_argument("--requests-per-second", type=float, default=Provider.requests_per_second)
     fetch.add_argument("--connections", type=int, default=Provider.connections)

@@ -31,7 +31,8 @@ def json_object(text: str, schema: str) -> Column:
 
 def typed_value(variant: str, data_type: str) -> Column:
     """A variant's value if it is of the JSON kind that `data_type` stands for and fits into it, else null."""
-    return F.expr(f"if(schema_of_variant({variant}) = '{JSON_KINDS[data_type]}', try_cast({variant} AS {data_type}), NULL)")
+    is_right_kind = f"schema_of_variant({variant}) = '{JSON_KINDS[data_type]}'"
+    return F.expr(f"if({is_right_kind}, try_cast({variant} AS {data_type}), NULL)")
 
 
 def json_number(text: Column) -> Column:

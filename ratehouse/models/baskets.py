@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.functions.codes import value_for_code
 from ratehouse.operators import series
 from ratehouse.operators.joins import lookup
 from ratehouse.operators.quotes import DAY
@@ -25,9 +26,11 @@ def basket_weights(star: Star, basket: Sequence[str] = BASKET, min_days: int = 2
     """
     size = len(basket)
     is_plausible = f"abs(log_return) <= {MAX_RETURN}D"
-    members = series.returns(series.points_to(star, basket)).where(is_plausible).groupBy(*DAY).agg(
+    # The members' returns become the columns x0, x1, ..., and the series' own return the one after them.
+    member_returns = series.returns(series.points_to(star, basket)).where(is_plausible)
+    members = member_returns.groupBy(*DAY).agg(
         F.expr("collect_list(currency_id) AS member_ids"),
-        *(F.max(F.when(F.col("currency_code") == code, F.col("log_return"))).alias(f"x{i}") for i, code in enumerate(basket)),
+        *(value_for_code(code, "log_return").alias(f"x{i}") for i, code in enumerate(basket)),
     )
     own = series.returns(series.points(star)).where(is_plausible).withColumnRenamed("log_return", f"x{size}")
     shared = lookup(own, members.dropna(), DAY).where("NOT array_contains(member_ids, currency_id)")
@@ -40,7 +43,8 @@ def basket_weights(star: Star, basket: Sequence[str] = BASKET, min_days: int = 2
         ),
     )
     solved = _solve(equations.where(f"shared_days >= {min_days}"), size)
-    return solved.select(*SERIES, "shared_days", *(F.col(f"w{i}").alias(f"{code.lower()}_weight") for i, code in enumerate(basket)))
+    weights = (F.col(f"w{i}").alias(f"{code.lower()}_weight") for i, code in enumerate(basket))
+    return solved.select(*SERIES, "shared_days", *weights)
 
 
 def _solve(equations: DataFrame, size: int) -> DataFrame:

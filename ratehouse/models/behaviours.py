@@ -22,7 +22,9 @@ FEATURES = ["drift", "mean_move", "flat_share"]
 # Returns are clipped to this size, so that one bad quote does not decide a series' kind.
 MAX_RETURN = 0.1
 
-CLUSTER_CENTRES = Table("cluster_centres", {"cluster_id": "int", **dict.fromkeys(FEATURES, "double")}, key=("cluster_id",))
+CLUSTER_CENTRES = Table(
+    "cluster_centres", {"cluster_id": "int", **dict.fromkeys(FEATURES, "double")}, key=("cluster_id",)
+)
 
 
 class Clusters(NamedTuple):

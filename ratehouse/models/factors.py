@@ -63,7 +63,9 @@ def fit_factors(star: Star, base: str = "USD", factors: int = 3) -> FactorModel:
     scores = by_day.selectExpr("day", "posexplode(scores) AS (i, score)").selectExpr(
         "i + 1 AS factor", "date_from_unix_date(day) AS date", "score", f"{shares}[i] AS explained_share"
     )
-    terms = cells.join(broadcast_calendar(by_day), "day").selectExpr("currency_id", "move", "posexplode(scores) AS (i, score)")
+    terms = cells.join(broadcast_calendar(by_day), "day").selectExpr(
+        "currency_id", "move", "posexplode(scores) AS (i, score)"
+    )
     loadings = terms.groupBy("currency_id", F.expr("i + 1 AS factor")).agg(F.expr("sum(move * score) AS loading"))
     return FactorModel(scores, loadings)
 
@@ -92,7 +94,9 @@ def _times_gram_matrix(columns: DataFrame, days: np.ndarray, block: np.ndarray)
     return product
 
 
-def _leading_eigenpairs(multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _leading_eigenpairs(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Up to `count` non-zero eigenvalues, descending, and their vectors, by block Lanczos with a full basis."""
     basis = images = np.zeros((size, 0))
     if not size:

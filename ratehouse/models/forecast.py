@@ -49,7 +49,9 @@ def train(past: DataFrame) -> LinearRegressionModel:
     """
     # One imagined rise and one fall that did not carry on, so that with no history the forecast is "no change".
     prior = past.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode(array({DEFAULT_MOVE}D, -{DEFAULT_MOVE}D)) AS momentum", "0D AS label", f"{1 / DEFAULT_MOVE}D AS weight"
+        f"explode(array({DEFAULT_MOVE}D, -{DEFAULT_MOVE}D)) AS momentum",
+        "0D AS label",
+        f"{1 / DEFAULT_MOVE}D AS weight",
     )
     pools = past.select(*prior.columns).union(prior).groupBy(F.expr("rint(momentum * 1e4) / 1e4 AS momentum")).agg(
         F.expr("sum(weight * label) / sum(weight) AS label"), F.expr("sum(weight) AS weight")
@@ -60,7 +62,9 @@ def train(past: DataFrame) -> LinearRegressionModel:
 def predict(model: LinearRegressionModel, days: DataFrame) -> DataFrame:
     """Each example's `actual_rate` beside its `forecast_rate`."""
     forecast = f"least(previous_rate * exp(prediction), {sys.float_info.max}D)"
-    return model.transform(_with_features(days)).selectExpr(*SERIES, "date", "rate AS actual_rate", f"{forecast} AS forecast_rate")
+    return model.transform(_with_features(days)).selectExpr(
+        *SERIES, "date", "rate AS actual_rate", f"{forecast} AS forecast_rate"
+    )
 
 
 def loss(forecasts: DataFrame) -> float | None:

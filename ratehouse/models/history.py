@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ratehouse.operators import series
-from ratehouse.operators.series import BY_DATE
+from ratehouse.operators.series import ALL_EARLIER, BY_DATE
 from ratehouse.star import Star
 
 # Moves count up to this size, so that one slipped decimal point does not make a calm series look wild for weeks.
@@ -21,13 +21,13 @@ def returns_with_history(star: Star) -> DataFrame:
 
     Each mean is the difference of two running totals, so its cost does not depend on its span.
     """
-    earlier = f"OVER ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     totals = series.returns(series.points(star)).selectExpr(
-        "*", f"count(*) {earlier} AS moves", f"sum(least(abs(log_return), {MOVE_CAP}D)) {earlier} AS moved"
+        "*", f"count(*) {ALL_EARLIER} AS moves", f"sum(least(abs(log_return), {MOVE_CAP}D)) {ALL_EARLIER} AS moved"
     )
 
     def mean_move(span: int) -> str:
-        return f"if(moves = 0, {DEFAULT_MOVE}D, (moved - coalesce(lag(moved, {span}) OVER ({BY_DATE}), 0)) / least(moves, {span}))"
+        moved_in_span = f"moved - coalesce(lag(moved, {span}) OVER ({BY_DATE}), 0)"
+        return f"if(moves = 0, {DEFAULT_MOVE}D, ({moved_in_span}) / least(moves, {span}))"
 
     return totals.selectExpr(
         "* EXCEPT (moves, moved)",

@@ -17,7 +17,9 @@ MIN_MOVE = 0.001
 
 def examples(star: Star, threshold: float = 0.01) -> DataFrame:
     """One row per return: whether it `is_large`, and the series' mean moves before it."""
-    return returns_with_history(star).selectExpr(*SERIES, "date", f"abs(log_return) > {threshold}D AS is_large", *MOVE_SPANS)
+    return returns_with_history(star).selectExpr(
+        *SERIES, "date", f"abs(log_return) > {threshold}D AS is_large", *MOVE_SPANS
+    )
 
 
 def train(past: DataFrame) -> LogisticRegressionModel:
@@ -44,7 +46,9 @@ def predict(model: LogisticRegressionModel, days: DataFrame) -> DataFrame:
 
 def area_under_roc(predictions: DataFrame) -> float:
     """The chance that a large move was given a higher probability than a small one, to four decimals of it."""
-    counts = predictions.groupBy(F.expr("rint(probability * 1e4) AS score"), F.expr("double(is_large) AS label")).count()
+    counts = predictions.groupBy(
+        F.expr("rint(probability * 1e4) AS score"), F.expr("double(is_large) AS label")
+    ).count()
     return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(counts)
 
 

@@ -21,7 +21,9 @@ from ratehouse.scratch import freeze
 from ratehouse.star import Star
 
 MONTH = ["base_currency", "month_start"]
-MATCH_SCHEMA = "base_currency string, currency_id bigint, month_start date, similar_currency_id bigint, correlation double"
+MATCH_SCHEMA = (
+    "base_currency string, currency_id bigint, month_start date, similar_currency_id bigint, correlation double"
+)
 
 # The correlations within a block of this many series take 32 MB.
 BLOCK_SIZE = 2048
@@ -63,7 +65,8 @@ def _search_by_hashing(candidates: DataFrame, block_size: int) -> DataFrame:
     agreement = 1 - math.acos(STRONG_CORRELATION) / math.pi
     orders = f"int(ceil(ln({MISS_CHANCE}) / ln(1 - pow({agreement}, log2(peers / {block_size}) + 2))))"
     copies = candidates.selectExpr("*", f"explode(sequence(1, {orders})) AS ordering", "0L AS signature")
-    placed = number_within(copies.mapInArrow(_sign, copies.schema), [*MONTH, "ordering"], ["signature", "currency_id"], "place")
+    signed = copies.mapInArrow(_sign, copies.schema)
+    placed = number_within(signed, [*MONTH, "ordering"], ["signature", "currency_id"], "place")
     # Blocks are of equal size, so that no series is left alone in the last one.
     blocks = placed.selectExpr("*", f"(place - 1) * ceil(peers / {block_size}) DIV peers AS block")
     found = blocks.groupBy(*MONTH, "ordering", "block").applyInArrow(_best_in_block, MATCH_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratehouse.network.graphs import MAX_TASK_EDGES, TaskGraph, edges_by_node, solve_by_day
 from ratehouse.operators.joins import broadcast_calendar, lookup
 from ratehouse.operators.shapes import stack
-from ratehouse.scratch import Iteration, freeze
+from ratehouse.scratch import ScratchTables, freeze
 from ratehouse.star import Star
 
 CYCLE_SCHEMA = "date date, has_cycle boolean, cycle_codes array<string>, gain double"
@@ -24,7 +24,7 @@ NOISE = 1e-12
 
 
 def gaining_cycles(star: Star, fee: float = 0.005, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Per day, whether a cycle of any length gains after paying `fee` on each exchange; if so, one such and its gain."""
+    """Per day, whether a cycle of any length gains after paying `fee` on each exchange, and one that does."""
     log_kept = math.log1p(-fee)
     return solve_by_day(
         star,
@@ -76,22 +76,25 @@ def _cycle_among(last_edge: np.ndarray, source: np.ndarray) -> list[int]:
 
 def _search_across_cluster(edges: DataFrame, log_kept: float) -> DataFrame:
     """Each code keeps the `trail` of its best route, with the gain at every stop. A day ends at its first cycle."""
-    steps = edges.where("source != target").selectExpr("date", "source AS code", "target", f"ln(rate) + {log_kept}D AS weight")
+    steps = edges.where("source != target").selectExpr(
+        "date", "source AS code", "target", f"ln(rate) + {log_kept}D AS weight"
+    )
     nodes = steps.selectExpr("date", "explode(array(code, target)) AS code").distinct()
-    iteration, cycles = Iteration(), []
-    state = nodes.selectExpr("*", "0D AS gain", "CAST(array() AS array<struct<code: string, gain: double>>) AS trail", "true AS improved")
+    states, cycles = ScratchTables(edges.sparkSession), []
+    no_trail = "CAST(array() AS array<struct<code: string, gain: double>>)"
+    state = nodes.selectExpr("*", "0D AS gain", f"{no_trail} AS trail", "true AS improved")
     while True:
         offers = lookup(steps, state.where("improved"), ["date", "code"]).selectExpr(
             "date", "target", "gain + weight", "array_append(trail, struct(code, gain))", "true"
         )
         rivals = state.withColumn("improved", F.lit(False)).union(offers)
         best = F.expr(f"max_by(struct(gain, trail, improved), if(improved, gain - {NOISE}D, gain)) AS best")
-        state = iteration.advance(rivals.groupBy("date", "code").agg(best).select("date", "code", "best.*"))
+        state = states.advance(rivals.groupBy("date", "code").agg(best).select("date", "code", "best.*"))
         closed = state.selectExpr("*", "int(array_position(trail.code, code)) AS start").where("start > 0")
         loops = closed.selectExpr(
-            "date", "struct(exp(gain - trail[start - 1].gain) AS gain, slice(trail.code, start, size(trail)) AS cycle_codes) AS loop"
+            "date", "exp(gain - trail[start - 1].gain) AS gain", "slice(trail.code, start, size(trail)) AS cycle_codes"
         )
-        cycles.append(freeze(loops.groupBy("date").agg(F.expr("max(loop) AS loop"))))
+        cycles.append(freeze(loops.groupBy("date").agg(F.expr("max(struct(gain, cycle_codes)) AS loop"))))
         open_days = state.where("improved").select("date").distinct().join(cycles[-1], "date", "left_anti")
         if open_days.isEmpty():
             break

@@ -35,9 +35,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     links, mergers = freeze_as_table(links), []
     while not mergers or not links.isEmpty():
-        neighbours = links.selectExpr("explode(array(source, target)) AS node", "explode(array(source, target)) AS near")
+        neighbours = links.selectExpr("stack(4, source, source, source, target, target, source, target, target)")
         lowest = F.expr(f"min_by(near, struct(xxhash64(near, {len(mergers)}), near)) AS component")
-        merger = freeze_as_table(neighbours.groupBy("node").agg(lowest))
+        merger = freeze_as_table(neighbours.toDF("node", "near").groupBy("node").agg(lowest))
         mergers.append(merger)
         for end in ("source", "target"):
             links = lookup(links, merger.toDF(end, "component"), [end]).drop(end).withColumnRenamed("component", end)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratehouse.network.graphs import MAX_TASK_EDGES, TaskGraph, both_ways, solve_by_day
 from ratehouse.network.routes import NODE, walk_across_cluster, walk_in_task
 from ratehouse.operators.joins import broadcast_calendar, lookup
-from ratehouse.scratch import Iteration, freeze
+from ratehouse.scratch import ScratchTables, freeze
 from ratehouse.star import Star
 
 CONSENSUS_SCHEMA = "date date, currency_code string, rate double"
@@ -62,16 +62,17 @@ def _fit_across_cluster(edges: DataFrame, anchor: str) -> DataFrame:
     def with_effect(nodes: DataFrame) -> DataFrame:
         pulls = lookup(links, nodes.selectExpr("date", "currency_code AS source", "direction"), ["date", "source"])
         totals = pulls.groupBy("date", F.expr("target AS currency_code")).agg(F.expr("sum(direction) AS pull"))
-        return nodes.join(totals, NODE, "left").selectExpr(*nodes.columns, "degree * direction - coalesce(pull, 0) AS effect")
+        pulled = nodes.join(totals, NODE, "left")
+        return pulled.selectExpr(*nodes.columns, "degree * direction - coalesce(pull, 0) AS effect")
 
     inflows = links.groupBy("date", F.expr("target AS currency_code")).agg(
         F.expr("count(*) AS degree"), F.expr("sum(if(is_reverse, -ln(rate), ln(rate))) AS residual")
     )
     free = inflows.join(walk_across_cluster(edges, anchor).where("hops > 0"), NODE, "left_semi")
     nodes = freeze(free.selectExpr(*NODE, "degree", "0D AS level", "residual", "residual / degree AS direction"))
-    iteration = Iteration()
+    states = ScratchTables(edges.sparkSession)
     while True:
-        state = iteration.advance(with_effect(nodes))
+        state = states.advance(with_effect(nodes))
         steps = freeze(_steps_of_open_days(state))
         if steps.isEmpty():
             return state.selectExpr(*NODE, "exp(level) AS rate")

@@ -5,6 +5,7 @@ many days in parallel. Every larger day is solved to the same answer by repeated
 """
 
 from collections.abc import Callable
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from ratehouse.operators import series
 from ratehouse.scratch import freeze_as_table
 from ratehouse.star import Star
 
-# A graph of this many edges takes about 200 MB in a task.
-MAX_TASK_EDGES = 1_000_000
+# A graph of this many edges takes about 500 MB in a task.
+MAX_TASK_EDGES = 3_000_000
 
 
 def rate_edges(star: Star) -> DataFrame:
@@ -39,14 +40,19 @@ def solve_by_day(
     across_cluster: Callable[[DataFrame], DataFrame],
     max_task_edges: int,
 ) -> DataFrame:
-    """Give each day's edges to `in_task`, except for the days with over `max_task_edges` facts."""
-    sizes = star.dated_facts().groupBy("date").count()
-    large_days = [day.date for day in sizes.where(f"count > {max_task_edges}").collect()]
-    edges, is_large = rate_edges(star), F.col("date").isin(large_days)
+    """Give each day's edges to `in_task`, except for the days with more than `max_task_edges`."""
+
+    def larger_days(rows: DataFrame) -> list[date]:
+        return [day.date for day in rows.groupBy("date").count().where(f"count > {max_task_edges}").collect()]
+
+    # A day has no more edges than facts, and those can be counted without building the graph.
+    edges, large_days = rate_edges(star), larger_days(star.dated_facts())
+    if large_days:
+        edges = freeze_as_table(edges)
+        large_days = larger_days(edges)
+    is_large = F.col("date").isin(large_days)
     solved = edges.where(~is_large).groupBy("date").applyInArrow(in_task, schema)
-    if not large_days:
-        return solved
-    return solved.unionByName(across_cluster(freeze_as_table(edges.where(is_large))))
+    return solved.unionByName(across_cluster(freeze_as_table(edges.where(is_large)))) if large_days else solved
 
 
 class TaskGraph:

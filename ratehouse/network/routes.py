@@ -70,8 +70,8 @@ def walk_in_task(graph: TaskGraph, quotes: np.ndarray, anchor: str) -> tuple[np.
 def walk_across_cluster(edges: DataFrame, anchor: str) -> DataFrame:
     """Breadth-first search on all days at once, one join per hop; returns the codes that were reached."""
     links = both_ways(edges)
-    starts = links.where(F.col("source") == anchor).select("date", "source").distinct()
-    layers = [freeze_as_table(starts.selectExpr("date", "source AS currency_code", "0 AS hops", "string(NULL) AS via", "1D AS rate"))]
+    starts = links.where(F.col("source") == anchor).selectExpr("date", "source AS currency_code").distinct()
+    layers = [freeze_as_table(starts.selectExpr("*", "0 AS hops", "string(NULL) AS via", "1D AS rate"))]
     while not layers[-1].isEmpty():
         frontier = layers[-1].selectExpr("date", "currency_code AS source", "rate AS held")
         reached = lookup(links, frontier, ["date", "source"]).groupBy("date", F.expr("target AS currency_code")).agg(

@@ -63,10 +63,10 @@ def type_violations(rows: DataFrame, table: Table) -> DataFrame:
     return labelled(misfits, table_name=table.name, rule="column_type")
 
 
-def violations(table: Table, added: DataFrame, kept: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
-    """Every declared constraint that `added` would break by joining the `kept` rows of a table."""
+def violations(table: Table, added: DataFrame, kept: DataFrame | None, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Every declared constraint that `added` would break by joining the `kept` rows of a table, if any."""
     (key,) = table.key
-    together = stack(rows.select(key, *table.unique) for rows in (kept, added))
+    together = stack(rows.select(key, *table.unique) for rows in (kept, added) if rows is not None)
     found = [("primary_key", "key_value", labelled(primary_key_violations(together, key), column_name=key))]
     for name in table.unique:
         found.append(("unique", "repeated_value", labelled(unique_violations(together, name), column_name=name)))

@@ -40,6 +40,14 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
+def since_earliest(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The part of a history that a batch can match: from the batch's least value of `column` on.
+
+    Spark pushes the bound into the scan, so for a column that grows with time all older files are skipped.
+    """
+    return history.where(F.col(column) >= batch.agg(F.min(column)).scalar())
+
+
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = ", ".join(f"{quoted(key)} AS _key_{i}" for i, key in enumerate(keys))
     same = " AND ".join(f"{quoted(key)} <=> _key_{i}" for i, key in enumerate(keys))

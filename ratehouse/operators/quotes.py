@@ -9,6 +9,9 @@ from ratehouse.operators.keys import number_rows
 # The unit of loading: one base on one day.
 DAY = ["base_currency", "date"]
 
+# A fact is meant to be the only one for these columns.
+GRAIN = ["base_currency", "date_id", "currency_id"]
+
 
 def with_currency_id(quotes: DataFrame, currencies: DataFrame, how: str = "inner") -> DataFrame:
     """Look up each `currency_code` in the currency dimension; an inner join drops the unknown ones."""
@@ -51,3 +54,9 @@ def latest_corrections(staged: DataFrame, dates: DataFrame, currencies: DataFram
         F.expr("max_by(rate, struct(timestamp, batch_id, pos)) AS rate"), F.expr("max(timestamp) AS timestamp")
     )
     return with_currency_id(latest, currencies).drop("currency_code")
+
+
+def repeated_quotes(facts: DataFrame) -> DataFrame:
+    """Each base, day and currency that has several facts, with their number of `copies` and the `first_id`."""
+    groups = facts.where("base_currency IS NOT NULL").groupBy(*GRAIN)
+    return groups.agg(F.expr("count(*) AS copies"), F.expr("min(fact_id) AS first_id")).where("copies > 1")

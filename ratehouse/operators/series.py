@@ -18,6 +18,8 @@ SERIES = ["base_currency", "currency_id"]
 
 # Each series in date order, for use in an OVER clause. Range frames then count calendar days.
 BY_DATE = "PARTITION BY base_currency, currency_id ORDER BY date"
+SO_FAR = f"OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)"
+ALL_EARLIER = f"OVER ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def usable_facts(star: Star) -> DataFrame:
@@ -36,7 +38,8 @@ def points_to(star: Star, codes: Sequence[str]) -> DataFrame:
     Their ids, one per code, are looked up first. That needs no join on what are the hottest of all keys, and it
     lets the scan skip other currencies' facts.
     """
-    code_of = dict(star.currencies.where(F.col("short_code").isin(*codes)).select("currency_id", "short_code").collect())
+    chosen = star.currencies.where(F.col("short_code").isin(list(codes)))
+    code_of = dict(chosen.select("currency_id", "short_code").collect())
     facts = usable_facts(star).where(F.col("currency_id").isin(list(code_of)))
     names = (F.when(F.expr(f"currency_id = {currency_id}"), code) for currency_id, code in code_of.items())
     return _first_per_day(facts).withColumn("currency_code", F.coalesce(*names, F.expr("string(NULL)")))
@@ -78,4 +81,6 @@ def without_self_quotes(rows: DataFrame, star: Star) -> DataFrame:
 
 
 def _first_per_day(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(*SERIES, "date").agg(F.expr("min_by(rate, fact_id) AS rate"), F.expr("min(fact_id) AS fact_id"))
+    return facts.groupBy(*SERIES, "date").agg(
+        F.expr("min_by(rate, fact_id) AS rate"), F.expr("min(fact_id) AS fact_id")
+    )

@@ -61,7 +61,9 @@ def parse_documents(responses: DataFrame, clock: Clock) -> DataFrame:
             *(F.lit("stated"), F.isnotnull(entry["value"])),
         ),
     )
-    fields = read_fields(responses).withColumns({"date": parse_iso_date("date_text", "requested_date"), "quotes": quotes})
+    fields = read_fields(responses).withColumns(
+        {"date": parse_iso_date("date_text", "requested_date"), "quotes": quotes}
+    )
     return fields.selectExpr(
         *RESPONSE,
         "coalesce(fault, if(date IS NULL, 'bad_date', NULL)) AS fault",
@@ -88,7 +90,9 @@ def with_rate_faults(documents: DataFrame, currencies: DataFrame) -> DataFrame:
     return marked.withColumn("fault", F.coalesce("fault", "rate_fault")).drop("rate_fault")
 
 
-def first_per_day(documents: DataFrame, columns: Sequence[str], precedence: Sequence[str] = EARLIEST_REQUEST) -> DataFrame:
+def first_per_day(
+    documents: DataFrame, columns: Sequence[str], precedence: Sequence[str] = EARLIEST_REQUEST
+) -> DataFrame:
     """Per base and date, the `columns` of the faultless document that takes precedence."""
     first = F.min_by(F.struct(*columns), F.struct(*precedence)).alias("first")
     return documents.where("fault IS NULL").groupBy(*DAY).agg(first).select(*DAY, "first.*")
@@ -116,7 +120,7 @@ def answer_per_day(responses: DataFrame, bases: DataFrame, first: date, last: da
         F.expr("min_by(body, response_id) FILTER (WHERE error IS NULL AND body IS NOT NULL) AS body"),
         F.expr("max_by(error, response_id) FILTER (WHERE error IS NOT NULL) AS error"),
     )
-    wanted = spread(bases, "requested_base").select("requested_base", each_day(F.lit(first), F.lit(last)).alias("requested_date"))
+    wanted = spread(bases, "requested_base").withColumn("requested_date", each_day(F.lit(first), F.lit(last)))
     return wanted.join(answers, REQUEST, "left").selectExpr(
         *REQUEST, "body", "if(body IS NULL, coalesce(error, 'missing'), NULL) AS error"
     )

@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import together
-from ratehouse.operators.joins import broadcast_calendar, lookup, matching
+from ratehouse.operators.joins import broadcast_calendar, lookup, matching, since_earliest
 from ratehouse.operators.keys import highest_key
-from ratehouse.operators.quotes import latest_corrections, with_fact_id
+from ratehouse.operators.quotes import GRAIN, latest_corrections, repeated_quotes, with_fact_id
 from ratehouse.operators.shapes import stack
 from ratehouse.schemas import FACTS, STAGED_FACTS, Table
 from ratehouse.scratch import freeze_as_table
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.star import Star
 
-# A fact is meant to be the only one for these columns.
-GRAIN = ["base_currency", "date_id", "currency_id"]
-
 # Every row of each refused batch; `fault` is null on those that were only in bad company.
 REFUSED_FACTS = Table("refused_facts", {**STAGED_FACTS.columns, "fault": "string"}, key=("batch_id",))
 
@@ -25,9 +22,10 @@ def with_faults(offered: DataFrame, star: Star) -> DataFrame:
     ids = offered.groupBy("fact_id").count()
     taken = matching(star.facts.select("fact_id"), ids, ["fact_id"])
     clashing = taken.union(ids.where("count > 1").select("fact_id")).selectExpr("fact_id", "true AS clashes").distinct()
+    currencies = star.currencies.selectExpr("currency_id", "true AS has_currency")
+    dates = star.dates.selectExpr("date_id", "true AS has_date")
     flagged = lookup(offered, clashing, ["fact_id"], "left")
-    flagged = lookup(flagged, star.currencies.selectExpr("currency_id", "true AS has_currency"), ["currency_id"], "left")
-    flagged = flagged.join(broadcast_calendar(star.dates.selectExpr("date_id", "true AS has_date")), "date_id", "left")
+    flagged = lookup(flagged, currencies, ["currency_id"], "left").join(broadcast_calendar(dates), "date_id", "left")
     return flagged.selectExpr(
         *offered.columns,
         """CASE WHEN fact_id IS NULL OR clashes THEN 'primary_key'
@@ -54,7 +52,9 @@ def append_batches(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
         )
     outcome = lookup(judged, written.selectExpr("fact_id", "true AS appended"), ["fact_id"], "left")
     return outcome.groupBy("batch_id").agg(
-        F.expr("count(*) AS offered_rows"), F.expr("count(fault) AS bad_rows"), F.expr("count(appended) AS appended_rows")
+        F.expr("count(*) AS offered_rows"), F.expr("count(fault) AS bad_rows"), F.expr(
+            "count(appended) AS appended_rows"
+        )
     )
 
 
@@ -66,24 +66,22 @@ def merge_corrections(warehouse: Warehouse, staged: DataFrame) -> None:
     """
     with warehouse.change() as change:
         star = Star(change.read)
-        corrections = freeze_as_table(latest_corrections(staged, star.dates, star.currencies))
-        in_reach = star.facts.where(F.col("date_id") >= corrections.agg(F.min("date_id")).scalar())
+        corrections = change.scratch.hold(latest_corrections(staged, star.dates, star.currencies))
+        in_reach = since_earliest(star.facts, corrections, "date_id")
         stored = in_reach.selectExpr(*GRAIN, "fact_id", "struct(rate, timestamp) AS stored_value")
-        revised = lookup(stored, corrections, GRAIN)
-        paired = freeze_as_table(revised.withColumn("differs", F.expr("stored_value IS DISTINCT FROM struct(rate, timestamp)")))
+        paired = change.scratch.hold(lookup(stored, corrections, GRAIN))
+        revised = paired.where("stored_value IS DISTINCT FROM struct(rate, timestamp)")
         late = corrections.join(paired.select(*GRAIN).distinct(), GRAIN, "left_anti")
         inserted = with_fact_id(late, highest_key(star.facts, "fact_id").first().highest_key, within_day="currency_id")
-        change.upsert(FACTS, stack(rows.select(*FACTS.columns) for rows in (paired.where("differs"), inserted)))
-
-
-def repeated_facts(facts: DataFrame) -> DataFrame:
-    """The facts that repeat an earlier one's base, day and currency. Facts without a base never do."""
-    groups = facts.where("base_currency IS NOT NULL").groupBy(*GRAIN)
-    repeated = groups.agg(F.expr("min(fact_id) AS first_id"), F.expr("count(*) AS copies")).where("copies > 1")
-    return lookup(facts, freeze_as_table(repeated), GRAIN).where("fact_id > first_id").select(*facts.columns)
+        change.upsert(FACTS, stack(rows.select(*FACTS.columns) for rows in (revised, inserted)))
 
 
 def deduplicate(warehouse: Warehouse) -> None:
-    """Restore one fact per base, day and currency; the first one stored wins, whatever its rate."""
+    """Restore one fact per base, day and currency; the first one stored wins, whatever its rate.
+
+    Facts without a base all stay.
+    """
     with warehouse.change() as change:
-        change.delete(FACTS, repeated_facts(change.read(FACTS)))
+        facts = change.read(FACTS)
+        repeated = change.scratch.hold(repeated_quotes(facts))
+        change.delete(FACTS, lookup(facts, repeated, GRAIN).where("fact_id > first_id"))

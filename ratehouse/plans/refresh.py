@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.concurrency import together
 from ratehouse.functions.dates import each_day, iso_text
-from ratehouse.operators.joins import lookup, not_matching
+from ratehouse.operators.joins import lookup, not_matching, since_earliest
 from ratehouse.operators.keys import highest_key
 from ratehouse.operators.shapes import conform, spread, stack
 from ratehouse.operators.snapshots import REQUEST
@@ -17,7 +17,6 @@ from ratehouse.plans.currencies import bootstrap_currencies, require_currencies
 from ratehouse.plans.loading import append_snapshots, new_documents, rejections
 from ratehouse.plans.outline import outlined_star
 from ratehouse.schemas import Table
-from ratehouse.scratch import freeze_as_table
 from ratehouse.sources.landing import Landing
 from ratehouse.sources.provider import Provider, fetch_catalog, fetch_snapshots
 from ratehouse.sources.warehouse import Warehouse
@@ -55,7 +54,9 @@ def pending_days(
 ) -> DataFrame:
     """The requests that the next run must make for the given `bases` and for all that were stored or asked before."""
     marks = high_water_marks(star)
-    named = responses.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(bases))).alias("requested_base"))
+    named = responses.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(bases))).alias("requested_base")
+    )
     every_base = stack(conform(rows, dict(marks.dtypes)) for rows in (marks, responses, named))
     one_each = every_base.groupBy("requested_base").agg(F.expr("max(high_water_mark) AS high_water_mark"))
     return days_to_request(one_each, clock, start)
@@ -84,7 +85,12 @@ def fetch_pending(
 
 
 def refresh(
-    spark: SparkSession, responses: DataFrame, pages: DataFrame, location: str, clock: Clock, start: date = HISTORY_START
+    spark: SparkSession,
+    responses: DataFrame,
+    pages: DataFrame,
+    location: str,
+    clock: Clock,
+    start: date = HISTORY_START,
 ) -> DataFrame:
     """Bring the warehouse at `location` up to yesterday, and return the new facts as read back.
 
@@ -98,7 +104,8 @@ def refresh(
         finished_days = responses.where(f"requested_date <= DATE '{clock.yesterday}'")
         marked = lookup(finished_days, high_water_marks(outlined_star(change)), ["requested_base"], "left")
         due = resume_dates(marked, start).where("requested_date >= resume_date")
-        highest_before = append_snapshots(change, due, clock)
+        # The bound removes no row, but is found without reading a body and then spares those of all older files.
+        highest_before = append_snapshots(change, since_earliest(due, due, "requested_date"), clock)
     return warehouse.facts_after(highest_before)
 
 
@@ -121,7 +128,7 @@ def quarantine(warehouse: Warehouse, responses: DataFrame, clock: Clock, start:
         star, documents = together(
             change.spark,
             lambda: outlined_star(change),
-            lambda: freeze_as_table(new_documents(change, responses, clock).drop("quotes")),
+            lambda: change.scratch.hold(new_documents(change, responses, clock).drop("quotes")),
         )
         refused = documents.join(rejections(change, documents), "response_id").groupBy(*FAILED_DAYS.key).agg(
             F.expr("count(*) AS responses"), F.expr("min_by(body, response_id) AS body")

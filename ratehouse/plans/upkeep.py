@@ -67,7 +67,8 @@ def describe_columns(star: Star) -> DataFrame:
             )
             for position, (name, data_type) in enumerate(rows.dtypes, start=1)
         )
-        return labelled(rows.agg(F.array(*columns).alias("columns")).selectExpr("inline(columns)"), table_name=table.name)
+        counted = rows.agg(F.array(*columns).alias("columns"))
+        return labelled(counted.selectExpr("inline(columns)"), table_name=table.name)
 
     return stack(map(describe, STAR_TABLES))
 

@@ -22,7 +22,9 @@ def rebase_rates(spark: SparkSession, folder: str, new_base: str = "EUR") -> Dat
     return cross_rates.rebase(read_star(spark, folder), new_base)
 
 
-def cross_rate_matrix(spark: SparkSession, folder: str, codes: Sequence[str] = cross_rates.MAJOR_CURRENCIES) -> DataFrame:
+def cross_rate_matrix(
+    spark: SparkSession, folder: str, codes: Sequence[str] = cross_rates.MAJOR_CURRENCIES
+) -> DataFrame:
     """The daily cross rates among a list of currencies, as each base implies them."""
     return cross_rates.matrix(read_star(spark, folder), codes)
 

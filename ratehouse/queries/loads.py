@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.operators import snapshots
-from ratehouse.plans import loading, refresh
+from ratehouse.plans import currencies, loading, refresh
 from ratehouse.queries.dataset import AS_OF, copy_warehouse, facts_loaded
 from ratehouse.schemas import CATALOG_RESPONSES, DIM_DATE, SNAPSHOT_RESPONSES, STAGED_QUOTES
 from ratehouse.scratch import new_folder
@@ -25,7 +25,9 @@ def incremental_refresh(spark: SparkSession, folder: str, clock: Clock = AS_OF)
     return _refresh(spark, folder, copy_warehouse(spark, folder).location, clock)
 
 
-def backfill_date_range(spark: SparkSession, folder: str, start: date = HISTORY_START, clock: Clock = AS_OF) -> DataFrame:
+def backfill_date_range(
+    spark: SparkSession, folder: str, start: date = HISTORY_START, clock: Clock = AS_OF
+) -> DataFrame:
     """Load every day since `start` that a base lacks, gaps included; returns the new facts."""
     warehouse, responses = copy_warehouse(spark, folder), read_table(spark, folder, SNAPSHOT_RESPONSES)
     return facts_loaded(warehouse, lambda: refresh.backfill(warehouse, responses, start, clock))
@@ -68,6 +70,14 @@ def load_fact_rates(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_quotes(copy_warehouse(spark, folder), read_table(spark, folder, STAGED_QUOTES))
 
 
+def load_recovered_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the staged quotes, refresh the currencies, and return the facts that the new codes then bring back."""
+    warehouse = copy_warehouse(spark, folder)
+    loading.load_quotes(warehouse, read_table(spark, folder, STAGED_QUOTES))
+    currencies.refresh_currencies(warehouse, read_table(spark, folder, CATALOG_RESPONSES))
+    return loading.load_unmatched(warehouse)
+
+
 def _refresh(spark: SparkSession, folder: str, location: str, clock: Clock) -> DataFrame:
     responses, pages = read_table(spark, folder, SNAPSHOT_RESPONSES), read_table(spark, folder, CATALOG_RESPONSES)
     return facts_loaded(Warehouse(spark, location), lambda: refresh.refresh(spark, responses, pages, location, clock))

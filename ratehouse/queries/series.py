@@ -74,3 +74,8 @@ def stale_rate_runs(spark: SparkSession, folder: str) -> DataFrame:
 def rate_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Rates far from those of the surrounding days, such as slipped decimal points."""
     return anomalies.spikes(read_star(spark, folder))
+
+
+def detect_redenominations(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a currency lost zeros for good, which make its range and returns misleading."""
+    return anomalies.redenominations(read_star(spark, folder))

@@ -10,7 +10,9 @@ reasons AS (
 ),
 pending AS (
     SELECT requested_base,
-           unnest(generate_series(coalesce(high_water_mark + 1, DATE '1996-01-01'), DATE '2002-01-07', INTERVAL 1 DAY))::DATE
+           unnest(
+               generate_series(coalesce(high_water_mark + 1, DATE '1996-01-01'), DATE '2002-01-07', INTERVAL 1 DAY)
+           )::DATE
                AS requested_date
     FROM (SELECT DISTINCT requested_base FROM snapshot_responses) LEFT JOIN marks USING (requested_base)
 )

@@ -1,5 +1,6 @@
 WITH wanted AS (
-    SELECT requested_base, unnest(generate_series(DATE '2001-12-01', DATE '2002-01-07', INTERVAL 1 DAY))::DATE AS requested_date
+    SELECT requested_base,
+           unnest(generate_series(DATE '2001-12-01', DATE '2002-01-07', INTERVAL 1 DAY))::DATE AS requested_date
     FROM (SELECT DISTINCT requested_base FROM snapshot_responses)
 ),
 successes AS (

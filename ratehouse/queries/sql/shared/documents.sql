@@ -1,7 +1,8 @@
 -- Each distinct response with its document's fields, and the entries of the documents that can be unpacked.
 objects AS (
     SELECT DISTINCT *,
-           CASE WHEN error IS NULL AND json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
+           CASE WHEN error IS NULL AND json_valid(body)
+                THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
     FROM snapshot_responses
 ),
 fields AS (

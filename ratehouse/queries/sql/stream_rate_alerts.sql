@@ -1,7 +1,8 @@
 WITH
 -- include edges,
 baselines AS (
-    SELECT source AS base_currency, target AS currency_code, max(date) AS stored_date, arg_max(rate, date) AS stored_rate
+    SELECT source AS base_currency, target AS currency_code, max(date) AS stored_date,
+           arg_max(rate, date) AS stored_rate
     FROM edges GROUP BY ALL
 )
 SELECT DISTINCT batch_id, pos, base_currency, currency_code, date, rate, stored_date, stored_rate

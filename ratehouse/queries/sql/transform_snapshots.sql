@@ -1,3 +1,4 @@
 WITH
 -- include documents
-SELECT response_id, pos, currency_code, rate, base_currency, date, timestamp FROM documents JOIN entries USING (response_id)
+SELECT response_id, pos, currency_code, rate, base_currency, date, timestamp
+FROM documents JOIN entries USING (response_id)

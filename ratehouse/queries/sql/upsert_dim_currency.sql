@@ -1,9 +1,3 @@
 WITH
--- include records,
-outcome AS (FROM batch UNION ALL FROM dim_currency ANTI JOIN batch USING (currency_id)),
-verdict AS (
-    SELECT count(*) = count(DISTINCT currency_id) AND count(short_code) = count(DISTINCT short_code) AS is_sound FROM outcome
-)
-SELECT * FROM outcome WHERE (SELECT is_sound FROM verdict)
-UNION ALL
-SELECT * FROM dim_currency WHERE NOT (SELECT is_sound FROM verdict)
+-- include refreshed_currencies
+SELECT * FROM refreshed

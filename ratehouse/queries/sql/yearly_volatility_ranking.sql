@@ -5,5 +5,8 @@ years AS (
            stddev_samp(move) * sqrt(365) AS volatility
     FROM returns GROUP BY ALL HAVING count(*) >= 20
 )
-SELECT *, row_number() OVER (PARTITION BY base_currency, year ORDER BY round(volatility, 9) DESC, currency_id)::INT AS place
+SELECT *,
+       row_number() OVER (
+           PARTITION BY base_currency, year ORDER BY round(volatility, 9) DESC, currency_id
+       )::INT AS place
 FROM years

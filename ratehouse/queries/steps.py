@@ -31,7 +31,9 @@ QUOTE = ["batch_id", "pos", "base_currency", "date", "currency_code", "rate"]
 def extract_json_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Each response's base, date and timestamp as its document states them, and how many rates it lists."""
     fields = snapshots.read_fields(read_table(spark, folder, SNAPSHOT_RESPONSES))
-    return fields.selectExpr("response_id", "base_currency", "date_text", "stated_timestamp", "array_size(map_keys(rates)) AS rates")
+    return fields.selectExpr(
+        "response_id", "base_currency", "date_text", "stated_timestamp", "array_size(map_keys(rates)) AS rates"
+    )
 
 
 def filter_usable_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +55,9 @@ def default_epoch_timestamp(spark: SparkSession, folder: str, clock: Clock = AS_
 
 def unpivot_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable document's rates as rows, in document order."""
-    return snapshots.unpack_quotes(_documents(spark, folder, AS_OF)).select("response_id", "pos", "currency_code", "rate")
+    return snapshots.unpack_quotes(_documents(spark, folder, AS_OF)).select(
+        "response_id", "pos", "currency_code", "rate"
+    )
 
 
 def conform_columns(spark: SparkSession, folder: str) -> DataFrame:

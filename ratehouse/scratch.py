@@ -44,22 +44,31 @@ def freeze_as_table(rows: DataFrame) -> DataFrame:
     return _write_table(rows, new_folder(rows.sparkSession, "table"))
 
 
-class Iteration:
-    """The state of a loop, frozen as a table after every pass. Only the newest state takes up space."""
+class ScratchTables:
+    """Frozen tables that are removed again once they have served. Frames that read a removed one are invalid."""
 
-    def __init__(self) -> None:
-        self._folder: str | None = None
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Freeze the rows as a table until `release`."""
+        folder = new_folder(self._spark, "table")
+        self._folders.append(folder)
+        return _write_table(rows, folder)
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Write the next state. Frames that read the previous one are invalid afterwards."""
-        spark = rows.sparkSession
-        previous, self._folder = self._folder, new_folder(spark, "state")
-        state = _write_table(rows, self._folder)
-        if previous:
-            system, path = hadoop_path(spark, previous)
-            system.delete(path, True)
+        """Hold the next state of a loop in the place of all earlier ones."""
+        state = self.hold(rows)
+        self.release(keep=1)
         return state
 
+    def release(self, keep: int = 0) -> None:
+        """Remove the folders that this object wrote, except for the newest `keep`."""
+        while len(self._folders) > keep:
+            system, path = hadoop_path(self._spark, self._folders.pop(0))
+            system.delete(path, True)
+
 
 def _write_table(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)

@@ -1,6 +1,8 @@
 """Small bookkeeping files, reached through the same Hadoop file systems and credentials as Spark's data."""
 
 import uuid
+from collections.abc import Iterator
+from itertools import accumulate
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -13,6 +15,11 @@ def path_of(uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
 
+def with_parents(path: str) -> Iterator[str]:
+    """Every folder above a path, and the path itself."""
+    return accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}")
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """A location's Hadoop `FileSystem` and its fully qualified `Path`."""
     given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratehouse.schemas import CATALOG_RESPONSES, SNAPSHOT_RESPONSES, Table, ddl
 from ratehouse.sources.files import Folder

@@ -118,7 +118,8 @@ def fetch_snapshots(requests: DataFrame, provider: Provider, after_id: int = 0)
         def responses(number: int, requested_base: str, requested_date: date) -> Iterator[dict]:
             attempts = connection.request(provider.snapshot_url, base=requested_base, date=requested_date.isoformat())
             for response_id, attempt in enumerate(attempts, start=after_id + (number - 1) * provider.attempts + 1):
-                yield dict(zip(RESPONSE_SCHEMA.names, (response_id, requested_base, requested_date, *attempt), strict=True))
+                values = (response_id, requested_base, requested_date, *attempt)
+                yield dict(zip(RESPONSE_SCHEMA.names, values, strict=True))
 
         for batch in batches:
             for start in range(0, batch.num_rows, REQUESTS_PER_BATCH):

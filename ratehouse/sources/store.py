@@ -3,7 +3,7 @@
 Plain Parquet has no transactions, and a load must change several tables at once. So Spark writes every
 batch of rows to a new folder, and one small numbered file in `_commits` then says which folders make up
 each table. Readers see only what the newest commit lists: a run that stops earlier leaves no trace for
-them. No file is ever changed or removed. A store has one writer at a time; a second is refused at commit.
+them. No table file is ever changed or removed. A store has one writer at a time; a second is refused at commit.
 """
 
 import json
@@ -13,16 +13,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratehouse.operators.joins import matching, not_matching
+from ratehouse.operators.joins import matching, not_matching, since_earliest
 from ratehouse.schemas import Table, ddl, quoted
-from ratehouse.scratch import freeze_as_table
-from ratehouse.sources.files import Folder, path_of
+from ratehouse.scratch import ScratchTables
+from ratehouse.sources.files import Folder, path_of, with_parents
 from ratehouse.sources.tables import no_rows
 
 COMMIT_NAME = "_commits/{:010d}.json"
 
 
 class Store:
+    """The tables at one location, which need not exist before the first commit."""
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
@@ -49,18 +51,23 @@ class Store:
     def change(self) -> Iterator["Change"]:
         """Commit everything done in the block, or nothing if it raises."""
         change = Change(self)
-        yield change
-        change.commit()
+        try:
+            yield change
+            change.commit()
+        finally:
+            change.scratch.release()
 
 
 class Change:
     """The newest commit plus this change's own writes, which no one else sees until `commit`.
 
-    A table that was never written reads as empty, and its first write creates it.
+    A table that was never written reads as empty, and its first write creates it. Intermediate results that
+    are held in `scratch` last as long as the change.
     """
 
     def __init__(self, store: Store):
         self.spark = store.spark
+        self.scratch = ScratchTables(store.spark)
         self._folder = store.folder
         self._version = store.version()
         empty = json.dumps({"tables": {}, "notes": {}})
@@ -100,7 +107,8 @@ class Change:
 
     def read(self, table: Table, paths: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given files of it."""
-        columns, paths = self.columns(table), self.paths(table) if paths is None else paths
+        columns = self.columns(table)
+        paths = self.paths(table) if paths is None else paths
         if not paths:
             return no_rows(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).parquet(*paths).select(*map(quoted, columns))
@@ -116,8 +124,13 @@ class Change:
         return self.read(table, [self._resolve(path) for path in written])
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return them as read back."""
-        return self.append(table, not_matching(rows, self.read(table), table.key) if self.paths(table) else rows)
+        """Add the rows whose key is not stored yet, and return them as read back.
+
+        The first key column must not be null. If it grows with time, older files are not even read.
+        """
+        if self.paths(table):
+            rows = not_matching(rows, since_earliest(self.read(table), rows, table.key[0]), table.key)
+        return self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame, folders_by: Sequence[str] = ()) -> None:
         """Make these rows the whole table. A table laid out in `folders_by` columns can only be replaced."""
@@ -125,9 +138,13 @@ class Change:
 
     def replace_files(self, table: Table, files: Collection[str], rows: DataFrame) -> None:
         """Put these rows in the place of some of the table's files."""
-        if files:
-            kept = sorted(set(map(path_of, self.read(table).inputFiles())).difference(files))
-            self._entry(table)["paths"] = [path.removeprefix(f"{self._folder.path}/") for path in kept]
+        # Only a folder that loses a file is listed file by file from now on.
+        affected = {path for file in files for path in with_parents(file)}
+        kept = []
+        for path in self.paths(table):
+            kept += sorted(map(path_of, self.read(table, [path]).inputFiles())) if path in affected else [path]
+        root = f"{self._folder.path}/"
+        self._entry(table)["paths"] = [path.removeprefix(root) for path in kept if path not in affected]
         self.append(table, rows)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
@@ -141,12 +158,16 @@ class Change:
         self.merge(table, offered, lambda stored, new: not_matching(stored, new, table.key).unionByName(new))
 
     def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], on: Sequence[str] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        on: Sequence[str] = (),
     ) -> None:
         """Rewrite only the files that match `rows`, by key or `on` other columns, as `combine(their rows, rows)`."""
         files, on = [], on or table.key
         if self.paths(table):
-            rows = freeze_as_table(rows)
+            rows = self.scratch.hold(rows)
             hits = matching(self.read(table).select(*on, "_metadata.file_path"), rows, on)
             files = [path_of(hit.file_path) for hit in hits.select("file_path").distinct().collect()]
         self.replace_files(table, files, combine(self.read(table, files), rows))
@@ -163,6 +184,7 @@ class Change:
         """Write a new folder and return it for listing, unless it has no rows."""
         name = f"{table.name}/{uuid.uuid4().hex}"
         path = self._resolve(name)
-        typed = [f"CAST({quoted(column)} AS {kind}) AS {quoted(column)}" for column, kind in self.columns(table).items()]
-        rows.selectExpr(*typed).write.parquet(path, partitionBy=list(folders_by) or None)
+        types = {quoted(column): data_type for column, data_type in self.columns(table).items()}
+        typed = rows.selectExpr(*(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in types.items()))
+        typed.write.parquet(path, partitionBy=list(folders_by) or None)
         return [] if self.read(table, [path]).isEmpty() else [name]

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.operators.joins import broadcast_calendar, lookup
+from ratehouse.operators.joins import broadcast_calendar, lookup, since_earliest
 from ratehouse.schemas import DIM_CURRENCY, DIM_DATE, FACTS, Table
 
 
@@ -48,7 +48,7 @@ class Star:
         facts, dates = self.facts, self.dates
         if among is not None:
             dates = dates.join(broadcast_calendar(among.select("date").distinct()), "date", "left_semi")
-            facts = facts.where(F.col("date_id") >= dates.agg(F.min("date_id")).scalar())
+            facts = since_earliest(facts, dates, "date_id")
         days = facts.select("base_currency", "date_id").distinct()
         return days.join(broadcast_calendar(dates), "date_id").select("base_currency", "date")
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.functions.rates import cross_ratio, is_usable
 from ratehouse.operators import series
-from ratehouse.operators.joins import lookup
+from ratehouse.operators.joins import lookup, since_earliest
 from ratehouse.schemas import STAGED_QUOTES, Table
 from ratehouse.sources.store import Change, Store
 from ratehouse.star import Star
@@ -61,8 +61,9 @@ def track_latest_rates(feed: Feed, store: Store) -> StreamingQuery:
     This state is one row per pair and does not grow with time, so Spark's own state store holds it.
     """
     pairs = _usable_quotes(feed, store).groupBy(*PAIR)
-    newest = pairs.agg(F.expr(f"max_by(struct(date, timestamp, rate), {QUOTE_ORDER}) AS newest")).select(*PAIR, "newest.*")
-    return feed.start(newest, store, lambda change, batch: change.upsert(LATEST_RATES, batch), mode="update")
+    newest = pairs.agg(F.expr(f"max_by(struct(date, timestamp, rate), {QUOTE_ORDER}) AS newest"))
+    rates = newest.select(*PAIR, "newest.*")
+    return feed.start(rates, store, lambda change, batch: change.upsert(LATEST_RATES, batch), mode="update")
 
 
 def track_weekly_bars(feed: Feed, store: Store) -> StreamingQuery:
@@ -93,7 +94,8 @@ def raise_rate_alerts(feed: Feed, store: Store, star: Star, threshold: float = 0
 
     def apply(change: Change, batch: DataFrame) -> None:
         compared = lookup(batch, change.read(ALERT_BASELINES), list(PAIR))
-        record_new(change, RATE_ALERTS, compared.where(f"date > stored_date AND abs(rate / stored_rate - 1) > {threshold}D"))
+        alerts = compared.where(f"date > stored_date AND abs(rate / stored_rate - 1) > {threshold}D")
+        record_new(change, RATE_ALERTS, alerts)
 
     return feed.start(_usable_quotes(feed, store), store, apply)
 
@@ -105,7 +107,7 @@ def publish_cross_rates(feed: Feed, store: Store, first: str = "EUR", second: st
     def apply(change: Change, batch: DataFrame) -> None:
         waiting = change.read(CROSS_RATE_LEGS)
         arrived = record_new(change, CROSS_RATE_LEGS, batch)
-        recent = waiting.where(F.col("batch_id") >= arrived.agg(F.min("batch_id")).scalar())
+        recent = since_earliest(waiting, arrived, "batch_id")
         legs = recent.selectExpr("*", "false AS is_new").union(arrived.selectExpr("*", "true AS is_new"))
         one, two = (
             legs.where(F.col("currency_code") == code).selectExpr(

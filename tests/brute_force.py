@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -51,7 +52,7 @@ def assert_right_cycle(edges: Iterable[Edge], has_cycle: bool, codes: list[str]
         codes = list(codes)
         assert len(set(codes)) == len(codes) > 1
         assert gain > 1
-        assert gain == pytest.approx(math.prod(kept[pair] for pair in zip(codes, codes[1:] + codes[:1], strict=True)), rel=1e-9)
+        assert gain == pytest.approx(math.prod(kept[pair] for pair in pairwise([*codes, codes[0]])), rel=1e-9)
     else:
         assert codes is None and pd.isna(gain)
 
@@ -85,7 +86,9 @@ def assert_close_matches(result: pd.DataFrame, returns: pd.DataFrame) -> None:
 
 def consensus_usd_rates(result: pd.DataFrame, folder: str) -> None:
     expected = {
-        (day, code): rate for day, edges in _edges_by_day(folder).items() for code, rate in least_squares_rates(edges).items()
+        (day, code): rate
+        for day, edges in _edges_by_day(folder).items()
+        for code, rate in least_squares_rates(edges).items()
     }
     assert len(result) == len(expected)
     assert result.set_index(["date", "currency_code"]).usd_rate.to_dict() == pytest.approx(expected, rel=1e-9, abs=0)
@@ -114,7 +117,9 @@ def approx_return_quantiles(result: pd.DataFrame, folder: str) -> None:
         count, *estimates = found.loc[base, year]
         assert count == len(moves) and estimates == sorted(estimates)
         for share, estimate in zip((0.01, 0.5, 0.99), estimates, strict=True):
-            places = np.clip([math.floor((share - 0.002) * count), math.ceil((share + 0.002) * count + 1)], 1, len(moves))
+            places = np.clip(
+                [math.floor((share - 0.002) * count), math.ceil((share + 0.002) * count + 1)], 1, len(moves)
+            )
             assert moves[places[0] - 1] - 1e-14 <= estimate <= moves[places[1] - 1] + 1e-14
 
 
@@ -156,7 +161,8 @@ def cluster_rate_series(result: pd.DataFrame, folder: str) -> None:
     profiles = _select(
         """SELECT base_currency, currency_id, avg(clipped) AS drift, avg(abs(clipped)) AS mean_move,
                   avg((clipped = 0)::INT) AS flat_share
-           FROM (SELECT *, greatest(least(move, 0.1), -0.1) AS clipped FROM returns) GROUP BY ALL HAVING count(*) >= 20""",
+           FROM (SELECT *, greatest(least(move, 0.1), -0.1) AS clipped FROM returns)
+           GROUP BY ALL HAVING count(*) >= 20""",
         folder,
     )
     both = _side_by_side(result, profiles, SERIES)
@@ -224,7 +230,8 @@ def stream_incremental_load(result: pd.DataFrame, folder: str) -> None:
     assert both.rate.equals(both.rate_true) and both.timestamp.equals(both.timestamp_true)
     highest = _select("SELECT coalesce(max(fact_id), 0) FROM fact_exchange_rate", folder).iat[0, 0]
     assert sorted(result.fact_id) == list(range(highest + 1, highest + 1 + len(result)))
-    days = pd.concat([_select("SELECT date_id, date FROM dim_date", folder), result[["date_id", "date"]]]).drop_duplicates()
+    stored_days = _select("SELECT date_id, date FROM dim_date", folder)
+    days = pd.concat([stored_days, result[["date_id", "date"]]]).drop_duplicates()
     assert days.date.is_unique and days.date_id.is_unique
 
 

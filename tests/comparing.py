@@ -25,14 +25,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
     if not ordered:
-        actual, expected = (rows.sort_by([(name, "ascending") for name in exact + doubles]) for rows in (actual, expected))
+        actual, expected = (
+            rows.sort_by([(name, "ascending") for name in exact + doubles]) for rows in (actual, expected)
+        )
     for name in exact:
         if not actual[name].equals(expected[name]):
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), name
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-13, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-13, err_msg=name
+        )
 
 
 def _column_types(rows: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in rows.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in rows.schema
+    ]

@@ -35,19 +35,37 @@ ODD_PAGES = [None, "", "[]", '{"response":{"id":1}}', '{"response":[1,null,"text
 PLANTED = {
     "fact_exchange_rate": (
         0.01,
-        {"rate": ODD_RATES, "base_currency": ODD_BASES, "date_id": [2**40], "currency_id": [2**41], "timestamp": [None]},
+        {
+            "rate": ODD_RATES,
+            "base_currency": ODD_BASES,
+            "date_id": [2**40],
+            "currency_id": [2**41],
+            "timestamp": [None],
+        },
         0,
     ),
-    "dim_currency": (0.2, {"name": [None], "symbol": [None, "$1\\"], "precision": [None, -1, 9], "symbol_first": [None]}, 0),
+    "dim_currency": (
+        0.2, {"name": [None], "symbol": [None, "$1\\"], "precision": [None, -1, 9], "symbol_first": [None]}, 0
+    ),
     "dim_date": (0, {}, 0),
     "snapshot_responses": (0.2, {"body": ODD_SNAPSHOTS}, 0.1),
     "catalog_responses": (0.2, {"body": ODD_PAGES}, 0),
-    "staged_quotes": (0.03, {"rate": ODD_RATES, "base_currency": ODD_BASES, "date": [date(1970, 1, 1)], "currency_code": ["EUR"]}, 0.1),
-    "staged_facts": (0.02, {"rate": ODD_RATES, "fact_id": [None, 1], "date_id": [None, -1], "currency_id": [None, -1]}, 0.01),
-    "staged_currencies": (0.3, {"id": [None, 2], "precision": ["2147483648", "-0", "٣", "1\n"], "symbol_first": [" Y ", "on"]}, 0),
+    "staged_quotes": (
+        0.03, {"rate": ODD_RATES, "base_currency": ODD_BASES, "date": [date(1970, 1, 1)], "currency_code": ["EUR"]}, 0.1
+    ),
+    "staged_facts": (
+        0.02, {"rate": ODD_RATES, "fact_id": [None, 1], "date_id": [None, -1], "currency_id": [None, -1]}, 0.01
+    ),
+    "staged_currencies": (
+        0.3, {"id": [None, 2], "precision": ["2147483648", "-0", "٣", "1\n"], "symbol_first": [" Y ", "on"]}, 0
+    ),
     "staged_dates": (0.1, {"date": [None], "date_id": [None]}, 0.2),
-    "orders": (0.05, {"o_orderdate": [None, datetime(1900, 1, 1), datetime(2030, 1, 1, 23, 59)], "o_totalprice": ODD_RATES}, 0),
-    "lineitem": (0.02, {"l_shipdate": [None], "l_discount": [None, math.nan], "l_extendedprice": [None, math.inf]}, 0.05),
+    "orders": (
+        0.05, {"o_orderdate": [None, datetime(1900, 1, 1), datetime(2030, 1, 1, 23, 59)], "o_totalprice": ODD_RATES}, 0
+    ),
+    "lineitem": (
+        0.02, {"l_shipdate": [None], "l_discount": [None, math.nan], "l_extendedprice": [None, math.inf]}, 0.05
+    ),
 }
 
 

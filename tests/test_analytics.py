@@ -6,13 +6,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ratehouse.analytics import conversion, risk
+from ratehouse.analytics import anomalies, conversion, deliveries, risk
 from ratehouse.operators import series
 from ratehouse.operators.keys import number_rows, number_within
-from ratehouse.schemas import DIM_CURRENCY, FACTS
+from ratehouse.schemas import DIM_CURRENCY, FACTS, STAGED_QUOTES
 from ratehouse.star import Star
 from tests import brute_force
-from tests.building import frame, star_of, tuples
+from tests.building import day, frame, quote, star_of, tuples
 
 
 @pytest.mark.parametrize("decay", [0.94, 0.5])
@@ -34,9 +34,40 @@ def test_returns_between_absurd_rates_stay_finite(spark):
     assert found == pytest.approx([600 * math.log(10), -600 * math.log(10)])
 
 
+def test_only_a_lasting_jump_by_a_power_of_ten_is_a_redenomination(spark):
+    rates = {
+        "CUT": [5000, 5100, 5050, 5.06, 5.1, 5.0, 5.0],
+        "SLIP": [5, 5, 5, 500, 5, 5, 5],
+        "FALL": [30, 30, 30, 1, 1, 1, 1],
+        "LATE": [1, 1, 1, 1, 1, 100, 100],
+    }
+    star = star_of(spark, [(n, "USD", code, rate) for code in rates for n, rate in enumerate(rates[code], 1)])
+    assert tuples(anomalies.redenominations(star), "date", "zeros", "previous_rate") == [(day(4), 3, 5050)]
+
+
+def test_a_code_is_suggested_only_if_it_is_the_one_look_alike(spark):
+    currencies = star_of(spark, [(1, "USD", code, 1.0) for code in ("EUR", "GBP", "GBp")]).currencies
+    codes = ["EUR", "eur", "\xa0EUR ", "ＥＵＲ", "EURO", "gbp"]
+    staged = frame(spark, STAGED_QUOTES, [quote(1, pos, code, 1.0) for pos, code in enumerate(codes)])
+    suggested = deliveries.likely_codes(staged, currencies)
+    assert dict(tuples(suggested, "currency_code", "short_code")) == dict.fromkeys(codes[1:4], "EUR")
+
+
 def test_amounts_are_rounded_from_their_decimal_digits(spark):
     chance = random.Random(5)
-    edges = [0.001005, 0.0000025, 0.9999995, 999.9995, 5e-12, 4.999999999999999e-12, 5e-324, 999999999999999.9, 1e15, 0.0, None]
+    edges = [
+        0.001005,
+        0.0000025,
+        0.9999995,
+        999.9995,
+        5e-12,
+        4.999999999999999e-12,
+        5e-324,
+        999999999999999.9,
+        1e15,
+        0.0,
+        None,
+    ]
     rates = edges + [float(f"{10 ** chance.uniform(-13, 15):.{chance.randint(1, 17)}g}") for _ in range(2000)]
     marks = [
         {},
@@ -58,5 +89,9 @@ def test_amounts_are_rounded_from_their_decimal_digits(spark):
 def test_numbers_have_no_gaps_and_do_not_depend_on_partitions(spark, settings, partitions):
     settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(1000).selectExpr("id", "if(id < 900, 'hot', string(id)) AS kind")
-    assert tuples(number_rows(rows, [F.desc("id")], "n", after=2**40), "id", "n") == [(n, 2**40 + 1000 - n) for n in range(1000)]
-    assert tuples(number_within(rows, ["kind"], ["id"], "n"), "id", "n") == [(n, n + 1 if n < 900 else 1) for n in range(1000)]
+    assert tuples(number_rows(rows, [F.desc("id")], "n", after=2**40), "id", "n") == [
+        (n, 2**40 + 1000 - n) for n in range(1000)
+    ]
+    assert tuples(number_within(rows, ["kind"], ["id"], "n"), "id", "n") == [
+        (n, n + 1 if n < 900 else 1) for n in range(1000)
+    ]

@@ -37,7 +37,9 @@ def test_fetch_stream_and_report(spark, run, tmp_path):
 
 def test_refresh_from_documents_and_query_them(run, tmp_path, capsys):
     documents = tmp_path / "documents"
-    save(documents / "snapshots/requested_base=USD/requested_date=1996-01-02/a.json", '{\n"rates": {\n"JPY": 123.5\n}\n}')
+    save(
+        documents / "snapshots/requested_base=USD/requested_date=1996-01-02/a.json", '{\n"rates": {\n"JPY": 123.5\n}\n}'
+    )
     assert run("refresh", "--documents", documents, *NOW) == 1
 
     save(documents / "catalog/fetch_date=1996-01-04/a.json", standard_page()["body"])

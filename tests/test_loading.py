@@ -6,8 +6,9 @@ from ratehouse.analytics import reports
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.operators.constraints import IntegrityError
 from ratehouse.plans import refresh
-from ratehouse.plans.currencies import NoCurrenciesError
-from ratehouse.plans.loading import REJECTED_SNAPSHOTS, UNMATCHED_QUOTES, load_dates, load_quotes
+from ratehouse.plans.currencies import NoCurrenciesError, refresh_currencies
+from ratehouse.plans.loading import REJECTED_SNAPSHOTS, UNMATCHED_QUOTES, load_dates, load_quotes, load_unmatched
+from ratehouse.plans.outline import outlined_star
 from ratehouse.schemas import DIM_DATE, FACTS, STAGED_QUOTES, STAR_TABLES
 from ratehouse.sources.store import Change
 from ratehouse.sources.warehouse import Warehouse
@@ -65,7 +66,9 @@ def test_the_standard_reports(loaded):
     def in_order(report, *columns):
         return [tuple(row[name] for name in columns) for row in report(loaded.star()).collect()]
 
-    assert tuples(reports.table_counts(loaded.star())) == [("dim_currency", 5), ("dim_date", 3), ("fact_exchange_rate", 11)]
+    assert tuples(reports.table_counts(loaded.star())) == [
+        ("dim_currency", 5), ("dim_date", 3), ("fact_exchange_rate", 11)
+    ]
     assert in_order(reports.latest_rates, "currency_code", "rate") == [("USD", 1.0), ("EUR", 0.875), ("GBP", None)]
     assert in_order(reports.currency_trend, "date", "rate") == [(day(1), 0.75), (day(3), 1.0), (day(5), 0.875)]
     assert in_order(reports.cross_rate, "date", "exchange_rate_ratio") == [(day(1), 1.5), (day(3), 1.6), (day(5), None)]
@@ -143,13 +146,35 @@ def test_staged_quotes_load_once_from_their_first_delivery(spark, warehouse):
         quote(9, 0, "eur", 5.0, number=2),
     ]
     added = load_quotes(warehouse, frame(spark, STAGED_QUOTES, rows))
-    assert tuples(added, "fact_id", "currency_id", "rate", "base_currency") == [(1, 3, None, "USD"), (2, 2, 2.0, "USD"), (3, 2, 4.0, None)]
+    assert tuples(added, "fact_id", "currency_id", "rate", "base_currency") == [
+        (1, 3, None, "USD"), (2, 2, 2.0, "USD"), (3, 2, 4.0, None)
+    ]
     version = warehouse.version()
     assert load_quotes(warehouse, frame(spark, STAGED_QUOTES, rows)).isEmpty()
     load_dates(warehouse, frame(spark, STAGED_QUOTES, rows))
     assert warehouse.version() == version
 
 
+def test_dropped_quotes_come_back_once_their_code_is_known(spark, warehouse):
+    rows = [quote(1, 0, "NEW", 1.0), quote(1, 1, "EUR", 2.0), quote(1, 2, "EURO", 3.0), quote(1, 3, "ZZZ", 4.0)]
+    load_quotes(warehouse, frame(spark, STAGED_QUOTES, rows))
+    refresh_currencies(warehouse, pages(spark, page({"id": 2, "short_code": "EURO"}, {"id": 9, "short_code": "NEW"})))
+    assert tuples(load_unmatched(warehouse), "fact_id", "currency_id", "rate") == [(2, 9, 1.0)]
+    assert tuples(warehouse.read(UNMATCHED_QUOTES), "currency_code") == [("ZZZ",)]
+
+
+def test_the_outline_follows_appends_and_rewrites_by_other_jobs(spark, warehouse):
+    with warehouse.change() as change:
+        change.append(FACTS, frame(spark, FACTS, [(1, 1, 1, 1.0, "USD"), (2, 1, 2, 1.0, "USD")]))
+        first_files = outlined_star(change).facts.inputFiles()
+        change.append(FACTS, frame(spark, FACTS, [(7, 2, 1, 1.0, None)]))
+        outline = outlined_star(change).facts
+        assert tuples(outline) == [(None, 2, 7), ("USD", 1, 2)]
+        assert set(first_files) < set(outline.inputFiles())
+        change.delete(FACTS, frame(spark, FACTS, [(2,), (7,)]))
+        assert tuples(outlined_star(change).facts) == [("USD", 1, 1)]
+
+
 def test_a_load_that_would_leave_a_constraint_broken_writes_nothing(spark, warehouse):
     with warehouse.change() as change:
         change.append(DIM_DATE, frame(spark, DIM_DATE, [(1, day(1)), (2, day(1))]))

@@ -37,7 +37,9 @@ def test_a_prediction_depends_on_earlier_days_only(spark, model, column):
 def test_the_reported_scores_are_right(spark):
     forecasts = spark.sql("FROM VALUES (1D, exp(0.02)), (1D, 5D) AS t(actual_rate, forecast_rate)")
     assert forecast.loss(forecasts) == pytest.approx(0.06)
-    predictions = spark.sql("FROM VALUES (true, 0.9D), (true, 0.5D), (false, 0.5D), (false, 0.1D) AS t(is_large, probability)")
+    predictions = spark.sql(
+        "FROM VALUES (true, 0.9D), (true, 0.5D), (false, 0.5D), (false, 0.1D) AS t(is_large, probability)"
+    )
     assert large_moves.area_under_roc(predictions) == pytest.approx(0.875)
 
 
@@ -46,13 +48,17 @@ def test_planted_basket_weights_are_recovered(spark):
     follower = 0.6 * euro + 0.3 * yen
     follower[30] = 2.3
     star = star_with_returns(spark, {"USD": euro * 0, "EUR": euro, "GBP": pound, "JPY": yen, "ZED": follower})
-    (found,) = tuples(baskets.basket_weights(star), "shared_days", "usd_weight", "eur_weight", "gbp_weight", "jpy_weight")
+    (found,) = tuples(
+        baskets.basket_weights(star), "shared_days", "usd_weight", "eur_weight", "gbp_weight", "jpy_weight"
+    )
     assert found == pytest.approx((59, 0, 0.6, 0, 0.3), abs=1e-5)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_clusters_use_every_distinct_profile_however_rare(spark, distinct):
-    profiles = spark.range(500).selectExpr("id", f"pow(10, least(id, {distinct - 1})) AS drift", "0.1D AS mean_move", "0D AS flat_share")
+    profiles = spark.range(500).selectExpr(
+        "id", f"pow(10, least(id, {distinct - 1})) AS drift", "0.1D AS mean_move", "0D AS flat_share"
+    )
     clusters = behaviours.cluster(profiles)
     kinds = tuples(clusters.members.select("cluster_id", "drift").distinct())
     assert [cluster_id for cluster_id, _ in kinds] == list(range(distinct))

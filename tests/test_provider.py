@@ -24,7 +24,9 @@ def provider_that_answers(*answers: str | Exception, **options) -> Provider:
             raise answer
         return answer.format(url=url)
 
-    provider = Provider("test:{base}?key={key}", "", ACCESS_KEY, requests_per_second=1e6, retry_seconds=0, download=download)
+    provider = Provider(
+        "test:{base}?key={key}", "", ACCESS_KEY, requests_per_second=1e6, retry_seconds=0, download=download
+    )
     return replace(provider, **options)
 
 

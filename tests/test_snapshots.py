@@ -73,7 +73,9 @@ def test_one_document_wins_each_base_and_day_that_is_not_stored(spark, currencie
     )
     stored = star_of(spark, [(1, "USD", "EUR", 1.0), (1, None, "EUR", 1.0)]).stored_days()
     found = snapshots.rejections(snapshots.parse_documents(rows, CLOCK), currencies, stored)
-    assert tuples(found) == [(1, "duplicate_date"), (2, "duplicate_date"), (3, "bad_rate"), (6, "duplicate_date"), (7, "fetch_failed")]
+    assert tuples(found) == [
+        (1, "duplicate_date"), (2, "duplicate_date"), (3, "bad_rate"), (6, "duplicate_date"), (7, "fetch_failed")
+    ]
 
 
 def test_a_repeated_code_has_its_first_place_and_last_value(spark):

@@ -79,7 +79,9 @@ def test_a_store_can_be_moved(spark, store, tmp_path):
 def test_another_session_opens_the_warehouse_and_queries_it_by_name(spark, warehouse):
     other, version = spark.newSession(), warehouse.version()
     Warehouse.open(other, warehouse.location).register_views()
-    counts = other.sql("SELECT count(*), count(fact_id) FROM dim_currency LEFT JOIN fact_exchange_rate USING (currency_id)")
+    counts = other.sql(
+        "SELECT count(*), count(fact_id) FROM dim_currency LEFT JOIN fact_exchange_rate USING (currency_id)"
+    )
     assert tuples(counts) == [(5, 0)]
     assert warehouse.version() == version
 

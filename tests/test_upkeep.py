@@ -23,7 +23,16 @@ def filled(spark, warehouse):
 
 
 def test_a_batch_goes_in_whole_or_into_quarantine_whole(spark, filled):
-    offered = [(1, 10, 1, 1), (1, 11, 1, 3), (2, 12, 1, 1), (2, 1, 1, 1), (3, 13, None, 1), (4, 14, 1, 99), (5, 15, 1, 1), (6, 15, 1, 1)]
+    offered = [
+        (1, 10, 1, 1),
+        (1, 11, 1, 3),
+        (2, 12, 1, 1),
+        (2, 1, 1, 1),
+        (3, 13, None, 1),
+        (4, 14, 1, 99),
+        (5, 15, 1, 1),
+        (6, 15, 1, 1),
+    ]
     outcome = facts.append_batches(filled, frame(spark, STAGED_FACTS, offered))
     assert tuples(outcome) == [(1, 2, 0, 2), (2, 2, 1, 0), (3, 1, 1, 0), (4, 1, 1, 0), (5, 1, 1, 0), (6, 1, 1, 0)]
     assert [row[0] for row in tuples(filled.read(FACTS))] == [1, 2, 5, 6, 10, 11]
@@ -38,7 +47,12 @@ def test_a_batch_goes_in_whole_or_into_quarantine_whole(spark, filled):
 
 
 def test_corrections_keep_keys_and_apply_once(spark, filled):
-    rows = [quote(1, 0, "EUR", None, timestamp=200), quote(2, 0, "EUR", 8.0), quote(2, 1, "GBP", math.nan), quote(3, 0, "JPY", 1.0, number=2)]
+    rows = [
+        quote(1, 0, "EUR", None, timestamp=200),
+        quote(2, 0, "EUR", 8.0),
+        quote(2, 1, "GBP", math.nan),
+        quote(3, 0, "JPY", 1.0, number=2),
+    ]
     facts.merge_corrections(filled, frame(spark, STAGED_QUOTES, rows))
     version = filled.version()
     facts.merge_corrections(filled, frame(spark, STAGED_QUOTES, rows))
