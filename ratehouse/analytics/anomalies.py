@@ -36,7 +36,7 @@ def spikes(star: Star, days: int = 5, min_points: int = 5, factor: float = 2.0)
 
 
 def redenominations(star: Star, points: int = 3, slack: float = 0.1) -> DataFrame:
-    """The days on which a currency lost `zeros` for good; a negative number means that it gained some.
+    """The days on which a currency lost `zeros` for good; a negative number means that the base lost them.
 
     The `points` rates from that day on must all lie that many powers of ten below the `points` before it, give or
     take `slack` of a power. A slipped decimal point comes back sooner, and inflation is too gradual.

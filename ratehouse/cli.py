@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from ratehouse.analytics import monitoring, reports
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.operators.constraints import IntegrityError
-from ratehouse.plans import currencies, facts, loading, refresh, upkeep
+from ratehouse.plans import compaction, currencies, facts, fetching, loading, refresh, upkeep
 from ratehouse.plans.outline import outlined_star
-from ratehouse.schemas import SNAPSHOT_RESPONSES
+from ratehouse.schemas import FACTS, SNAPSHOT_RESPONSES
 from ratehouse.session import start_session
 from ratehouse.sources.landing import DocumentFolder, Landing
 from ratehouse.sources.provider import Provider, ProviderError
@@ -53,7 +53,12 @@ def run_fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     landing = Landing(warehouse.spark, args.landing)
     with warehouse.change() as change:
         star = outlined_star(change)
-    landed = refresh.fetch_pending(star, provider, landing, args.now, args.bases, args.start)
+    bases = fetching.known_bases(star, landing.snapshots(), args.bases)
+    if args.gaps:
+        requests = fetching.missing_days(bases, star, args.now, args.start)
+    else:
+        requests = fetching.pending_days(bases, args.now, args.start)
+    landed = fetching.fetch(requests, provider, landing, args.now)
     log.info("Landed %d responses, %d of them errors.", *landed.selectExpr("count(*)", "count(error)").first())
 
 
@@ -97,8 +102,10 @@ def run_deduplicate(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def run_compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Merge the small fact files that daily loads leave."""
-    upkeep.compact_facts(warehouse, everything=args.all)
+    """Merge the small files that daily loads leave."""
+    if args.resort:
+        compaction.compact(warehouse, FACTS, everything=True)
+    compaction.compact_all(warehouse)
 
 
 def run_export(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -143,7 +150,8 @@ def build_parser() -> argparse.ArgumentParser:
     fetch.add_argument(
         "--catalog-url", required=True, help=f"a template with {{key}}, taken from {ACCESS_KEY_VARIABLE}"
     )
-    fetch.add_argument("--bases", nargs="+", default=refresh.DEFAULT_BASES, help="bases to add to the known ones")
+    fetch.add_argument("--bases", nargs="+", default=fetching.DEFAULT_BASES, help="bases to add to the known ones")
+    fetch.add_argument("--gaps", action="store_true", help="also request the earlier days that a backfill needs")
     fetch.add_argument("--requests-per-second", type=float, default=Provider.requests_per_second)
     fetch.add_argument("--connections", type=int, default=Provider.connections)
     command("refresh", run_refresh, sourced, timed)
@@ -155,7 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("currencies", run_currencies, sourced)
     command("quarantine", run_quarantine, sourced, timed, shown)
     command("deduplicate", run_deduplicate)
-    command("compact", run_compact).add_argument("--all", action="store_true", help="sort the large files anew too")
+    command("compact", run_compact).add_argument("--resort", action="store_true", help="also sort all facts anew")
     command("export", run_export).add_argument("target", help="the folder to publish in")
     report = command("report", run_report, timed, shown)
     report.add_argument("name", choices=REPORTS)

@@ -1,5 +1,6 @@
 """Kinds of series, such as pegged, drifting or wild, found by k-means."""
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -64,7 +65,7 @@ def cluster(rows: DataFrame, kinds: int = 5, starts: int = 3) -> Clusters:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=kinds, seed=seed, initSteps=kinds - 1, maxIter=300, predictionCol="cluster_id").fit(placed)
 
-    models = together(spark, *(lambda seed=seed: fit(seed) for seed in range(starts)))
+    models = together(spark, *(partial(fit, seed) for seed in range(starts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = np.array(best.clusterCenters()) * deviations + means
     table = pa.table([np.arange(len(centres), dtype=np.int32), *centres.T], names=list(CLUSTER_CENTRES.columns))

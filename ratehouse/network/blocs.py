@@ -30,8 +30,8 @@ def components(links: DataFrame) -> DataFrame:
     """(`node`, `component`) for an undirected graph; a component is named after an arbitrary one of its nodes.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node merges into its
-    neighbour with the lowest hash, itself included. That removes a fixed share of the nodes whatever the shape
-    of the graph, so even a long chain takes only logarithmically many passes.
+    neighbour with the lowest hash, itself included. On average that removes a fixed share of the nodes of any
+    graph, so even a long chain takes only logarithmically many passes.
     """
     links, mergers = freeze_as_table(links), []
     while not mergers or not links.isEmpty():

@@ -19,6 +19,10 @@ def highest_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.selectExpr(f"coalesce(max({key}), 0L) AS highest_key")
 
 
+def highest_key_value(rows: DataFrame, key: str) -> int:
+    return highest_key(rows, key).first().highest_key
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Add column `name`, counting without gaps from `after` + 1 in the given order, which must have no ties.
 

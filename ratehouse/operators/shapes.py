@@ -21,13 +21,22 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows that are small but about to cause much work out to all tasks, by a key that does not repeat.
+    """Deal out rows that are about to multiply to all tasks, by a key that does not repeat.
 
     Adaptive execution judges by bytes, and would otherwise give them to only a few.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Share out rows that are dear to process if they come from fewer files than there are cores.
+
+    Large input is parallel already, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the named columns, in order: missing ones are added as typed nulls and others are dropped."""
     present = set(rows.columns)

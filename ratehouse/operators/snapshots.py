@@ -11,7 +11,7 @@ from ratehouse.functions.dates import each_day, parse_iso_date
 from ratehouse.functions.json_values import distinct_entries, json_number, json_object, typed_value
 from ratehouse.operators.joins import not_matching
 from ratehouse.operators.quotes import DAY, known_quotes
-from ratehouse.operators.shapes import spread
+from ratehouse.operators.shapes import on_all_cores, spread
 
 # Rates are read as text because one quoted number would otherwise void the whole map. The variants keep
 # the JSON kind of a value, which tells the text "5" from the number 5.
@@ -30,9 +30,10 @@ def read_fields(responses: DataFrame) -> DataFrame:
 
     `fault` is `fetch_failed`, `malformed_json` or `no_rates` where there is nothing to unpack, else null.
     """
+    distinct = on_all_cores(responses.select(*RESPONSE).distinct(), "response_id")
     document = json_object("if(error IS NULL, body, NULL)", DOCUMENT_SCHEMA)
     # Behind a generator the body is parsed once; in a projection it would be parsed again for every filter.
-    parsed = responses.select(*RESPONSE).distinct().withColumn("document", F.explode(F.array(document)))
+    parsed = distinct.withColumn("document", F.explode(F.array(document)))
     return parsed.select(
         *RESPONSE,
         F.expr("""

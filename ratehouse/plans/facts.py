@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.concurrency import together
 from ratehouse.operators.joins import broadcast_calendar, lookup, matching, since_earliest
-from ratehouse.operators.keys import highest_key
+from ratehouse.operators.keys import highest_key_value
 from ratehouse.operators.quotes import GRAIN, latest_corrections, repeated_quotes, with_fact_id
 from ratehouse.operators.shapes import stack
 from ratehouse.schemas import FACTS, STAGED_FACTS, Table
@@ -72,7 +72,7 @@ def merge_corrections(warehouse: Warehouse, staged: DataFrame) -> None:
         paired = change.scratch.hold(lookup(stored, corrections, GRAIN))
         revised = paired.where("stored_value IS DISTINCT FROM struct(rate, timestamp)")
         late = corrections.join(paired.select(*GRAIN).distinct(), GRAIN, "left_anti")
-        inserted = with_fact_id(late, highest_key(star.facts, "fact_id").first().highest_key, within_day="currency_id")
+        inserted = with_fact_id(late, highest_key_value(star.facts, "fact_id"), within_day="currency_id")
         change.upsert(FACTS, stack(rows.select(*FACTS.columns) for rows in (revised, inserted)))
 
 

@@ -4,8 +4,13 @@ A load asks three things about stored facts: which bases and days have any, each
 id. One row per base and day answers them all.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.concurrency import together
 from ratehouse.schemas import FACTS, Table
 from ratehouse.sources.store import Change
 from ratehouse.star import Star
@@ -16,19 +21,40 @@ FACT_OUTLINE = Table("fact_outline", {"base_currency": "string", "date_id": "big
 
 def outlined_star(change: Change) -> Star:
     """The star schema with the outline in the place of the facts."""
-    update_outline(change)
+    _catch_up(change)
     return Star(lambda table: change.read(FACT_OUTLINE if table is FACTS else table))
 
 
-def update_outline(change: Change) -> None:
-    """Take in the facts that were appended since the last update; start afresh if older ones were rewritten.
+def append_facts(change: Change, facts: DataFrame) -> None:
+    """Append facts and their outline at once."""
+    _catch_up(change)
+    together(change.spark, lambda: change.append(FACTS, facts), lambda: change.append(FACT_OUTLINE, _outline(facts)))
+    change.notes[FACT_OUTLINE.name] = change.paths(FACTS)
+
+
+@contextmanager
+def same_facts(change: Change) -> Iterator[None]:
+    """A block that may move facts to other files but changes none, so that a current outline stays current."""
+    was_current = change.notes.get(FACT_OUTLINE.name) == change.paths(FACTS)
+    yield
+    if was_current:
+        change.notes[FACT_OUTLINE.name] = change.paths(FACTS)
+
 
-    The outline notes which paths it covers, so no job that writes facts needs to know about it.
+def _catch_up(change: Change) -> None:
+    """Take in the facts that other jobs have appended; start afresh if they rewrote older ones.
+
+    The outline notes which paths it covers, so those jobs do not need to know about it.
     """
     present, covered = set(change.paths(FACTS)), set(change.notes.get(FACT_OUTLINE.name, []))
-    if present != covered:
-        only_appended = covered < present
-        facts = change.read(FACTS, present - covered if only_appended else present)
-        days = facts.groupBy("base_currency", "date_id").agg(F.expr("max(fact_id) AS fact_id"))
-        (change.append if only_appended else change.replace)(FACT_OUTLINE, days)
-        change.notes[FACT_OUTLINE.name] = sorted(present)
+    if present == covered:
+        return
+    if covered < present:
+        change.append(FACT_OUTLINE, _outline(change.read(FACTS, present - covered)))
+    else:
+        change.replace(FACT_OUTLINE, _outline(change.read(FACTS)))
+    change.notes[FACT_OUTLINE.name] = change.paths(FACTS)
+
+
+def _outline(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("base_currency", "date_id").agg(F.expr("max(fact_id) AS fact_id"))

@@ -1,6 +1,5 @@
-"""The scheduled run, and the jobs around it: what is pending, fetching it, backfilling, and what failed."""
+"""Loading landed responses: the scheduled run, backfills, and the record of days that cannot be loaded."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +7,14 @@ from pyspark.sql import functions as F
 
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.concurrency import together
-from ratehouse.functions.dates import each_day, iso_text
-from ratehouse.operators.joins import lookup, not_matching, since_earliest
-from ratehouse.operators.keys import highest_key
-from ratehouse.operators.shapes import conform, spread, stack
-from ratehouse.operators.snapshots import REQUEST
+from ratehouse.operators.joins import lookup, not_matching
+from ratehouse.operators.snapshots import REQUEST, parse_documents
 from ratehouse.plans.currencies import bootstrap_currencies, require_currencies
-from ratehouse.plans.loading import append_snapshots, new_documents, rejections
+from ratehouse.plans.fetching import high_water_marks, pending_days, resume_dates
+from ratehouse.plans.loading import LOADED_SNAPSHOTS, append_snapshots, rejections, unrecorded
 from ratehouse.plans.outline import outlined_star
 from ratehouse.schemas import Table
-from ratehouse.sources.landing import Landing
-from ratehouse.sources.provider import Provider, fetch_catalog, fetch_snapshots
 from ratehouse.sources.warehouse import Warehouse
-from ratehouse.star import Star
-
-DEFAULT_BASES = ("USD",)
 
 FAILED_DAYS = Table(
     "failed_days",
@@ -31,59 +23,6 @@ FAILED_DAYS = Table(
 )
 
 
-def high_water_marks(star: Star) -> DataFrame:
-    """Per `requested_base`, the last date that has facts. The warehouse needs no other record of progress."""
-    by_base = star.with_dates(star.facts, "left").where("base_currency IS NOT NULL").groupBy("base_currency")
-    return by_base.agg(F.max("date")).toDF("requested_base", "high_water_mark")
-
-
-def resume_dates(marks: DataFrame, start: date = HISTORY_START) -> DataFrame:
-    """Add `resume_date`: the day after the `high_water_mark`, or `start` for a base with nothing stored."""
-    return marks.selectExpr("*", f"coalesce(date_add(high_water_mark, 1), DATE '{start}') AS resume_date")
-
-
-def days_to_request(marks: DataFrame, clock: Clock, start: date = HISTORY_START) -> DataFrame:
-    """One row per base and day from its resume date through yesterday. Gaps below a mark are not listed."""
-    requested_date = each_day(F.col("resume_date"), F.lit(clock.yesterday))
-    days = resume_dates(spread(marks, "requested_base"), start).withColumn("requested_date", requested_date)
-    return days.select(*REQUEST, iso_text("requested_date").alias("request_text"), "high_water_mark")
-
-
-def pending_days(
-    star: Star, responses: DataFrame, clock: Clock, bases: Sequence[str] = DEFAULT_BASES, start: date = HISTORY_START
-) -> DataFrame:
-    """The requests that the next run must make for the given `bases` and for all that were stored or asked before."""
-    marks = high_water_marks(star)
-    named = responses.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(bases))).alias("requested_base")
-    )
-    every_base = stack(conform(rows, dict(marks.dtypes)) for rows in (marks, responses, named))
-    one_each = every_base.groupBy("requested_base").agg(F.expr("max(high_water_mark) AS high_water_mark"))
-    return days_to_request(one_each, clock, start)
-
-
-def fetch_pending(
-    star: Star,
-    provider: Provider,
-    landing: Landing,
-    clock: Clock,
-    bases: Sequence[str] = DEFAULT_BASES,
-    start: date = HISTORY_START,
-) -> DataFrame:
-    """Land today's catalogue and every pending day, and return the new snapshot responses as read back.
-
-    The catalogue comes first and doubles as the test of the access key, before any task is started.
-    """
-    pages = landing.catalog()
-    page = fetch_catalog(landing.spark, provider, clock.today, highest_key(pages, "response_id").first().highest_key)
-    if pages.where(f"fetch_date = DATE '{clock.today}'").isEmpty():
-        landing.add_catalog(page)
-    highest_before = highest_key(landing.snapshots(), "response_id").first().highest_key
-    requests = pending_days(star, landing.snapshots(), clock, bases, start)
-    landing.add_snapshots(fetch_snapshots(requests, provider, highest_before))
-    return landing.snapshots().where(f"response_id > {highest_before}")
-
-
 def refresh(
     spark: SparkSession,
     responses: DataFrame,
@@ -100,23 +39,24 @@ def refresh(
     warehouse = Warehouse.open(spark, location)
     bootstrap_currencies(warehouse, pages)
     require_currencies(warehouse)
+    version = warehouse.version()
     with warehouse.change() as change:
         finished_days = responses.where(f"requested_date <= DATE '{clock.yesterday}'")
-        marked = lookup(finished_days, high_water_marks(outlined_star(change)), ["requested_base"], "left")
-        due = resume_dates(marked, start).where("requested_date >= resume_date")
-        # The bound removes no row, but is found without reading a body and then spares those of all older files.
-        highest_before = append_snapshots(change, since_earliest(due, due, "requested_date"), clock)
-    return warehouse.facts_after(highest_before)
+        marks = change.scratch.hold(high_water_marks(outlined_star(change)))
+        marked = resume_dates(lookup(finished_days, marks, ["requested_base"], "left"), start)
+        append_snapshots(change, marked.where("requested_date >= resume_date"), clock)
+    return warehouse.facts_since(version)
 
 
 def backfill(warehouse: Warehouse, responses: DataFrame, start: date, clock: Clock) -> DataFrame:
     """Load every day from `start` through yesterday that a base lacks, gaps included; returns the new facts."""
     require_currencies(warehouse)
+    version = warehouse.version()
     with warehouse.change() as change:
         in_range = responses.where(f"requested_date BETWEEN DATE '{start}' AND DATE '{clock.yesterday}'")
         stored = outlined_star(change).stored_days(among=in_range.selectExpr("requested_date AS date")).toDF(*REQUEST)
-        highest_before = append_snapshots(change, not_matching(in_range, stored, REQUEST), clock)
-    return warehouse.facts_after(highest_before)
+        append_snapshots(change, not_matching(in_range, stored, REQUEST), clock)
+    return warehouse.facts_since(version)
 
 
 def quarantine(warehouse: Warehouse, responses: DataFrame, clock: Clock, start: date = HISTORY_START) -> DataFrame:
@@ -125,17 +65,18 @@ def quarantine(warehouse: Warehouse, responses: DataFrame, clock: Clock, start:
     Nothing is loaded. The table is replaced, so it always shows what is wrong now; it is returned as read back.
     """
     with warehouse.change() as change:
+        not_loaded = unrecorded(change, responses, LOADED_SNAPSHOTS)
         star, documents = together(
             change.spark,
             lambda: outlined_star(change),
-            lambda: change.scratch.hold(new_documents(change, responses, clock).drop("quotes")),
+            lambda: change.scratch.hold(parse_documents(not_loaded, clock).drop("quotes")),
         )
         refused = documents.join(rejections(change, documents), "response_id").groupBy(*FAILED_DAYS.key).agg(
             F.expr("count(*) AS responses"), F.expr("min_by(body, response_id) AS body")
         )
         asked = responses.select(*REQUEST).distinct()
         marks = asked.select("requested_base").distinct().join(high_water_marks(star), "requested_base", "left")
-        unanswered = not_matching(days_to_request(marks, clock, start), asked, REQUEST).selectExpr(
+        unanswered = not_matching(pending_days(marks, clock, start), asked, REQUEST).selectExpr(
             *REQUEST, "'fetch_failed' AS reason", "0L AS responses", "string(NULL) AS body"
         )
         change.replace(FAILED_DAYS, refused.unionByName(unanswered))

@@ -1,8 +1,6 @@
-"""Importing, describing, compacting and exporting the stored star schema."""
+"""Importing, describing and exporting the stored star schema."""
 
-import logging
-import math
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +8,11 @@ from pyspark.sql import functions as F
 from ratehouse.concurrency import together
 from ratehouse.operators.joins import lookup
 from ratehouse.operators.shapes import labelled, stack
-from ratehouse.schemas import FACTS, STAR_TABLES, Table, quoted
-from ratehouse.sources.files import path_of
+from ratehouse.schemas import STAR_TABLES, Table, quoted
 from ratehouse.sources.store import Store
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.star import Star
 
-log = logging.getLogger(__name__)
-
-TARGET_FILE_BYTES = 128 * 2**20
-MIN_FILE_BYTES = 2**20
-
-# Compacted facts are in this order, so that filters on a day or a currency skip most row groups.
-CLUSTERING = ["date_id", "currency_id", "fact_id"]
-
 FLAT_RATES = Table(
     "flat_rates",
     {
@@ -41,15 +30,10 @@ FLAT_RATES = Table(
 )
 
 
-class FileCounts(NamedTuple):
-    before: int
-    after: int
-
-
 def import_star(warehouse: Warehouse, source: Star) -> None:
     """Append the rows of another star schema as they are, keys included, in one commit."""
     with warehouse.change() as change:
-        together(change.spark, *(lambda table=table: change.append(table, source.read(table)) for table in STAR_TABLES))
+        together(change.spark, *(partial(change.append, table, source.read(table)) for table in STAR_TABLES))
 
 
 def describe_columns(star: Star) -> DataFrame:
@@ -73,29 +57,6 @@ def describe_columns(star: Star) -> DataFrame:
     return stack(map(describe, STAR_TABLES))
 
 
-def compact_facts(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES, everything: bool = False) -> FileCounts:
-    """Rewrite the fact files of under half the target size into fewer, sorted ones.
-
-    Larger files are not read, unless `everything` is to be sorted anew, as may pay after a very large merge.
-    """
-    with warehouse.change() as change:
-        if not change.paths(FACTS):
-            return FileCounts(0, 0)
-        listing = change.spark.read.format("binaryFile").load(change.paths(FACTS))
-        sizes = {path_of(uri): size for uri, size in listing.select("_metadata.file_path", "length").collect()}
-        chosen = {path: size for path, size in sizes.items() if everything or size < target_bytes / 2}
-        total = sum(chosen.values())
-        # Rather than leave cores idle, a small table settles for smaller files.
-        shared_out = min(change.spark.sparkContext.defaultParallelism, total // MIN_FILE_BYTES, len(chosen) // 3)
-        wanted = max(math.ceil(total / target_bytes), shared_out)
-        if everything or wanted < len(chosen):
-            ranges = change.read(FACTS, chosen).repartitionByRange(wanted, *CLUSTERING)
-            change.replace_files(FACTS, chosen, ranges.sortWithinPartitions(*CLUSTERING))
-        counts = FileCounts(len(sizes), len(change.read(FACTS).inputFiles()))
-    log.info("Compacted %s from %d files to %d.", FACTS.name, *counts)
-    return counts
-
-
 def flat_rates(star: Star) -> DataFrame:
     """Every fact that has both dimension rows, with its date and its currency's code and name."""
     names = star.currencies.selectExpr("currency_id", "short_code AS currency_code", "name AS currency_name")

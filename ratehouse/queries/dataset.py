@@ -29,10 +29,11 @@ def copy_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.copy_of(spark, folder, new_folder(spark, "warehouse"))
 
 
-def facts_loaded(warehouse: Warehouse, load: Callable[[], DataFrame]) -> DataFrame:
-    """The new facts that a load returns, or none if it stops for want of currencies."""
+def facts_loaded(warehouse: Warehouse, load: Callable[[], object]) -> DataFrame:
+    """Run a load and read back the facts that it added: none if it stopped for want of currencies."""
+    version = warehouse.version()
     try:
-        return load()
+        load()
     except NoCurrenciesError as stop:
         log.error("%s", stop)
-        return warehouse.facts_after(warehouse.highest_fact_id())
+    return warehouse.facts_since(version)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.operators import snapshots
-from ratehouse.plans import currencies, loading, refresh
+from ratehouse.plans import currencies, fetching, loading, refresh
 from ratehouse.queries.dataset import AS_OF, copy_warehouse, facts_loaded
 from ratehouse.schemas import CATALOG_RESPONSES, DIM_DATE, SNAPSHOT_RESPONSES, STAGED_QUOTES
 from ratehouse.scratch import new_folder
@@ -40,7 +40,8 @@ def quarantine_failed_days(spark: SparkSession, folder: str, clock: Clock = AS_O
 
 def plan_pending_days(spark: SparkSession, folder: str, clock: Clock = AS_OF) -> DataFrame:
     """The requests that the next run must make."""
-    return refresh.pending_days(read_star(spark, folder), read_table(spark, folder, SNAPSHOT_RESPONSES), clock)
+    bases = fetching.known_bases(read_star(spark, folder), read_table(spark, folder, SNAPSHOT_RESPONSES))
+    return fetching.pending_days(bases, clock)
 
 
 def scan_daily_snapshots(

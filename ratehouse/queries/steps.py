@@ -10,9 +10,9 @@ from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.functions import dates
 from ratehouse.functions.rates import cross_ratio
 from ratehouse.operators import quotes, snapshots
-from ratehouse.operators.keys import highest_key
+from ratehouse.operators.keys import highest_key, highest_key_value
 from ratehouse.operators.shapes import conform, labelled, stack
-from ratehouse.plans import refresh, upkeep
+from ratehouse.plans import fetching, upkeep
 from ratehouse.queries.dataset import AS_OF, copy_warehouse
 from ratehouse.schemas import (
     DIM_CURRENCY,
@@ -92,7 +92,7 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The fact id that each staged quote would get if it were loaded now."""
     star, staged = read_star(spark, folder), _staged(spark, folder)
     known = quotes.known_quotes(quotes.first_deliveries(staged, star.stored_days(among=staged)), star.currencies)
-    numbered = quotes.with_fact_id(known, highest_key(star.facts, "fact_id").first().highest_key)
+    numbered = quotes.with_fact_id(known, highest_key_value(star.facts, "fact_id"))
     return numbered.select("fact_id", "date", "base_currency", "pos", "currency_code")
 
 
@@ -108,17 +108,17 @@ def date_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_loaded_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each base's high-water mark: the last date that has facts."""
-    return refresh.high_water_marks(read_star(spark, folder))
+    return fetching.high_water_marks(read_star(spark, folder))
 
 
 def shift_date(spark: SparkSession, folder: str, start: date = HISTORY_START) -> DataFrame:
     """The day at which each stored base resumes."""
-    return refresh.resume_dates(max_loaded_date(spark, folder), start)
+    return fetching.resume_dates(max_loaded_date(spark, folder), start)
 
 
 def date_series(spark: SparkSession, folder: str, clock: Clock = AS_OF) -> DataFrame:
     """Every day from each stored base's resume date through yesterday."""
-    return refresh.days_to_request(max_loaded_date(spark, folder), clock).select(*snapshots.REQUEST)
+    return fetching.pending_days(max_loaded_date(spark, folder), clock).select(*snapshots.REQUEST)
 
 
 def format_request_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,17 +59,17 @@ class Store:
 
 
 class Change:
-    """The newest commit plus this change's own writes, which no one else sees until `commit`.
+    """A commit, by default the newest, plus this change's own writes, which no one else sees until `commit`.
 
     A table that was never written reads as empty, and its first write creates it. Intermediate results that
     are held in `scratch` last as long as the change.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, version: int | None = None):
         self.spark = store.spark
         self.scratch = ScratchTables(store.spark)
         self._folder = store.folder
-        self._version = store.version()
+        self._version = store.version() if version is None else version
         empty = json.dumps({"tables": {}, "notes": {}})
         self._committed = self._folder.read_text(COMMIT_NAME.format(self._version)) if self._version else empty
         self._state = json.loads(self._committed)
@@ -95,7 +95,11 @@ class Change:
 
     def create(self, table: Table, paths: Sequence[str] = ()) -> None:
         """Declare a table if it is absent, empty or made of existing Parquet `paths`, which are only ever read."""
-        self._state["tables"].setdefault(table.name, {"columns": dict(table.columns), "paths": list(paths)})
+        entry = {"columns": dict(table.columns), "key": table.key, "paths": list(paths)}
+        self._state["tables"].setdefault(table.name, entry)
+
+    def tables(self) -> list[Table]:
+        return [Table(name, entry["columns"], tuple(entry["key"])) for name, entry in self._state["tables"].items()]
 
     def columns(self, table: Table) -> dict[str, str]:
         """The table's present columns, which include any added since it was declared."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratehouse.operators.keys import highest_key
 from ratehouse.schemas import FACTS, STAR_TABLES
 from ratehouse.sources.files import Folder
 from ratehouse.sources.store import Change, Store
@@ -35,9 +34,9 @@ class Warehouse(Store):
                 change.create(table, [table_path(source.path, table.name)])
         return warehouse
 
-    def star(self) -> Star:
-        """The three tables as of one commit."""
-        return Star(Change(self).read)
+    def star(self, version: int | None = None) -> Star:
+        """The three tables as of one commit, by default the newest."""
+        return Star(Change(self, version).read)
 
     def register_views(self) -> None:
         """Make the three tables, as they are now, available by name to `spark.sql`."""
@@ -45,10 +44,9 @@ class Warehouse(Store):
         for table in STAR_TABLES:
             star.read(table).createOrReplaceTempView(table.name)
 
-    def highest_fact_id(self) -> int:
-        return highest_key(self.read(FACTS), "fact_id").first().highest_key
-
-    def facts_after(self, fact_id: int) -> DataFrame:
-        """The facts above an id, with their dates: what the loads since that id added."""
-        added = self.star().dated_facts().where(f"fact_id > {fact_id}")
-        return added.select("fact_id", "date_id", "date", "currency_id", "rate", "base_currency", "timestamp")
+    def facts_since(self, version: int) -> DataFrame:
+        """The facts written after a commit, with their dates. Older files are not even listed."""
+        now, then = Change(self), Change(self, version)
+        written = now.read(FACTS, set(now.paths(FACTS)).difference(then.paths(FACTS)))
+        dated = Star(now.read).with_dates(written)
+        return dated.select("fact_id", "date_id", "date", "currency_id", "rate", "base_currency", "timestamp")

@@ -49,8 +49,7 @@ class Star:
         if among is not None:
             dates = dates.join(broadcast_calendar(among.select("date").distinct()), "date", "left_semi")
             facts = since_earliest(facts, dates, "date_id")
-        days = facts.select("base_currency", "date_id").distinct()
-        return days.join(broadcast_calendar(dates), "date_id").select("base_currency", "date")
+        return facts.join(broadcast_calendar(dates), "date_id").select("base_currency", "date").distinct()
 
     def latest_date(self) -> Column:
         """The last loaded day as a scalar subquery; null in an empty warehouse."""

@@ -5,7 +5,7 @@ import pytest
 from ratehouse.analytics import reports
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.operators.constraints import IntegrityError
-from ratehouse.plans import refresh
+from ratehouse.plans import fetching, refresh
 from ratehouse.plans.currencies import NoCurrenciesError, refresh_currencies
 from ratehouse.plans.loading import REJECTED_SNAPSHOTS, UNMATCHED_QUOTES, load_dates, load_quotes, load_unmatched
 from ratehouse.plans.outline import outlined_star
@@ -200,10 +200,15 @@ def test_quarantine_lists_refused_and_unanswered_days_once(spark, loaded):
 
 
 def test_pending_days_start_after_each_mark(spark, loaded):
-    pending = refresh.pending_days(loaded.star(), responses(spark), Clock.at("1996-01-07"), bases=["EUR"], start=day(5))
-    assert tuples(pending) == [
+    bases = fetching.known_bases(loaded.star(), responses(spark), ["EUR"])
+    assert tuples(fetching.pending_days(bases, Clock.at("1996-01-07"), start=day(5))) == [
         ("EUR", day(5), "1996-01-05", None),
         ("EUR", day(6), "1996-01-06", None),
         ("USD", day(6), "1996-01-06", day(5)),
     ]
-    assert refresh.pending_days(loaded.star(), responses(spark), CLOCK).isEmpty()
+
+
+def test_a_base_that_is_up_to_date_still_has_its_gaps_to_backfill(spark, loaded):
+    bases = fetching.known_bases(loaded.star(), responses(spark))
+    assert fetching.pending_days(bases, CLOCK).isEmpty()
+    assert tuples(fetching.missing_days(bases, loaded.star(), CLOCK)) == [("USD", day(2)), ("USD", day(4))]

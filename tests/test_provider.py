@@ -6,7 +6,7 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
-from ratehouse.plans.refresh import fetch_pending
+from ratehouse.plans.fetching import fetch, high_water_marks, pending_days
 from ratehouse.sources.landing import Landing
 from ratehouse.sources.provider import Connection, Provider, ProviderError
 from tests.building import CLOCK, day, snapshot, standard_page, star_of, tuples
@@ -34,6 +34,12 @@ def attempts(provider: Provider) -> list[tuple]:
     return [attempt[1:] for attempt in Connection(provider).request(provider.snapshot_url, base="A&B")]
 
 
+@pytest.fixture
+def requests(spark):
+    """Days 2 to 5 for USD."""
+    return pending_days(high_water_marks(star_of(spark, [(1, "USD", "EUR", 1.0)])), CLOCK)
+
+
 def http_error(status: int, **headers: str) -> HTTPError:
     return HTTPError(f"test:?key={ACCESS_KEY}", status, ACCESS_KEY, headers, None)
 
@@ -56,23 +62,23 @@ def test_a_pause_that_the_provider_asks_for_is_kept(monkeypatch):
     assert pauses == [pytest.approx(30, abs=1)]
 
 
-def test_a_refused_key_stops_the_run_before_any_day_is_requested(spark, tmp_path):
+def test_a_refused_key_stops_the_run_before_any_day_is_requested(spark, tmp_path, requests):
     landing = Landing(spark, str(tmp_path))
     with pytest.raises(ProviderError, match="http 401"):
-        fetch_pending(star_of(spark, []), provider_that_answers(http_error(401)), landing, CLOCK)
+        fetch(requests, provider_that_answers(http_error(401)), landing, CLOCK)
     assert landing.snapshots().isEmpty()
 
 
-def test_pending_days_are_landed_within_the_rate_limit(spark, tmp_path):
+def test_pending_days_are_landed_within_the_rate_limit(spark, tmp_path, requests):
     (tmp_path / "catalog.json").write_text(standard_page()["body"])
     bodies = {number: snapshot(number, {"EUR": number})["body"] for number in (2, 3, 5)}
     for number, body in bodies.items():
         (tmp_path / f"USD-{day(number)}.json").write_text(body)
     urls = tmp_path.as_uri() + "/{base}-{date}.json", tmp_path.as_uri() + "/catalog.json"
     provider = Provider(*urls, requests_per_second=4, connections=2, attempts=2, retry_seconds=0)
-    star, landing = star_of(spark, [(1, "USD", "EUR", 1.0)]), Landing(spark, str(tmp_path / "landing"))
+    landing = Landing(spark, str(tmp_path / "landing"))
 
-    landed = fetch_pending(star, provider, landing, CLOCK)
+    landed = fetch(requests, provider, landing, CLOCK)
 
     missing = (day(4), None, "FileNotFoundError")
     expected = [(day(2), bodies[2], None), (day(3), bodies[3], None), missing, missing, (day(5), bodies[5], None)]
@@ -80,7 +86,8 @@ def test_pending_days_are_landed_within_the_rate_limit(spark, tmp_path):
     times = [row[0] for row in tuples(landed, "fetched_at")]
     assert all((later - earlier).total_seconds() > 0.4 for earlier, later in zip(times, times[2:], strict=False))
 
-    fetch_pending(star, replace(provider, requests_per_second=1e6), landing, CLOCK)
-    assert landing.snapshots().select("response_id").distinct().count() == 10
-    assert landing.snapshots(day(3), day(3)).count() == 2
+    again = fetch(requests, replace(provider, requests_per_second=1e6), landing, CLOCK)
+    assert tuples(again, "requested_date", "body", "error") == [missing, missing]
+    assert landing.snapshots().select("response_id").distinct().count() == 7
+    assert landing.snapshots(day(4), day(4)).count() == 4
     assert landing.catalog().count() == 1

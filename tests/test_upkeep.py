@@ -6,8 +6,10 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from ratehouse.plans import facts, summaries, upkeep
+from ratehouse.plans import compaction, facts, summaries, upkeep
+from ratehouse.plans.outline import outlined_star
 from ratehouse.schemas import DIM_DATE, FACTS, STAGED_FACTS, STAGED_QUOTES
+from ratehouse.sources.files import Folder
 from tests.building import day, frame, quote, star_of, tuples
 
 STORED = [(1, 1, 2, 1.0, "USD", 50), (2, 1, 2, 2.0, "USD", 50), (5, 1, 2, 3.0, None, 50), (6, 1, 2, 4.0, None, 50)]
@@ -74,12 +76,34 @@ def test_compaction_merges_small_files_only(spark, filled):
     large = [(n, 1, 1, math.sqrt(n), "GBP", n) for n in range(100, 5000)]
     with filled.change() as change:
         (large_file,) = change.append(FACTS, frame(spark, FACTS, large).coalesce(1)).inputFiles()
-    assert upkeep.compact_facts(filled, target_bytes=40_000) == (5, 2)
-    assert upkeep.compact_facts(filled, target_bytes=40_000) == (2, 2)
+    assert compaction.compact(filled, FACTS, target_bytes=40_000) == (5, 2)
+    assert compaction.compact(filled, FACTS, target_bytes=40_000) == (2, 2)
     assert large_file in filled.read(FACTS).inputFiles()
     assert tuples(filled.read(FACTS)) == STORED + large
 
 
+def test_compaction_leaves_the_outline_current_and_earlier_commits_readable(filled):
+    with filled.change() as change:
+        outline_files = outlined_star(change).facts.inputFiles()
+    version = filled.version()
+    assert compaction.compact(filled, FACTS) == (4, 1)
+    with filled.change() as change:
+        assert outlined_star(change).facts.inputFiles() == outline_files
+    assert len(filled.star(version).facts.inputFiles()) == 4
+    assert tuples(filled.star(version).facts) == STORED
+
+
+@pytest.mark.parametrize("job", [facts.deduplicate, lambda warehouse: compaction.compact(warehouse, FACTS)])
+def test_a_rewrite_that_stops_just_before_its_commit_loses_and_doubles_nothing(filled, monkeypatch, job):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(Folder, "publish_text", stop)
+    with pytest.raises(KeyboardInterrupt):
+        job(filled)
+    assert tuples(filled.read(FACTS)) == STORED
+
+
 def test_an_export_has_a_folder_per_year_and_replaces_the_last(spark, store):
     upkeep.export_flat_rates(star_of(spark, [(-1, "USD", "EUR", 1.0), (1, "USD", "EUR", 1.0)]), store)
     (path,) = upkeep.export_flat_rates(star_of(spark, [(1, "USD", "EUR", 2.0), (400, None, "EUR", None)]), store)
