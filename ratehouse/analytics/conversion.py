@@ -30,22 +30,19 @@ def with_rates_as_of(
     Rates are carried forward onto a calendar with one row per day, which turns the as-of join into a broadcast
     lookup: the rows themselves are never shuffled. Days after the calendar's end take its last row.
     """
-    points = series.points_to(star, codes).where(F.col("base_currency") == base)
+    points = freeze(series.points_to(star, codes).where(F.col("base_currency") == base))
+    last_day = points.agg(F.max("date")).scalar()
+    until = F.coalesce(F.expr(f"lead(date) OVER ({series.BY_DATE}) - 1"), last_day)
+    in_force = points.withColumn("until", until).selectExpr("*", "explode(sequence(date, until)) AS _day")
     quotes = {f"quote_{i}": code for i, code in enumerate(codes)}
-    quoted_days = points.groupBy("date").agg(
+    calendar = in_force.groupBy("_day").agg(
         *(value_for_code(code, "struct(date AS rate_date, rate)").alias(name) for name, code in quotes.items())
     )
-    in_force = quoted_days.selectExpr(
-        "sequence(date, coalesce(lead(date) OVER (ORDER BY date) - 1, date)) AS days",
-        *(f"last({name}, true) OVER (ORDER BY date) AS {name}" for name in quotes),
-    )
-    calendar = freeze(in_force.selectExpr("explode(days) AS _day", *quotes))
-    day = F.when(F.isnotnull(when), F.least(F.to_date(when), calendar.agg(F.max("_day")).scalar()))
-    matched = rows.withColumn("_day", day).join(broadcast_calendar(calendar), "_day", "left")
+    day = F.when(F.isnotnull(when), F.least(F.to_date(when), last_day))
+    matched = rows.withColumn("_day", day).join(broadcast_calendar(freeze(calendar)), "_day", "left")
     per_code = (
-        F.struct(
-            F.lit(code).alias("currency_code"), f"{name}.rate_date", f"{name}.rate"
-        ) for name, code in quotes.items()
+        F.struct(F.lit(code).alias("currency_code"), f"{name}.rate_date", f"{name}.rate")
+        for name, code in quotes.items()
     )
     return matched.select(*rows.columns, F.inline(F.array(*per_code)))
 

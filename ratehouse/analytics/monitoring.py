@@ -58,7 +58,8 @@ def currency_coverage(star: Star) -> DataFrame:
 def calendar_rollup(star: Star) -> DataFrame:
     """The volume and quality of stored rates by month, by year and overall, with exact distinct counts.
 
-    One pass reduces the facts to each month's days, currencies and bases; only those are rolled up.
+    One pass reduces the facts to each month's days, currencies and bases; only those are rolled up. Every fact
+    is then counted under all three, so the totals are taken from the days alone.
     """
     month, member = ["year", "month"], ["date", "currency_id", "base_currency"]
     facts = star.dated_facts().withColumn("usable", is_usable())
@@ -108,9 +109,11 @@ def fetch_reliability(responses: DataFrame) -> DataFrame:
     """Per base: attempts and failures, the days that were retried or lost altogether, and the commonest error."""
     attempts = responses.select("response_id", *REQUEST, "error").distinct()
     # One pass tallies each base by day and by error; the rows by error have no date.
-    tallies = attempts.withColumn("failed", F.isnotnull("error")).groupingSets(
-        [REQUEST, ["requested_base", "error"]], *REQUEST, "error"
-    ).agg(F.expr("count(*) AS tries"), F.expr("count_if(failed) AS failed"))
+    tallies = (
+        attempts.withColumn("failed", F.isnotnull("error"))
+        .groupingSets([REQUEST, ["requested_base", "error"]], *REQUEST, "error")
+        .agg(F.expr("count(*) AS tries"), F.expr("count_if(failed) AS failed"))
+    )
     by_day = "FILTER (WHERE requested_date IS NOT NULL)"
     return tallies.groupBy("requested_base").agg(
         F.expr(f"sum(tries) {by_day} AS attempts"),

@@ -47,18 +47,12 @@ def rolling_statistics(star: Star, days: int = 30) -> DataFrame:
     )
 
 
-def carried_forward(points: DataFrame) -> DataFrame:
-    """Repeat each point on every calendar day until the series' next; its own date becomes `source_date`."""
-    spans = points.selectExpr("*", f"coalesce(lead(date) OVER ({BY_DATE}) - 1, date) AS last_day")
-    days = spans.withColumnRenamed("date", "source_date").selectExpr(
-        "*", "explode(sequence(source_date, last_day)) AS date"
-    )
-    return days.drop("last_day")
-
-
 def filled_calendar(star: Star) -> DataFrame:
     """A rate for every calendar day from a series' first point through its last. No later rate is ever used."""
-    days = carried_forward(series.points(star))
+    spans = series.points(star).selectExpr(
+        *SERIES, "rate", "date AS source_date", f"coalesce(lead(date) OVER ({BY_DATE}) - 1, date) AS last_day"
+    )
+    days = spans.selectExpr("*", "explode(sequence(source_date, last_day)) AS date")
     return days.selectExpr(*SERIES, "date", "rate", "source_date", "source_date < date AS is_filled")
 
 

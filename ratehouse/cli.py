@@ -17,7 +17,7 @@ from ratehouse.schemas import FACTS, SNAPSHOT_RESPONSES
 from ratehouse.session import start_session
 from ratehouse.sources.landing import DocumentFolder, Landing
 from ratehouse.sources.provider import Provider, ProviderError
-from ratehouse.sources.store import Store
+from ratehouse.sources.store import Change, Store
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.star import Star
 from ratehouse.streaming.feed import Feed
@@ -47,12 +47,13 @@ def run_fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
         args.snapshot_url,
         args.catalog_url,
         access_key=os.environ.get(ACCESS_KEY_VARIABLE, ""),
+        catalog_pages=args.catalog_pages,
         requests_per_second=args.requests_per_second,
         connections=args.connections,
     )
     landing = Landing(warehouse.spark, args.landing)
-    with warehouse.change() as change:
-        star = outlined_star(change)
+    # This change is never committed, so fetching can go on beside a stream that writes the warehouse.
+    star = outlined_star(Change(warehouse))
     bases = fetching.known_bases(star, landing.snapshots(), args.bases)
     if args.gaps:
         requests = fetching.missing_days(bases, star, args.now, args.start)
@@ -108,6 +109,11 @@ def run_compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     compaction.compact_all(warehouse)
 
 
+def run_unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the files that no table uses any more. Nothing is removed."""
+    _deliver(compaction.unused_files(warehouse), args)
+
+
 def run_export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Publish all rates as one flat data set in folders by year."""
     for path in upkeep.export_flat_rates(warehouse.star(), Store(warehouse.spark, args.target)):
@@ -145,11 +151,11 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     fetch = command("fetch", run_fetch, timed)
+    fetch.epilog = f"The access key is taken from the environment variable {ACCESS_KEY_VARIABLE}."
     fetch.add_argument("--landing", required=True, help="the folder to land responses in")
     fetch.add_argument("--snapshot-url", required=True, help="a template with {base}, {date} and {key}")
-    fetch.add_argument(
-        "--catalog-url", required=True, help=f"a template with {{key}}, taken from {ACCESS_KEY_VARIABLE}"
-    )
+    fetch.add_argument("--catalog-url", required=True, help="a template with {key} and perhaps {page}")
+    fetch.add_argument("--catalog-pages", type=int, default=Provider.catalog_pages)
     fetch.add_argument("--bases", nargs="+", default=fetching.DEFAULT_BASES, help="bases to add to the known ones")
     fetch.add_argument("--gaps", action="store_true", help="also request the earlier days that a backfill needs")
     fetch.add_argument("--requests-per-second", type=float, default=Provider.requests_per_second)
@@ -164,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("quarantine", run_quarantine, sourced, timed, shown)
     command("deduplicate", run_deduplicate)
     command("compact", run_compact).add_argument("--resort", action="store_true", help="also sort all facts anew")
+    command("unused", run_unused, shown)
     command("export", run_export).add_argument("target", help="the folder to publish in")
     report = command("report", run_report, timed, shown)
     report.add_argument("name", choices=REPORTS)

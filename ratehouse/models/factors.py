@@ -86,12 +86,10 @@ def _times_gram_matrix(columns: DataFrame, days: np.ndarray, block: np.ndarray)
         yield pa.record_batch({"day": days, "sums": _as_lists(total)})
 
     partials = columns.select("entries").mapInArrow(partial_sum, "day int, sums array<double>")
-    cells = partials.selectExpr("day", "posexplode(sums) AS (i, value)").groupBy("day", "i").sum("value").toArrow()
+    sums = ", ".join(f"sum(sums[{i}])" for i in range(block.shape[1]))
+    product = partials.groupBy("day").agg(F.expr(f"array({sums}) AS sums")).toArrow().sort_by("day")
     shared.destroy()
-    day, i, value = (column.to_numpy() for column in cells.columns)
-    product = np.zeros_like(block)
-    product[np.searchsorted(days, day), i] = value
-    return product
+    return product["sums"].combine_chunks().flatten().to_numpy().reshape(block.shape)
 
 
 def _leading_eigenpairs(

@@ -49,6 +49,7 @@ def since_earliest(history: DataFrame, batch: DataFrame, column: str) -> DataFra
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The keys pass through a one-element array for the same reason as in `lookup`."""
     renamed = ", ".join(f"{quoted(key)} AS _key_{i}" for i, key in enumerate(keys))
     same = " AND ".join(f"{quoted(key)} <=> _key_{i}" for i, key in enumerate(keys))
     return rows.join(others.selectExpr(f"inline(array(struct({renamed})))"), F.expr(same), how)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import date_parts
@@ -48,8 +48,9 @@ def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 def new_date_rows(days: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows for the date dimension: each `date` that it lacks, keyed in ascending order after its highest id.
 
-    The window is over distinct days, so the calendar bounds it.
+    Each task reduces its rows to a set of days first, so the calendar bounds what is gathered.
     """
-    missing = days.select("date").distinct().join(broadcast_calendar(dates), "date", "left_anti")
-    date_id = highest_key(dates, "date_id").scalar() + F.row_number().over(Window.orderBy("date"))
-    return missing.select(date_id.alias("date_id"), "date", *date_parts("date"))
+    missing = days.join(broadcast_calendar(dates), "date", "left_anti")
+    in_order = missing.selectExpr("sort_array(collect_set(date)) AS days").selectExpr("posexplode(days) AS (n, date)")
+    date_id = highest_key(dates, "date_id").scalar() + F.expr("n + 1")
+    return in_order.select(date_id.alias("date_id"), "date", *date_parts("date"))

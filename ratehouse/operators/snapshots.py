@@ -56,10 +56,10 @@ def parse_documents(responses: DataFrame, clock: Clock) -> DataFrame:
     """
     quotes = F.transform(
         distinct_entries("rates"),
-        lambda entry: F.named_struct(
-            *(F.lit("currency_code"), entry["key"]),
-            *(F.lit("rate"), json_number(entry["value"])),
-            *(F.lit("stated"), F.isnotnull(entry["value"])),
+        lambda entry: F.struct(
+            entry["key"].alias("currency_code"),
+            json_number(entry["value"]).alias("rate"),
+            F.isnotnull(entry["value"]).alias("stated"),
         ),
     )
     fields = read_fields(responses).withColumns(

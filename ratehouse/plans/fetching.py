@@ -13,7 +13,7 @@ from ratehouse.operators.keys import highest_key_value
 from ratehouse.operators.shapes import conform, spread, stack
 from ratehouse.operators.snapshots import REQUEST
 from ratehouse.sources.landing import Landing
-from ratehouse.sources.provider import Provider, fetch_catalog, fetch_snapshots
+from ratehouse.sources.provider import Provider, check_access, fetch_catalog, fetch_snapshots
 from ratehouse.star import Star
 
 DEFAULT_BASES = ("USD",)
@@ -57,15 +57,20 @@ def missing_days(bases: DataFrame, star: Star, clock: Clock, start: date = HISTO
 def fetch(requests: DataFrame, provider: Provider, landing: Landing, clock: Clock) -> DataFrame:
     """Land today's catalogue and the requested days, and return the new snapshot responses as read back.
 
-    The catalogue comes first and doubles as the test of the access key, before any task is started. A day that
-    was answered earlier today is not asked for again, so a rerun costs only what is still missing.
+    The access key is tried before any task is started. What was answered earlier today is not asked for again,
+    so a rerun costs only what is still missing.
     """
+    check_access(provider)
     pages, landed = landing.catalog(), landing.snapshots()
-    page = fetch_catalog(landing.spark, provider, clock.today, highest_key_value(pages, "response_id"))
-    if pages.where(f"fetch_date = DATE '{clock.today}'").isEmpty():
-        landing.add_catalog(page)
+    if not _has_whole_catalog(pages, clock.today):
+        highest_page = highest_key_value(pages, "response_id")
+        landing.add_catalog(fetch_catalog(landing.spark, provider, clock.today, highest_page))
     answered = landed.where(f"error IS NULL AND fetched_at >= TIMESTAMP '{clock.today} 00:00:00Z'")
     unanswered = not_matching(requests, answered.select(*REQUEST).distinct(), REQUEST)
     highest_before = highest_key_value(landed, "response_id")
     landing.add_snapshots(fetch_snapshots(unanswered, provider, highest_before))
     return landing.snapshots().where(f"response_id > {highest_before}")
+
+
+def _has_whole_catalog(pages: DataFrame, fetch_date: date) -> bool:
+    return bool(pages.where(f"fetch_date = DATE '{fetch_date}'").selectExpr("every(error IS NULL)").first()[0])

@@ -12,11 +12,10 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratehouse.operators.keys import number_rows
 from ratehouse.operators.snapshots import REQUEST
-from ratehouse.schemas import SNAPSHOT_RESPONSES
+from ratehouse.schemas import CATALOG_RESPONSES, SNAPSHOT_RESPONSES
 
 # Request timeout, too many requests, and the server errors that usually pass.
 PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
@@ -35,6 +34,10 @@ RESPONSE_SCHEMA = pa.schema(
     }
 )
 
+PAGE_SCHEMA = pa.schema(
+    {"response_id": pa.int64(), "fetch_date": pa.date32(), "body": pa.string(), "error": pa.string()}
+)
+
 
 class ProviderError(Exception):
     """The provider cannot be used at all, for instance because it refuses the access key."""
@@ -53,11 +56,16 @@ def download_text(url: str, timeout_seconds: float) -> str:
 
 @dataclass(frozen=True)
 class Provider:
-    """How to reach a provider. The URLs are templates with the fields `{key}`, `{base}` and `{date}`."""
+    """How to reach a provider.
+
+    The URLs are templates. Both may use `{key}`; that for snapshots has `{base}` and `{date}`, and that for a
+    catalogue of several pages has `{page}`, which counts from 1.
+    """
 
     snapshot_url: str
     catalog_url: str
     access_key: str = field(default="", repr=False)
+    catalog_pages: int = 1
     requests_per_second: float = 10.0
     connections: int = 8
     attempts: int = 3
@@ -132,16 +140,25 @@ def fetch_snapshots(requests: DataFrame, provider: Provider, after_id: int = 0)
 
 
 def fetch_catalog(spark: SparkSession, provider: Provider, fetch_date: date, after_id: int = 0) -> DataFrame:
-    """The provider's catalogue document as one page. Raises `ProviderError` if it cannot be had."""
-    *_, last = Connection(provider).request(provider.catalog_url, date=fetch_date.isoformat())
+    """The last attempt at each page of the provider's catalogue, with ids above `after_id`."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connection = Connection(provider)
+        for batch in batches:
+            for page in batch["id"].to_pylist():
+                *_, last = connection.request(provider.catalog_url, page=str(page))
+                row = {"response_id": after_id + page, "fetch_date": fetch_date, "body": last.body, "error": last.error}
+                yield pa.RecordBatch.from_pylist([row], PAGE_SCHEMA)
+
+    pages = spark.range(1, provider.catalog_pages + 1, numPartitions=min(provider.connections, provider.catalog_pages))
+    return pages.mapInArrow(fetch, CATALOG_RESPONSES.ddl)
+
+
+def check_access(provider: Provider) -> None:
+    """Make one request, and raise `ProviderError` if even that fails."""
+    *_, last = Connection(provider).request(provider.catalog_url, page="1")
     if last.error:
-        raise ProviderError(f"The currency catalogue could not be fetched: {last.error}")
-    return spark.range(after_id + 1, after_id + 2, numPartitions=1).select(
-        F.col("id").alias("response_id"),
-        F.lit(fetch_date).alias("fetch_date"),
-        F.lit(last.body).alias("body"),
-        F.lit(None).cast("string").alias("error"),
-    )
+        raise ProviderError(f"The provider cannot be reached or refuses the access key: {last.error}")
 
 
 def _describe(failure: Exception) -> str:

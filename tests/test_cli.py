@@ -46,3 +46,12 @@ def test_refresh_from_documents_and_query_them(run, tmp_path, capsys):
     assert run("refresh", "--documents", documents, *NOW) == 0
     assert run("sql", "SELECT date, rate FROM fact_exchange_rate JOIN dim_date USING (date_id)") == 0
     assert "|1996-01-02|123.5|" in capsys.readouterr().out
+
+
+def test_upkeep_commands_run_on_a_warehouse_without_facts(run, warehouse, tmp_path):
+    documents = ["--documents", tmp_path / "documents"]
+    assert run("currencies", *documents) == 0
+    assert run("quarantine", *documents, *NOW) == 0
+    assert run("compact", "--resort") == 0
+    assert run("export", tmp_path / "export") == 0
+    assert run("deduplicate") == run("unused") == run("report", "audit") == 0

@@ -6,10 +6,11 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from ratehouse.operators.catalog import catalog_records
 from ratehouse.plans.fetching import fetch, high_water_marks, pending_days
 from ratehouse.sources.landing import Landing
 from ratehouse.sources.provider import Connection, Provider, ProviderError
-from tests.building import CLOCK, day, snapshot, standard_page, star_of, tuples
+from tests.building import CLOCK, day, page, snapshot, star_of, tuples
 
 # Made up for these tests; no service accepts it.
 ACCESS_KEY = "made up/key"
@@ -70,12 +71,13 @@ def test_a_refused_key_stops_the_run_before_any_day_is_requested(spark, tmp_path
 
 
 def test_pending_days_are_landed_within_the_rate_limit(spark, tmp_path, requests):
-    (tmp_path / "catalog.json").write_text(standard_page()["body"])
+    for number in (1, 2, 3):
+        (tmp_path / f"catalog-{number}.json").write_text(page({"id": number})["body"])
     bodies = {number: snapshot(number, {"EUR": number})["body"] for number in (2, 3, 5)}
     for number, body in bodies.items():
         (tmp_path / f"USD-{day(number)}.json").write_text(body)
-    urls = tmp_path.as_uri() + "/{base}-{date}.json", tmp_path.as_uri() + "/catalog.json"
-    provider = Provider(*urls, requests_per_second=4, connections=2, attempts=2, retry_seconds=0)
+    urls = tmp_path.as_uri() + "/{base}-{date}.json", tmp_path.as_uri() + "/catalog-{page}.json"
+    provider = Provider(*urls, catalog_pages=3, requests_per_second=4, connections=2, attempts=2, retry_seconds=0)
     landing = Landing(spark, str(tmp_path / "landing"))
 
     landed = fetch(requests, provider, landing, CLOCK)
@@ -90,4 +92,4 @@ def test_pending_days_are_landed_within_the_rate_limit(spark, tmp_path, requests
     assert tuples(again, "requested_date", "body", "error") == [missing, missing]
     assert landing.snapshots().select("response_id").distinct().count() == 7
     assert landing.snapshots(day(4), day(4)).count() == 4
-    assert landing.catalog().count() == 1
+    assert tuples(catalog_records(landing.catalog()), "response_id", "currency_id") == [(1, 1), (2, 2), (3, 3)]

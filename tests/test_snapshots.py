@@ -1,6 +1,8 @@
 """Reading the provider's daily documents. The broken ones are made up for these tests."""
 
+import json
 import math
+import random
 
 import pytest
 
@@ -60,6 +62,26 @@ def test_each_document_gets_the_first_reason_that_applies(spark, currencies):
     assert {body: found.get(n) for n, body in enumerate(REASONS, 1)} == REASONS
 
 
+def test_damaged_documents_are_told_from_sound_ones_as_by_a_strict_parser(spark):
+    chance = random.Random(11)
+    sound = '{"meta":{"a":[1,true,null,"\\u00e9\\n"]},"base":"USD","rates":{"EUR":-1.25e-3,"GBP":"2","JPY":0}}'
+
+    def damaged() -> str:
+        start = chance.randrange(len(sound) + 1)
+        inserted = "".join(chance.choices('{}[]",:\\.-+0e1 \n\tx/\'', k=chance.randrange(3)))
+        return sound[:start] + inserted + sound[start + chance.randrange(3) :]
+
+    def is_object(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    rows = responses(spark, *({**snapshot(1, {}), "body": damaged()} for _ in range(5000)))
+    judged = snapshots.read_fields(rows).select("body", "fault").collect()
+    assert [body for body, fault in judged if is_object(body) == (fault == "malformed_json")] == []
+
+
 def test_one_document_wins_each_base_and_day_that_is_not_stored(spark, currencies):
     rows = responses(
         spark,

@@ -9,7 +9,7 @@ import pytest
 from ratehouse.plans import compaction, facts, summaries, upkeep
 from ratehouse.plans.outline import outlined_star
 from ratehouse.schemas import DIM_DATE, FACTS, STAGED_FACTS, STAGED_QUOTES
-from ratehouse.sources.files import Folder
+from ratehouse.sources.files import Folder, path_of
 from tests.building import day, frame, quote, star_of, tuples
 
 STORED = [(1, 1, 2, 1.0, "USD", 50), (2, 1, 2, 2.0, "USD", 50), (5, 1, 2, 3.0, None, 50), (6, 1, 2, 4.0, None, 50)]
@@ -91,6 +91,9 @@ def test_compaction_leaves_the_outline_current_and_earlier_commits_readable(fill
         assert outlined_star(change).facts.inputFiles() == outline_files
     assert len(filled.star(version).facts.inputFiles()) == 4
     assert tuples(filled.star(version).facts) == STORED
+    filled.folder.publish_text("landing/notes.txt", "not a table's")
+    superseded = {path_of(file) for file in filled.star(version).facts.inputFiles()}
+    assert {path_of(row.file) for row in compaction.unused_files(filled).collect()} == superseded
 
 
 @pytest.mark.parametrize("job", [facts.deduplicate, lambda warehouse: compaction.compact(warehouse, FACTS)])
