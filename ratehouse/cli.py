@@ -132,6 +132,7 @@ def run_sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per `run_` function, whose docstring is its help."""
     timed, sourced, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     timed.add_argument("--now", type=Clock.at, default=Clock.now(), help="an ISO time to use as the present")
     timed.add_argument("--start", type=date.fromisoformat, default=HISTORY_START, help="the first day of history")

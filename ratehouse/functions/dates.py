@@ -23,9 +23,9 @@ def date_parts(day: Column | str) -> list[Column]:
     return [F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day")]
 
 
-def each_day(first: Column, last: Column) -> Column:
-    """One row per calendar day from `first` through `last`; none if `first` is the later one."""
-    return F.explode(F.when(first <= last, F.sequence(first, last)))
+def day_range(first: Column, last: Column) -> Column:
+    """The list of calendar days from `first` through `last`; null if `first` is the later one."""
+    return F.when(first <= last, F.sequence(first, last))
 
 
 def grain() -> Column:

@@ -29,6 +29,8 @@ CLUSTER_CENTRES = Table(
 
 
 class Clusters(NamedTuple):
+    """The profiles with their `cluster_id`, and rows for `CLUSTER_CENTRES`."""
+
     members: DataFrame
     centres: DataFrame
 

@@ -40,6 +40,8 @@ FACTOR_LOADINGS = Table(
 
 
 class FactorModel(NamedTuple):
+    """One row per factor and day, and rows for `FACTOR_LOADINGS`."""
+
     scores: DataFrame
     loadings: DataFrame
 

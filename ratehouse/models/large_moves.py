@@ -35,7 +35,9 @@ def train(past: DataFrame) -> LogisticRegressionModel:
     on_grid = ((F.rint(_log_move(name) * 10) / 10).alias(name) for name in MOVE_SPANS)
     cells = past.select(*prior.columns).union(prior).groupBy(F.expr("double(is_large) AS label"), *on_grid).count()
     regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)
-    return regression.fit(freeze(cells).withColumn("features", array_to_vector(F.array(*MOVE_SPANS))))
+    # In a fixed order, so that the same history always gives the same model.
+    ordered = freeze(cells.sortWithinPartitions(*cells.columns))
+    return regression.fit(ordered.withColumn("features", array_to_vector(F.array(*MOVE_SPANS))))
 
 
 def predict(model: LogisticRegressionModel, days: DataFrame) -> DataFrame:
@@ -46,9 +48,8 @@ def predict(model: LogisticRegressionModel, days: DataFrame) -> DataFrame:
 
 def area_under_roc(predictions: DataFrame) -> float:
     """The chance that a large move was given a higher probability than a small one, to four decimals of it."""
-    counts = predictions.groupBy(
-        F.expr("rint(probability * 1e4) AS score"), F.expr("double(is_large) AS label")
-    ).count()
+    scores = predictions.selectExpr("rint(probability * 1e4) AS score", "double(is_large) AS label")
+    counts = scores.groupBy("score", "label").count()
     return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(counts)
 
 

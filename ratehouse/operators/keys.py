@@ -20,6 +20,7 @@ def highest_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def highest_key_value(rows: DataFrame, key: str) -> int:
+    """The greatest key in use as a number, or 0 for an empty table."""
     return highest_key(rows, key).first().highest_key
 
 

@@ -19,14 +19,17 @@ def with_currency_id(quotes: DataFrame, currencies: DataFrame, how: str = "inner
 
 
 def known_quotes(quotes: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The quotes whose code the currency dimension has."""
     return with_currency_id(quotes, currencies, "left_semi")
 
 
 def unknown_quotes(quotes: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The quotes whose code the currency dimension lacks."""
     return with_currency_id(quotes, currencies, "left_anti")
 
 
 def with_date_id(quotes: DataFrame, dates: DataFrame, how: str = "left") -> DataFrame:
+    """Look up each `date` in the date dimension."""
     return quotes.join(broadcast_calendar(dates.select("date", "date_id")), "date", how)
 
 

@@ -25,7 +25,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
     Adaptive execution judges by bytes, and would otherwise give them to only a few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    # By the key itself, Spark would drop the step after any join or aggregation on that key.
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(key))
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.clock import Clock
-from ratehouse.functions.dates import each_day, parse_iso_date
+from ratehouse.functions.dates import day_range, parse_iso_date
 from ratehouse.functions.json_values import distinct_entries, json_number, json_object, typed_value
 from ratehouse.operators.joins import not_matching
 from ratehouse.operators.quotes import DAY, known_quotes
@@ -121,7 +121,8 @@ def answer_per_day(responses: DataFrame, bases: DataFrame, first: date, last: da
         F.expr("min_by(body, response_id) FILTER (WHERE error IS NULL AND body IS NOT NULL) AS body"),
         F.expr("max_by(error, response_id) FILTER (WHERE error IS NOT NULL) AS error"),
     )
-    wanted = spread(bases, "requested_base").withColumn("requested_date", each_day(F.lit(first), F.lit(last)))
+    days = day_range(F.lit(first), F.lit(last))
+    wanted = spread(bases, "requested_base").withColumn("requested_date", F.explode(days))
     return wanted.join(answers, REQUEST, "left").selectExpr(
         *REQUEST, "body", "if(body IS NULL, coalesce(error, 'missing'), NULL) AS error"
     )

@@ -20,7 +20,7 @@ REFUSED_FACTS = Table("refused_facts", {**STAGED_FACTS.columns, "fault": "string
 def with_faults(offered: DataFrame, star: Star) -> DataFrame:
     """Add `fault` to keyed rows: the first constraint that each would break, or null."""
     ids = offered.groupBy("fact_id").count()
-    taken = matching(star.facts.select("fact_id"), ids, ["fact_id"])
+    taken = matching(since_earliest(star.facts, offered, "fact_id").select("fact_id"), ids, ["fact_id"])
     clashing = taken.union(ids.where("count > 1").select("fact_id")).selectExpr("fact_id", "true AS clashes").distinct()
     currencies = star.currencies.selectExpr("currency_id", "true AS has_currency")
     dates = star.dates.selectExpr("date_id", "true AS has_date")

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.clock import HISTORY_START, Clock
-from ratehouse.functions.dates import each_day, iso_text
+from ratehouse.functions.dates import day_range, iso_text
 from ratehouse.operators.joins import not_matching
 from ratehouse.operators.keys import highest_key_value
 from ratehouse.operators.shapes import conform, spread, stack
@@ -42,16 +42,21 @@ def resume_dates(marks: DataFrame, start: date = HISTORY_START) -> DataFrame:
 
 def pending_days(marks: DataFrame, clock: Clock, start: date = HISTORY_START) -> DataFrame:
     """A daily run's requests: each base's days from its resume date through yesterday, without earlier gaps."""
-    requested_date = each_day(F.col("resume_date"), F.lit(clock.yesterday))
+    requested_date = F.explode(day_range(F.col("resume_date"), F.lit(clock.yesterday)))
     days = resume_dates(spread(marks, "requested_base"), start).withColumn("requested_date", requested_date)
     return days.select(*REQUEST, iso_text("requested_date").alias("request_text"), "high_water_mark")
 
 
 def missing_days(bases: DataFrame, star: Star, clock: Clock, start: date = HISTORY_START) -> DataFrame:
     """A backfill's requests: every day from `start` through yesterday on which a base has no fact."""
-    requested_date = each_day(F.lit(start), F.lit(clock.yesterday))
-    days = spread(bases, "requested_base").select("requested_base", requested_date.alias("requested_date"))
-    return not_matching(days, star.stored_days().toDF(*REQUEST), REQUEST)
+    stored = _days_by_base(star.stored_days().toDF(*REQUEST))
+    return _other_days(bases.join(stored, "requested_base", "left"), F.lit(start), clock)
+
+
+def unanswered_days(responses: DataFrame, star: Star, clock: Clock, start: date = HISTORY_START) -> DataFrame:
+    """The pending days of each requested base for which there is no response at all."""
+    marks = _days_by_base(responses).join(high_water_marks(star), "requested_base", "left")
+    return _other_days(resume_dates(marks, start), F.col("resume_date"), clock)
 
 
 def fetch(requests: DataFrame, provider: Provider, landing: Landing, clock: Clock) -> DataFrame:
@@ -72,5 +77,16 @@ def fetch(requests: DataFrame, provider: Provider, landing: Landing, clock: Cloc
     return landing.snapshots().where(f"response_id > {highest_before}")
 
 
+def _days_by_base(requests: DataFrame) -> DataFrame:
+    """Each base with its set of `days`, which the calendar bounds."""
+    return requests.groupBy("requested_base").agg(F.expr("collect_set(requested_date) AS days"))
+
+
+def _other_days(bases: DataFrame, first: Column, clock: Clock) -> DataFrame:
+    """Each base's days from `first` through yesterday that are not among its `days`. They are never shuffled."""
+    others = F.array_except(day_range(first, F.lit(clock.yesterday)), F.expr("coalesce(days, array())"))
+    return spread(bases, "requested_base").select("requested_base", F.explode(others).alias("requested_date"))
+
+
 def _has_whole_catalog(pages: DataFrame, fetch_date: date) -> bool:
     return bool(pages.where(f"fetch_date = DATE '{fetch_date}'").selectExpr("every(error IS NULL)").first()[0])

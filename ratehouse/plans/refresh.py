@@ -10,7 +10,7 @@ from ratehouse.concurrency import together
 from ratehouse.operators.joins import lookup, not_matching
 from ratehouse.operators.snapshots import REQUEST, parse_documents
 from ratehouse.plans.currencies import bootstrap_currencies, require_currencies
-from ratehouse.plans.fetching import high_water_marks, pending_days, resume_dates
+from ratehouse.plans.fetching import high_water_marks, resume_dates, unanswered_days
 from ratehouse.plans.loading import LOADED_SNAPSHOTS, append_snapshots, rejections, unrecorded
 from ratehouse.plans.outline import outlined_star
 from ratehouse.schemas import Table
@@ -74,9 +74,7 @@ def quarantine(warehouse: Warehouse, responses: DataFrame, clock: Clock, start:
         refused = documents.join(rejections(change, documents), "response_id").groupBy(*FAILED_DAYS.key).agg(
             F.expr("count(*) AS responses"), F.expr("min_by(body, response_id) AS body")
         )
-        asked = responses.select(*REQUEST).distinct()
-        marks = asked.select("requested_base").distinct().join(high_water_marks(star), "requested_base", "left")
-        unanswered = not_matching(pending_days(marks, clock, start), asked, REQUEST).selectExpr(
+        unanswered = unanswered_days(responses, star, clock, start).selectExpr(
             *REQUEST, "'fetch_failed' AS reason", "0L AS responses", "string(NULL) AS body"
         )
         change.replace(FAILED_DAYS, refused.unionByName(unanswered))

@@ -18,14 +18,17 @@ AS_OF = Clock.at("2002-01-08T12:00")
 
 
 def new_store(spark: SparkSession) -> Store:
+    """An empty store in the shared scratch folder."""
     return Store(spark, new_folder(spark, "store"))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared scratch folder."""
     return Warehouse.open(spark, new_folder(spark, "warehouse"))
 
 
 def copy_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse in the shared scratch folder that starts with the data set's three tables."""
     return Warehouse.copy_of(spark, folder, new_folder(spark, "warehouse"))
 
 

@@ -1,5 +1,6 @@
 """Models trained on a data set's rates. Those that predict are saved, loaded again and tried on the days held out."""
 
+import json
 import logging
 from datetime import date
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.models import baskets, behaviours, factors, forecast, large_moves, similarity
 from ratehouse.queries.dataset import new_store
+from ratehouse.schemas import Table
 from ratehouse.scratch import freeze, new_folder
+from ratehouse.sources.files import Folder
 from ratehouse.sources.tables import read_star
 
 log = logging.getLogger(__name__)
@@ -23,7 +26,7 @@ def forecast_next_rate(spark: SparkSession, folder: str, last_training_day: date
     model_path = new_folder(spark, "forecast-model")
     forecast.train(past).save(model_path)
     forecasts = forecast.predict(LinearRegressionModel.load(model_path), later)
-    log.info("The model in %s has a loss of %s on the days held out.", model_path, forecast.loss(forecasts))
+    _report(Folder(spark, model_path), held_out_loss=forecast.loss(forecasts))
     return forecasts
 
 
@@ -33,8 +36,7 @@ def predict_large_moves(spark: SparkSession, folder: str, last_training_day: dat
     model_path = new_folder(spark, "large-move-model")
     large_moves.train(past).save(model_path)
     predictions = large_moves.predict(LogisticRegressionModel.load(model_path), later)
-    area = large_moves.area_under_roc(predictions)
-    log.info("The model in %s has an area of %s under the ROC curve on the days held out.", model_path, area)
+    _report(Folder(spark, model_path), held_out_area_under_roc=large_moves.area_under_roc(predictions))
     return predictions
 
 
@@ -46,16 +48,14 @@ def fit_basket_weights(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_rate_series(spark: SparkSession, folder: str, kinds: int = 5) -> DataFrame:
     """Each series with the kind of behaviour that it shows; the centres of the kinds are stored."""
     clusters = behaviours.cluster(behaviours.profiles(read_star(spark, folder)), kinds)
-    with new_store(spark).change() as change:
-        change.replace(behaviours.CLUSTER_CENTRES, clusters.centres)
+    _save(behaviours.CLUSTER_CENTRES, clusters.centres)
     return clusters.members
 
 
 def rate_factor_model(spark: SparkSession, folder: str) -> DataFrame:
     """The three daily factors that explain most of the moves against USD; the currencies' loadings are stored."""
     model = factors.fit_factors(read_star(spark, folder))
-    with new_store(spark).change() as change:
-        change.replace(factors.FACTOR_LOADINGS, model.loadings)
+    _save(factors.FACTOR_LOADINGS, model.loadings)
     return model.scores
 
 
@@ -67,3 +67,16 @@ def approx_similar_currencies(spark: SparkSession, folder: str) -> DataFrame:
 def _split(examples: DataFrame, last_training_day: date) -> tuple[DataFrame, DataFrame]:
     examples = freeze(examples)
     return examples.where(f"date <= DATE '{last_training_day}'"), examples.where(f"date > DATE '{last_training_day}'")
+
+
+def _report(model: Folder, **scores: float | None) -> None:
+    """Log a model's scores and keep them beside it."""
+    log.info("The model in %s scored %s.", model.path, scores)
+    model.publish_text("scores.json", json.dumps(scores))
+
+
+def _save(table: Table, rows: DataFrame) -> None:
+    store = new_store(rows.sparkSession)
+    with store.change() as change:
+        change.replace(table, rows)
+    log.info("Wrote %s to the store in %s.", table.name, store.location)

@@ -44,12 +44,15 @@ class ProviderError(Exception):
 
 
 class Attempt(NamedTuple):
+    """One request as it went: when it was sent, and either its body or its error."""
+
     fetched_at: datetime
     body: str | None
     error: str | None
 
 
 def download_text(url: str, timeout_seconds: float) -> str:
+    """One GET request. A status of 400 or more raises `HTTPError`."""
     with urlopen(url, timeout=timeout_seconds) as answer:
         return answer.read().decode("utf-8-sig", errors="replace")
 

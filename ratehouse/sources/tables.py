@@ -10,6 +10,7 @@ from ratehouse.star import Star
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a folder keeps the table of this name."""
     return f"{folder}/{name}.parquet"
 
 
@@ -19,6 +20,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
+    """The star schema in a folder of plain tables."""
     return Star(partial(read_table, spark, folder))
 
 

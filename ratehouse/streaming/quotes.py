@@ -85,7 +85,7 @@ def track_weekly_bars(feed: Feed, store: Store) -> StreamingQuery:
 def raise_rate_alerts(feed: Feed, store: Store, star: Star, threshold: float = 0.05) -> StreamingQuery:
     """Append to `RATE_ALERTS` each quote that is more than `threshold` away from an earlier day's last stored rate.
 
-    The stored rates are noted when the job first starts, so restarts judge by the same ones.
+    The stored rates are noted when the job first starts, so restarts compare with the same ones.
     """
     with store.change() as setup:
         if setup.claim(ALERT_BASELINES.name):

@@ -37,7 +37,7 @@ def least_squares_rates(edges: Iterable[Edge]) -> dict[str, float]:
 
 
 def assert_right_cycle(edges: Iterable[Edge], has_cycle: bool, codes: list[str] | None, gain: float | None) -> None:
-    """Judge one day's answer by Floyd-Warshall, and follow the cycle that it names."""
+    """Check one day's answer with Floyd-Warshall, and follow the cycle that it names."""
     kept = {(source, target): rate * 0.995 for source, target, rate in edges if source != target}
     place = {code: n for n, code in enumerate({code for pair in kept for code in pair})}
     best = np.full((len(place), len(place)), -np.inf)

@@ -212,3 +212,5 @@ def test_a_base_that_is_up_to_date_still_has_its_gaps_to_backfill(spark, loaded)
     bases = fetching.known_bases(loaded.star(), responses(spark))
     assert fetching.pending_days(bases, CLOCK).isEmpty()
     assert tuples(fetching.missing_days(bases, loaded.star(), CLOCK)) == [("USD", day(2)), ("USD", day(4))]
+    with_new_base = fetching.known_bases(loaded.star(), responses(spark), ["EUR"])
+    assert tuples(fetching.missing_days(with_new_base, loaded.star(), CLOCK, start=day(5))) == [("EUR", day(5))]
