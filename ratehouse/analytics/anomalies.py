@@ -75,7 +75,7 @@ def inverse_check(star: Star, tolerance: float = TOLERANCE) -> DataFrame:
 
 def triangular_check(star: Star, through: str = "USD", tolerance: float = TOLERANCE) -> DataFrame:
     """Direct quotes that disagree with the rate implied by the same day's quotes of the base `through`."""
-    points = series.points(star)
+    points = series.to_points(series.usable_facts(star))
     legs = star.with_codes(points.where(F.col("base_currency") == through)).where(F.col("currency_code") != through)
     to_currency = legs.selectExpr("date", "currency_id", "currency_code", "rate AS hub_to_currency")
     to_base = legs.selectExpr("date", "currency_code AS base_currency", "rate AS hub_to_base")

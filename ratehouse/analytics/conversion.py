@@ -64,7 +64,7 @@ def translate_revenue(lines: DataFrame, star: Star) -> DataFrame:
     )
     a_year_earlier = """OVER (PARTITION BY currency_id ORDER BY year(month_start) * 12 + month(month_start)
                               RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"""
-    rates = trends.monthly_summary(star).where("base_currency = 'USD'").selectExpr(
+    rates = trends.monthly_summary(star, "USD").selectExpr(
         "month_start", "currency_id", "mean_rate", f"max(mean_rate) {a_year_earlier} AS earlier_rate"
     )
     return rates.join(broadcast_calendar(revenue), "month_start").selectExpr(

@@ -21,9 +21,9 @@ def daily_changes(star: Star) -> DataFrame:
     return steps.selectExpr("*", "rate / previous_rate - 1 AS relative_change")
 
 
-def monthly_summary(star: Star) -> DataFrame:
+def monthly_summary(star: Star, base: str | None = None) -> DataFrame:
     """The opening, closing, lowest, highest and mean rate of each series and month. Missing days carry no weight."""
-    return series.points(star).groupBy(*SERIES, F.expr("trunc(date, 'month') AS month_start")).agg(
+    return series.points(star, base).groupBy(*SERIES, F.expr("trunc(date, 'month') AS month_start")).agg(
         F.expr("count(*) AS points"),
         F.expr("min_by(rate, date) AS open_rate"),
         F.expr("max_by(rate, date) AS close_rate"),

@@ -1,4 +1,4 @@
-"""Strict reading of loosely shaped JSON. Each function takes a column name or SQL expression."""
+"""Strict reading of loosely shaped JSON. A text argument is a column name or an SQL expression."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ def is_json_object(text: str) -> Column:
     """
     enclosed = F.expr(f"""concat('[', {text}, ',{{"_end":"yes"}}]')""")
     marker = F.get(F.from_json(enclosed, "array<struct<_end: string>>", STRICT), 1)
-    return F.when(F.expr(rf"{text} RLIKE r'\A\s*\{{'"), F.equal_null(marker, F.expr("struct('yes' AS _end)")))
+    opens_object = F.expr(rf"{text} RLIKE r'\A\s*\{{'")
+    return F.when(opens_object, F.equal_null(marker, F.expr("struct('yes' AS _end)"))).otherwise(False)
 
 
 def json_object(text: str, schema: str) -> Column:

@@ -51,7 +51,7 @@ def fit_factors(star: Star, base: str = "USD", factors: int = 3) -> FactorModel:
 
     Missing returns count as 0 and nothing is centred. A matrix of lower rank gives fewer factors.
     """
-    moves = series.returns(series.points(star).where(F.col("base_currency") == base))
+    moves = series.returns(series.points(star, base))
     entry = f"struct(unix_date(date) AS day, greatest(least(log_return, {MAX_RETURN}D), -{MAX_RETURN}D) AS move)"
     columns = freeze(moves.groupBy(*SERIES).agg(F.expr(f"collect_list({entry}) AS entries")))
     cells = columns.selectExpr("currency_id", "inline(entries)")

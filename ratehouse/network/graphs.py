@@ -1,7 +1,7 @@
 """Each day's quotes as a graph, and the choice of where to solve it.
 
 Days are independent of each other. Those that are known to fit in a task are shuffled once and solved there,
-many days in parallel. Every larger day is solved to the same answer by repeated joins across the cluster.
+many days in parallel. Every larger day is solved just as exactly by repeated joins across the cluster.
 """
 
 from collections.abc import Callable

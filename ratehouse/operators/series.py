@@ -1,8 +1,7 @@
 """Clean daily time series from the stored facts, the starting point of all analysis.
 
 A series is a base and a currency. Its point for a day is the first stored fact with a usable rate.
-Repeated facts are reduced to points by an aggregation that combines before the shuffle. From then on a
-series has at most one row per calendar day, so a window over a series is bounded however hot its key was.
+A series thus has at most one point per calendar day, so a window over it is bounded however hot its key was.
 """
 
 from collections.abc import Sequence
@@ -16,6 +15,9 @@ from ratehouse.star import Star
 
 SERIES = ["base_currency", "currency_id"]
 
+# Over fifty years of daily quotes. A series with more facts than this is made of copies, and counts as hot.
+MAX_SERIES_FACTS = 20_000
+
 # Each series in date order, for use in an OVER clause. Range frames then count calendar days.
 BY_DATE = "PARTITION BY base_currency, currency_id ORDER BY date"
 SO_FAR = f"OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)"
@@ -27,9 +29,23 @@ def usable_facts(star: Star) -> DataFrame:
     return star.dated_facts().where("base_currency IS NOT NULL").where(is_usable())
 
 
-def points(star: Star) -> DataFrame:
-    """(`base_currency`, `currency_id`, `date`, `rate`, `fact_id`), one row per series and day."""
-    return _first_per_day(usable_facts(star))
+def to_points(facts: DataFrame) -> DataFrame:
+    """Usable facts reduced to (`base_currency`, `currency_id`, `date`, `rate`, `fact_id`), one per series and day."""
+    return facts.groupBy(*SERIES, "date").agg(
+        F.expr("min_by(rate, fact_id) AS rate"), F.expr("min(fact_id) AS fact_id")
+    )
+
+
+def points(star: Star, base: str | None = None) -> DataFrame:
+    """The points of all series, or of one `base`, for work that goes on series by series.
+
+    A count over two columns first shows whether any series is hot. If none is, one shuffle by series serves both
+    to find the points and for the work that follows. Otherwise repeated facts are combined in a shuffle of their own.
+    """
+    is_wanted = F.isnotnull("base_currency") if base is None else F.col("base_currency") == base
+    hot_series = star.facts.where(is_wanted).groupBy(*SERIES).count().where(f"count > {MAX_SERIES_FACTS}")
+    facts = usable_facts(star).where(is_wanted)
+    return to_points(facts.repartition(*SERIES) if hot_series.isEmpty() else facts)
 
 
 def points_to(star: Star, codes: Sequence[str]) -> DataFrame:
@@ -42,12 +58,12 @@ def points_to(star: Star, codes: Sequence[str]) -> DataFrame:
     code_of = dict(chosen.select("currency_id", "short_code").collect())
     facts = usable_facts(star).where(F.col("currency_id").isin(list(code_of)))
     names = (F.when(F.expr(f"currency_id = {currency_id}"), code) for currency_id, code in code_of.items())
-    return _first_per_day(facts).withColumn("currency_code", F.coalesce(*names, F.expr("string(NULL)")))
+    return to_points(facts).withColumn("currency_code", F.coalesce(*names, F.expr("string(NULL)")))
 
 
 def coded_points(star: Star) -> DataFrame:
     """(`date`, `base_currency`, `currency_code`, `rate`): the points of every currency that has a code."""
-    coded = star.with_codes(points(star)).where("currency_code IS NOT NULL")
+    coded = star.with_codes(to_points(usable_facts(star))).where("currency_code IS NOT NULL")
     return coded.select("date", "base_currency", "currency_code", "rate")
 
 
@@ -78,9 +94,3 @@ def without_self_quotes(rows: DataFrame, star: Star) -> DataFrame:
     """Leave out the series in which a base quotes itself."""
     own = star.currencies.selectExpr("short_code AS base_currency", "currency_id")
     return lookup(rows, own, SERIES, "left_anti")
-
-
-def _first_per_day(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(*SERIES, "date").agg(
-        F.expr("min_by(rate, fact_id) AS rate"), F.expr("min(fact_id) AS fact_id")
-    )

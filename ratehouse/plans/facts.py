@@ -13,8 +13,8 @@ from ratehouse.scratch import freeze_as_table
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.star import Star
 
-# Every row of each refused batch; `fault` is null on those that were only in bad company.
-REFUSED_FACTS = Table("refused_facts", {**STAGED_FACTS.columns, "fault": "string"}, key=("batch_id",))
+# Every row of each refused batch; `fault` is null on those that are sound themselves.
+REFUSED_FACTS = Table("refused_facts", {**STAGED_FACTS.columns, "fault": "string"}, key=tuple(STAGED_FACTS.columns))
 
 
 def with_faults(offered: DataFrame, star: Star) -> DataFrame:
@@ -52,9 +52,9 @@ def append_batches(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
         )
     outcome = lookup(judged, written.selectExpr("fact_id", "true AS appended"), ["fact_id"], "left")
     return outcome.groupBy("batch_id").agg(
-        F.expr("count(*) AS offered_rows"), F.expr("count(fault) AS bad_rows"), F.expr(
-            "count(appended) AS appended_rows"
-        )
+        F.expr("count(*) AS offered_rows"),
+        F.expr("count(fault) AS bad_rows"),
+        F.expr("count(appended) AS appended_rows"),
     )
 
 

@@ -8,11 +8,13 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import DataFrame
 
+from ratehouse.analytics import trends
 from ratehouse.operators.joins import lookup, not_matching
+from ratehouse.operators.series import MAX_SERIES_FACTS
 from ratehouse.queries import conversions, loads, reports, series
 from ratehouse.scratch import ScratchTables, shared_folder
 from ratehouse.sources.landing import Landing
-from tests.building import day, responses, snapshot
+from tests.building import day, responses, snapshot, star_of, tuples
 
 # Makes a few megabytes look like a hot key on a cluster, and no table small enough to broadcast.
 AS_IF_LARGE = {
@@ -61,11 +63,19 @@ def test_only_the_calendar_is_broadcast_by_force_and_nothing_leaves_the_jvm(spar
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan)
 
 
-def test_repeated_facts_are_combined_before_the_first_shuffle(spark, datasets, plan_of):
+def test_series_need_one_shuffle_and_read_only_what_they_use(spark, datasets, plan_of):
     plan = plan_of(series.daily_rate_changes(spark, datasets["small"]))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "GreaterThan(rate,0.0)" in plan and "timestamp" not in plan
+
+
+def test_a_hot_group_of_copies_is_combined_before_the_first_shuffle(spark, plan_of):
+    copies = [(2, "USD", "EUR", 3.0 + n) for n in range(MAX_SERIES_FACTS)]
+    changes = trends.daily_changes(star_of(spark, [(1, "USD", "EUR", 2.0), *copies]))
+    plan = plan_of(changes)
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.index("partial_min_by") > plan.rindex("Exchange hashpartitioning")
-    assert "GreaterThan(rate,0.0)" in plan and "timestamp" not in plan
+    assert tuples(changes, "date", "relative_change") == [(day(1), None), (day(2), 0.5)]
 
 
 @pytest.mark.parametrize("query", [reports.report_top_volatile, series.top_daily_movers])
