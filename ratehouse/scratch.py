@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,9 @@ from ratehouse.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A way to compute rows once and read them back: `freeze_as_table`, or the `hold` of some `ScratchTables`.
+Hold = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -36,7 +41,7 @@ def freeze(rows: DataFrame) -> DataFrame:
 
 
 def freeze_as_table(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, as Parquet.
+    """Compute rows that a result will go on reading once, as Parquet.
 
     Dearer to write than a checkpoint, but readers fetch only the columns they need, and Spark knows the
     true size when it decides whether to broadcast.
@@ -45,12 +50,21 @@ def freeze_as_table(rows: DataFrame) -> DataFrame:
 
 
 class ScratchTables:
-    """Frozen tables that are removed again once they have served. Frames that read a removed one are invalid."""
+    """Frozen tables that are removed again once they have served. Frames that read a removed one are invalid.
+
+    As a context manager, it removes them all when the block ends.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folders: list[str] = []
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
     def hold(self, rows: DataFrame) -> DataFrame:
         """Freeze the rows as a table until `release`."""
         folder = new_folder(self._spark, "table")
