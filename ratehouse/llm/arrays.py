@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 
 SPACE = 0x20
 
+# Some arrays have a fixed size per row, so in cutting batches a shorter text counts as this long.
+LEAST_ROW_BYTES = 512
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
@@ -136,7 +139,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int, column: str = "t
     """Cut batches to about `size` bytes of a column, which bounds the arrays derived from it. Rows stay whole."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for first, last in portions(bounds_of(lengths), size):
+        for first, last in portions(bounds_of(np.maximum(lengths, LEAST_ROW_BYTES)), size):
             yield batch.slice(first, last - first)
 
 

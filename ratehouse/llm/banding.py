@@ -1,23 +1,50 @@
 """From the buckets of banded signatures to groups of verified near duplicates, in DataFrame operations only.
 
-The groups are exactly those that verifying every pair in every bucket would give, but the pairs are not listed:
+Two nodes are candidates if they share a bucket and the rest of their signatures does not rule them out. The groups
+are exactly those that verifying every candidate pair would give, but the pairs of a bucket are not all listed:
 
 1. Each member of a bucket is compared with the bucket's most central member. That joins a group of near copies, of
    whatever size, with about one comparison per copy.
 2. Members that are now in the same group need no comparison. Only where a bucket still holds several groups are the
-   members outside its largest one compared with those of the others, in slices that spread over the cluster.
+   members outside its largest one held against those of the others, in slices that spread over the cluster.
+3. `overlap_bounds` excuses the members of crowded buckets that cannot match any of another group, and rules out most
+   failing pairs by their bitmaps, before any text is looked at.
 """
 
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.frames import Stages
+from ratehouse.llm.overlap_bounds import bitmaps_allow, with_reach
 from ratehouse.llm.union_find import find_roots, with_roots
 from ratehouse.operators.joins import lookup
 
 SLICE_MEMBERS = 128
+CROWDED_MEMBERS = 64
+
+# A sketch is an array of longs with the lowest four bits of each signature component.
+COMPONENTS_PER_LONG = 16
+
+# Sketches rule a pair out if they disagree by this many standard deviations more than is expected at the threshold.
+# Fewer than one in 10,000 pairs at the threshold do.
+SKETCH_DEVIATIONS = 4.2
+
+
+class Comparison(NamedTuple):
+    """How nodes are compared: by sketches of so many `components`, and then by `verify`.
+
+    `verify` filters rows of `node`, `other`, `text` and `other_text` by the `threshold`. `elements` is SQL for the
+    bag that a node's `text` stands for; it may be null if the similarity is not that of bags.
+    """
+
+    threshold: float
+    components: int
+    verify: Callable[[DataFrame], DataFrame]
+    elements: str = "CAST(NULL AS array<bigint>)"
 
 
 def colliding_nodes(signed: DataFrame) -> DataFrame:
@@ -25,66 +52,86 @@ def colliding_nodes(signed: DataFrame) -> DataFrame:
 
     `centrality` is the total size of a node's buckets. The text from which others were copied has the highest.
     """
-    members = signed.selectExpr("node", "explode(buckets) AS bucket")
+    # A plain `explode` would push a filter below the caller's shuffle, and Spark could then no longer reuse that.
+    members = signed.selectExpr("node", "explode_outer(buckets) AS bucket")
     shared = members.groupBy("bucket").count().where("count > 1")
     colliding = members.join(shared.selectExpr("explode(array(bucket)) AS bucket", "count"), "bucket")
     return colliding.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
 
 
-def similar_groups(
-    suspects: DataFrame, verify: Callable[[DataFrame], DataFrame], stages: Stages, plausible: str = "true"
-) -> DataFrame:
+def similar_groups(suspects: DataFrame, comparison: Comparison, stages: Stages) -> DataFrame:
     """(`node`, `root`) for the nodes that verified links join to a lesser one; it lasts as long as `stages`.
 
-    `suspects` is a stored table of `colliding_nodes` with each node's `text`. `verify` filters rows of `node`, `other`,
-    `text` and `other_text`. If the suspects have a `sketch`, the SQL condition `plausible` may use it and
-    `other_sketch` to spare hopeless pairs from being verified.
+    `suspects` is a stored table of `colliding_nodes` with each node's `sketch`, `bitmap`, `length` and `text`.
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
-        texts = suspects.select("node", "text")
-        both = lookup(lookup(pairs, texts.toDF("other", "other_text"), ["other"]), texts, ["node"])
-        return stages.hold(verify(both).select("node", "other"))
+        texts = suspects.select("node", "text", "bitmap", "length")
+        others = texts.toDF("other", "other_text", "other_bitmap", "other_length")
+        both = lookup(lookup(pairs, others, ["other"]), texts, ["node"]).where(bitmaps_allow(comparison.threshold))
+        return stages.hold(comparison.verify(both).select("node", "other"))
 
-    members = suspects.selectExpr("node", "centrality", "explode(buckets) AS bucket")
-    centres = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS other"))
-    followers = stages.hold(lookup(members, centres, ["bucket"]).where("node != other").drop("centrality"))
-    roots = find_roots(verified(followers.select("node", "other").distinct()), stages)
+    followers = stages.hold(_with_centres(suspects, comparison))
+    roots = find_roots(verified(followers.where("is_candidate").select("node", "other").distinct()), stages)
 
-    sketches = suspects.selectExpr("node", "sketch" if "sketch" in suspects.columns else "0 AS sketch")
-    undecided = stages.hold(_in_divided_buckets(followers, roots).join(sketches, "node"))
+    elements = f"if(array_max(places.members) >= {CROWDED_MEMBERS}, {comparison.elements}, NULL) AS elements"
+    divided = _in_divided_buckets(followers, roots).join(suspects, "node")
+    undecided = stages.hold(divided.selectExpr("node", "root", "places", "sketch", "bitmap", "length", elements))
     if undecided.isEmpty():
         return roots
-    links = verified(_pairs_across_groups(undecided, plausible))
+    links = verified(_pairs_across_groups(stages.hold(with_reach(undecided, comparison.threshold)), comparison))
     return roots if links.isEmpty() else find_roots(roots.union(links), stages)
 
 
+def _sketches_agree(comparison: Comparison) -> str:
+    longs = math.ceil(comparison.components / COMPONENTS_PER_LONG)
+    differences = (f"(sketch[{i}] ^ other_sketch[{i}])" for i in range(longs))
+    counts = (f"bit_count(({x} | ({x} >> 1) | ({x} >> 2) | ({x} >> 3)) & {0x1111111111111111}L)" for x in differences)
+    chance = (1 - comparison.threshold) * 15 / 16
+    expected = comparison.components * chance
+    return f"{' + '.join(counts)} <= {math.floor(expected + SKETCH_DEVIATIONS * math.sqrt(expected * (1 - chance)))}"
+
+
+def _with_centres(suspects: DataFrame, comparison: Comparison) -> DataFrame:
+    """Every member of a bucket but its centre, with the centre as `other`."""
+    members = suspects.selectExpr("node", "sketch", "centrality", "explode(buckets) AS bucket")
+    centres = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node, sketch)) AS centre"))
+    others = centres.selectExpr("bucket", "centre.node AS other", "centre.sketch AS other_sketch")
+    led = lookup(members, others, ["bucket"]).where("node != other")
+    return led.selectExpr("bucket", "node", "other", f"{_sketches_agree(comparison)} AS is_candidate")
+
+
 def _in_divided_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
     """Each node that shares a bucket with another group, with its `root` and its `places` in such buckets."""
     members = with_roots(followers.select("node", "bucket"), roots)
     buckets = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
         F.expr("count(*) AS groups"),
+        F.expr("sum(count) AS members"),
         F.expr("max(struct(count, root)).root AS largest"),
-        F.expr(f"int(ceil(sum(count) / {SLICE_MEMBERS})) AS slices"),
     )
-    places = F.expr("collect_list(struct(bucket, slices, root = largest AS in_largest)) AS places")
+    places = F.expr("collect_list(struct(bucket, members, root = largest AS in_largest)) AS places")
     return lookup(members, buckets.where("groups > 1"), ["bucket"]).groupBy("node", "root").agg(places)
 
 
-def _pairs_across_groups(undecided: DataFrame, plausible: str) -> DataFrame:
-    """Nodes of different groups that share a bucket. A pair that shares several comes from the least one only."""
-    members = undecided.selectExpr("node", "root", "sketch", "places.bucket AS buckets", "inline(places)")
-    strays = members.where("NOT in_largest").selectExpr(
-        "node", "root", "sketch", "buckets", "bucket", "explode(sequence(0, slices - 1)) AS slice"
+def _pairs_across_groups(undecided: DataFrame, comparison: Comparison) -> DataFrame:
+    """The candidate pairs from different groups. A pair that shares several buckets comes from the least one only."""
+    described, slices = ["root", "sketch", "bitmap", "length", "buckets"], f"ceil(members / {SLICE_MEMBERS})"
+    members = undecided.selectExpr("*", "places.bucket AS buckets", "inline(places)")
+    crowded = members.where(f"members >= {CROWDED_MEMBERS}").groupBy("bucket").agg(F.min("size").alias("least_size"))
+    strays = lookup(members.where("NOT in_largest"), crowded, ["bucket"], "left")
+    has_chance = f"least_size IS NULL OR reach >= greatest(least_size, size * {comparison.threshold}D)"
+    seekers = strays.where(has_chance).selectExpr(
+        "bucket", f"explode(sequence(0, {slices} - 1)) AS slice", "node", *described
     )
     others = members.selectExpr(
         "bucket",
-        "pmod(hash(node), slices) AS slice",
+        f"pmod(hash(node), {slices}) AS slice",
         "node AS other",
-        *(f"{name} AS other_{name}" for name in ("root", "sketch", "buckets", "in_largest")),
-    )
-    met = strays.join(others, ["bucket", "slice"]).where(
-        f"(other_in_largest OR root < other_root) AND ({plausible})"
-        " AND bucket <= array_min(array_intersect(buckets, other_buckets))"
+        *(f"{name} AS other_{name}" for name in (*described, "in_largest")),
     )
+    met = seekers.join(others, ["bucket", "slice"]).where(f"""
+        (other_in_largest OR root < other_root)
+        AND {_sketches_agree(comparison)}
+        AND NOT exists(buckets, earlier -> earlier < bucket AND array_contains(other_buckets, earlier))
+        AND {bitmaps_allow(comparison.threshold)}""")
     return met.select("node", "other")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ratehouse.schemas import quoted
 from ratehouse.scratch import ScratchTables
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 LAST_ID = 2**63 - 1
 
 # The place of a document when the earlier of two is preferred: by id, and after all others if it has none.
@@ -25,7 +27,7 @@ _writers_lock = threading.Lock()
 
 
 class Stages(ScratchTables):
-    """The tables between the steps of an operator. As a context manager, it removes them when the block ends.
+    """The tables between the steps of an operator.
 
     A step that is written to shared storage never needs its shuffle files again, and those can be as large as the
     corpus. They are dropped at once, so the disks hold the largest step and not the sum of all steps.
@@ -35,12 +37,6 @@ class Stages(ScratchTables):
         with _dropping_shuffle_files(rows.sparkSession):
             return super().hold(rows)
 
-    def __enter__(self) -> "Stages":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.release()
-
 
 def keep(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a table that an operator's result may go on reading."""
@@ -52,6 +48,11 @@ def group_count(spark: SparkSession, amount: int, per_group: int, per_core: int
     return max(math.ceil(amount / per_group), per_core * spark.sparkContext.defaultParallelism)
 
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL that computes a value once, however often the body uses its name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def whole_row(rows: DataFrame) -> Column:
     """All columns as the struct `row`, in which their names cannot clash with an operator's own."""
     return F.struct(*map(quoted, rows.columns)).alias("row")

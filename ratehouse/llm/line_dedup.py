@@ -6,20 +6,33 @@ the first occurrence stays.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.llm.banding import colliding_nodes, similar_groups
-from ratehouse.llm.frames import DOC_ORDER, Stages, keep, whole_row
+from ratehouse.llm.banding import COMPONENTS_PER_LONG, Comparison, colliding_nodes, similar_groups
+from ratehouse.llm.frames import DOC_ORDER, Stages, keep, let, whole_row
+from ratehouse.llm.overlap_bounds import BITMAP_LONGS
+from ratehouse.llm.union_find import with_roots
 from ratehouse.operators.joins import lookup
 
 # The shingles that are hashed in one row of generated code. Their minima are taken in registers, so the aggregation
 # is visited only once for so many.
 SHINGLES_PER_ROW = 16
 
+# The search for a minimum starts from a ceiling under which so many of the line's hashes are expected. Only one
+# minimum in 160,000 lies above it, and nearly all comparisons go the same way, which the processor predicts.
+CEILING_HASHES = 12
+
+CHARACTER_BYTES = {"UTF-16LE": 2, "UTF-32": 4}
+
+# 96 bits of two unrelated hashes stand for a line's text.
+LINE_KEY = ["node", "checksum"]
+
 # Documents with the same id are told apart by their text.
 DOCUMENT_KEY = (f"{DOC_ORDER} AS doc_order", "hash(text) AS variant")
+PLACE = ["doc_order", "variant", "n"]
 
 
 @dataclass(frozen=True)
@@ -34,6 +47,10 @@ class LineSimilarity:
     bands: int = 8
     rows_per_band: int = 4
 
+    @property
+    def components(self) -> int:
+        return self.bands * self.rows_per_band
+
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """For each input row: the `row` itself as a struct, `n_lines`, `n_removed` and the `text` that is left.
@@ -45,90 +62,116 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     - A null text stays null and has no lines. Texts and lines of any length are processed whole.
     - Rows that agree in `doc_id` and `text` are one document, and all get its result.
     """
-    lines = _lines(docs)
+    distinct = _distinct_lines(docs)
     with Stages(docs.sparkSession) as stages:
-        colliding = stages.hold(colliding_nodes(_band_buckets(lines, similarity)))
-        texts = lookup(lines.selectExpr("node", "checksum", "line AS text"), colliding, ["node"])
-        suspects = stages.hold(texts.dropDuplicates(["node"]))
-        roots = similar_groups(suspects, lambda pairs: pairs.where(_are_similar(similarity)), stages)
-        components = keep(_with_checksums(roots, suspects))
-    return _keep_lines(docs, _first_of_each_component(lines, components))
+        # The signatures are needed three times. Behind a shuffle by all their columns they are computed once.
+        signed = _signed(distinct, similarity).repartition(F.xxhash64(*LINE_KEY, "buckets", "sketch"))
+        colliding = signed.drop("buckets").join(colliding_nodes(signed), "node")
+        judged = distinct.join(colliding, LINE_KEY, "left")
+        lines = stages.hold(judged.withColumn("text", F.expr("if(centrality IS NULL, NULL, text)")))
+        suspects = stages.hold(_with_bitmaps(lines.where("centrality IS NOT NULL"), similarity))
+        roots = similar_groups(suspects, _comparison(similarity), stages)
 
+        firsts = with_roots(suspects, roots).groupBy("root").agg(F.min(F.struct(*PLACE)).alias("first"))
+        staying = firsts.select("first.*").union(lines.where("centrality IS NULL").select(*PLACE))
+        return _keep_lines(docs, keep(staying.groupBy("doc_order", "variant").agg(F.collect_list("n").alias("firsts"))))
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank. `node` and `checksum`, 96 bits of two unrelated hashes, stand for its text."""
+
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """The `text` and first place of every line that is not blank. Each task drops its copies before the shuffle."""
     split = docs.selectExpr(*DOCUMENT_KEY, "text").selectExpr(
-        "doc_order", "variant", f"posexplode(transform(split(text, '\\n'), line -> {_trimmed('line')})) AS (n, line)"
+        "doc_order", "variant", f"posexplode(transform(split(text, '\\n'), line -> {_trimmed('line')})) AS (n, text)"
     )
-    return split.where("line != ''").selectExpr("*", "xxhash64(line) AS node", "hash(line) AS checksum")
+    lines = split.where("text != ''").selectExpr("*", "xxhash64(text) AS node", "hash(text) AS checksum")
+    numbered = lines.withColumn("copy", F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy(*PLACE)))
+    return numbered.where("copy = 1").drop("copy")
 
 
 def _trimmed(line: str) -> str:
     return f"btrim({line}, ' \\t\\r')"
 
 
-def _characters(text: str) -> str:
-    """Four bytes for each character, so that a shingle is cut out without scanning the text before it."""
-    return f"encode({text}, 'UTF-32')"
+def _hashed_shingles(lines: DataFrame, similarity: LineSimilarity, charset: str) -> DataFrame:
+    """Rows of `shingle_0`, `shingle_1` ... for each line, with its `length` in shingles. The last one pads its row.
+
+    In an encoding of fixed width a shingle is cut out without scanning the text before it.
+    """
+    width = CHARACTER_BYTES[charset]
+    length = f"greatest(int(length(characters) / {width}) - {similarity.shingle - 1}, 1)"
+    encoded = lines.selectExpr(*LINE_KEY, f"encode(text, '{charset}') AS characters")
+    rows = encoded.selectExpr("*", f"explode(sequence(1, {length}, {SHINGLES_PER_ROW})) AS first")
 
+    def shingle(i: int) -> str:
+        return f"substring(characters, least(first + {i}, length) * {width} - {width - 1}, {width * similarity.shingle})"
 
-def _last_shingle(characters: str, similarity: LineSimilarity) -> str:
-    return f"greatest(length({characters}) - {4 * similarity.shingle - 1}, 1)"
+    hashes = (f"xxhash64({shingle(i)}) AS shingle_{i}" for i in range(SHINGLES_PER_ROW))
+    return rows.selectExpr("*", f"{length} AS length").selectExpr(*LINE_KEY, "length", *hashes)
 
 
-def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """(`node`, `buckets`) for each distinct line.
+def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The band `buckets` and the `sketch` of each line's signature.
 
     A shingle is hashed once, and each permutation flips other leading bits of that hash. The masks of one band lie
-    furthest apart, so that even in a short line its minima fall on different shingles.
+    furthest apart, so that even in a short line its minima fall on different shingles. Here, though not when pairs
+    are verified, a character beyond U+FFFF counts as two, which halves the bytes to hash.
     """
-    encoded = lines.selectExpr("node", f"{_characters('line')} AS characters")
-    last = _last_shingle("characters", similarity)
-    rows = encoded.selectExpr("node", "characters", f"explode(sequence(1, {last}, {4 * SHINGLES_PER_ROW})) AS start")
-    hashed = rows.selectExpr("*", f"{last} AS last").selectExpr(
-        "node",
-        *(
-            f"hash(substring(characters, least(start + {4 * i}, last), {4 * similarity.shingle})) AS shingle_{i}"
-            for i in range(SHINGLES_PER_ROW)
-        ),
-    )
-    size = similarity.bands * similarity.rows_per_band
+    ceiling = f"bigint((least({CEILING_HASHES} / length, 0.999999D) - 0.5D) * {2.0**64}D) AS ceiling"
+    hashed = _hashed_shingles(lines, similarity, "UTF-16LE").selectExpr("*", ceiling)
+    size = similarity.components
 
     def minimum(permutation: int) -> str:
-        mask = permutation * 2**32 // size - 2**31
-        permuted = ", ".join(f"shingle_{i} ^ int({mask})" for i in range(SHINGLES_PER_ROW))
-        return f"min(least({permuted})) AS minimum_{permutation}"
+        mask = permutation * 2**64 // size - 2**63
+        permuted = ", ".join(f"shingle_{i} ^ {mask}L" for i in range(SHINGLES_PER_ROW))
+        return f"min(least(ceiling, {permuted})) AS minimum_{permutation}"
 
     def bucket(band: int) -> str:
         return f"xxhash64({band}, {', '.join(f'minimum_{i}' for i in range(band, size, similarity.bands))})"
 
-    signatures = hashed.groupBy("node").agg(*(F.expr(minimum(permutation)) for permutation in range(size)))
-    return signatures.selectExpr("node", f"array({', '.join(map(bucket, range(similarity.bands)))}) AS buckets")
+    def low_bits(first: int) -> str:
+        permutations = range(first, min(first + COMPONENTS_PER_LONG, size))
+        return " | ".join(f"shiftleft(minimum_{i} & 15, {4 * (i - first)})" for i in permutations)
 
+    signatures = hashed.groupBy(*LINE_KEY).agg(*(F.expr(minimum(permutation)) for permutation in range(size)))
+    return signatures.selectExpr(
+        *LINE_KEY,
+        f"array({', '.join(map(bucket, range(similarity.bands)))}) AS buckets",
+        f"array({', '.join(map(low_bits, range(0, size, COMPONENTS_PER_LONG)))}) AS sketch",
+    )
 
-def _are_similar(similarity: LineSimilarity) -> str:
-    """A condition on `text` and `other_text`. The lambdas name values, which Spark would otherwise compute again."""
-    shingles = f"""array_distinct(transform(
-        sequence(1, {_last_shingle("characters", similarity)}, 4),
-        start -> xxhash64(substring(characters, start, {4 * similarity.shingle}))))"""
-    sets = f"transform(array({_characters('text')}, {_characters('other_text')}), characters -> {shingles})"
-    return f"""exists(array({sets}), sets -> exists(
-        array(size(array_intersect(sets[0], sets[1]))),
-        common -> common / (size(sets[0]) + size(sets[1]) - common) >= {similarity.threshold}D))"""
 
+def _with_bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Add each line's `length` and a `bitmap` in which each of its shingles has set a bit."""
+    in_row = range(SHINGLES_PER_ROW)
+    bits = _hashed_shingles(lines, similarity, "UTF-32").selectExpr(
+        *LINE_KEY,
+        "length",
+        *(f"(shingle_{i} >> 6) & {BITMAP_LONGS - 1} AS long_{i}" for i in in_row),
+        *(f"shiftleft(1L, int(shingle_{i} & 63)) AS bit_{i}" for i in in_row),
+    )
+    longs = (" | ".join(f"if(long_{i} = {n}L, bit_{i}, 0L)" for i in in_row) for n in range(BITMAP_LONGS))
+    bitmap = F.expr(f"array({', '.join(f'bit_or({long})' for long in longs)}) AS bitmap")
+    return lines.join(bits.groupBy(*LINE_KEY).agg(F.max("length").alias("length"), bitmap), LINE_KEY)
 
-def _with_checksums(roots: DataFrame, suspects: DataFrame) -> DataFrame:
-    checksums = suspects.select("node", "checksum")
-    return lookup(roots.join(checksums, "node"), checksums.toDF("root", "root_checksum"), ["root"])
 
+def _comparison(similarity: LineSimilarity) -> Comparison:
+    verify = partial(_verified, similarity=similarity)
+    return Comparison(similarity.threshold, similarity.components, verify, _shingle_set("text", similarity))
 
-def _first_of_each_component(lines: DataFrame, components: DataFrame) -> DataFrame:
-    """For each document, the numbers of its lines that come first in their component."""
-    placed = lookup(lines.drop("line"), components, ["node", "checksum"], "left")
-    firsts = placed.groupBy(F.coalesce("root", "node"), F.coalesce("root_checksum", "checksum")).agg(
-        F.expr("min(struct(doc_order, variant, n)) AS first")
-    )
-    return firsts.select("first.*").groupBy("doc_order", "variant").agg(F.collect_list("n").alias("firsts"))
+
+def _shingle_set(text: str, similarity: LineSimilarity) -> str:
+    size = 4 * similarity.shingle
+    starts = f"sequence(1, greatest(length(characters) - {size - 1}, 1), 4)"
+    hashes = f"transform({starts}, start -> xxhash64(substring(characters, start, {size})))"
+    every = let("characters", f"encode({text}, 'UTF-32')", hashes)
+    return f"array_distinct({every})"
+
+
+def _verified(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs whose Jaccard similarity reaches the threshold. Behind a generator a value is computed only once."""
+    one, other = (_shingle_set(text, similarity) for text in ("text", "other_text"))
+    sets = pairs.selectExpr("node", "other", f"stack(1, {one}, {other}) AS (a, b)")
+    sizes = sets.selectExpr("node", "other", "stack(1, size(a) + size(b), size(array_union(a, b))) AS (total, either)")
+    return sizes.where(f"(total - either) / either >= {similarity.threshold}D")
 
 
 def _keep_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:

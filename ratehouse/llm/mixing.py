@@ -10,12 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.llm.frames import Stages, keep, whole_row
+from ratehouse.llm.frames import WORD, Stages, keep, whole_row
 from ratehouse.operators.joins import lookup
 from ratehouse.operators.keys import number_rows
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # Runs of the ASCII symbols that mark up tables, code and spam, but are rare in prose.
 SYMBOL_RUN = r"[#$%&*+<=>@\\^_`{|}~]+"
 

@@ -7,6 +7,7 @@ candidates, and a candidate pair is linked if its exact weighted Jaccard similar
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.llm import arrays, bag_minhash
-from ratehouse.llm.banding import colliding_nodes, similar_groups
-from ratehouse.llm.frames import DOC_ORDER, Stages, keep, whole_row
+from ratehouse.llm.banding import COMPONENTS_PER_LONG, Comparison, colliding_nodes, similar_groups
+from ratehouse.llm.frames import DOC_ORDER, WORD, Stages, keep, let, whole_row
+from ratehouse.llm.overlap_bounds import BITMAP_LONGS
 from ratehouse.llm.union_find import with_roots
 from ratehouse.operators.joins import lookup
 
 DIGEST = "substring(unhex(sha2(coalesce(text, ''), 256)), 1, 16) AS node"
 BATCH_BYTES = 512 << 10
 
-# A sketch keeps so many low bits of each signature component. A candidate pair whose sketches disagree by this many
-# standard deviations more than is expected at the threshold is not verified, which loses one in 50,000 of such pairs.
-SKETCH_BITS = 4
-SKETCH_DEVIATIONS = 4.5
+SIGNED = "doc_id bigint, node binary, buckets array<bigint>, sketch array<bigint>, bitmap array<bigint>, length bigint"
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ class BagSimilarity:
 
     @property
     def components(self) -> int:
-        return 64 * math.ceil(self.bands * self.rows_per_band / 64)
+        return COMPONENTS_PER_LONG * math.ceil(self.bands * self.rows_per_band / COMPONENTS_PER_LONG)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: BagSimilarity = BagSimilarity()) -> DataFrame:
@@ -103,9 +102,9 @@ def _groups(docs: DataFrame, similarity: BagSimilarity) -> DataFrame:
     with Stages(docs.sparkSession) as stages:
         signed = stages.hold(_signed(texts, similarity))
         colliding = stages.hold(colliding_nodes(_one_per_text(signed.select("node", "buckets"))))
-        sketched = _one_per_text(signed.select("node", "sketch")).join(colliding, "node")
+        sketched = _one_per_text(signed.select("node", "sketch", "bitmap", "length")).join(colliding, "node")
         suspects = stages.hold(_one_per_text(texts.select("node", "text")).join(sketched, "node"))
-        roots = similar_groups(suspects, lambda pairs: _verified(pairs, similarity), stages, _plausible(similarity))
+        roots = similar_groups(suspects, _comparison(similarity), stages)
 
         members = with_roots(signed.select("doc_id", "node").distinct(), roots)
         groups = members.groupBy("root").agg(
@@ -124,39 +123,44 @@ def _one_per_text(rows: DataFrame) -> DataFrame:
 
 
 def _signed(texts: DataFrame, similarity: BagSimilarity) -> DataFrame:
-    """`doc_id` and `node` with the text's band `buckets`, none if it has no word, and its `sketch`."""
+    """`doc_id` and `node` with the text's band `buckets`, none if it has no word, and what screens its pairs."""
     bands, rows = similarity.bands, similarity.rows_per_band
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, BATCH_BYTES):
-            times = bag_minhash.signatures(*shingle_bags(batch["text"], similarity.shingle), similarity.components)
+            shingles, weights, bounds = shingle_bags(batch["text"], similarity.shingle)
+            times = bag_minhash.signatures(shingles, weights, bounds, similarity.components)
             hashes = arrays.mix(times.view(np.uint64) + arrays.GOLDEN * np.arange(times.shape[1], dtype=np.uint64))
             has_words = times[:, 0] != bag_minhash.NEVER
             buckets = hashes[has_words, : bands * rows].reshape(-1, rows).sum(axis=1).view(np.int64)
-            planes = np.hstack([hashes >> np.uint64(bit) & np.uint64(1) == 1 for bit in range(SKETCH_BITS)])
+            low_bits = hashes.astype(np.uint8) & 15
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "node": batch["node"],
                     "buckets": arrays.list_array(buckets, arrays.bounds_of(bands * has_words)),
-                    "sketch": arrays.matrix_rows(np.packbits(planes, axis=1).view(np.int64)),
+                    "sketch": arrays.matrix_rows((low_bits[:, ::2] << 4 | low_bits[:, 1::2]).view(np.int64)),
+                    "bitmap": arrays.matrix_rows(_bitmaps(shingles, weights, bounds)),
+                    "length": arrays.sums(weights, bounds),
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id bigint, node binary, buckets array<bigint>, sketch array<bigint>")
+    return texts.mapInArrow(sign, SIGNED)
 
 
-def _plausible(similarity: BagSimilarity) -> str:
-    """Whether two sketches differ in few enough components. Each long holds one bit of 64 components."""
-    longs = similarity.components // 64
-    differing = (
-        " | ".join(f"(sketch[{i}] ^ other_sketch[{i}])" for i in range(first, SKETCH_BITS * longs, longs))
-        for first in range(longs)
-    )
-    chance = (1 - similarity.threshold) * (1 - 2**-SKETCH_BITS)
-    expected = similarity.components * chance
-    most = math.ceil(expected + SKETCH_DEVIATIONS * math.sqrt(expected * (1 - chance)))
-    return f"{' + '.join(f'bit_count({bits})' for bits in differing)} <= {most}"
+def _bitmaps(shingles: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row per bag. Each occurrence of a shingle flips the bit after that of the occurrence before."""
+    bags, bits = len(bounds) - 1, 64 * BITMAP_LONGS
+    flipped = arrays.ranges((shingles >> np.uint64(32)).view(np.int64), weights) % bits
+    flips = np.bincount(np.repeat(arrays.item_of(bounds), weights) * bits + flipped, minlength=bags * bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64).reshape(bags, BITMAP_LONGS)
+
+
+def _comparison(similarity: BagSimilarity) -> Comparison:
+    starts = f"sequence(1, greatest(size(words) - {similarity.shingle - 1}, 1))"
+    shingles = f"transform({starts}, start -> xxhash64(slice(words, start, {similarity.shingle})))"
+    bag = let("words", f"regexp_extract_all(text, r'{WORD}', 0)", shingles)
+    return Comparison(similarity.threshold, similarity.components, partial(_verified, similarity=similarity), bag)
 
 
 def _verified(pairs: DataFrame, similarity: BagSimilarity) -> DataFrame:

@@ -8,13 +8,16 @@ import numpy as np
 import pytest
 
 from ratehouse.llm import bag_minhash, queries
-from ratehouse.llm.banding import colliding_nodes, similar_groups
+from ratehouse.llm.banding import Comparison, colliding_nodes, similar_groups
 from ratehouse.llm.frames import SHUFFLE_CLEANUP, Stages
 from ratehouse.llm.line_dedup import LineSimilarity, dedup_lines
 from ratehouse.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from ratehouse.llm.overlap_bounds import BITMAP_LONGS
 from ratehouse.llm.union_find import find_roots
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, prose, stored_rows, words_of
 
+UNSCREENED = ("array(0L) AS sketch", f"array_repeat(0L, {BITMAP_LONGS}) AS bitmap", "1 AS length")
+
 
 def bag(text: str | None) -> Counter:
     words = words_of(text)
@@ -79,9 +82,9 @@ def test_no_link_in_a_bucket_is_lost_even_if_its_centre_matches_nothing(spark):
     nodes = [(node, [0, rng.randrange(1, 30)], str(rng.randrange(700))) for node in range(300)]
     signed = spark.createDataFrame(nodes, "node bigint, buckets array<bigint>, text string")
     with Stages(spark) as stages:
-        suspects = stages.hold(colliding_nodes(signed).join(signed.drop("buckets"), "node"))
-        found = similar_groups(suspects, lambda pairs: pairs.where("abs(int(text) - int(other_text)) <= 1"), stages)
-        roots = dict(found.collect())
+        texts = signed.selectExpr("node", "text", *UNSCREENED)
+        comparison = Comparison(0.8, 16, lambda pairs: pairs.where("abs(int(text) - int(other_text)) <= 1"))
+        roots = dict(similar_groups(stages.hold(colliding_nodes(signed).join(texts, "node")), comparison, stages).collect())
     links = [(a[0], b[0]) for a, b in combinations(nodes, 2) if abs(int(a[2]) - int(b[2])) <= 1]
     assert {node: roots.get(node, node) for node in range(300)} == components(range(300), links)
 
@@ -94,7 +97,8 @@ def test_a_large_group_takes_about_one_comparison_per_member(spark):
         return pairs
 
     with Stages(spark) as stages:
-        roots = similar_groups(stages.hold(colliding_nodes(signed).selectExpr("*", "'' AS text")), verify, stages)
+        suspects = stages.hold(colliding_nodes(signed).selectExpr("*", "'' AS text", *UNSCREENED))
+        roots = similar_groups(suspects, Comparison(0.8, 16, verify), stages)
         assert roots.groupBy("root").count().collect() == [(0, 4999)]
     assert sum(compared) <= 2 * 5000
 
@@ -128,7 +132,7 @@ def test_a_signature_does_not_depend_on_the_other_bags_of_its_batch():
 
 @pytest.fixture(scope="module")
 def copied_rows() -> list[tuple]:
-    """Near copies on both sides of the threshold, a chain of them, texts that differ only in counts, and odd rows."""
+    """Near copies on both sides of the threshold, a chain, a template, texts that differ only in counts, odd rows."""
     rng = random.Random(4)
     texts = [prose(rng, rng.randrange(1, 300)) for _ in range(40)]
     for _ in range(12):
@@ -136,6 +140,9 @@ def copied_rows() -> list[tuple]:
         texts += [original] * rng.randrange(1, 3) + [edited(rng, original, rng.randrange(1, 7)) for _ in range(8)]
     for _ in range(10):
         texts.append(edited(rng, texts[-1], 2))
+    template = prose(rng, 100)
+    texts += [f"{template} {prose(rng, rng.randrange(8, 40))}" for _ in range(300)]
+    texts += [f"{text} more" for text in texts[-20:]]
     texts += ["a b c d e " * 100, "a b c d e " * 90, "a b c d e " * 20, *ODD_TEXTS, *ODD_TEXTS]
     long = prose(rng, 60_000)
     texts += [long, edited(rng, long, 100)]
@@ -171,6 +178,8 @@ def test_fuzzy_lines_match_brute_force(spark):
     rng = random.Random(5)
     originals = [prose(rng, 40) for _ in range(10)] + ["é" + "語の" * 5 + prose(rng, 20), prose(rng, 20_000)]
     lines = [edited(rng, line, rng.randrange(4)) for line in originals for _ in range(6)]
+    # Crowds of variants around the threshold, whose sizes straddle a power of two.
+    lines += [edited(rng, line, rng.randint(1, 3)) for line in (prose(rng, 23), prose(rng, 45)) for _ in range(150)]
     lines += [prose(rng, 10) for _ in range(60)] + ["", " \r", "short", " short\r", "shorter", "Short"] * 4
     rng.shuffle(lines)
     texts = ["\n".join(lines[first : first + 6]) for first in range(0, len(lines), 6)] + ODD_TEXTS + ODD_TEXTS
