@@ -1,103 +1,96 @@
 """Cycles of exchanges that would gain money, which consistent quotes never offer.
 
-Both ways of searching are Bellman-Ford on logarithms: every code starts with a gain of 0 and passes each
-improvement on to the codes that it quotes. Either that dies down, or an improvement comes back to where it began.
+The search is Bellman-Ford on logarithms: every code starts with a gain of 0 and passes each improvement on to the
+codes that it quotes. Either that dies down, or an improvement comes back to where it has been. To notice this, as in
+Brent's method, an improvement carries the `origin` at which it was when the present lap began, and each lap is twice
+as long as the last. A code remembers only its predecessor, `via`; the cycle is then read backwards from the passes.
 """
 
 import math
+from datetime import date
+from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.network.graphs import MAX_TASK_EDGES, TaskGraph, edges_by_node, solve_by_day
-from ratehouse.operators.joins import broadcast_calendar, lookup
-from ratehouse.operators.shapes import stack
-from ratehouse.scratch import ScratchTables, freeze
+from ratehouse.network.graphs import NODE, Graph, graph_of, rate_edges
+from ratehouse.scratch import ScratchTables, freeze_as_table
 from ratehouse.star import Star
 
-CYCLE_SCHEMA = "date date, has_cycle boolean, cycle_codes array<string>, gain double"
+CYCLES = pa.schema({"date": pa.date32(), "cycle_codes": pa.list_(pa.string()), "log_gain": pa.float64()})
 
 # A smaller improvement of a logarithm is floating-point noise.
 NOISE = 1e-12
 
+FIRST_LAP = 4
 
-def gaining_cycles(star: Star, fee: float = 0.005, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Per day, whether a cycle of any length gains after paying `fee` on each exchange, and one that does."""
-    log_kept = math.log1p(-fee)
-    return solve_by_day(
-        star,
-        CYCLE_SCHEMA,
-        lambda edges: _search_in_task(edges, log_kept),
-        lambda edges: _search_across_cluster(edges, log_kept),
-        max_task_edges,
-    )
 
+def gaining_cycles(star: Star, fee: float = 0.005) -> DataFrame:
+    """Per day, whether a cycle of any length gains after paying `fee` on each exchange, and one that does.
+
+    A day leaves the search as soon as it has a cycle or no improvement.
+    """
+    with graph_of(rate_edges(star)) as graph:
+        cycles = graph.per_day(pa.Table.from_pylist(_search(graph, math.log1p(-fee)), CYCLES))
+        days = graph.nodes.select("date").distinct().join(cycles, "date", "left")
+        found = days.selectExpr("date", "log_gain IS NOT NULL AS has_cycle", "cycle_codes", "exp(log_gain) AS gain")
+        return freeze_as_table(found)
 
-def _search_in_task(edges: pa.Table, log_kept: float) -> pa.Table:
-    graph = TaskGraph(edges)
-    weight = np.where(graph.source == graph.target, 0, np.log(edges["rate"].to_numpy()) + log_kept)
-    leaving = edges_by_node(graph.source, graph.size)
-    gain, last_edge = np.zeros(graph.size), np.full(graph.size, -1)
-    improved, cycle = np.arange(graph.size), []
-    while improved.size and not cycle:
-        steps = leaving(improved)
-        offers = gain[graph.source[steps]] + weight[steps]
-        better = np.flatnonzero(offers > gain[graph.target[steps]] + NOISE)
-        better = better[np.lexsort((graph.source[steps[better]], -offers[better]))]
-        improved, best = np.unique(graph.target[steps[better]], return_index=True)
-        gain[improved], last_edge[improved] = offers[better[best]], steps[better[best]]
-        cycle = _cycle_among(last_edge, graph.source)
-    codes = graph.codes.take(graph.source[cycle]).to_pylist() if cycle else None
-    return pa.table(
-        {
-            "date": edges["date"][:1],
-            "has_cycle": [bool(cycle)],
-            "cycle_codes": pa.array([codes], pa.list_(pa.string())),
-            "gain": pa.array([np.exp(weight[cycle].sum()) if cycle else None], pa.float64()),
-        }
-    )
 
+def _search(graph: Graph, log_kept: float) -> list[dict]:
+    state, cycles = graph.nodes.selectExpr("*", "0D AS gain", "currency_code AS via"), []
+    with ScratchTables(graph.spark) as states:
+        for lap in count():
+            state = state.withColumn("origin", F.col("currency_code"))
+            passes = [(state, {})]
+            for _ in range(FIRST_LAP << lap):
+                state = states.hold(_pass_on(graph, state, log_kept))
+                # A route with more steps than the day has codes has met itself too, wherever it began.
+                days = state.groupBy("date").agg(
+                    F.expr("min(currency_code) FILTER (WHERE via IS NOT NULL) AS improved"),
+                    F.expr("min(currency_code) FILTER (WHERE origin = currency_code) AS returned"),
+                    F.expr(f"count(*) <= {len(passes)} AS is_exhausted"),
+                )
+                moving = days.dropna(subset="improved")
+                ends = dict(moving.selectExpr("date", "coalesce(returned, if(is_exhausted, improved, NULL))").collect())
+                passes.append((state, {day: code for day, code in ends.items() if code is not None}))
+                open_days = [day for day, code in ends.items() if code is None]
+                if not open_days:
+                    return cycles + _read_backwards(graph, passes)
+                state = state.join(graph.per_day(pa.table({"date": open_days})), "date", "left_semi")
+            cycles += _read_backwards(graph, passes)
+            states.release(keep=1)
 
-def _cycle_among(last_edge: np.ndarray, source: np.ndarray) -> list[int]:
-    """The edges, in order, of a cycle among those by which each node was last improved; empty if there is none."""
-    ancestor = np.where(last_edge >= 0, source[last_edge], np.arange(last_edge.size))
-    for _ in range(last_edge.size.bit_length()):
-        ancestor = ancestor[ancestor]
-    on_cycles = ancestor[last_edge[ancestor] >= 0]
-    if not on_cycles.size:
-        return []
-    backwards = [last_edge[on_cycles[0]]]
-    while source[backwards[-1]] != on_cycles[0]:
-        backwards.append(last_edge[source[backwards[-1]]])
-    return backwards[::-1]
-
-
-def _search_across_cluster(edges: DataFrame, log_kept: float) -> DataFrame:
-    """Each code keeps the `trail` of its best route, with the gain at every stop. A day ends at its first cycle."""
-    steps = edges.where("source != target").selectExpr(
-        "date", "source AS code", "target", f"ln(rate) + {log_kept}D AS weight"
+
+def _pass_on(graph: Graph, state: DataFrame, log_kept: float) -> DataFrame:
+    """The next state, in which `via` and `origin` are null for a code that has not improved."""
+    steps = graph.leaving(state.where("via IS NOT NULL")).where("target != currency_code")
+    offer = f"struct(gain + ln(rate) + {log_kept}D AS gain, currency_code AS via, origin) AS offer"
+    offers = steps.selectExpr("date", "target AS currency_code", offer)
+    rivals = state.select(*NODE, "degree", "gain").unionByName(offers, allowMissingColumns=True)
+    best = rivals.groupBy(*NODE).agg(*(F.max(name).alias(name) for name in ("degree", "gain", "offer")))
+    taken = best.withColumn("offer", F.expr(f"if(offer.gain > gain + {NOISE}D, offer, NULL)"))
+    # A code that quotes nothing has no degree, and lies on no cycle.
+    return taken.where("degree IS NOT NULL").selectExpr(
+        *NODE, "degree", "coalesce(offer.gain, gain) AS gain", "offer.via", "offer.origin"
     )
-    nodes = steps.selectExpr("date", "explode(array(code, target)) AS code").distinct()
-    states, cycles = ScratchTables(edges.sparkSession), []
-    no_trail = "CAST(array() AS array<struct<code: string, gain: double>>)"
-    state = nodes.selectExpr("*", "0D AS gain", f"{no_trail} AS trail", "true AS improved")
-    while True:
-        offers = lookup(steps, state.where("improved"), ["date", "code"]).selectExpr(
-            "date", "target", "gain + weight", "array_append(trail, struct(code, gain))", "true"
-        )
-        rivals = state.withColumn("improved", F.lit(False)).union(offers)
-        best = F.expr(f"max_by(struct(gain, trail, improved), if(improved, gain - {NOISE}D, gain)) AS best")
-        state = states.advance(rivals.groupBy("date", "code").agg(best).select("date", "code", "best.*"))
-        closed = state.selectExpr("*", "int(array_position(trail.code, code)) AS start").where("start > 0")
-        loops = closed.selectExpr(
-            "date", "exp(gain - trail[start - 1].gain) AS gain", "slice(trail.code, start, size(trail)) AS cycle_codes"
-        )
-        cycles.append(freeze(loops.groupBy("date").agg(F.expr("max(struct(gain, cycle_codes)) AS loop"))))
-        open_days = state.where("improved").select("date").distinct().join(cycles[-1], "date", "left_anti")
-        if open_days.isEmpty():
-            break
-        state = state.join(broadcast_calendar(open_days), "date", "left_semi")
-    days = edges.select("date").distinct().join(stack(cycles), "date", "left")
-    return days.selectExpr("date", "loop IS NOT NULL AS has_cycle", "loop.cycle_codes", "loop.gain")
+
+
+def _read_backwards(graph: Graph, passes: list[tuple[DataFrame, dict[date, str]]]) -> list[dict]:
+    """Follow one route per day from where it closed, until it meets itself. Each pass is asked for one row per day."""
+    at, gains, cycles = {}, {}, []
+    for state, closed in reversed(passes):
+        at |= closed
+        if not at:
+            continue
+        stops = state.join(graph.per_day(pa.table([list(at), list(at.values())], NODE)), NODE)
+        for day, code, gain, via in stops.select(*NODE, "gain", "via").collect():
+            later = gains.setdefault(day, {})
+            if code in later:
+                codes = list(later)[::-1]
+                cycles.append(dict(zip(CYCLES.names, (day, codes[: codes.index(code) + 1], later[code] - gain))))
+                del at[day]
+            else:
+                later[code], at[day] = gain, via
+    return cycles

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratehouse.operators import series
 from ratehouse.operators.joins import lookup
 from ratehouse.operators.series import SERIES
-from ratehouse.scratch import freeze_as_table
+from ratehouse.scratch import ScratchTables, freeze_as_table
 from ratehouse.star import Star
 
 
@@ -33,17 +33,18 @@ def components(links: DataFrame) -> DataFrame:
     neighbour with the lowest hash, itself included. On average that removes a fixed share of the nodes of any
     graph, so even a long chain takes only logarithmically many passes.
     """
-    links, mergers = freeze_as_table(links), []
-    while not mergers or not links.isEmpty():
-        neighbours = links.selectExpr("stack(4, source, source, source, target, target, source, target, target)")
-        lowest = F.expr(f"min_by(near, struct(xxhash64(near, {len(mergers)}), near)) AS component")
-        merger = freeze_as_table(neighbours.toDF("node", "near").groupBy("node").agg(lowest))
-        mergers.append(merger)
-        for end in ("source", "target"):
-            links = lookup(links, merger.toDF(end, "component"), [end]).drop(end).withColumnRenamed("component", end)
-        links = freeze_as_table(links.where("source != target").distinct())
-    members = mergers.pop()
-    for merger in reversed(mergers):
-        followed = lookup(merger, members.toDF("component", "final"), ["component"], "left")
-        members = followed.selectExpr("node", "coalesce(final, component) AS component")
-    return members
+    with ScratchTables(links.sparkSession) as scratch:
+        links, mergers = scratch.hold(links), []
+        while not mergers or not links.isEmpty():
+            neighbours = links.selectExpr("stack(4, source, source, source, target, target, source, target, target)")
+            lowest = F.expr(f"min_by(near, struct(xxhash64(near, {len(mergers)}), near)) AS component")
+            mergers.append(scratch.hold(neighbours.toDF("node", "near").groupBy("node").agg(lowest)))
+            for end in ("source", "target"):
+                merged = lookup(links, mergers[-1].toDF(end, "component"), [end])
+                links = merged.drop(end).withColumnRenamed("component", end)
+            links = scratch.hold(links.where("source != target").distinct())
+        members = mergers.pop()
+        for merger in reversed(mergers):
+            followed = lookup(merger, members.toDF("component", "final"), ["component"], "left")
+            members = followed.selectExpr("node", "coalesce(final, component) AS component")
+        return freeze_as_table(members)

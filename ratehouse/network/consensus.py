@@ -1,93 +1,74 @@
 """One consistent rate per currency and day, as the least-squares fit to all of the day's quotes.
 
 With `level` the logarithm of a code's rate from the anchor, a quote says level(target) - level(source) = ln(rate).
-The best levels solve a linear system in the graph's Laplacian. Both ways of solving it use conjugate gradients,
-preconditioned by each code's number of quotes, which need nothing but sums over edges.
+The best levels solve a linear system in the graph's Laplacian. It is solved by conjugate gradients, preconditioned
+by each code's number of quotes, which need nothing but sums over edges. They start from the rates of a walk from the
+anchor, which are right already wherever the quotes agree.
 """
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.network.graphs import MAX_TASK_EDGES, TaskGraph, both_ways, solve_by_day
-from ratehouse.network.routes import NODE, walk_across_cluster, walk_in_task
-from ratehouse.operators.joins import broadcast_calendar, lookup
-from ratehouse.scratch import ScratchTables, freeze
+from ratehouse.network.graphs import NODE, Graph, both_ways, graph_of, rate_edges
+from ratehouse.network.routes import walk
+from ratehouse.operators.shapes import stack
+from ratehouse.scratch import ScratchTables, freeze_as_table
 from ratehouse.star import Star
 
-CONSENSUS_SCHEMA = "date date, currency_code string, rate double"
-
 # A day is solved when its squared residuals, each divided by its code's degree, average less than this.
 CONVERGED = 1e-26
 
 
-def consensus_rates(star: Star, anchor: str = "USD", max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """The fitted daily `rate` from the anchor to every other code that quotes join to it. All quotes weigh the same."""
-    return solve_by_day(
-        star,
-        CONSENSUS_SCHEMA,
-        lambda edges: _fit_in_task(edges, anchor),
-        lambda edges: _fit_across_cluster(edges, anchor),
-        max_task_edges,
+def consensus_rates(star: Star, anchor: str = "USD") -> DataFrame:
+    """The fitted daily `rate` from the anchor to every other code that quotes join to it. All quotes weigh the same.
+
+    Each day takes its own steps. A solved day sends nothing more, and solved days leave the loop whenever they have
+    come to make up half of it.
+    """
+    with graph_of(both_ways(rate_edges(star))) as graph, ScratchTables(graph.spark) as states:
+        nodes, solved = states.hold(_first_guess(graph, anchor)), []
+        while True:
+            pulled = _with_inflow(graph, nodes, nodes.where("direction != 0"), "direction")
+            state = states.advance(pulled.withColumn("effect", F.expr("degree * direction - inflow")).drop("inflow"))
+            days = _next_steps(state)
+            open_days = days.filter(pc.field("step") != 0)
+            if not open_days.num_rows:
+                return freeze_as_table(stack([*solved, state]).selectExpr(*NODE, "exp(level) AS rate"))
+            if 2 * pc.sum(open_days["codes"]).as_py() <= pc.sum(days["codes"]).as_py():
+                solved.append(graph.scratch.hold(state.join(graph.per_day(open_days), "date", "left_anti")))
+                days = open_days
+            nodes = state.join(graph.per_day(days), "date").selectExpr(
+                *NODE,
+                "degree",
+                "level + step * direction AS level",
+                "residual - step * effect AS residual",
+                "if(step = 0, 0, (residual - step * effect) / degree + carry * direction) AS direction",
+            )
+
+
+def _first_guess(graph: Graph, anchor: str) -> DataFrame:
+    reached = walk(graph, anchor).selectExpr(*NODE, "degree", "ln(rate) AS level")
+    implied = _with_inflow(graph, reached, reached, "level + if(is_reverse, -ln(rate), ln(rate))")
+    return implied.where(F.col("currency_code") != anchor).selectExpr(
+        *NODE, "degree", "level", "inflow - degree * level AS residual", "residual / degree AS direction"
     )
 
 
-def _fit_in_task(edges: pa.Table, anchor: str) -> pa.Table:
-    graph, quotes = TaskGraph(edges), edges["rate"].to_numpy()
-    is_free = walk_in_task(graph, quotes, anchor)[0] > 0
-    is_link = graph.source != graph.target
-    source, target = graph.source[is_link], graph.target[is_link]
-    degree = np.bincount(np.concatenate([source, target]), minlength=graph.size).clip(min=1)
-
-    def net_inflow(flow: np.ndarray) -> np.ndarray:
-        return (np.bincount(target, flow, graph.size) - np.bincount(source, flow, graph.size)) * is_free
-
-    level, residual = np.zeros(graph.size), net_inflow(np.log(quotes[is_link]))
-    direction = residual / degree
-    misfit, enough = residual @ direction, CONVERGED * is_free.sum()
-    while misfit > enough:
-        effect = net_inflow(direction[target] - direction[source])
-        step = misfit / (direction @ effect)
-        level, residual = level + step * direction, residual - step * effect
-        previous, misfit = misfit, residual @ (residual / degree)
-        direction = residual / degree + misfit / previous * direction
-    return graph.table(rate=np.exp(level)).filter(is_free)
-
+def _with_inflow(graph: Graph, nodes: DataFrame, senders: DataFrame, value: str) -> DataFrame:
+    """Add `inflow`: the sum of the `value` that the senders pass along their edges to each node."""
+    sent = graph.leaving(senders).selectExpr("date", "target AS currency_code", f"{value} AS inflow")
+    own = (F.max(name).alias(name) for name in nodes.drop(*NODE).columns)
+    together = nodes.unionByName(sent, allowMissingColumns=True)
+    return together.groupBy(*NODE).agg(*own, F.expr("coalesce(sum(inflow), 0) AS inflow")).where("degree IS NOT NULL")
 
-def _fit_across_cluster(edges: DataFrame, anchor: str) -> DataFrame:
-    """All days advance together, each with its own step; a solved day stands still until the last one is."""
-    links = both_ways(edges)
 
-    def with_effect(nodes: DataFrame) -> DataFrame:
-        pulls = lookup(links, nodes.selectExpr("date", "currency_code AS source", "direction"), ["date", "source"])
-        totals = pulls.groupBy("date", F.expr("target AS currency_code")).agg(F.expr("sum(direction) AS pull"))
-        pulled = nodes.join(totals, NODE, "left")
-        return pulled.selectExpr(*nodes.columns, "degree * direction - coalesce(pull, 0) AS effect")
+def _next_steps(state: DataFrame) -> pa.Table:
+    """One row per day; the `step` of a solved one is 0.
 
-    inflows = links.groupBy("date", F.expr("target AS currency_code")).agg(
-        F.expr("count(*) AS degree"), F.expr("sum(if(is_reverse, -ln(rate), ln(rate))) AS residual")
-    )
-    free = inflows.join(walk_across_cluster(edges, anchor).where("hops > 0"), NODE, "left_semi")
-    nodes = freeze(free.selectExpr(*NODE, "degree", "0D AS level", "residual", "residual / degree AS direction"))
-    states = ScratchTables(edges.sparkSession)
-    while True:
-        state = states.advance(with_effect(nodes))
-        steps = freeze(_steps_of_open_days(state))
-        if steps.isEmpty():
-            return state.selectExpr(*NODE, "exp(level) AS rate")
-        moved = state.join(broadcast_calendar(steps), "date", "left").fillna(0, ["step", "carry"])
-        nodes = moved.selectExpr(
-            *NODE,
-            "degree",
-            "level + step * direction AS level",
-            "residual - step * effect AS residual",
-            "(residual - step * effect) / degree + carry * direction AS direction",
-        )
-
-
-def _steps_of_open_days(state: DataFrame) -> DataFrame:
-    """The misfit after the step is expanded into sums over the present state, which saves a second pass over it."""
+    The misfit after the step is expanded into sums over the present state, which saves a second pass over it.
+    """
     sums = state.groupBy("date").agg(
         F.expr("count(*) AS codes"),
         F.expr("sum(residual * residual / degree) AS misfit"),
@@ -95,6 +76,9 @@ def _steps_of_open_days(state: DataFrame) -> DataFrame:
         F.expr("sum(effect * effect / degree) AS reach"),
         F.expr("sum(direction * effect) AS curvature"),
     )
-    return sums.where(f"misfit > {CONVERGED}D * codes").selectExpr(
-        "date", "misfit / curvature AS step", "greatest(1 + step * (step * reach - 2 * overlap) / misfit, 0) AS carry"
-    )
+    return sums.selectExpr(
+        "date",
+        "codes",
+        f"if(misfit > {CONVERGED}D * codes AND curvature > 0, misfit / curvature, 0) AS step",
+        "if(step = 0, 0, greatest(1 + step * (step * reach - 2 * overlap) / misfit, 0)) AS carry",
+    ).toArrow()

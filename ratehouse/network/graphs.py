@@ -1,24 +1,21 @@
-"""Each day's quotes as a graph, and the choice of where to solve it.
+"""Each day's quotes as a graph. All days are searched at once, by passing values along the edges in joins."""
 
-Days are independent of each other. Those that are known to fit in a task are shuffled once and solved there,
-many days in parallel. Every larger day is solved just as exactly by repeated joins across the cluster.
-"""
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from collections.abc import Callable
-from datetime import date
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.operators import series
-from ratehouse.scratch import freeze_as_table
+from ratehouse.operators.joins import broadcast_calendar, lookup
+from ratehouse.scratch import ScratchTables
 from ratehouse.star import Star
 
-# A graph of this many edges takes about 500 MB in a task.
-MAX_TASK_EDGES = 3_000_000
+NODE = ["date", "currency_code"]
+
+# The edges that leave one code on one day are spread over several tasks in shards of about this size.
+SHARD_EDGES = 50_000
 
 
 def rate_edges(star: Star) -> DataFrame:
@@ -33,53 +30,46 @@ def both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def solve_by_day(
-    star: Star,
-    schema: str,
-    in_task: Callable[[pa.Table], pa.Table],
-    across_cluster: Callable[[DataFrame], DataFrame],
-    max_task_edges: int,
-) -> DataFrame:
-    """Give each day's edges to `in_task`, except for the days with more than `max_task_edges`."""
-
-    def larger_days(rows: DataFrame) -> list[date]:
-        return [day.date for day in rows.groupBy("date").count().where(f"count > {max_task_edges}").collect()]
-
-    # A day has no more edges than facts, and those can be counted without building the graph.
-    edges, large_days = rate_edges(star), larger_days(star.dated_facts())
-    if large_days:
-        edges = freeze_as_table(edges)
-        large_days = larger_days(edges)
-    is_large = F.col("date").isin(large_days)
-    solved = edges.where(~is_large).groupBy("date").applyInArrow(in_task, schema)
-    return solved.unionByName(across_cluster(freeze_as_table(edges.where(is_large)))) if large_days else solved
+class Graph:
+    """Edges that are partitioned and sorted once, so that each pass of a search only shuffles its nodes.
 
+    `nodes` has every code that edges leave, with their number as `degree`. Edges are cached on top of a stored table,
+    from which a lost executor's share is rebuilt.
+    """
 
-class TaskGraph:
-    """One day's edges within a task, with the codes numbered in bytewise order."""
+    def __init__(self, edges: DataFrame, scratch: ScratchTables):
+        self.spark, self.scratch = edges.sparkSession, scratch
+        stored = scratch.hold(edges.withColumnRenamed("source", "currency_code"))
+        self.nodes = scratch.hold(stored.groupBy(*NODE).agg(F.expr("count(*) AS degree")))
+        sharded = lookup(stored, self.nodes, NODE).withColumn("shard", F.expr(f"pmod(hash(target), {_shards()})"))
+        self.edges = sharded.drop("degree").repartition(self._partitions(), *NODE, "shard")
+        self.edges = self.edges.sortWithinPartitions(*NODE, "shard").persist()
+        self.edges.count()
 
-    def __init__(self, edges: pa.Table):
-        self.date = edges["date"][0]
-        self.codes = pa.chunked_array(edges["source"].chunks + edges["target"].chunks).unique().sort()
-        self.size = len(self.codes)
-        self.source, self.target = (pc.index_in(edges[end], self.codes).to_numpy() for end in ("source", "target"))
+    def leaving(self, nodes: DataFrame) -> DataFrame:
+        """The rows of `nodes`, which must have their `degree`, once beside each edge that leaves them."""
+        copies = nodes.selectExpr("*", f"explode(sequence(0, {_shards()} - 1)) AS shard")
+        return self.edges.join(copies, [*NODE, "shard"])
 
-    def nodes_named(self, code: str) -> np.ndarray:
-        """The code's number, or nothing if the graph lacks it."""
-        return np.flatnonzero(pc.equal(self.codes, code))
+    def per_day(self, values: pa.Table) -> DataFrame:
+        """A table with one row per `date` at most, ready to be joined."""
+        return broadcast_calendar(self.spark.createDataFrame(values))
 
-    def table(self, **columns: np.ndarray | pa.Array) -> pa.Table:
-        """One row per node: the `date`, its `currency_code` and the given values."""
-        return pa.table({"date": pa.repeat(self.date, self.size), "currency_code": self.codes, **columns})
+    def _partitions(self) -> int:
+        edges = self.nodes.agg(F.sum("degree")).first()[0] or 0
+        return min(edges // SHARD_EDGES + 1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def edges_by_node(source: np.ndarray, size: int) -> Callable[[np.ndarray], np.ndarray]:
-    """An index that lists the edges leaving some nodes, node by node and then in their given order."""
-    order = np.argsort(source, kind="stable")
-    starts = np.searchsorted(source[order], np.arange(size + 1))
+@contextmanager
+def graph_of(edges: DataFrame) -> Iterator[Graph]:
+    """The graph for the length of a block. Its cache and all that is held in its `scratch` are released at the end."""
+    with ScratchTables(edges.sparkSession) as scratch:
+        graph = Graph(edges, scratch)
+        try:
+            yield graph
+        finally:
+            graph.edges.unpersist()
 
-    def leaving(nodes: np.ndarray) -> np.ndarray:
-        counts = starts[nodes + 1] - starts[nodes]
-        return order[np.repeat(starts[nodes + 1] - counts.cumsum(), counts) + np.arange(counts.sum())]
 
-    return leaving
+def _shards() -> str:
+    return f"ceil(degree / {SHARD_EDGES})"

@@ -1,126 +1,54 @@
 """Rates from one anchor currency to all others, over chains of quotes."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.network.graphs import MAX_TASK_EDGES, TaskGraph, both_ways, edges_by_node, solve_by_day
-from ratehouse.operators.joins import lookup
+from ratehouse.network.graphs import NODE, Graph, both_ways, graph_of, rate_edges
 from ratehouse.operators.shapes import stack
 from ratehouse.scratch import freeze_as_table
 from ratehouse.star import Star
 
-NODE = ["date", "currency_code"]
-DERIVED_SCHEMA = "date date, currency_code string, hops int, via string, rate double"
-BEST_SCHEMA = "date date, currency_code string, best_rate double, direct_rate double"
 
-
-def derived_rates(star: Star, anchor: str = "USD", max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def derived_rates(star: Star, anchor: str = "USD") -> DataFrame:
     """A daily `rate` from the anchor to every linked code, over the fewest quotes, followed in either direction.
 
     `via` is the least code that is one hop nearer; its quote of the code is preferred to the reverse one.
     `hops`, `via` and `rate` are null for a code that cannot reach the anchor that day.
     """
-    return solve_by_day(
-        star,
-        DERIVED_SCHEMA,
-        lambda edges: _derive_in_task(edges, anchor),
-        lambda edges: _derive_across_cluster(edges, anchor),
-        max_task_edges,
-    )
-
-
-def best_rates(
-    star: Star, anchor: str = "USD", max_exchanges: int = 4, max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
-    """The most of each code that one unit of the anchor buys each day in up to `max_exchanges`, and the direct rate.
-
-    Only the best amount of each code goes on to the next exchange, so routes are never listed.
-    """
-    best = solve_by_day(
-        star,
-        BEST_SCHEMA,
-        lambda edges: _best_in_task(edges, anchor, max_exchanges),
-        lambda edges: _best_across_cluster(edges, anchor, max_exchanges),
-        max_task_edges,
-    )
-    return best.where(F.col("currency_code") != anchor)
-
-
-def walk_in_task(graph: TaskGraph, quotes: np.ndarray, anchor: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Breadth-first search from the anchor: each node's hops and via, both -1 if it has none, and its rate."""
-    near, far = np.concatenate([graph.source, graph.target]), np.concatenate([graph.target, graph.source])
-    leaving = edges_by_node(near, graph.size)
-    hops, via, rate = np.full(graph.size, -1, np.int32), np.full(graph.size, -1), np.ones(graph.size)
-    frontier = graph.nodes_named(anchor)
-    hops[frontier] = 0
-    while frontier.size:
-        links = leaving(frontier)
-        links = links[hops[far[links]] < 0]
-        # Links come by ascending code, quotes before their mirror images, so the first into a node is the one to use.
-        frontier, first = np.unique(far[links], return_index=True)
-        links = links[first]
-        origin, quote = near[links], quotes[links % len(quotes)]
-        hops[frontier], via[frontier] = hops[origin] + 1, origin
-        rate[frontier] = np.where(links < len(quotes), rate[origin] * quote, rate[origin] / quote)
-    return hops, via, rate
+    with graph_of(both_ways(rate_edges(star))) as graph:
+        return freeze_as_table(graph.nodes.join(walk(graph, anchor), NODE, "left").select(*NODE, "hops", "via", "rate"))
 
 
-def walk_across_cluster(edges: DataFrame, anchor: str) -> DataFrame:
-    """Breadth-first search on all days at once, one join per hop; returns the codes that were reached."""
-    links = both_ways(edges)
-    starts = links.where(F.col("source") == anchor).selectExpr("date", "source AS currency_code").distinct()
-    layers = [freeze_as_table(starts.selectExpr("*", "0 AS hops", "string(NULL) AS via", "1D AS rate"))]
+def walk(graph: Graph, anchor: str) -> DataFrame:
+    """Breadth-first search over links that run both ways, one join per hop; returns the nodes that it reaches."""
+    starts = graph.nodes.where(F.col("currency_code") == anchor)
+    layers = [starts.selectExpr("*", "0 AS hops", "string(NULL) AS via", "1D AS rate")]
     while not layers[-1].isEmpty():
-        frontier = layers[-1].selectExpr("date", "currency_code AS source", "rate AS held")
-        reached = lookup(links, frontier, ["date", "source"]).groupBy("date", F.expr("target AS currency_code")).agg(
+        steps = graph.leaving(layers[-1].selectExpr(*NODE, "degree", "currency_code AS via", "rate AS held"))
+        reached = steps.groupBy("date", F.expr("target AS currency_code")).agg(
             F.expr(f"{len(layers)} AS hops"),
-            F.expr("min(source) AS via"),
-            F.expr("min_by(if(is_reverse, held / rate, held * rate), struct(source, is_reverse)) AS rate"),
+            F.expr("min(via) AS via"),
+            F.expr("min_by(if(is_reverse, held / rate, held * rate), struct(via, is_reverse)) AS rate"),
         )
         # Links run both ways, so a code that was seen before lies in one of the last two layers.
-        layers.append(freeze_as_table(reached.join(stack(layers[-2:]), NODE, "left_anti")))
+        layers.append(graph.scratch.hold(reached.join(stack(layers[-2:]), NODE, "left_anti").join(graph.nodes, NODE)))
     return stack(layers)
 
 
-def _derive_in_task(edges: pa.Table, anchor: str) -> pa.Table:
-    graph = TaskGraph(edges)
-    hops, via, rate = walk_in_task(graph, edges["rate"].to_numpy(), anchor)
-    derived = graph.table(
-        hops=pa.array(hops, mask=hops < 0),
-        via=graph.codes.take(pa.array(via, mask=via < 0)),
-        rate=pa.array(rate, mask=hops < 0),
-    )
-    is_link = graph.source != graph.target
-    return derived.take(np.union1d(graph.source[is_link], graph.target[is_link]))
-
-
-def _derive_across_cluster(edges: DataFrame, anchor: str) -> DataFrame:
-    linked = both_ways(edges).selectExpr("date", "source AS currency_code").distinct()
-    return linked.join(walk_across_cluster(edges, anchor), NODE, "left")
-
-
-def _best_in_task(edges: pa.Table, anchor: str, max_exchanges: int) -> pa.Table:
-    """NaN stands for "no route", which `fmax` ignores."""
-    graph = TaskGraph(edges)
-    rate = np.where(graph.source == graph.target, np.nan, edges["rate"])
-    is_direct, direct = np.isin(graph.source, graph.nodes_named(anchor)), np.full(graph.size, np.nan)
-    direct[graph.target[is_direct]] = rate[is_direct]
-    best = direct.copy()
-    for _ in range(max_exchanges - 1):
-        np.fmax.at(best, graph.target, best[graph.source] * rate)
-    found = graph.table(best_rate=best, direct_rate=pa.array(direct, mask=np.isnan(direct)))
-    return found.filter(~np.isnan(best))
-
+def best_rates(star: Star, anchor: str = "USD", max_exchanges: int = 4) -> DataFrame:
+    """The most of each code that one unit of the anchor buys each day in up to `max_exchanges`, and the direct rate.
 
-def _best_across_cluster(edges: DataFrame, anchor: str, max_exchanges: int) -> DataFrame:
-    edges = edges.where("source != target").withColumnRenamed("target", "currency_code")
-    best = direct = edges.where(F.col("source") == anchor).selectExpr(*NODE, "rate AS best_rate", "rate AS direct_rate")
-    for _ in range(max_exchanges - 1):
-        held = best.selectExpr("date", "currency_code AS source", "best_rate")
-        onward = lookup(edges, held, ["date", "source"]).selectExpr(*NODE, "best_rate * rate", "NULL")
-        best = direct.union(onward).groupBy(*NODE).agg(
-            F.expr("max(best_rate) AS best_rate"), F.expr("max(direct_rate) AS direct_rate")
+    Only the best amount of each code goes on to the next exchange, so routes are never listed.
+    """
+    is_anchor = F.col("currency_code") == anchor
+    with graph_of(rate_edges(star).where("source != target")) as graph:
+        best = direct = graph.edges.where(is_anchor).selectExpr(
+            "date", "target AS currency_code", "rate AS best_rate", "rate AS direct_rate"
         )
-    return best
+        for _ in range(max_exchanges - 1):
+            steps = graph.leaving(best.join(graph.nodes, NODE))
+            onward = steps.selectExpr("date", "target", "best_rate * rate", "NULL")
+            best = direct.union(onward).groupBy(*NODE).agg(
+                F.expr("max(best_rate) AS best_rate"), F.expr("max(direct_rate) AS direct_rate")
+            )
+        return freeze_as_table(best.where(~is_anchor))
