@@ -1,8 +1,8 @@
 """For each series and month, another of the same base whose returns were most alike.
 
-Series are compared in blocks of bounded size, each by one matrix product inside a task. A base's month that
-fits in one block is thereby searched exactly. A larger one is sorted several times by random-hyperplane hashes
-(Charikar, 2002), which bring correlated series together, and cut into blocks along each of those orders.
+A base's month is sorted by random-hyperplane hashes (Charikar, 2002), which bring correlated series together, and
+cut into small blocks along that order. Each block is compared by one matrix product inside a task. The more blocks
+there are, the more such orders are tried.
 """
 
 import math
@@ -25,10 +25,9 @@ MATCH_SCHEMA = (
     "base_currency string, currency_id bigint, month_start date, similar_currency_id bigint, correlation double"
 )
 
-# The correlations within a block of this many series take 32 MB.
-BLOCK_SIZE = 2048
+BLOCK_SIZE = 128
 
-# A large month gets enough orders that two series this correlated never share a block with at most this chance.
+# A month gets enough orders that two series this correlated never share a block with at most this chance.
 STRONG_CORRELATION = 0.9
 MISS_CHANCE = 0.03
 
@@ -53,22 +52,21 @@ def most_similar(star: Star, min_days: int = 15, block_size: int = BLOCK_SIZE) -
     # As a set of bits, the pattern that has all of a month's days is also its greatest, if any series has it.
     fullest = patterns.groupBy(*MONTH).agg(F.expr("bit_or(days) AS days"), F.expr("max_by(peers, days) AS peers"))
     groups = freeze(fullest.where(f"bit_count(days) >= {min_days} AND peers > 1"))
-    candidates = lookup(months.where(varies), groups, [*MONTH, "days"])
-    matches = candidates.where(f"peers <= {block_size}").groupBy(*MONTH).applyInArrow(_best_in_block, MATCH_SCHEMA)
-    if groups.where(f"peers > {block_size}").isEmpty():
-        return matches
-    return matches.unionByName(_search_by_hashing(candidates.where(f"peers > {block_size}"), block_size))
+    return _search_by_hashing(lookup(months.where(varies), groups, [*MONTH, "days"]), block_size)
 
 
 def _search_by_hashing(candidates: DataFrame, block_size: int) -> DataFrame:
-    # Two series share a block if they agree on the bits that tell blocks apart, and two more for a cut between them.
+    # Two series share a block if they agree on the bits that tell blocks apart, and up to two more for a cut between.
     agreement = 1 - math.acos(STRONG_CORRELATION) / math.pi
-    orders = f"int(ceil(ln({MISS_CHANCE}) / ln(1 - pow({agreement}, log2(peers / {block_size}) + 2))))"
-    copies = candidates.selectExpr("*", f"explode(sequence(1, {orders})) AS ordering", "0L AS signature")
+    apart = f"1 - pow({agreement}, log2(blocks) + least(blocks - 1, 2))"
+    orders = f"int(greatest(ceil(ln({MISS_CHANCE}) / ln({apart})), 1))"
+    copies = candidates.selectExpr("*", f"ceil(peers / {block_size}) AS blocks").selectExpr(
+        "*", f"explode(sequence(1, {orders})) AS ordering", "0L AS signature"
+    )
     signed = copies.mapInArrow(_sign, copies.schema)
     placed = number_within(signed, [*MONTH, "ordering"], ["signature", "currency_id"], "place")
     # Blocks are of equal size, so that no series is left alone in the last one.
-    blocks = placed.selectExpr("*", f"(place - 1) * ceil(peers / {block_size}) DIV peers AS block")
+    blocks = placed.selectExpr("*", "(place - 1) * blocks DIV peers AS block")
     found = blocks.groupBy(*MONTH, "ordering", "block").applyInArrow(_best_in_block, MATCH_SCHEMA)
     return found.groupBy(*SERIES, "month_start").agg(
         F.expr("max_by(similar_currency_id, struct(correlation, similar_currency_id)) AS similar_currency_id"),

@@ -15,9 +15,6 @@ from ratehouse.star import Star
 
 SERIES = ["base_currency", "currency_id"]
 
-# Over fifty years of daily quotes. A series with more facts than this is made of copies, and counts as hot.
-MAX_SERIES_FACTS = 20_000
-
 # Each series in date order, for use in an OVER clause. Range frames then count calendar days.
 BY_DATE = "PARTITION BY base_currency, currency_id ORDER BY date"
 SO_FAR = f"OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)"
@@ -37,15 +34,9 @@ def to_points(facts: DataFrame) -> DataFrame:
 
 
 def points(star: Star, base: str | None = None) -> DataFrame:
-    """The points of all series, or of one `base`, for work that goes on series by series.
-
-    A count over two columns first shows whether any series is hot. If none is, one shuffle by series serves both
-    to find the points and for the work that follows. Otherwise repeated facts are combined in a shuffle of their own.
-    """
-    is_wanted = F.isnotnull("base_currency") if base is None else F.col("base_currency") == base
-    hot_series = star.facts.where(is_wanted).groupBy(*SERIES).count().where(f"count > {MAX_SERIES_FACTS}")
-    facts = usable_facts(star).where(is_wanted)
-    return to_points(facts.repartition(*SERIES) if hot_series.isEmpty() else facts)
+    """The points of all series, or of one `base`. Repeated facts are combined before they are shuffled."""
+    facts = usable_facts(star)
+    return to_points(facts if base is None else facts.where(F.col("base_currency") == base))
 
 
 def points_to(star: Star, codes: Sequence[str]) -> DataFrame:
