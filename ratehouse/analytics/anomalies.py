@@ -39,7 +39,8 @@ def redenominations(star: Star, points: int = 3, slack: float = 0.1) -> DataFram
     """The days on which a currency lost `zeros` for good; a negative number means that the base lost them.
 
     The `points` rates from that day on must all lie that many powers of ten below the `points` before it, give or
-    take `slack` of a power. A slipped decimal point comes back sooner, and inflation is too gradual.
+    take `slack` of a power. Inflation is too gradual for that. A slipped decimal point comes back, however late:
+    opposite jumps of one size cancel, and only as many as are left over count, the latest first.
     """
     before = f"OVER ({BY_DATE} ROWS BETWEEN {points} PRECEDING AND 1 PRECEDING)"
     after = f"OVER ({BY_DATE} ROWS BETWEEN CURRENT ROW AND {points - 1} FOLLOWING)"
@@ -54,7 +55,14 @@ def redenominations(star: Star, points: int = 3, slack: float = 0.1) -> DataFram
         f"log10(max(rate) {before}) - log10(min(rate) {after}) AS most_fall",
     )
     lasting = f"points = {2 * points} AND least_fall >= zeros - {slack}D AND most_fall <= zeros + {slack}D"
-    return levels.where(f"zeros != 0 AND {lasting}").drop("points", "least_fall", "most_fall")
+    jumps = levels.where(f"zeros != 0 AND abs(log10(previous_rate) - log10(rate) - zeros) <= {slack}D")
+    balanced = jumps.selectExpr(
+        "*", "sum(zeros) OVER (PARTITION BY base_currency, currency_id, abs(zeros)) / zeros AS left_over"
+    )
+    ranked = balanced.where(lasting).selectExpr(
+        "*", "row_number() OVER (PARTITION BY base_currency, currency_id, zeros ORDER BY date DESC) AS place"
+    )
+    return ranked.where("place <= left_over").select(*SERIES, "date", "zeros", "previous_rate", "rate")
 
 
 def inverse_check(star: Star, tolerance: float = TOLERANCE) -> DataFrame:

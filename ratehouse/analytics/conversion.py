@@ -53,6 +53,35 @@ def convert_orders(orders: DataFrame, star: Star, codes: Sequence[str] = REPORTI
     return rated.selectExpr("o_orderkey", "currency_code", "rate_date", "rate", "o_totalprice * rate AS amount")
 
 
+def revalue_open_lines(
+    orders: DataFrame, lines: DataFrame, star: Star, codes: Sequence[str] = REPORTING_CURRENCIES
+) -> DataFrame:
+    """At each month's end, the USD lines that are ordered but not shipped, at their order day's rate and at that day's.
+
+    Lines without a rate on their order day are counted, but valued at neither. Lines are summed by order day and last
+    open month first, so the calendar bounds all that is repeated per month and currency.
+    """
+    priced = lines.where(is_finite("l_extendedprice") & is_finite("l_discount"))
+    order_days = orders.selectExpr("o_orderkey AS l_orderkey", "to_date(o_orderdate) AS ordered")
+    dated = lookup(priced, order_days, ["l_orderkey"])
+    spans = dated.groupBy("ordered", F.expr("trunc(to_date(l_shipdate), 'month') - 1 AS last_close")).agg(
+        F.expr("count(*) AS lines"), F.expr("sum(l_extendedprice * (1 - l_discount)) AS worth")
+    )
+    booked = with_rates_as_of(spans.where("ordered <= last_close"), "ordered", star, codes)
+    months = booked.selectExpr("*", "explode(sequence(trunc(ordered, 'month'), last_close, INTERVAL 1 MONTH)) AS month")
+    closes = months.groupBy(F.expr("currency_code AS booked_in"), F.expr("last_day(month) AS month_end")).agg(
+        F.expr("sum(lines) AS open_lines"),
+        F.expr("sum(if(rate IS NULL, lines, 0)) AS unrated_lines"),
+        F.expr("coalesce(sum(worth * rate), 0) AS booked_value"),
+        F.expr("sum(worth) FILTER (WHERE rate IS NOT NULL) AS worth"),
+    )
+    return with_rates_as_of(closes, "month_end", star, codes).where("currency_code = booked_in").selectExpr(
+        *("currency_code", "month_end", "open_lines", "unrated_lines", "booked_value"),
+        "coalesce(worth * rate, 0) AS closing_value",
+        "closing_value - booked_value AS unrealised_gain",
+    )
+
+
 def translate_revenue(lines: DataFrame, star: Star) -> DataFrame:
     """Monthly USD revenue in every currency that USD quotes, at the month's mean rate.
 

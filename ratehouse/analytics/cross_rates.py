@@ -10,7 +10,7 @@ from ratehouse.functions.rates import cross_ratio
 from ratehouse.operators import series, snapshots
 from ratehouse.operators.joins import lookup
 from ratehouse.operators.quotes import DAY
-from ratehouse.scratch import freeze
+from ratehouse.scratch import ScratchTables, freeze
 from ratehouse.star import Star
 
 MAJOR_CURRENCIES = ("USD", "EUR", "GBP", "JPY", "CHF")
@@ -44,8 +44,10 @@ def from_snapshots(
     """The cross rate of two currencies by date, straight from the raw documents that a load would accept."""
     codes = {"quote_1": first, "quote_2": second}
     found = {name: F.get("quotes", F.array_position("quotes.currency_code", code) - 1) for name, code in codes.items()}
-    parsed = snapshots.parse_documents(responses, clock).where("fault IS NULL AND base_currency IS NOT NULL")
-    documents = snapshots.with_rate_faults(freeze(parsed.withColumns(found).drop("quotes")), currencies)
+    with ScratchTables(responses.sparkSession) as scratch:
+        parsed = snapshots.parse_documents(responses, clock, scratch.hold).withColumns(found).drop("quotes", "body")
+        usable = freeze(parsed.where("fault IS NULL AND base_currency IS NOT NULL"))
+    documents = snapshots.with_rate_faults(usable, currencies)
     known_codes = currencies.where(F.col("short_code").isin(first, second)).selectExpr("count(*)").scalar()
     days = snapshots.first_per_day(documents, list(codes)).where(known_codes == len({first, second}))
     both = days.dropna().selectExpr(*DAY, "quote_1.rate AS rate_1", "quote_2.rate AS rate_2")

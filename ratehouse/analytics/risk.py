@@ -9,6 +9,7 @@ from ratehouse.operators import series
 from ratehouse.operators.joins import lookup
 from ratehouse.operators.keys import number_within
 from ratehouse.operators.series import ALL_EARLIER, BY_DATE, SERIES, SO_FAR
+from ratehouse.schemas import Table
 from ratehouse.scratch import freeze
 from ratehouse.star import Star
 
@@ -21,6 +22,12 @@ DAYS_PER_YEAR = 365
 # A quantile's rank is off by at most the number of returns divided by this.
 QUANTILE_ACCURACY = 2000
 
+BREACH_SHARES = Table(
+    "breach_shares",
+    {"base_currency": "string", "tested_days": "bigint", "breach_share": "double"},
+    key=("base_currency",),
+)
+
 
 def yearly_volatility(star: Star, min_returns: int = MIN_RETURNS) -> DataFrame:
     """The annualised deviation of each series' daily returns per year, and its `place` among those of its base.
@@ -81,6 +88,36 @@ def return_quantiles(star: Star) -> DataFrame:
     return years.selectExpr("base_currency", "year", "return_count", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99")
 
 
+def value_at_risk(star: Star, history: int = 250, min_history: int = MIN_RETURNS, tail_percent: int = 1) -> DataFrame:
+    """Each day's `loss` from holding a currency, beside the limit that the `history` of losses before it would set.
+
+    With k the `tail_percent` of that history, rounded up, `value_at_risk` is its k-th greatest loss and
+    `expected_shortfall` the mean of the k greatest. A series is gathered once, which the calendar bounds, and each day
+    sorts its own slice of it; a sliding window would build every history anew.
+    """
+    losses = series.returns(series.points(star)).groupBy(*SERIES).agg(
+        F.expr("sort_array(collect_list(struct(date, 1 - previous_rate / rate AS loss))) AS days")
+    )
+    days = losses.selectExpr(*SERIES, "days.loss AS losses", "posexplode(days) AS (earlier, day)")
+    judged = days.where(f"earlier >= {min_history}").selectExpr("*", f"least(earlier, {history}) AS history_days")
+    past = "sort_array(slice(losses, earlier - history_days + 1, history_days))"
+    k = f"int(ceil(history_days * {tail_percent} / 100))"
+    tails = judged.selectExpr(*SERIES, "day.*", "history_days", f"explode(array(slice({past}, -{k}, {k}))) AS worst")
+    return tails.selectExpr(
+        "* EXCEPT (worst)",
+        "worst[0] AS value_at_risk",
+        "aggregate(worst, 0D, (total, each) -> total + each) / size(worst) AS expected_shortfall",
+        "loss > worst[0] AS is_breach",
+    )
+
+
+def breach_shares(backtest: DataFrame) -> DataFrame:
+    """Rows for `BREACH_SHARES`: how often each base's losses exceeded their `value_at_risk`."""
+    return backtest.groupBy("base_currency").agg(
+        F.expr("count(*) AS tested_days"), F.expr("count_if(is_breach) / count(*) AS breach_share")
+    )
+
+
 def correlation_with(star: Star, code: str = "EUR", min_returns: int = MIN_RETURNS) -> DataFrame:
     """How closely each series' returns follow those of one currency against the same base: correlation and beta."""
     leader = series.returns(series.points_to(star, [code])).selectExpr(

@@ -17,7 +17,7 @@ from ratehouse.schemas import FACTS, SNAPSHOT_RESPONSES
 from ratehouse.session import start_session
 from ratehouse.sources.landing import DocumentFolder, Landing
 from ratehouse.sources.provider import Provider, ProviderError
-from ratehouse.sources.store import Change, Store
+from ratehouse.sources.store import Change
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.star import Star
 from ratehouse.streaming.feed import Feed
@@ -47,7 +47,6 @@ def run_fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
         args.snapshot_url,
         args.catalog_url,
         access_key=os.environ.get(ACCESS_KEY_VARIABLE, ""),
-        catalog_pages=args.catalog_pages,
         requests_per_second=args.requests_per_second,
         connections=args.connections,
     )
@@ -81,7 +80,7 @@ def run_backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def run_stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load responses as they land, late days included, resuming from saved progress."""
     landing = Landing(warehouse.spark, args.landing)
-    currencies.bootstrap_currencies(warehouse, landing.catalog())
+    currencies.prepare_currencies(warehouse, landing.catalog())
     load_snapshots(Feed(landing.path(SNAPSHOT_RESPONSES), args.progress, args.interval), warehouse).awaitTermination()
 
 
@@ -116,8 +115,7 @@ def run_unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def run_export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Publish all rates as one flat data set in folders by year."""
-    for path in upkeep.export_flat_rates(warehouse.star(), Store(warehouse.spark, args.target)):
-        print(path)
+    log.info("Exported %d rates.", upkeep.export_flat_rates(warehouse.star(), args.target).count())
 
 
 def run_report(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -127,7 +125,6 @@ def run_report(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def run_sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run Spark SQL over dim_currency, dim_date and fact_exchange_rate."""
-    warehouse.register_views()
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -156,7 +153,6 @@ def build_parser() -> argparse.ArgumentParser:
     fetch.add_argument("--landing", required=True, help="the folder to land responses in")
     fetch.add_argument("--snapshot-url", required=True, help="a template with {base}, {date} and {key}")
     fetch.add_argument("--catalog-url", required=True, help="a template with {key} and perhaps {page}")
-    fetch.add_argument("--catalog-pages", type=int, default=Provider.catalog_pages)
     fetch.add_argument("--bases", nargs="+", default=fetching.DEFAULT_BASES, help="bases to add to the known ones")
     fetch.add_argument("--gaps", action="store_true", help="also request the earlier days that a backfill needs")
     fetch.add_argument("--requests-per-second", type=float, default=Provider.requests_per_second)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratehouse.functions.casts import from_text
+
 # Spark accepts single quotes and bare NaN unless told otherwise; JSON allows neither.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -17,12 +19,13 @@ def is_json_object(text: str) -> Column:
     """Whether the whole text is exactly one JSON object; null counts as no.
 
     `from_json` ignores whatever follows the first value, so the text is parsed inside an array whose
-    second element must turn out to be the end marker.
+    second and last element must turn out to be the end marker: a hash of the text, which the text cannot imitate.
     """
-    enclosed = F.expr(f"""concat('[', {text}, ',{{"_end":"yes"}}]')""")
-    marker = F.get(F.from_json(enclosed, "array<struct<_end: string>>", STRICT), 1)
+    seal = f"string(xxhash64({text}))"
+    enclosed = F.expr(f"""concat('[', {text}, ',{{"_end":"', {seal}, '"}}]')""")
+    marker = F.slice(F.from_json(enclosed, "array<struct<_end: string>>", STRICT), 2, 2)
     opens_object = F.expr(rf"{text} RLIKE r'\A\s*\{{'")
-    return F.when(opens_object, F.equal_null(marker, F.expr("struct('yes' AS _end)"))).otherwise(False)
+    return F.when(opens_object, F.equal_null(marker, F.expr(f"array(struct({seal} AS _end))"))).otherwise(False)
 
 
 def json_object(text: str, schema: str) -> Column:
@@ -36,6 +39,22 @@ def typed_value(variant: str, data_type: str) -> Column:
     return F.expr(f"if({is_right_kind}, try_cast({variant} AS {data_type}), NULL)")
 
 
+def cast_value(variant: str, data_type: str) -> Column:
+    """A variant's value as `data_type` if nothing is lost that way, such as 978 as text or "2" as a number."""
+    is_scalar = f"substring_index(schema_of_variant({variant}), '<', 1) NOT IN ('ARRAY', 'OBJECT')"
+    return from_text(f"if({is_scalar}, try_cast({variant} AS string), NULL)", data_type)
+
+
+def without_overflow_words(text: str) -> str:
+    """SQL for a JSON text in which a string that `json_number` would mistake for an overflow starts with a space."""
+
+    def spelt(word: str) -> str:
+        return "".join(rf"(?:\\?{letter}|\\u(?i:{ord(letter):04x}))" for letter in word)
+
+    pattern = rf"""(:\s*")(?={spelt('"')}{spelt("-")}?{spelt('Infinity"')}")"""
+    return rf"if(contains({text}, '\\'), regexp_replace({text}, r'{pattern}', '$1 '), {text})"
+
+
 def json_number(text: Column) -> Column:
     """The text of a JSON number as a double, or null for any other text."""
     # Spark's parser hands over a number beyond the range of a double as this word, quotation marks included.

@@ -84,3 +84,26 @@ def require_none(found: DataFrame) -> None:
     """Raise `IntegrityError` if there is any violation."""
     if found.count():
         raise IntegrityError(found)
+
+
+def broken_keys(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
+    """A row for each null key and each repeated key or unique value of some tables, found in a single shuffle."""
+    cells = stack(
+        labelled(rows.selectExpr(f"string({name}) AS value"), column_name=f"{table.name}.{name}").where(
+            F.isnotnull("value") | F.lit(name in table.key)
+        )
+        for table, rows in tables
+        for name in (*table.key, *table.unique)
+    )
+    return cells.groupBy("column_name", "value").count().where("count > 1 OR value IS NULL")
+
+
+def broken_numbering(table: Table, added: DataFrame, after: int) -> DataFrame:
+    """One row unless the added keys count up from `after` + 1 and no required column is null. It takes one pass.
+
+    The range, count and sum of the keys stand in for comparing them with each other.
+    """
+    numbers = added.selectExpr("*", f"CAST({table.key[0]} - {after} AS decimal(28)) AS number")
+    is_complete = " AND ".join(f"count({name}) = count(*)" for name in (*table.key, *table.required))
+    is_counted = "min(number) = 1 AND max(number) = count(*) AND 2 * sum(number) = max(number) * (max(number) + 1)"
+    return numbers.selectExpr(f"count(*) = 0 OR {is_complete} AND {is_counted} AS is_sound").where("NOT is_sound")

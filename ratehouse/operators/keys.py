@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import date_parts
-from ratehouse.operators.joins import broadcast_calendar, lookup
+from ratehouse.operators.joins import lookup
 from ratehouse.scratch import freeze
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
@@ -51,7 +51,10 @@ def new_date_rows(days: DataFrame, dates: DataFrame) -> DataFrame:
 
     Each task reduces its rows to a set of days first, so the calendar bounds what is gathered.
     """
-    missing = days.join(broadcast_calendar(dates), "date", "left_anti")
-    in_order = missing.selectExpr("sort_array(collect_set(date)) AS days").selectExpr("posexplode(days) AS (n, date)")
-    date_id = highest_key(dates, "date_id").scalar() + F.expr("n + 1")
-    return in_order.select(date_id.alias("date_id"), "date", *date_parts("date"))
+    both = days.selectExpr("date", "bigint(NULL) AS date_id").union(dates.select("date", "date_id"))
+    missing = both.selectExpr(
+        "sort_array(array_except(collect_set(date), collect_set(date) FILTER (WHERE date_id IS NOT NULL))) AS days",
+        "coalesce(max(date_id), 0L) AS highest",
+    )
+    numbered = missing.selectExpr("highest", "posexplode(days) AS (n, date)")
+    return numbered.select(F.expr("highest + n + 1 AS date_id"), "date", *date_parts("date"))

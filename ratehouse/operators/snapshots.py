@@ -8,30 +8,52 @@ from pyspark.sql import functions as F
 
 from ratehouse.clock import Clock
 from ratehouse.functions.dates import day_range, parse_iso_date
-from ratehouse.functions.json_values import distinct_entries, json_number, json_object, typed_value
-from ratehouse.operators.joins import not_matching
+from ratehouse.functions.json_values import (
+    STRICT,
+    distinct_entries,
+    is_json_object,
+    json_number,
+    typed_value,
+    without_overflow_words,
+)
+from ratehouse.operators.joins import lookup, not_matching
 from ratehouse.operators.quotes import DAY, known_quotes
 from ratehouse.operators.shapes import on_all_cores, spread
+from ratehouse.scratch import Hold, freeze_as_table
 
 # Rates are read as text because one quoted number would otherwise void the whole map. The variants keep
 # the JSON kind of a value, which tells the text "5" from the number 5.
 DOCUMENT_SCHEMA = "base variant, date string, timestamp variant, rates map<string, string>"
 
 REQUEST = ["requested_base", "requested_date"]
-RESPONSE = ["response_id", *REQUEST, "body", "error"]
+RESPONSE = ["response_id", *REQUEST, "body", "error", "arrival"]
 
-# Which of several valid documents for one base and day is loaded: the least by these columns.
-EARLIEST_REQUEST = ("requested_date", "response_id")
-EARLIEST_ARRIVAL = ("response_id",)
+# Which of several valid documents for one base and day is loaded: the least by these columns. A source whose ids do
+# not grow with time adds an `arrival` to its responses; for any other that is the id.
+EARLIEST_REQUEST = ("requested_date", "arrival")
+EARLIEST_ARRIVAL = ("arrival",)
 
 
-def read_fields(responses: DataFrame) -> DataFrame:
+def distinct_responses(responses: DataFrame, hold: Hold = freeze_as_table) -> DataFrame:
+    """One row per `response_id`. Repeats are found from the ids alone, so only their bodies need to be shuffled.
+
+    The repeated ids are stored by `hold`, so that Spark knows their true size when it decides whether to broadcast.
+    """
+    repeated = hold(responses.groupBy("response_id").count().where("count > 1").select("response_id"))
+    copies = lookup(responses, repeated, ["response_id"], "left_semi").dropDuplicates(["response_id"])
+    return lookup(responses, repeated, ["response_id"], "left_anti").unionByName(copies)
+
+
+def read_fields(responses: DataFrame, hold: Hold = freeze_as_table) -> DataFrame:
     """One row per distinct response with its document's top-level fields, as stated.
 
     `fault` is `fetch_failed`, `malformed_json` or `no_rates` where there is nothing to unpack, else null.
     """
-    distinct = on_all_cores(responses.select(*RESPONSE).distinct(), "response_id")
-    document = json_object("if(error IS NULL, body, NULL)", DOCUMENT_SCHEMA)
+    if "arrival" not in responses.columns:
+        responses = responses.withColumn("arrival", F.col("response_id"))
+    distinct = on_all_cores(distinct_responses(responses.select(*RESPONSE), hold), "response_id")
+    fields = F.from_json(F.expr(without_overflow_words("body")), DOCUMENT_SCHEMA, STRICT)
+    document = F.when(is_json_object("if(error IS NULL, body, NULL)"), fields)
     # Behind a generator the body is parsed once; in a projection it would be parsed again for every filter.
     parsed = distinct.withColumn("document", F.explode(F.array(document)))
     return parsed.select(
@@ -48,7 +70,7 @@ def read_fields(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_documents(responses: DataFrame, clock: Clock) -> DataFrame:
+def parse_documents(responses: DataFrame, clock: Clock, hold: Hold = freeze_as_table) -> DataFrame:
     """One row per distinct response: its base, date, timestamp and `quotes`, and a `fault` if it has one.
 
     A missing date means the requested day, and an unreadable one is the fault `bad_date`. A missing or zero
@@ -62,7 +84,7 @@ def parse_documents(responses: DataFrame, clock: Clock) -> DataFrame:
             F.isnotnull(entry["value"]).alias("stated"),
         ),
     )
-    fields = read_fields(responses).withColumns(
+    fields = read_fields(responses, hold).withColumns(
         {"date": parse_iso_date("date_text", "requested_date"), "quotes": quotes}
     )
     return fields.selectExpr(
@@ -77,10 +99,14 @@ def parse_documents(responses: DataFrame, clock: Clock) -> DataFrame:
 
 
 def unpack_quotes(documents: DataFrame) -> DataFrame:
-    """One row per quote of each faultless document, with its place in the document as `pos`."""
+    """One row per quote of each faultless document, with its place in the document as `pos`.
+
+    `is_unreadable` tells a value that is no number from a stated null.
+    """
     header = ["base_currency", "date", "timestamp"]
     entries = documents.where("fault IS NULL").selectExpr("response_id", "posexplode(quotes) AS (pos, quote)", *header)
-    return entries.select("response_id", "pos", "quote.currency_code", "quote.rate", *header)
+    is_unreadable = "quote.stated AND quote.rate IS NULL AS is_unreadable"
+    return entries.selectExpr("response_id", "pos", "quote.currency_code", "quote.rate", *header, is_unreadable)
 
 
 def with_rate_faults(documents: DataFrame, currencies: DataFrame) -> DataFrame:

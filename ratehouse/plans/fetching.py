@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.functions.dates import day_range, iso_text
+from ratehouse.operators.catalog import parse_pages
 from ratehouse.operators.joins import not_matching
 from ratehouse.operators.keys import highest_key_value
 from ratehouse.operators.shapes import conform, spread, stack
 from ratehouse.operators.snapshots import REQUEST
+from ratehouse.scratch import ScratchTables
 from ratehouse.sources.landing import Landing
-from ratehouse.sources.provider import Provider, check_access, fetch_catalog, fetch_snapshots
+from ratehouse.sources.provider import NOT_FOUND, Provider, check_access, fetch_pages, fetch_snapshots
 from ratehouse.star import Star
 
 DEFAULT_BASES = ("USD",)
@@ -62,21 +64,44 @@ def unanswered_days(responses: DataFrame, star: Star, clock: Clock, start: date
 def fetch(requests: DataFrame, provider: Provider, landing: Landing, clock: Clock) -> DataFrame:
     """Land today's catalogue and the requested days, and return the new snapshot responses as read back.
 
-    The access key is tried before any task is started. What was answered earlier today is not asked for again,
-    so a rerun costs only what is still missing.
+    The access key is tried before any task is started. Days are landed range by range, and what was answered earlier
+    today is not asked for again, so a rerun costs only what is still missing.
     """
     check_access(provider)
     pages, landed = landing.catalog(), landing.snapshots()
     if not _has_whole_catalog(pages, clock.today):
-        highest_page = highest_key_value(pages, "response_id")
-        landing.add_catalog(fetch_catalog(landing.spark, provider, clock.today, highest_page))
+        _fetch_catalog(provider, landing, clock.today, highest_key_value(pages, "response_id"))
     answered = landed.where(f"error IS NULL AND fetched_at >= TIMESTAMP '{clock.today} 00:00:00Z'")
     unanswered = not_matching(requests, answered.select(*REQUEST).distinct(), REQUEST)
     highest_before = highest_key_value(landed, "response_id")
-    landing.add_snapshots(fetch_snapshots(unanswered, provider, highest_before))
+    for responses in fetch_snapshots(unanswered, provider, highest_before):
+        landing.add_snapshots(responses)
     return landing.snapshots().where(f"response_id > {highest_before}")
 
 
+def _fetch_catalog(provider: Provider, landing: Landing, fetch_date: date, after_id: int) -> None:
+    """Land all pages at once. They are requested in growing waves, until one is empty, absent or repeats another.
+
+    If a whole wave fails, the end cannot be known; its errors are landed, so that the next run asks again.
+    """
+    with ScratchTables(landing.spark) as scratch:
+        waves, numbers, end = [], range(1, 2), None
+        while end is None:
+            waves.append(scratch.hold(fetch_pages(landing.spark, provider, fetch_date, numbers, after_id)))
+            end = _first_id_past_the_end(stack(waves))
+            if "{page}" not in provider.catalog_url or parse_pages(waves[-1]).where("fault IS NULL").isEmpty():
+                break
+            numbers = range(numbers.stop, numbers.stop + max(provider.connections, numbers.stop // 2))
+        landing.add_catalog(stack(waves).where("true" if end is None else f"response_id < {end}"))
+
+
+def _first_id_past_the_end(pages: DataFrame) -> int | None:
+    judged = parse_pages(pages).selectExpr("response_id", "error", "fault", "sha2(body, 256) AS digest")
+    copies = judged.selectExpr("*", "row_number() OVER (PARTITION BY digest ORDER BY response_id) AS copy")
+    is_past = F.col("error").isin(*NOT_FOUND) | F.expr("fault = 'no_records' OR fault IS NULL AND copy > 1")
+    return copies.where(is_past).agg(F.min("response_id")).first()[0]
+
+
 def _days_by_base(requests: DataFrame) -> DataFrame:
     """Each base with its set of `days`, which the calendar bounds."""
     return requests.groupBy("requested_base").agg(F.expr("collect_set(requested_date) AS days"))

@@ -9,7 +9,7 @@ from ratehouse.clock import HISTORY_START, Clock
 from ratehouse.concurrency import together
 from ratehouse.operators.joins import lookup, not_matching
 from ratehouse.operators.snapshots import REQUEST, parse_documents
-from ratehouse.plans.currencies import bootstrap_currencies, require_currencies
+from ratehouse.plans.currencies import prepare_currencies, require_currencies
 from ratehouse.plans.fetching import high_water_marks, resume_dates, unanswered_days
 from ratehouse.plans.loading import LOADED_SNAPSHOTS, append_snapshots, rejections, unrecorded
 from ratehouse.plans.outline import outlined_star
@@ -37,8 +37,7 @@ def refresh(
     daily one are the same job. Each base resumes after its last stored day.
     """
     warehouse = Warehouse.open(spark, location)
-    bootstrap_currencies(warehouse, pages)
-    require_currencies(warehouse)
+    prepare_currencies(warehouse, pages)
     version = warehouse.version()
     with warehouse.change() as change:
         finished_days = responses.where(f"requested_date <= DATE '{clock.yesterday}'")
@@ -69,7 +68,7 @@ def quarantine(warehouse: Warehouse, responses: DataFrame, clock: Clock, start:
         star, documents = together(
             change.spark,
             lambda: outlined_star(change),
-            lambda: change.scratch.hold(parse_documents(not_loaded, clock).drop("quotes")),
+            lambda: change.scratch.hold(parse_documents(not_loaded, clock, change.scratch.hold).drop("quotes")),
         )
         refused = documents.join(rejections(change, documents), "response_id").groupBy(*FAILED_DAYS.key).agg(
             F.expr("count(*) AS responses"), F.expr("min_by(body, response_id) AS body")

@@ -1,5 +1,6 @@
 """Importing, describing and exporting the stored star schema."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from ratehouse.concurrency import together
 from ratehouse.operators.joins import lookup
 from ratehouse.operators.shapes import labelled, stack
 from ratehouse.schemas import STAR_TABLES, Table, quoted
-from ratehouse.sources.store import Store
+from ratehouse.sources.files import Folder
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.star import Star
 
@@ -63,11 +64,22 @@ def flat_rates(star: Star) -> DataFrame:
     return lookup(star.dated_facts(), names, ["currency_id"]).select(*FLAT_RATES.columns)
 
 
-def export_flat_rates(star: Star, target: Store) -> list[str]:
-    """Publish `FLAT_RATES` in one folder per year, in place of any earlier export, and return where it lies.
+def export_flat_rates(star: Star, target: str) -> DataFrame:
+    """Publish `FLAT_RATES` as plain Parquet in `<target>/year=YYYY/`, and return it as read back.
+
+    The export is written under `<target>.versions` and takes the target's name only when it is complete. An earlier
+    export moves there in exchange and is kept. A target that holds anything else is refused.
 
     Facts are stored roughly by date, so each task writes to a year or two and no shuffle is needed.
     """
-    with target.change() as change:
-        change.replace(FLAT_RATES, flat_rates(star), folders_by=["year"])
-    return change.paths(FLAT_RATES)
+    rows = flat_rates(star)
+    spark, published = rows.sparkSession, Folder(rows.sparkSession, target)
+    if not all(name.startswith("year=") for name in published.names()):
+        raise FileExistsError(f"{published.path} holds something other than an export.")
+    location, name = published.path.rsplit("/", 1)
+    parent, version = Folder(spark, f"{location}/"), f"{name}.versions/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{location}/{version}", partitionBy="year")
+    if parent.exists(name):
+        parent.rename(name, f"{version}-replaced")
+    parent.rename(version, name)
+    return spark.read.schema(FLAT_RATES.ddl).parquet(published.path).select(*FLAT_RATES.columns)

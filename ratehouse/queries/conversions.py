@@ -69,6 +69,12 @@ def convert_orders_asof(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.convert_orders(spark.read.parquet(table_path(folder, "orders")), read_star(spark, folder))
 
 
+def revalue_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The unrealised exchange gain or loss on the unshipped order lines at every month's end."""
+    orders, lines = (spark.read.parquet(table_path(folder, name)) for name in ("orders", "lineitem"))
+    return conversion.revalue_open_lines(orders, lines, read_star(spark, folder))
+
+
 def translate_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly USD revenue in every quoted currency, at this year's and at last year's mean rates."""
     return conversion.translate_revenue(spark.read.parquet(table_path(folder, "lineitem")), read_star(spark, folder))

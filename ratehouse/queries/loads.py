@@ -56,7 +56,8 @@ def scan_daily_snapshots(
 
 def transform_snapshots(spark: SparkSession, folder: str, clock: Clock = AS_OF) -> DataFrame:
     """One quote per usable document and code, with the document's base, date and timestamp."""
-    return snapshots.unpack_quotes(snapshots.parse_documents(read_table(spark, folder, SNAPSHOT_RESPONSES), clock))
+    documents = snapshots.parse_documents(read_table(spark, folder, SNAPSHOT_RESPONSES), clock)
+    return snapshots.unpack_quotes(documents).drop("is_unreadable")
 
 
 def load_dim_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,16 @@
 """Trends, risk and anomalies of the rate series."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.analytics import anomalies, risk, trends
+from ratehouse.queries.dataset import new_store
+from ratehouse.scratch import freeze_as_table
 from ratehouse.sources.tables import read_star
 
+log = logging.getLogger(__name__)
+
 
 def latest_rate_per_currency(spark: SparkSession, folder: str) -> DataFrame:
     """The last usable rate of every currency against every base, with its age."""
@@ -61,6 +67,15 @@ def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return risk.return_quantiles(read_star(spark, folder))
 
 
+def backtest_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's 99 percent loss limit for each currency, and the loss that followed; stores the breaches per base."""
+    backtest, store = freeze_as_table(risk.value_at_risk(read_star(spark, folder))), new_store(spark)
+    with store.change() as change:
+        change.replace(risk.BREACH_SHARES, risk.breach_shares(backtest))
+    log.info("The table %s in %s has each base's share of breaches.", risk.BREACH_SHARES.name, store.location)
+    return backtest
+
+
 def correlation_with_eur(spark: SparkSession, folder: str) -> DataFrame:
     """How closely each currency's daily moves follow those of EUR."""
     return risk.correlation_with(read_star(spark, folder), "EUR")

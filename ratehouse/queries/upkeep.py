@@ -2,20 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratehouse.plans import facts, summaries, upkeep
+from ratehouse.operators.shapes import labelled, stack
+from ratehouse.plans import facts, loading, summaries, upkeep
 from ratehouse.queries.dataset import copy_warehouse, new_store, new_warehouse
 from ratehouse.schemas import FACTS, STAGED_FACTS, STAGED_QUOTES
+from ratehouse.scratch import new_folder
+from ratehouse.session import sibling_session
 from ratehouse.sources.tables import read_star, read_table
-from ratehouse.sources.warehouse import Warehouse
+from ratehouse.sources.warehouse import Warehouse, run_sql
 from ratehouse.star import Star
 
+SERIES_OVERVIEW = """
+    SELECT base_currency, currency_id, count(*) AS fact_count, max(date) AS last_date,
+           max(finite_rate) - min(finite_rate) AS rate_variance
+    FROM (SELECT *, if(abs(rate) < double('inf'), rate, NULL) AS finite_rate FROM fact_exchange_rate)
+    JOIN dim_date USING (date_id)
+    JOIN dim_currency USING (currency_id)
+    GROUP BY base_currency, currency_id
+"""
+
 
 def create_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Create a warehouse, import the data set's tables and open it again; describes its columns as SQL sees them."""
-    warehouse = new_warehouse(spark)
+    warehouse, later = new_warehouse(spark), sibling_session(spark)
     upkeep.import_star(warehouse, read_star(spark, folder))
-    Warehouse.open(spark, warehouse.location).register_views()
-    return upkeep.describe_columns(Star(lambda table: spark.table(table.name)))
+    Warehouse.open(later, warehouse.location)
+    return upkeep.describe_columns(Star(lambda table: later.table(table.name)))
+
+
+def query_warehouse_by_name(spark: SparkSession, folder: str, statement: str = SERIES_OVERVIEW) -> DataFrame:
+    """One SQL statement over the table names: before the staged quotes load, after that, and in a new session."""
+    warehouse = Warehouse.open(sibling_session(spark), copy_warehouse(spark, folder).location)
+    results = {"before": warehouse.spark.sql(statement)}
+    loading.load_quotes(warehouse, read_table(warehouse.spark, folder, STAGED_QUOTES))
+    results["after"] = warehouse.spark.sql(statement)
+    results["reopened"] = run_sql(sibling_session(spark), warehouse.location, statement)
+    return stack(labelled(rows, stage=stage) for stage, rows in results.items())
 
 
 def append_checked_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +61,7 @@ def deduplicate_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all rates with their dates and currency names in folders by year; returns the export."""
-    target = new_store(spark)
-    upkeep.export_flat_rates(read_star(spark, folder), target)
-    return target.read(upkeep.FLAT_RATES)
+    return upkeep.export_flat_rates(read_star(spark, folder), f"{new_folder(spark, 'export')}/flat_rates")
 
 
 def refresh_rate_ranges(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,18 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
+@dataclass(frozen=True)
+class Periods:
+    """How a table that grows with time is laid out in folders: `number` is SQL in which {} stands for the `column`."""
+
+    column: str
+    number: str
+
+    def of(self, value: str | None = None) -> str:
+        """SQL for the period of a value, by default of the column's."""
+        return self.number.format(value or self.column)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's columns, in order, and its constraints.
@@ -27,6 +39,7 @@ class Table:
     unique: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     foreign_keys: Mapping[str, "Table"] = field(default_factory=dict)
+    periods: Periods | None = None
 
     @property
     def ddl(self) -> str:
@@ -72,6 +85,7 @@ FACTS = Table(
     key=("fact_id",),
     required=("date_id", "currency_id"),
     foreign_keys={"date_id": DIM_DATE, "currency_id": DIM_CURRENCY},
+    periods=Periods("date_id", "{} DIV 128"),
 )
 
 STAR_TABLES = (DIM_CURRENCY, DIM_DATE, FACTS)

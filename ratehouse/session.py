@@ -25,3 +25,12 @@ SETTINGS = {
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; `settings` add to or override the defaults."""
     return SparkSession.builder.appName("ratehouse").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session on the same cluster, with the same SQL settings but none of this one's table names."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling

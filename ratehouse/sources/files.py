@@ -31,12 +31,32 @@ class Folder:
     """A folder on any file system that the session can read. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._system, self._folder = hadoop_path(spark, location)
         self.path = path_of(self._folder.toUri().toString())
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """What the folder holds, leaving out what Spark treats as hidden."""
+        listed = self._system.listStatus(self._folder) if self._system.exists(self._folder) else []
+        return sorted(name for entry in listed if not (name := entry.getPath().getName()).startswith(("_", ".")))
+
+    def has_rows(self, name: str) -> bool:
+        """Whether a folder that Spark has just written has any row. Without one it holds one empty file at most."""
+        files = self._system.listStatusIterator(self._child(name))
+        while files.hasNext():
+            entry = files.next()
+            if entry.isDirectory() or (entry.getPath().getName().endswith(".parquet") and self._row_count(entry)):
+                return True
+        return False
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        if self.exists(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another run.")
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -46,14 +66,22 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all; raise `FileExistsError` if the name is taken."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another run.")
+        self.rename(draft, name)
+
+    def _row_count(self, file: JavaObject) -> int:
+        jvm = self._spark._jvm
+        source = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(file, self._system.getConf())
+        reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
 
     def _child(self, name: str) -> JavaObject:
         return self._folder.suffix(f"/{name}")

@@ -8,6 +8,8 @@ from ratehouse.schemas import CATALOG_RESPONSES, SNAPSHOT_RESPONSES, Table, ddl
 from ratehouse.sources.files import Folder
 from ratehouse.sources.tables import no_rows
 
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Landing:
     """Responses as Parquet, only ever added to. Snapshots lie in one folder per requested year."""
@@ -57,21 +59,25 @@ class DocumentFolder:
         self._folder = Folder(spark, location)
 
     def catalog(self) -> DataFrame:
-        return self._read(CATALOG_RESPONSES, "catalog", "fetch_date date")
+        return self._read(CATALOG_RESPONSES, "catalog", "fetch_date date").drop("arrival")
 
     def snapshots(self) -> DataFrame:
         return self._read(SNAPSHOT_RESPONSES, "snapshots", "requested_base string, requested_date date")
 
     def _read(self, table: Table, name: str, folder_columns: str) -> DataFrame:
-        """A file's id is a hash of its path and text, so it is the same in every run until the file is corrected."""
+        """A file is known by its path, time and size, so one that was seen before is not opened until it is corrected.
+
+        Files count as having arrived in the order of their times, and then of their paths.
+        """
         if not self._folder.exists(name):
             return no_rows(self.spark, table.columns)
-        reader = self.spark.read.schema(f"body string, {folder_columns}")
-        files = reader.text(f"{self._folder.path}/{name}", wholetext=True, pathGlobFilter="*.json")
-        responses = files.selectExpr(
+        reader = self.spark.read.schema(f"{FILE_COLUMNS}, {folder_columns}")
+        responses = reader.load(f"{self._folder.path}/{name}", "binaryFile", pathGlobFilter="*.json").selectExpr(
             "*",
-            "xxhash64(_metadata.file_path, body) AS response_id",
-            "_metadata.file_modification_time AS fetched_at",
+            "xxhash64(path, modificationTime, length) AS response_id",
+            "modificationTime AS fetched_at",
+            "struct(modificationTime, path) AS arrival",
+            "string(content) AS body",
             "string(NULL) AS error",
         )
-        return responses.select(*table.columns)
+        return responses.select(*table.columns, "arrival")

@@ -1,5 +1,6 @@
 """Requests to a rate provider's web service, made from executors within a shared rate limit."""
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -20,6 +21,9 @@ from ratehouse.schemas import CATALOG_RESPONSES, SNAPSHOT_RESPONSES
 # Request timeout, too many requests, and the server errors that usually pass.
 PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 
+# How a service, or a folder that stands in for one, says that a document does not exist.
+NOT_FOUND = ("http 404", "FileNotFoundError")
+
 # A task holds the bodies of this many requests at a time.
 REQUESTS_PER_BATCH = 256
 
@@ -62,18 +66,19 @@ class Provider:
     """How to reach a provider.
 
     The URLs are templates. Both may use `{key}`; that for snapshots has `{base}` and `{date}`, and that for a
-    catalogue of several pages has `{page}`, which counts from 1.
+    catalogue of several pages has `{page}`, which counts from 1. Answers are landed every `landing_seconds` at the
+    full rate, which is the most that a failure can cost.
     """
 
     snapshot_url: str
     catalog_url: str
     access_key: str = field(default="", repr=False)
-    catalog_pages: int = 1
     requests_per_second: float = 10.0
     connections: int = 8
     attempts: int = 3
     retry_seconds: float = 1.0
     timeout_seconds: float = 30.0
+    landing_seconds: float = 300.0
     download: Callable[[str, float], str] = download_text
 
 
@@ -83,7 +88,8 @@ class Connection:
     def __init__(self, provider: Provider):
         self._provider = provider
         self._interval = provider.connections / provider.requests_per_second
-        self._next_turn = time.monotonic()
+        # The task before this one may have only just made its last request.
+        self._next_turn = time.monotonic() + self._interval
 
     def request(self, template: str, **fields: str) -> Iterator[Attempt]:
         """Every attempt at one document, until one succeeds, fails for good, or none is left."""
@@ -116,11 +122,11 @@ class Connection:
         return body.replace(key, "***").replace(quote(key, safe=""), "***") if key else body
 
 
-def fetch_snapshots(requests: DataFrame, provider: Provider, after_id: int = 0) -> DataFrame:
+def fetch_snapshots(requests: DataFrame, provider: Provider, after_id: int = 0) -> Iterator[DataFrame]:
     """One response per attempt at each (`requested_base`, `requested_date`), with unique ids above `after_id`.
 
-    The requests are spread evenly over `provider.connections` tasks. Every action on the result calls the
-    provider again, so land it once and read it from there.
+    The responses come as one frame per range of dates, earliest first, each spread over `provider.connections` tasks.
+    Every action on a frame calls the provider again, so land it once and read it from there.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,12 +144,15 @@ def fetch_snapshots(requests: DataFrame, provider: Provider, after_id: int = 0)
                 yield pa.RecordBatch.from_pylist([row for one in asked for row in responses(**one)], RESPONSE_SCHEMA)
 
     numbered = number_rows(requests.select(*REQUEST), ["requested_date", "requested_base"], "number")
-    spread = numbered.repartition(provider.connections, "number").sortWithinPartitions("number")
-    return spread.mapInArrow(fetch, SNAPSHOT_RESPONSES.ddl)
+    portion = math.ceil(provider.landing_seconds * provider.requests_per_second)
+    for done in range(0, numbered.count(), portion):
+        asked = numbered.where(f"number BETWEEN {done + 1} AND {done + portion}")
+        spread = asked.repartition(provider.connections, "number").sortWithinPartitions("number")
+        yield spread.mapInArrow(fetch, SNAPSHOT_RESPONSES.ddl)
 
 
-def fetch_catalog(spark: SparkSession, provider: Provider, fetch_date: date, after_id: int = 0) -> DataFrame:
-    """The last attempt at each page of the provider's catalogue, with ids above `after_id`."""
+def fetch_pages(spark: SparkSession, provider: Provider, fetch_date: date, pages: range, after_id: int) -> DataFrame:
+    """The last attempt at each of some pages of the catalogue. Its id is `after_id` plus the page's number."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connection = Connection(provider)
@@ -153,8 +162,8 @@ def fetch_catalog(spark: SparkSession, provider: Provider, fetch_date: date, aft
                 row = {"response_id": after_id + page, "fetch_date": fetch_date, "body": last.body, "error": last.error}
                 yield pa.RecordBatch.from_pylist([row], PAGE_SCHEMA)
 
-    pages = spark.range(1, provider.catalog_pages + 1, numPartitions=min(provider.connections, provider.catalog_pages))
-    return pages.mapInArrow(fetch, CATALOG_RESPONSES.ddl)
+    numbers = spark.range(pages.start, pages.stop, numPartitions=min(provider.connections, len(pages)))
+    return numbers.mapInArrow(fetch, CATALOG_RESPONSES.ddl)
 
 
 def check_access(provider: Provider) -> None:

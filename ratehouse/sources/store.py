@@ -4,22 +4,28 @@ Plain Parquet has no transactions, and a load must change several tables at once
 batch of rows to a new folder, and one small numbered file in `_commits` then says which folders make up
 each table. Readers see only what the newest commit lists: a run that stops earlier leaves no trace for
 them. No table file is ever changed or removed. A store has one writer at a time; a second is refused at commit.
+
+A table with `periods` is written in Spark's partition folders, so that a merge or a report can skip other times.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratehouse.operators.joins import matching, not_matching, since_earliest
-from ratehouse.schemas import Table, ddl, quoted
+from ratehouse.operators.shapes import stack
+from ratehouse.schemas import Periods, Table, ddl, quoted
 from ratehouse.scratch import ScratchTables
 from ratehouse.sources.files import Folder, path_of, with_parents
 from ratehouse.sources.tables import no_rows
 
 COMMIT_NAME = "_commits/{:010d}.json"
+FILE = "_metadata.file_path AS _file"
 
 
 class Store:
@@ -53,10 +59,14 @@ class Store:
         change = Change(self)
         try:
             yield change
-            change.commit()
+            if change.commit():
+                self.after_commit()
         finally:
             change.scratch.release()
 
+    def after_commit(self) -> None:
+        """Called when the tables have changed; a plain store has nothing to renew."""
+
 
 class Change:
     """A commit, by default the newest, plus this change's own writes, which no one else sees until `commit`.
@@ -74,11 +84,14 @@ class Change:
         self._committed = self._folder.read_text(COMMIT_NAME.format(self._version)) if self._version else empty
         self._state = json.loads(self._committed)
 
-    def commit(self) -> None:
+    def commit(self) -> bool:
+        """Publish the changes; false if there are none."""
         state = json.dumps(self._state)
-        if state != self._committed:
-            self._folder.publish_text(COMMIT_NAME.format(self._version + 1), state)
-            self._version, self._committed = self._version + 1, state
+        if state == self._committed:
+            return False
+        self._folder.publish_text(COMMIT_NAME.format(self._version + 1), state)
+        self._version, self._committed = self._version + 1, state
+        return True
 
     @property
     def notes(self) -> dict:
@@ -96,14 +109,18 @@ class Change:
     def create(self, table: Table, paths: Sequence[str] = ()) -> None:
         """Declare a table if it is absent, empty or made of existing Parquet `paths`, which are only ever read."""
         entry = {"columns": dict(table.columns), "key": table.key, "paths": list(paths)}
-        self._state["tables"].setdefault(table.name, entry)
+        self._state["tables"].setdefault(table.name, entry | {"periods": table.periods and asdict(table.periods)})
 
     def tables(self) -> list[Table]:
-        return [Table(name, entry["columns"], tuple(entry["key"])) for name, entry in self._state["tables"].items()]
+        def table(name: str, entry: dict) -> Table:
+            periods = entry.get("periods")
+            return Table(name, entry["columns"], tuple(entry["key"]), periods=periods and Periods(**periods))
+
+        return [table(name, entry) for name, entry in self._state["tables"].items()]
 
     def columns(self, table: Table) -> dict[str, str]:
-        """The table's present columns, which include any added since it was declared."""
-        return dict(self._state["tables"].get(table.name, {}).get("columns", table.columns))
+        """The table's declared columns and any that were added to it since."""
+        return {**table.columns, **self._state["tables"].get(table.name, {}).get("columns", {})}
 
     def paths(self, table: Table) -> list[str]:
         """The files and folders that hold the table's rows."""
@@ -111,11 +128,20 @@ class Change:
 
     def read(self, table: Table, paths: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given files of it."""
-        columns = self.columns(table)
+        return self.scan(table, paths).select(*map(quoted, self.columns(table)))
+
+    def scan(self, table: Table, paths: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, but with each row's `_file` and, in a table with periods, its `period`."""
+        columns, folder = self.columns(table), self._resolve(table.name)
         paths = self.paths(table) if paths is None else paths
-        if not paths:
-            return no_rows(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths).select(*map(quoted, columns))
+        reader, scans = self.spark.read.schema(ddl(columns)), []
+        if plain := [path for path in paths if not path.startswith(f"{folder}/write=")]:
+            period = [f"{table.periods.of()} AS period"] if table.periods else []
+            scans.append(reader.parquet(*plain).selectExpr("*", FILE, *period))
+        if partitioned := [path for path in paths if path.startswith(f"{folder}/write=")]:
+            reader = self.spark.read.schema(f"{ddl(columns)}, write string, period bigint").option("basePath", folder)
+            scans.append(reader.parquet(*partitioned).selectExpr("* EXCEPT (write)", FILE))
+        return stack(scans) if scans else no_rows(self.spark, {"_file": "string", "period": "bigint", **columns})
 
     def add_columns(self, table: Table, columns: Mapping[str, str]) -> None:
         """Add columns without rewriting anything; existing rows read them as null."""
@@ -136,9 +162,9 @@ class Change:
             rows = not_matching(rows, since_earliest(self.read(table), rows, table.key[0]), table.key)
         return self.append(table, rows)
 
-    def replace(self, table: Table, rows: DataFrame, folders_by: Sequence[str] = ()) -> None:
-        """Make these rows the whole table. A table laid out in `folders_by` columns can only be replaced."""
-        self._entry(table)["paths"] = self._write(table, rows, folders_by)
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._entry(table)["paths"] = self._write(table, rows)
 
     def replace_files(self, table: Table, files: Collection[str], rows: DataFrame) -> None:
         """Put these rows in the place of some of the table's files."""
@@ -156,10 +182,13 @@ class Change:
         distinct = keys.select(*table.key).distinct()
         self.merge(table, distinct, lambda stored, doomed: not_matching(stored, doomed, table.key))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame, is_stored: bool = False) -> None:
         """Replace the stored rows that share a key with these, and add the others. Each key may come once."""
-        offered = rows.select(*map(quoted, self.columns(table)))
-        self.merge(table, offered, lambda stored, new: not_matching(stored, new, table.key).unionByName(new))
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return not_matching(stored, new, table.key).unionByName(new)
+
+        self.merge(table, rows.select(*map(quoted, self.columns(table))), combine, is_stored=is_stored)
 
     def merge(
         self,
@@ -167,13 +196,22 @@ class Change:
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         on: Sequence[str] = (),
+        within: Column | str = "true",
+        is_stored: bool = False,
     ) -> None:
-        """Rewrite only the files that match `rows`, by key or `on` other columns, as `combine(their rows, rows)`."""
+        """Rewrite only the files that match `rows`, by key or `on` other columns, as `combine(their rows, rows)`.
+
+        Matches are only sought `within` a condition on the `scan`, and in the rows' own periods if those must agree.
+        The rows are read more than once, so they are stored first unless the caller has done so.
+        """
         files, on = [], on or table.key
         if self.paths(table):
-            rows = self.scratch.hold(rows)
-            hits = matching(self.read(table).select(*on, "_metadata.file_path"), rows, on)
-            files = [path_of(hit.file_path) for hit in hits.select("file_path").distinct().collect()]
+            rows, stored = rows if is_stored else self.scratch.hold(rows), self.scan(table).where(within)
+            if table.periods and table.periods.column in on:
+                periods = [period for (period,) in rows.selectExpr(table.periods.of()).distinct().collect()]
+                stored = stored.where(F.col("period").isin(periods))
+            hits = matching(stored.select(*on, "_file"), rows, on)
+            files = [path_of(file) for (file,) in hits.select("_file").distinct().collect()]
         self.replace_files(table, files, combine(self.read(table, files), rows))
 
     def _resolve(self, path: str) -> str:
@@ -184,11 +222,15 @@ class Change:
         self.create(table)
         return self._state["tables"][table.name]
 
-    def _write(self, table: Table, rows: DataFrame, folders_by: Sequence[str] = ()) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write a new folder and return it for listing, unless it has no rows."""
-        name = f"{table.name}/{uuid.uuid4().hex}"
-        path = self._resolve(name)
         types = {quoted(column): data_type for column, data_type in self.columns(table).items()}
         typed = rows.selectExpr(*(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in types.items()))
-        typed.write.parquet(path, partitionBy=list(folders_by) or None)
-        return [] if self.read(table, [path]).isEmpty() else [name]
+        if table.periods:
+            name = f"{table.name}/write={uuid.uuid4().hex}"
+            in_periods = typed.withColumn("period", F.expr(table.periods.of()))
+            in_periods.write.parquet(self._resolve(name), partitionBy="period")
+        else:
+            name = f"{table.name}/{uuid.uuid4().hex}"
+            typed.write.parquet(self._resolve(name))
+        return [name] if self._folder.has_rows(name) else []

@@ -8,17 +8,26 @@ from ratehouse.sources.store import Change, Store
 from ratehouse.sources.tables import table_path
 from ratehouse.star import Star
 
+# The session's note of the warehouse that its table names stand for.
+OPEN_WAREHOUSE = "ratehouse.warehouse"
+
 
 class Warehouse(Store):
     """A store that holds the fact table and its two dimensions, beside the tables that jobs keep about them."""
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Warehouse":
-        """Open the warehouse at `location`, creating any table that is absent and leaving stored rows alone."""
+        """Open the warehouse at `location`, creating any table that is absent and leaving stored rows alone.
+
+        From then on the session's SQL finds the three tables by name, as of the session's latest commit to them, until
+        it opens another warehouse.
+        """
         warehouse = cls(spark, location)
         with warehouse.change() as change:
             for table in STAR_TABLES:
                 change.create(table)
+        spark.conf.set(OPEN_WAREHOUSE, warehouse.location)
+        warehouse.after_commit()
         return warehouse
 
     @classmethod
@@ -36,13 +45,15 @@ class Warehouse(Store):
 
     def star(self, version: int | None = None) -> Star:
         """The three tables as of one commit, by default the newest."""
-        return Star(Change(self, version).read)
+        stored = Change(self, version)
+        return Star(stored.read, stored.scan)
 
-    def register_views(self) -> None:
-        """Make the three tables, as they are now, available by name to `spark.sql`."""
-        star = self.star()
-        for table in STAR_TABLES:
-            star.read(table).createOrReplaceTempView(table.name)
+    def after_commit(self) -> None:
+        """Point the three names at the newest commit, if this is the warehouse that the session has open."""
+        if self.spark.conf.get(OPEN_WAREHOUSE, None) == self.location:
+            star = self.star()
+            for table in STAR_TABLES:
+                star.read(table).createOrReplaceTempView(table.name)
 
     def facts_since(self, version: int) -> DataFrame:
         """The facts written after a commit, with their dates. Older files are not even listed."""
@@ -50,3 +61,9 @@ class Warehouse(Store):
         written = now.read(FACTS, set(now.paths(FACTS)).difference(then.paths(FACTS)))
         dated = Star(now.read).with_dates(written)
         return dated.select("fact_id", "date_id", "date", "currency_id", "rate", "base_currency", "timestamp")
+
+
+def run_sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
+    """Open the warehouse at `location` and run Spark SQL over its three tables."""
+    Warehouse.open(spark, location)
+    return spark.sql(statement)

@@ -11,10 +11,13 @@ from ratehouse.schemas import DIM_CURRENCY, DIM_DATE, FACTS, Table
 
 
 class Star:
-    """The fact table and its two dimensions, each opened on first use through `read`."""
+    """The fact table and its two dimensions, each opened on first use through `read`.
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
-        self.read = read
+    Where the facts lie in folders by period, `scan` reads them with that `period`.
+    """
+
+    def __init__(self, read: Callable[[Table], DataFrame], scan: Callable[[Table], DataFrame] | None = None):
+        self.read, self._scan = read, scan
 
     @cached_property
     def currencies(self) -> DataFrame:
@@ -28,6 +31,14 @@ class Star:
     def facts(self) -> DataFrame:
         return self.read(FACTS)
 
+    def facts_of_day(self, day: DataFrame) -> DataFrame:
+        """The facts of the `date_id` in a frame of one row. The folders of other periods are not opened."""
+        is_that_day = F.col("date_id") == day.select("date_id").scalar()
+        if self._scan is None:
+            return self.facts.where(is_that_day)
+        is_that_period = F.col("period") == day.selectExpr(FACTS.periods.of()).scalar()
+        return self._scan(FACTS).where(is_that_period & is_that_day).select(*FACTS.columns)
+
     def with_dates(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add each `date_id`'s `date`, `year`, `month` and `day`."""
         return rows.join(broadcast_calendar(self.dates), "date_id", how)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratehouse.functions.rates import cross_ratio, is_usable
 from ratehouse.operators import series
 from ratehouse.operators.joins import lookup, since_earliest
-from ratehouse.schemas import STAGED_QUOTES, Table
+from ratehouse.schemas import STAGED_QUOTES, Periods, Table
 from ratehouse.sources.store import Change, Store
 from ratehouse.star import Star
 from ratehouse.streaming.feed import Feed, record_new
@@ -32,7 +32,8 @@ WEEKLY_BARS = Table(
         **dict.fromkeys(["open_rate", "close_rate", "low_rate", "high_rate"], "double"),
         **dict.fromkeys(["opened_by", "closed_by"], QUOTE_ORDER_TYPE),
     },
-    key=(*PAIR, "week_start"),
+    key=("week_start", *PAIR),
+    periods=Periods("week_start", "unix_date({}) DIV 91"),
 )
 BAR_QUOTES = Table("bar_quotes", {**QUOTE_COLUMNS, "timestamp": "bigint"}, key=tuple(QUOTE_KEY))
 

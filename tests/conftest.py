@@ -67,3 +67,11 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def jobs(spark):
+    """Tells how many Spark jobs the test has started so far."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    return lambda: scheduler.numTotalJobs() - before

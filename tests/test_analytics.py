@@ -36,8 +36,10 @@ def test_returns_between_absurd_rates_stay_finite(spark):
 
 def test_only_a_lasting_jump_by_a_power_of_ten_is_a_redenomination(spark):
     rates = {
-        "CUT": [5000, 5100, 5050, 5.06, 5.1, 5.0, 5.0],
+        "CUT": [5000, 5100, 5050, 5.06, 5.1, 5.0, 5.0, 5000, 5.0],
         "SLIP": [5, 5, 5, 500, 5, 5, 5],
+        "LONG SLIP": [5, 5, 5, 500, 500, 500, 5, 5, 5],
+        "JUST BACK": [5, 5, 5, 500, 500, 500, 5],
         "FALL": [30, 30, 30, 1, 1, 1, 1],
         "LATE": [1, 1, 1, 1, 1, 100, 100],
     }

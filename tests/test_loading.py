@@ -1,5 +1,7 @@
 """Loads from start to finish: keys, reruns, stops and gaps."""
 
+import os
+
 import pytest
 
 from ratehouse.analytics import reports
@@ -9,7 +11,8 @@ from ratehouse.plans import fetching, refresh
 from ratehouse.plans.currencies import NoCurrenciesError, refresh_currencies
 from ratehouse.plans.loading import REJECTED_SNAPSHOTS, UNMATCHED_QUOTES, load_dates, load_quotes, load_unmatched
 from ratehouse.plans.outline import outlined_star
-from ratehouse.schemas import DIM_DATE, FACTS, STAGED_QUOTES, STAR_TABLES
+from ratehouse.schemas import DIM_CURRENCY, DIM_DATE, FACTS, STAGED_QUOTES, STAR_TABLES
+from ratehouse.sources.landing import DocumentFolder
 from ratehouse.sources.store import Change
 from ratehouse.sources.warehouse import Warehouse
 from tests.building import CLOCK, day, frame, page, pages, quote, responses, snapshot, standard_page, tuples
@@ -59,7 +62,7 @@ def test_what_was_not_loaded_is_on_record(loaded):
         (day(2), "no_rates", FIVE_DAYS[1]["body"]),
         (day(4), "no_rates", FIVE_DAYS[3]["body"]),
     ]
-    assert tuples(loaded.read(UNMATCHED_QUOTES)) == [("ZZZ", "USD", day(1), 9.0, 820454400)]
+    assert tuples(loaded.read(UNMATCHED_QUOTES)) == [("ZZZ", "USD", day(1), 9.0, 820454400, False)]
 
 
 def test_the_standard_reports(loaded):
@@ -129,6 +132,40 @@ def test_a_run_stops_if_the_catalogue_is_refused(spark, empty_warehouse):
     assert empty_warehouse.read(DIM_DATE).isEmpty()
 
 
+@pytest.mark.parametrize(("precision", "stored"), [("2", 2), ("two", None)])
+def test_a_first_run_loads_whatever_the_types_of_the_attributes(spark, empty_warehouse, precision, stored):
+    catalog = pages(spark, page({"id": 2, "short_code": "EUR", "code": 978, "precision": precision}))
+    assert refresh.refresh(spark, responses(spark, *FIVE_DAYS), catalog, empty_warehouse.location, CLOCK).count() == 3
+    assert tuples(empty_warehouse.read(DIM_CURRENCY), "code", "precision") == [("978", stored)]
+
+
+def test_a_code_that_two_currencies_hold_stops_the_load(spark, warehouse):
+    with warehouse.change() as change:
+        change.append(DIM_CURRENCY, frame(spark, DIM_CURRENCY, [{"currency_id": 9, "short_code": "EUR"}]))
+    with pytest.raises(IntegrityError, match="dim_currency.short_code = EUR breaks unique"):
+        load_quotes(warehouse, frame(spark, STAGED_QUOTES, [quote(1, 0, "EUR", 1.0)]))
+    assert warehouse.read(FACTS).isEmpty()
+
+
+def test_a_value_that_was_no_number_never_becomes_a_fact(spark, warehouse):
+    run_refresh(warehouse, [snapshot(1, {"NEW": "garbage"}), snapshot(2, {"NEW": None})])
+    refresh_currencies(warehouse, pages(spark, page({"id": 9, "short_code": "NEW"})))
+    assert tuples(load_unmatched(warehouse), "date", "rate") == [(day(2), None)]
+    assert tuples(warehouse.read(UNMATCHED_QUOTES), "date", "is_unreadable") == [(day(1), True)]
+
+
+def test_of_saved_documents_the_earliest_wins_and_then_the_first_by_name(spark, warehouse, tmp_path):
+    for number in range(1, 6):
+        folder = tmp_path / f"saved/snapshots/requested_base=USD/requested_date={day(number)}"
+        folder.mkdir(parents=True)
+        for name, saved_at, rate in (("a", 2000, 3), ("b", 1000, 1), ("c", 1000, 2)):
+            (folder / f"{name}.json").write_text(snapshot(number, {"EUR": rate})["body"])
+            os.utime(folder / f"{name}.json", (saved_at, saved_at))
+    saved = DocumentFolder(spark, str(tmp_path / "saved")).snapshots()
+    assert tuples(refresh.backfill(warehouse, saved, day(3), CLOCK), "rate") == [(1.0,)] * 3
+    assert tuples(refresh.backfill(warehouse, saved, day(1), CLOCK), "rate") == [(1.0,)] * 2
+
+
 def test_a_backfill_stops_without_currencies(spark, empty_warehouse):
     with pytest.raises(NoCurrenciesError):
         refresh.backfill(empty_warehouse, responses(spark, *FIVE_DAYS), HISTORY_START, CLOCK)

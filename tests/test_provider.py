@@ -77,7 +77,7 @@ def test_pending_days_are_landed_within_the_rate_limit(spark, tmp_path, requests
     for number, body in bodies.items():
         (tmp_path / f"USD-{day(number)}.json").write_text(body)
     urls = tmp_path.as_uri() + "/{base}-{date}.json", tmp_path.as_uri() + "/catalog-{page}.json"
-    provider = Provider(*urls, catalog_pages=3, requests_per_second=4, connections=2, attempts=2, retry_seconds=0)
+    provider = Provider(*urls, requests_per_second=4, connections=2, attempts=2, retry_seconds=0)
     landing = Landing(spark, str(tmp_path / "landing"))
 
     landed = fetch(requests, provider, landing, CLOCK)
@@ -93,3 +93,31 @@ def test_pending_days_are_landed_within_the_rate_limit(spark, tmp_path, requests
     assert landing.snapshots().select("response_id").distinct().count() == 7
     assert landing.snapshots(day(4), day(4)).count() == 4
     assert tuples(catalog_records(landing.catalog()), "response_id", "currency_id") == [(1, 1), (2, 2), (3, 3)]
+
+
+@pytest.mark.parametrize("past_the_end", [page(), page({"id": 1})])
+def test_the_catalogue_ends_at_an_empty_or_repeated_page(spark, tmp_path, requests, past_the_end):
+    for number in range(1, 40):
+        (tmp_path / str(number)).write_text((page({"id": number}) if number <= 11 else past_the_end)["body"])
+    landing = Landing(spark, str(tmp_path / "landing"))
+    fetch(requests.limit(0), Provider("", tmp_path.as_uri() + "/{page}", requests_per_second=1e6), landing, CLOCK)
+    assert tuples(catalog_records(landing.catalog()), "currency_id") == [(number,) for number in range(1, 12)]
+
+
+def test_a_fetch_that_stops_halfway_asks_only_for_the_rest(spark, tmp_path, requests):
+    def provider(fatal_day: object) -> Provider:
+        def download(url: str, _timeout_seconds: float) -> str:
+            if url == str(fatal_day):
+                raise RuntimeError("the machine is lost")
+            with (tmp_path / "asked").open("a") as asked:
+                print(url, file=asked)
+            return "{}"
+
+        return Provider("{date}", "", requests_per_second=1000, landing_seconds=0.002, connections=1, download=download)
+
+    landing = Landing(spark, str(tmp_path / "landing"))
+    with pytest.raises(Exception, match="the machine is lost"):
+        fetch(requests, provider(fatal_day=day(4)), landing, CLOCK)
+    assert tuples(landing.snapshots(), "requested_date") == [(day(2),), (day(3),)]
+    assert tuples(fetch(requests, provider(fatal_day=None), landing, CLOCK), "requested_date") == [(day(4),), (day(5),)]
+    assert (tmp_path / "asked").read_text().split() == [str(day(number)) for number in (2, 3, 4, 5)]

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ratehouse.analytics import trends
+from ratehouse.analytics.reports import latest_rates
+from ratehouse.operators import snapshots
 from ratehouse.operators.joins import lookup, not_matching
-from ratehouse.operators.series import MAX_SERIES_FACTS
 from ratehouse.queries import conversions, loads, reports, series
+from ratehouse.schemas import DIM_DATE, FACTS
 from ratehouse.scratch import ScratchTables, shared_folder
 from ratehouse.sources.landing import Landing
 from tests.building import day, responses, snapshot, star_of, tuples
@@ -63,14 +65,14 @@ def test_only_the_calendar_is_broadcast_by_force_and_nothing_leaves_the_jvm(spar
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan)
 
 
-def test_series_need_one_shuffle_and_read_only_what_they_use(spark, datasets, plan_of):
+def test_series_scan_the_facts_once_and_read_only_what_they_use(spark, datasets, plan_of, jobs):
     plan = plan_of(series.daily_rate_changes(spark, datasets["small"]))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert jobs() == 0 and plan.count("fact_exchange_rate") == 1
     assert "GreaterThan(rate,0.0)" in plan and "timestamp" not in plan
 
 
 def test_a_hot_group_of_copies_is_combined_before_the_first_shuffle(spark, plan_of):
-    copies = [(2, "USD", "EUR", 3.0 + n) for n in range(MAX_SERIES_FACTS)]
+    copies = [(2, "USD", "EUR", 3.0 + n) for n in range(20_000)]
     changes = trends.daily_changes(star_of(spark, [(1, "USD", "EUR", 2.0), *copies]))
     plan = plan_of(changes)
     assert plan.count("Exchange hashpartitioning") == 2
@@ -92,6 +94,20 @@ def test_a_document_is_validated_once_and_parsed_once(spark, datasets, plan_of):
     assert plan_of(loads.transform_snapshots(spark, datasets["small"])).count("from_json") == 2
 
 
+def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, tmp_path, plan_of):
+    rows = [{**snapshot(n, {"EUR": n}), "response_id": n} for n in [*range(100), 7, 7]]
+    responses(spark, *rows).repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "landed"))
+    fields = snapshots.read_fields(spark.read.parquet(str(tmp_path / "landed")))
+    plan = plan_of(fields)
+    assert re.findall(r"Exchange hashpartitioning\(([a-z_]+)#\d+L, \d+\)", plan) == ["response_id"]
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert tuples(fields, "response_id") == [(n,) for n in range(100)]
+
+
+def test_the_cross_rate_from_documents_freezes_no_body(spark, datasets, plan_of):
+    assert "body" not in plan_of(conversions.cross_rate_from_snapshots(spark, datasets["small"]))
+
+
 def test_a_range_of_days_prunes_the_landing_folder(spark, tmp_path, plan_of):
     landing = Landing(spark, str(tmp_path))
     landing.add_snapshots(responses(spark, snapshot(1, {}), snapshot(400, {})))
@@ -100,6 +116,15 @@ def test_a_range_of_days_prunes_the_landing_folder(spark, tmp_path, plan_of):
     assert "GreaterThanOrEqual(requested_date" in plan
 
 
+def test_the_latest_day_of_a_stored_warehouse_is_read_from_its_own_folder(spark, warehouse, plan_of):
+    with warehouse.change() as change:
+        for table in (DIM_DATE, FACTS):
+            change.append(table, star_of(spark, [(1, "USD", "EUR", 1.0), (400, "USD", "EUR", 2.0)]).read(table))
+    report = latest_rates(warehouse.star())
+    assert re.search(r"PartitionFilters: \[[^]]*period#\d+L = Subquery", plan_of(report))
+    assert tuples(report, "date", "rate") == [(day(400), 2.0)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     tables = ScratchTables(spark)
     first = tables.advance(spark.range(3))

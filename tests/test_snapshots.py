@@ -20,6 +20,8 @@ REASONS = {
     '{"rates":{"EUR":1}}}': "malformed_json",
     '{"rates":{"EUR":1}}]': "malformed_json",
     '{"rates":{"EUR":1}},{"rates":{"EUR":2}}': "malformed_json",
+    '{"rates":{"EUR":1}},{"_end":"yes"}': "malformed_json",
+    '{"rates":{"EUR":1}},{"_end":"yes"}]': "malformed_json",
     '{"rates":{"EUR":1,}}': "malformed_json",
     '{"rates":{"EUR":NaN}}': "malformed_json",
     '{"rates":{"EUR":01}}': "malformed_json",
@@ -40,6 +42,8 @@ REASONS = {
     '{"rates":{"EUR":""}}': "bad_rate",
     '{"rates":{"EUR":"1,25"}}': "bad_rate",
     '{"rates":{"EUR":"Infinity"}}': "bad_rate",
+    r'{"rates":{"EUR":"\"Infinity\""}}': "bad_rate",
+    r'{"rates":{"EUR": "\u0022-\u0049nfinity\""}}': "bad_rate",
     '{"rates":{"EUR":"1.5d"}}': "bad_rate",
     '{"rates":{"EUR":true}}': "bad_rate",
     '{"rates":{"EUR":{"mid":1}}}': "bad_rate",

@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from ratehouse.schemas import DIM_CURRENCY, Table
+from ratehouse.schemas import DIM_CURRENCY, FACTS, Table
 from ratehouse.sources.store import Change, Store
 from ratehouse.sources.warehouse import Warehouse
 from tests.building import frame, tuples
@@ -78,7 +78,7 @@ def test_a_store_can_be_moved(spark, store, tmp_path):
 
 def test_another_session_opens_the_warehouse_and_queries_it_by_name(spark, warehouse):
     other, version = spark.newSession(), warehouse.version()
-    Warehouse.open(other, warehouse.location).register_views()
+    Warehouse.open(other, warehouse.location)
     counts = other.sql(
         "SELECT count(*), count(fact_id) FROM dim_currency LEFT JOIN fact_exchange_rate USING (currency_id)"
     )
@@ -86,6 +86,13 @@ def test_another_session_opens_the_warehouse_and_queries_it_by_name(spark, wareh
     assert warehouse.version() == version
 
 
+def test_the_names_follow_the_open_warehouse_and_no_other(spark, warehouse, tmp_path):
+    for location, fact_id in ((warehouse.location, 1), (str(tmp_path / "other"), 2)):
+        with Warehouse(spark, location).change() as change:
+            change.append(FACTS, frame(spark, FACTS, [(fact_id, 1, 1)]))
+        assert tuples(spark.sql("SELECT fact_id FROM fact_exchange_rate")) == [(1,)]
+
+
 def test_changing_a_copy_leaves_the_original_alone(spark, datasets, tmp_path):
     copy = Warehouse.copy_of(spark, datasets["odd"], str(tmp_path / "copy"))
     before = tuples(copy.read(DIM_CURRENCY))

@@ -1,10 +1,9 @@
 """Jobs that repair, summarise and publish the fact table."""
 
 import math
-from pathlib import Path
-from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratehouse.plans import compaction, facts, summaries, upkeep
 from ratehouse.plans.outline import outlined_star
@@ -107,11 +106,24 @@ def test_a_rewrite_that_stops_just_before_its_commit_loses_and_doubles_nothing(f
     assert tuples(filled.read(FACTS)) == STORED
 
 
-def test_an_export_has_a_folder_per_year_and_replaces_the_last(spark, store):
-    upkeep.export_flat_rates(star_of(spark, [(-1, "USD", "EUR", 1.0), (1, "USD", "EUR", 1.0)]), store)
-    (path,) = upkeep.export_flat_rates(star_of(spark, [(1, "USD", "EUR", 2.0), (400, None, "EUR", None)]), store)
-    assert sorted(folder.name for folder in Path(urlsplit(path).path).glob("year=*")) == ["year=1996", "year=1997"]
-    assert tuples(store.read(upkeep.FLAT_RATES), "year", "rate") == [(1996, 2.0), (1997, None)]
+def test_an_export_is_plain_parquet_by_year_and_replaces_the_last(spark, tmp_path):
+    target = tmp_path / "flat rates"
+    upkeep.export_flat_rates(star_of(spark, [(-1, "USD", "EUR", 1.0), (1, "USD", "EUR", 1.0)]), str(target))
+    star = star_of(spark, [(1, "USD", "EUR", 2.0), (400, None, "EUR", None)])
+    upkeep.export_flat_rates(star, str(target))
+    assert sorted(folder.name for folder in target.glob("year=*")) == ["year=1996", "year=1997"]
+    assert tuples(spark.read.parquet(str(target)), "year", "rate") == [(1996, 2.0), (1997, None)]
+
+    star.facts = star.facts.repartition(2).withColumn("rate", F.expr("if(fact_id = 2, raise_error('stop'), 3D)"))
+    with pytest.raises(Exception, match="stop"):
+        upkeep.export_flat_rates(star, str(target))
+    assert tuples(spark.read.parquet(str(target)), "year", "rate") == [(1996, 2.0), (1997, None)]
+
+
+def test_an_export_leaves_a_foreign_folder_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        upkeep.export_flat_rates(star_of(spark, []), str(tmp_path))
 
 
 def test_a_delivery_widens_the_ranges_once(spark, store):
