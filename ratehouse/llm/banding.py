@@ -24,7 +24,9 @@ from ratehouse.llm.union_find import find_roots, with_roots
 from ratehouse.operators.joins import lookup
 
 SLICE_MEMBERS = 128
-CROWDED_MEMBERS = 64
+
+# From this size on, screening a bucket's pairs would cost more than counting the elements of its members.
+CROWDED_MEMBERS = 4096
 
 # A sketch is an array of longs with the lowest four bits of each signature component.
 COMPONENTS_PER_LONG = 16
@@ -79,7 +81,7 @@ def similar_groups(suspects: DataFrame, comparison: Comparison, stages: Stages)
     undecided = stages.hold(divided.selectExpr("node", "root", "places", "sketch", "bitmap", "length", elements))
     if undecided.isEmpty():
         return roots
-    links = verified(_pairs_across_groups(stages.hold(with_reach(undecided, comparison.threshold)), comparison))
+    links = verified(_pairs_across_groups(undecided, comparison))
     return roots if links.isEmpty() else find_roots(roots.union(links), stages)
 
 
@@ -113,14 +115,22 @@ def _in_divided_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(members, buckets.where("groups > 1"), ["bucket"]).groupBy("node", "root").agg(places)
 
 
+def _out_of_reach(nodes: DataFrame, threshold: float) -> DataFrame:
+    """The members of crowded buckets that are too far even from the least that a partner there could hold."""
+    reaches = with_reach(nodes.select("node", "root", "places", "elements"), threshold)
+    members = reaches.selectExpr("node", "size", "reach", "inline(places)").where(f"members >= {CROWDED_MEMBERS}")
+    sized = lookup(members, members.groupBy("bucket").agg(F.min("size").alias("least_size")), ["bucket"])
+    return sized.where(f"reach < greatest(least_size, size * {threshold}D)").select("bucket", "node")
+
+
 def _pairs_across_groups(undecided: DataFrame, comparison: Comparison) -> DataFrame:
     """The candidate pairs from different groups. A pair that shares several buckets comes from the least one only."""
     described, slices = ["root", "sketch", "bitmap", "length", "buckets"], f"ceil(members / {SLICE_MEMBERS})"
     members = undecided.selectExpr("*", "places.bucket AS buckets", "inline(places)")
-    crowded = members.where(f"members >= {CROWDED_MEMBERS}").groupBy("bucket").agg(F.min("size").alias("least_size"))
-    strays = lookup(members.where("NOT in_largest"), crowded, ["bucket"], "left")
-    has_chance = f"least_size IS NULL OR reach >= greatest(least_size, size * {comparison.threshold}D)"
-    seekers = strays.where(has_chance).selectExpr(
+    strays, crowded = members.where("NOT in_largest"), undecided.where("elements IS NOT NULL")
+    if not crowded.isEmpty():
+        strays = strays.join(_out_of_reach(crowded, comparison.threshold), ["bucket", "node"], "left_anti")
+    seekers = strays.selectExpr(
         "bucket", f"explode(sequence(0, {slices} - 1)) AS slice", "node", *described
     )
     others = members.selectExpr(
@@ -132,6 +142,6 @@ def _pairs_across_groups(undecided: DataFrame, comparison: Comparison) -> DataFr
     met = seekers.join(others, ["bucket", "slice"]).where(f"""
         (other_in_largest OR root < other_root)
         AND {_sketches_agree(comparison)}
-        AND NOT exists(buckets, earlier -> earlier < bucket AND array_contains(other_buckets, earlier))
-        AND {bitmaps_allow(comparison.threshold)}""")
+        AND {bitmaps_allow(comparison.threshold)}
+        AND NOT exists(buckets, earlier -> earlier < bucket AND array_contains(other_buckets, earlier))""")
     return met.select("node", "other")

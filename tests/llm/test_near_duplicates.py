@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from ratehouse.llm import bag_minhash, queries
+from ratehouse.llm import bag_minhash, banding, queries
 from ratehouse.llm.banding import Comparison, colliding_nodes, similar_groups
 from ratehouse.llm.frames import SHUFFLE_CLEANUP, Stages
 from ratehouse.llm.line_dedup import LineSimilarity, dedup_lines
@@ -39,7 +39,8 @@ def similar_components(bags: dict[str, Counter]) -> dict[str, str]:
 
     def is_similar(one: str, other: str) -> bool:
         at_most = common[one, other] + sizes[one] - len(bags[one])
-        return 9 * at_most >= 4 * sizes[one] and 9 * (bags[one] & bags[other]).total() >= 4 * (sizes[one] + sizes[other])
+        needed = 4 * (sizes[one] + sizes[other])
+        return 9 * at_most >= needed and 9 * (bags[one] & bags[other]).total() >= needed
 
     return components(bags, (pair for pair in common if is_similar(*pair)))
 
@@ -67,6 +68,12 @@ def expected_lines(rows: list[tuple]) -> Counter:
     return Counter(results[row] for row in rows)
 
 
+@pytest.fixture
+def small_crowds(monkeypatch):
+    """Buckets of a few dozen members are treated like very large ones."""
+    monkeypatch.setattr(banding, "CROWDED_MEMBERS", 32)
+
+
 def test_union_find_joins_chains_stars_and_repeated_links(spark):
     shuffled = random.Random(0).sample(range(1000, 1200), 200)
     links = [*pairwise(range(100)), *pairwise(shuffled), *((600, leaf) for leaf in range(300, 700)), (5, 4), (5, 4)]
@@ -84,7 +91,8 @@ def test_no_link_in_a_bucket_is_lost_even_if_its_centre_matches_nothing(spark):
     with Stages(spark) as stages:
         texts = signed.selectExpr("node", "text", *UNSCREENED)
         comparison = Comparison(0.8, 16, lambda pairs: pairs.where("abs(int(text) - int(other_text)) <= 1"))
-        roots = dict(similar_groups(stages.hold(colliding_nodes(signed).join(texts, "node")), comparison, stages).collect())
+        suspects = stages.hold(colliding_nodes(signed).join(texts, "node"))
+        roots = dict(similar_groups(suspects, comparison, stages).collect())
     links = [(a[0], b[0]) for a, b in combinations(nodes, 2) if abs(int(a[2]) - int(b[2])) <= 1]
     assert {node: roots.get(node, node) for node in range(300)} == components(range(300), links)
 
@@ -147,10 +155,10 @@ def copied_rows() -> list[tuple]:
     long = prose(rng, 60_000)
     texts += [long, edited(rng, long, 100)]
     rng.shuffle(texts)
-    return [*enumerate(texts), (3, texts[3]), (None, texts[5]), (None, "only without an id"), (7, "same id, other text")]
+    return [*enumerate(texts), (3, texts[3]), (None, texts[5]), (None, "without an id"), (7, "same id, other text")]
 
 
-def test_near_duplicate_groups_match_brute_force(spark, copied_rows):
+def test_near_duplicate_groups_match_brute_force(spark, copied_rows, small_crowds):
     found = near_duplicate_groups(documents(spark, copied_rows)).collect()
     assert Counter(map(tuple, found)) == expected_groups(copied_rows)
 
@@ -174,11 +182,11 @@ def lines_left(docs, similarity: LineSimilarity = LineSimilarity()) -> Counter:
     return Counter(map(tuple, cleaned.collect()))
 
 
-def test_fuzzy_lines_match_brute_force(spark):
+def test_fuzzy_lines_match_brute_force(spark, small_crowds):
     rng = random.Random(5)
     originals = [prose(rng, 40) for _ in range(10)] + ["é" + "語の" * 5 + prose(rng, 20), prose(rng, 20_000)]
     lines = [edited(rng, line, rng.randrange(4)) for line in originals for _ in range(6)]
-    # Crowds of variants around the threshold, whose sizes straddle a power of two.
+    # Crowds of variants around the threshold.
     lines += [edited(rng, line, rng.randint(1, 3)) for line in (prose(rng, 23), prose(rng, 45)) for _ in range(150)]
     lines += [prose(rng, 10) for _ in range(60)] + ["", " \r", "short", " short\r", "shorter", "Short"] * 4
     rng.shuffle(lines)
@@ -191,8 +199,10 @@ def test_fuzzy_lines_match_brute_force(spark):
 def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
     rng = random.Random(6)
     pairs = [(line, edited(rng, line, 1)) for line in (prose(rng, rng.randrange(18, 27)) for _ in range(600))]
-    similar = {i for i, pair in enumerate(pairs) if len(set(similar_components({x: shingles(x) for x in pair}).values())) == 1}
-    found = {doc_id for doc_id, _, removed, _ in lines_left(documents(spark, enumerate(map("\n".join, pairs)))) if removed}
+    sets = [(shingles(one).keys(), shingles(other).keys()) for one, other in pairs]
+    similar = {doc_id for doc_id, (one, other) in enumerate(sets) if len(one & other) / len(one | other) >= 0.8}
+    docs = documents(spark, enumerate(map("\n".join, pairs)))
+    found = {doc_id for doc_id, _, removed, _ in lines_left(docs) if removed}
     assert found <= similar
     assert 300 < 0.98 * len(similar) <= len(found) < 600
 
