@@ -70,11 +70,9 @@ def _halves(whole: _Processes) -> _Processes:
     """The next point falls to either half with equal chance, and the other half starts afresh from that time."""
     lower, upper = arrays.mix(whole.state ^ arrays.MIX_FIRST), arrays.mix(whole.state ^ arrays.MIX_SECOND)
     is_lower, width = arrays.mix(whole.state ^ arrays.GOLDEN) & np.uint64(1) == 0, whole.width // 2
-    halves = (
-        whole._replace(state=lower, time=whole.time + ~is_lower * _wait(lower, width), width=width),
-        whole._replace(state=upper, time=whole.time + is_lower * _wait(upper, width), width=width, low=whole.low + width),
-    )
-    both = _Processes(*map(np.concatenate, zip(*halves)))
+    below = whole._replace(state=lower, time=whole.time + ~is_lower * _wait(lower, width), width=width)
+    above = below._replace(state=upper, time=whole.time + is_lower * _wait(upper, width), low=whole.low + width)
+    both = _Processes(*map(np.concatenate, zip(below, above)))
     return both.where(both.low < both.weight)
 
 

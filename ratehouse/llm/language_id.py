@@ -102,7 +102,7 @@ def keep_known_languages(docs: DataFrame, filters: LanguageFilters, least_score:
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lower-case code points of each text's words, with one space around each; their bounds; which have a letter."""
+    """The texts' words as lower-case code points between single spaces; the texts' bounds; which have a letter."""
     strings = [f" {text.decode(errors='replace')} " for text in texts.cast(pa.large_binary()).fill_null(b"").tolist()]
     bounds = arrays.bounds_of(np.array([len(text) for text in strings], np.int64))
     points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.intp)

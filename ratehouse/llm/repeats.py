@@ -133,7 +133,7 @@ class _Route:
 
 def _answers(questions: pa.Table, asked: str, name: str, values: np.ndarray) -> pa.Table:
     bounds = arrays.bounds_of(pc.list_value_length(questions[asked]).to_numpy())
-    return pa.table({"block": questions["block"], "bucket": questions["bucket"], name: arrays.list_array(values, bounds)})
+    return questions.select(["block", "bucket"]).append_column(name, arrays.list_array(values, bounds))
 
 
 class _Block:
@@ -154,7 +154,7 @@ class _Block:
 
 
 class _Excerpts:
-    """The text that a block's shared anchors serve. Of equal excerpts only the first, in the least document, is sent."""
+    """The text that a block's shared anchors serve. Of equal excerpts only that in the least document is sent."""
 
     def __init__(self, block: _Block, answers: pa.Table, window: int, buckets: int):
         sharing, units = block.route.read_answers(answers, "sharing")[block.anchor_of_seed], block.units

@@ -13,7 +13,7 @@ IS_USABLE = """vec_id IS NOT NULL
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))
     AND exists(embedding, x -> x != 0)"""
 
-ROTATION_ROUNDS = 3
+ROTATION_PASSES = 3
 
 
 class Vectors(NamedTuple):
@@ -50,14 +50,14 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
 
 
 class Rotations:
-    """Pseudo-random rotations that take d log d steps: three rounds of random signs and a Walsh-Hadamard transform.
+    """Pseudo-random rotations that take d log d steps: three passes of random signs and a Walsh-Hadamard transform.
 
     Vectors are padded with zeros to `dimension`, a power of two and at least 64.
     """
 
     def __init__(self, dimension: int, count: int, seed: int):
         self.dimension = max(1 << (dimension - 1).bit_length(), 64)
-        signs = np.random.default_rng(seed).choice([-1.0, 1.0], (ROTATION_ROUNDS, self.dimension, count, 1))
+        signs = np.random.default_rng(seed).choice([-1.0, 1.0], (ROTATION_PASSES, self.dimension, count, 1))
         self._scaled_signs = signs / np.sqrt(self.dimension)
 
     def apply(self, rows: np.ndarray) -> np.ndarray:

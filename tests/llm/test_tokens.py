@@ -133,7 +133,8 @@ def test_nothing_to_pack_and_pieces_that_cannot_fit(spark):
 
 def test_the_packing_query_is_gapless_tight_and_repeatable(spark, datasets, settings):
     ids = {row["doc_id"]: [*ids_of(PACKING, row["text"]), 1] for row in stored_rows(datasets["medium"], "documents")}
-    pieces, filled = queries.packed_pieces(spark, datasets["medium"]).orderBy("sequence_id", "offset").collect(), Counter()
+    pieces = queries.packed_pieces(spark, datasets["medium"]).orderBy("sequence_id", "offset").collect()
+    filled = Counter()
     for piece in pieces:
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
         assert (piece.ids_crc32, piece.offset) == (zlib.crc32(own), filled[piece.sequence_id])
