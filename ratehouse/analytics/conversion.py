@@ -69,16 +69,16 @@ def revalue_open_lines(
     )
     booked = with_rates_as_of(spans.where("ordered <= last_close"), "ordered", star, codes)
     months = booked.selectExpr("*", "explode(sequence(trunc(ordered, 'month'), last_close, INTERVAL 1 MONTH)) AS month")
-    closes = months.groupBy(F.expr("currency_code AS booked_in"), F.expr("last_day(month) AS month_end")).agg(
-        F.expr("sum(lines) AS open_lines"),
-        F.expr("sum(if(rate IS NULL, lines, 0)) AS unrated_lines"),
-        F.expr("coalesce(sum(worth * rate), 0) AS booked_value"),
-        F.expr("sum(worth) FILTER (WHERE rate IS NOT NULL) AS worth"),
+    closes = months.selectExpr(
+        "lines", "worth", "currency_code AS booked_in", "rate AS booked_rate", "last_day(month) AS month_end"
     )
-    return with_rates_as_of(closes, "month_end", star, codes).where("currency_code = booked_in").selectExpr(
-        *("currency_code", "month_end", "open_lines", "unrated_lines", "booked_value"),
-        "coalesce(worth * rate, 0) AS closing_value",
-        "closing_value - booked_value AS unrealised_gain",
+    rated = with_rates_as_of(closes, "month_end", star, codes).where("currency_code = booked_in")
+    return rated.groupBy("currency_code", "month_end").agg(
+        F.expr("sum(lines) AS open_lines"),
+        F.expr("sum(if(booked_rate IS NULL, lines, 0)) AS unrated_lines"),
+        F.expr("coalesce(sum(worth * booked_rate), 0) AS booked_value"),
+        F.expr("coalesce(sum(worth * rate) FILTER (WHERE booked_rate IS NOT NULL), 0) AS closing_value"),
+        F.expr("coalesce(sum(worth * (rate - booked_rate)), 0) AS unrealised_gain"),
     )
 
 
