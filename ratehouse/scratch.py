@@ -55,8 +55,8 @@ class ScratchTables:
     As a context manager, it removes them all when the block ends.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, compression: str | None = None):
+        self._spark, self._compression = spark, compression
         self._folders: list[str] = []
 
     def __enter__(self) -> Self:
@@ -69,7 +69,7 @@ class ScratchTables:
         """Freeze the rows as a table until `release`."""
         folder = new_folder(self._spark, "table")
         self._folders.append(folder)
-        return _write_table(rows, folder)
+        return _write_table(rows, folder, self._compression)
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Hold the next state of a loop in the place of all earlier ones."""
@@ -84,6 +84,6 @@ class ScratchTables:
             system.delete(path, True)
 
 
-def _write_table(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_table(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
