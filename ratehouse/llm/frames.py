@@ -38,9 +38,9 @@ class Stages(ScratchTables):
             return super().hold(rows)
 
 
-def keep(rows: DataFrame) -> DataFrame:
+def keep(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, as a table that an operator's result may go on reading."""
-    return Stages(rows.sparkSession).hold(rows)
+    return Stages(rows.sparkSession, compression).hold(rows)
 
 
 def group_count(spark: SparkSession, amount: int, per_group: int, per_core: int = 4) -> int:

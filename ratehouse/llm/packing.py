@@ -31,7 +31,9 @@ def pack(pieces: DataFrame, max_length: int = 2048, size_classes: int = 256) ->
     unit = -(-max_length // size_classes)
     capacity = max_length // unit
     size = f"if(length BETWEEN 1 AND {max_length}, least(ceil(length / {unit}), {capacity}), 0) AS size"
-    stored = keep(pieces.select(whole_row(pieces), F.expr(size), F.monotonically_increasing_id().alias("piece")))
+    keyed = pieces.select(whole_row(pieces), F.expr(size), F.monotonically_increasing_id().alias("piece"))
+    # Token ids take more room than their text, and Spark's default codec does little for them.
+    stored = keep(keyed, compression="zstd")
     plan = cutting_plan(dict(stored.groupBy("size").count().collect()), capacity)
 
     narrow = stored.selectExpr("piece", "size", "row.length", "xxhash64(row.doc_id, row.start) AS turn")
