@@ -25,11 +25,6 @@ SHINGLES_PER_ROW = 16
 # minimum in 160,000 lies above it, and nearly all comparisons go the same way, which the processor predicts.
 CEILING_HASHES = 12
 
-CHARACTER_BYTES = {"UTF-16LE": 2, "UTF-32": 4}
-
-# 96 bits of two unrelated hashes stand for a line's text.
-LINE_KEY = ["node", "checksum"]
-
 # Documents with the same id are told apart by their text.
 DOCUMENT_KEY = (f"{DOC_ORDER} AS doc_order", "hash(text) AS variant")
 PLACE = ["doc_order", "variant", "n"]
@@ -47,16 +42,13 @@ class LineSimilarity:
     bands: int = 8
     rows_per_band: int = 4
 
-    @property
-    def components(self) -> int:
-        return self.bands * self.rows_per_band
-
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """For each input row: the `row` itself as a struct, `n_lines`, `n_removed` and the `text` that is left.
 
     Lines end at U+000A and are compared without the spaces, tabs and carriage returns around them. The line that stays
-    is the first in the document with the least `doc_id`; a null id comes last.
+    is the first in the document with the least `doc_id`; a null id comes last. Exact copies are known by a 64-bit
+    hash, which among 300 billion lines mistakes one in 100 million for a copy.
 
     - Blank lines always stay. A line shorter than a shingle only matches its exact copies.
     - A null text stays null and has no lines. Texts and lines of any length are processed whole.
@@ -64,12 +56,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     """
     distinct = _distinct_lines(docs)
     with Stages(docs.sparkSession) as stages:
-        # The signatures are needed three times. Behind a shuffle by all their columns they are computed once.
-        signed = _signed(distinct, similarity).repartition(F.xxhash64(*LINE_KEY, "buckets", "sketch"))
-        colliding = signed.drop("buckets").join(colliding_nodes(signed), "node")
-        judged = distinct.join(colliding, LINE_KEY, "left")
+        # The buckets are needed twice. Behind a shuffle of their own they are computed once.
+        colliding = colliding_nodes(_band_buckets(distinct, similarity).repartition(F.xxhash64("node")))
+        judged = distinct.join(colliding, "node", "left")
         lines = stages.hold(judged.withColumn("text", F.expr("if(centrality IS NULL, NULL, text)")))
-        suspects = stages.hold(_with_bitmaps(lines.where("centrality IS NOT NULL"), similarity))
+        suspects = stages.hold(_with_screens(lines.where("centrality IS NOT NULL"), similarity))
         roots = similar_groups(suspects, _comparison(similarity), stages)
 
         firsts = with_roots(suspects, roots).groupBy("root").agg(F.min(F.struct(*PLACE)).alias("first"))
@@ -82,8 +73,8 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     split = docs.selectExpr(*DOCUMENT_KEY, "text").selectExpr(
         "doc_order", "variant", f"posexplode(transform(split(text, '\\n'), line -> {_trimmed('line')})) AS (n, text)"
     )
-    lines = split.where("text != ''").selectExpr("*", "xxhash64(text) AS node", "hash(text) AS checksum")
-    numbered = lines.withColumn("copy", F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy(*PLACE)))
+    lines = split.where("text != ''").selectExpr("*", "xxhash64(text) AS node")
+    numbered = lines.withColumn("copy", F.row_number().over(Window.partitionBy("node").orderBy(*PLACE)))
     return numbered.where("copy = 1").drop("copy")
 
 
@@ -91,33 +82,27 @@ def _trimmed(line: str) -> str:
     return f"btrim({line}, ' \\t\\r')"
 
 
-def _hashed_shingles(lines: DataFrame, similarity: LineSimilarity, charset: str) -> DataFrame:
-    """Rows of `shingle_0`, `shingle_1` ... for each line, with its `length` in shingles. The last one pads its row.
-
-    In an encoding of fixed width a shingle is cut out without scanning the text before it.
-    """
-    width = CHARACTER_BYTES[charset]
-    length = f"greatest(int(length(characters) / {width}) - {similarity.shingle - 1}, 1)"
-    encoded = lines.selectExpr(*LINE_KEY, f"encode(text, '{charset}') AS characters")
-    rows = encoded.selectExpr("*", f"explode(sequence(1, {length}, {SHINGLES_PER_ROW})) AS first")
-
-    def shingle(i: int) -> str:
-        return f"substring(characters, least(first + {i}, length) * {width} - {width - 1}, {width * similarity.shingle})"
-
-    hashes = (f"xxhash64({shingle(i)}) AS shingle_{i}" for i in range(SHINGLES_PER_ROW))
-    return rows.selectExpr("*", f"{length} AS length").selectExpr(*LINE_KEY, "length", *hashes)
-
-
-def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The band `buckets` and the `sketch` of each line's signature.
+def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """(`node`, `buckets`): the bands of each line's MinHash signature.
 
     A shingle is hashed once, and each permutation flips other leading bits of that hash. The masks of one band lie
-    furthest apart, so that even in a short line its minima fall on different shingles. Here, though not when pairs
-    are verified, a character beyond U+FFFF counts as two, which halves the bytes to hash.
+    furthest apart, so that even in a short line its minima fall on different shingles.
+
+    In UTF-16 a shingle is cut out without scanning the text before it. Here, though not when pairs are verified, a
+    character beyond U+FFFF therefore counts as two.
     """
-    ceiling = f"bigint((least({CEILING_HASHES} / length, 0.999999D) - 0.5D) * {2.0**64}D) AS ceiling"
-    hashed = _hashed_shingles(lines, similarity, "UTF-16LE").selectExpr("*", ceiling)
-    size = similarity.components
+    last = f"greatest(length(characters) - {2 * similarity.shingle - 1}, 1)"
+    encoded = lines.selectExpr("node", "encode(text, 'UTF-16LE') AS characters")
+    rows = encoded.selectExpr("*", f"explode(sequence(1, {last}, {2 * SHINGLES_PER_ROW})) AS start")
+    hashed = rows.selectExpr("*", f"{last} AS last").selectExpr(
+        "node",
+        f"bigint((least({2 * CEILING_HASHES} / last, 0.999999D) - 0.5D) * {2.0**64}D) AS ceiling",
+        *(
+            f"xxhash64(substring(characters, least(start + {2 * i}, last), {2 * similarity.shingle})) AS shingle_{i}"
+            for i in range(SHINGLES_PER_ROW)
+        ),
+    )
+    size = similarity.bands * similarity.rows_per_band
 
     def minimum(permutation: int) -> str:
         mask = permutation * 2**64 // size - 2**63
@@ -127,41 +112,55 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def bucket(band: int) -> str:
         return f"xxhash64({band}, {', '.join(f'minimum_{i}' for i in range(band, size, similarity.bands))})"
 
-    def low_bits(first: int) -> str:
-        permutations = range(first, min(first + COMPONENTS_PER_LONG, size))
-        return " | ".join(f"shiftleft(minimum_{i} & 15, {4 * (i - first)})" for i in permutations)
+    signatures = hashed.groupBy("node").agg(*(F.expr(minimum(permutation)) for permutation in range(size)))
+    return signatures.selectExpr("node", f"array({', '.join(map(bucket, range(similarity.bands)))}) AS buckets")
 
-    signatures = hashed.groupBy(*LINE_KEY).agg(*(F.expr(minimum(permutation)) for permutation in range(size)))
-    return signatures.selectExpr(
-        *LINE_KEY,
-        f"array({', '.join(map(bucket, range(similarity.bands)))}) AS buckets",
-        f"array({', '.join(map(low_bits, range(0, size, COMPONENTS_PER_LONG)))}) AS sketch",
-    )
 
+def _with_screens(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Add each line's `length` in shingles, its `bitmap` and its `sketch`.
 
-def _with_bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Add each line's `length` and a `bitmap` in which each of its shingles has set a bit."""
-    in_row = range(SHINGLES_PER_ROW)
-    bits = _hashed_shingles(lines, similarity, "UTF-32").selectExpr(
-        *LINE_KEY,
-        "length",
-        *(f"(shingle_{i} >> 6) & {BITMAP_LONGS - 1} AS long_{i}" for i in in_row),
-        *(f"shiftleft(1L, int(shingle_{i} & 63)) AS bit_{i}" for i in in_row),
+    The shingles are dealt out to one bin per long of the bitmap. Each sets a bit there, and the least in a bin is a
+    component of the sketch.
+    """
+    encoded = lines.repartition("node").selectExpr("node", "encode(text, 'UTF-32') AS characters")
+    shingles = encoded.selectExpr("*", f"explode({_starts(similarity)}) AS start").selectExpr(
+        "node", f"{_shingle_at_start(similarity)} AS shingle"
+    )
+    bins = shingles.groupBy("node", F.expr(f"shingle & {BITMAP_LONGS - 1} AS bin")).agg(
+        F.expr("count(*) AS length"),
+        F.expr("bit_or(shiftleft(1L, int((shingle >> 16) & 63))) AS bits"),
+        F.expr("(min(shingle) >> 24) & 15 AS component"),
+    )
+    longs = (f"bit_or(if(bin = {n}, bits, 0L))" for n in range(BITMAP_LONGS))
+    placed = f"shiftleft(component, int(bin % {COMPONENTS_PER_LONG} * 4))"
+    sketch = (
+        f"bit_or(if(bin DIV {COMPONENTS_PER_LONG} = {n}, {placed}, 0L))"
+        for n in range(BITMAP_LONGS // COMPONENTS_PER_LONG)
     )
-    longs = (" | ".join(f"if(long_{i} = {n}L, bit_{i}, 0L)" for i in in_row) for n in range(BITMAP_LONGS))
-    bitmap = F.expr(f"array({', '.join(f'bit_or({long})' for long in longs)}) AS bitmap")
-    return lines.join(bits.groupBy(*LINE_KEY).agg(F.max("length").alias("length"), bitmap), LINE_KEY)
+    screens = bins.groupBy("node").agg(
+        F.expr("sum(length) AS length"),
+        F.expr(f"array({', '.join(longs)}) AS bitmap"),
+        F.expr(f"array({', '.join(sketch)}) AS sketch"),
+    )
+    return lines.join(screens, "node")
 
 
 def _comparison(similarity: LineSimilarity) -> Comparison:
     verify = partial(_verified, similarity=similarity)
-    return Comparison(similarity.threshold, similarity.components, verify, _shingle_set("text", similarity))
+    return Comparison(similarity.threshold, BITMAP_LONGS, verify, _shingle_set("text", similarity))
+
+
+def _starts(similarity: LineSimilarity) -> str:
+    """Where the shingles begin in `characters`, a line in UTF-32."""
+    return f"sequence(1, greatest(length(characters) - {4 * similarity.shingle - 1}, 1), 4)"
+
+
+def _shingle_at_start(similarity: LineSimilarity) -> str:
+    return f"xxhash64(substring(characters, start, {4 * similarity.shingle}))"
 
 
 def _shingle_set(text: str, similarity: LineSimilarity) -> str:
-    size = 4 * similarity.shingle
-    starts = f"sequence(1, greatest(length(characters) - {size - 1}, 1), 4)"
-    hashes = f"transform({starts}, start -> xxhash64(substring(characters, start, {size})))"
+    hashes = f"transform({_starts(similarity)}, start -> {_shingle_at_start(similarity)})"
     every = let("characters", f"encode({text}, 'UTF-32')", hashes)
     return f"array_distinct({every})"
 
@@ -176,8 +175,9 @@ def _verified(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _keep_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     keyed = docs.select(whole_row(docs), *map(F.expr, DOCUMENT_KEY))
+    # Behind a generator the text is split once, even if a filter on the result is pushed down to here.
     split = lookup(keyed, firsts, ["doc_order", "variant"], "left").selectExpr(
-        "row", "coalesce(firsts, array()) AS firsts", "split(row.text, '\\n') AS lines"
+        "row", "coalesce(firsts, array()) AS firsts", "stack(1, split(row.text, '\\n')) AS lines"
     )
     blanks = f"array_compact(transform(lines, (line, n) -> if({_trimmed('line')} = '', n, NULL)))"
     chosen = split.selectExpr("row", "lines", f"sort_array(concat(firsts, {blanks})) AS kept")
