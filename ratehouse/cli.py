@@ -65,9 +65,14 @@ def run_fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def run_refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load each base's landed days after its last stored one; the first run also loads the catalogue."""
     source = _source(warehouse, args)
-    added = refresh.refresh(
-        warehouse.spark, source.snapshots(), source.catalog(), warehouse.location, args.now, args.start
-    )
+    if args.bases:
+        with warehouse.change() as change:
+            first = fetching.earliest_resume_date(outlined_star(change), args.bases, args.start)
+        recent = source.snapshots(first)
+        responses = recent.where(recent["requested_base"].isin(args.bases))
+    else:
+        responses = source.snapshots()
+    added = refresh.refresh(warehouse.spark, responses, source.catalog(), warehouse.location, args.now, args.start)
     log.info("Loaded %d facts.", added.count())
 
 
@@ -157,7 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
     fetch.add_argument("--gaps", action="store_true", help="also request the earlier days that a backfill needs")
     fetch.add_argument("--requests-per-second", type=float, default=Provider.requests_per_second)
     fetch.add_argument("--connections", type=int, default=Provider.connections)
-    command("refresh", run_refresh, sourced, timed)
+    daily = command("refresh", run_refresh, sourced, timed)
+    daily.add_argument("--bases", nargs="+", help="load only these bases, and skip the folders that all are past")
     command("backfill", run_backfill, sourced, timed)
     stream = command("stream", run_stream)
     stream.add_argument("--landing", required=True, help="a folder that `fetch` fills")

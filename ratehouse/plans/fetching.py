@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.clock import HISTORY_START, Clock
@@ -31,8 +31,7 @@ def high_water_marks(star: Star) -> DataFrame:
 
 def known_bases(star: Star, responses: DataFrame, bases: Sequence[str] = DEFAULT_BASES) -> DataFrame:
     """The given `bases` and all that were stored or asked for before, each with its mark if it has one."""
-    named = responses.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(bases))))
-    sources = (high_water_marks(star), responses, named.toDF("requested_base"))
+    sources = (high_water_marks(star), responses, _named_bases(responses.sparkSession, bases))
     mentions = stack(conform(rows, MARK_COLUMNS) for rows in sources)
     return mentions.groupBy("requested_base").agg(F.expr("max(high_water_mark) AS high_water_mark"))
 
@@ -42,6 +41,12 @@ def resume_dates(marks: DataFrame, start: date = HISTORY_START) -> DataFrame:
     return marks.selectExpr("*", f"coalesce(date_add(high_water_mark, 1), DATE '{start}') AS resume_date")
 
 
+def earliest_resume_date(star: Star, bases: Sequence[str], start: date = HISTORY_START) -> date:
+    """The first day that a daily run can load for any of one or more `bases`."""
+    marks = _named_bases(star.facts.sparkSession, bases).join(high_water_marks(star), "requested_base", "left")
+    return resume_dates(marks, start).agg(F.min("resume_date")).first()[0]
+
+
 def pending_days(marks: DataFrame, clock: Clock, start: date = HISTORY_START) -> DataFrame:
     """A daily run's requests: each base's days from its resume date through yesterday, without earlier gaps."""
     requested_date = F.explode(day_range(F.col("resume_date"), F.lit(clock.yesterday)))
@@ -102,6 +107,10 @@ def _first_id_past_the_end(pages: DataFrame) -> int | None:
     return copies.where(is_past).agg(F.min("response_id")).first()[0]
 
 
+def _named_bases(spark: SparkSession, bases: Sequence[str]) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(bases))).alias("requested_base"))
+
+
 def _days_by_base(requests: DataFrame) -> DataFrame:
     """Each base with its set of `days`, which the calendar bounds."""
     return requests.groupBy("requested_base").agg(F.expr("collect_set(requested_date) AS days"))

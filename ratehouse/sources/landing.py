@@ -61,8 +61,10 @@ class DocumentFolder:
     def catalog(self) -> DataFrame:
         return self._read(CATALOG_RESPONSES, "catalog", "fetch_date date").drop("arrival")
 
-    def snapshots(self) -> DataFrame:
-        return self._read(SNAPSHOT_RESPONSES, "snapshots", "requested_base string, requested_date date")
+    def snapshots(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The documents for the days `first` through `last`; the folders of other days are not opened."""
+        saved = self._read(SNAPSHOT_RESPONSES, "snapshots", "requested_base string, requested_date date")
+        return saved.where(f"requested_date BETWEEN DATE '{first}' AND DATE '{last}'")
 
     def _read(self, table: Table, name: str, folder_columns: str) -> DataFrame:
         """A file is known by its path, time and size, so one that was seen before is not opened until it is corrected.

@@ -1,10 +1,12 @@
 """The command line, from a provider's files to a report."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from ratehouse.cli import main
+from ratehouse.sources.landing import DocumentFolder, Landing
 from tests.building import day, snapshot, standard_page, tuples
 
 NOW = ["--now", "1996-01-04T12:00"]
@@ -48,6 +50,24 @@ def test_refresh_from_documents_and_query_them(run, tmp_path, capsys):
     assert "|1996-01-02|123.5|" in capsys.readouterr().out
 
 
+def test_a_refresh_of_named_bases_leaves_finished_years_unopened(spark, run, tmp_path):
+    documents, landing = tmp_path / "documents", Landing(spark, str(tmp_path / "landing"))
+    save(documents / "catalog/fetch_date=1996-01-04/a.json", standard_page()["body"])
+    for base, number in (("USD", 400), ("USD", 401), ("GBP", 401)):
+        body = json.dumps({"base": base, "rates": {"EUR": number}})
+        save(documents / f"snapshots/requested_base={base}/requested_date={day(number)}/a.json", body)
+    saved = DocumentFolder(spark, str(documents))
+    landing.add_catalog(saved.catalog())
+    landing.add_snapshots(saved.snapshots())
+    arguments = ["refresh", "--landing", tmp_path / "landing", "--bases", "USD", "--now"]
+    assert run(*arguments, f"{day(401)}T12:00") == 0
+
+    # Made up: a corrupt file, which fails any scan that opens it.
+    save(tmp_path / "landing/snapshot_responses/requested_year=1996/part-0.parquet", "not Parquet")
+    assert run(*arguments, f"{day(402)}T12:00") == 0
+    assert tuples(spark.table("fact_exchange_rate"), "base_currency", "rate") == [("USD", 400.0), ("USD", 401.0)]
+
+
 def test_upkeep_commands_run_on_a_warehouse_without_facts(run, warehouse, tmp_path):
     documents = ["--documents", tmp_path / "documents"]
     assert run("currencies", *documents) == 0
