@@ -25,6 +25,9 @@ SHINGLES_PER_ROW = 16
 # minimum in 160,000 lies above it, and nearly all comparisons go the same way, which the processor predicts.
 CEILING_HASHES = 12
 
+# The bins of a line's screens that share one group of an aggregation. A group costs far more than a column.
+BINS_PER_GROUP = 4
+
 # Documents with the same id are told apart by their text.
 DOCUMENT_KEY = (f"{DOC_ORDER} AS doc_order", "hash(text) AS variant")
 PLACE = ["doc_order", "variant", "n"]
@@ -126,18 +129,29 @@ def _with_screens(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     shingles = encoded.selectExpr("*", f"explode({_starts(similarity)}) AS start").selectExpr(
         "node", f"{_shingle_at_start(similarity)} AS shingle"
     )
-    bins = shingles.groupBy("node", F.expr(f"shingle & {BITMAP_LONGS - 1} AS bin")).agg(
+    places = range(BINS_PER_GROUP)
+    dealt = shingles.selectExpr(
+        "node",
+        f"int((shingle & {BITMAP_LONGS - 1}) DIV {BINS_PER_GROUP}) AS group",
+        f"shiftleft(1L, int(shingle & {BINS_PER_GROUP - 1})) AS bin",
+        "int((shingle >> 16) & 63) AS bit",
+        "shingle >> 24 AS rank",
+    )
+    # Arithmetic on a bin's flag is much faster than a condition that the processor cannot predict. For the minimum,
+    # the flag pushes the bin's own ranks below all others.
+    groups = dealt.groupBy("node", "group").agg(
         F.expr("count(*) AS length"),
-        F.expr("bit_or(shiftleft(1L, int((shingle >> 16) & 63))) AS bits"),
-        F.expr("(min(shingle) >> 24) & 15 AS component"),
+        *(F.expr(f"bit_or(shiftleft((bin >> {i}) & 1, bit)) AS bits_{i}") for i in places),
+        *(F.expr(f"min(rank - (((bin >> {i}) & 1) << 48)) AS least_{i}") for i in places),
     )
-    longs = (f"bit_or(if(bin = {n}, bits, 0L))" for n in range(BITMAP_LONGS))
-    placed = f"shiftleft(component, int(bin % {COMPONENTS_PER_LONG} * 4))"
+    longs = (f"bit_or(if(group = {n // BINS_PER_GROUP}, bits_{n % BINS_PER_GROUP}, 0L))" for n in range(BITMAP_LONGS))
+    components = " | ".join(f"(if(least_{i} < {-(2**47)}L, least_{i} & 15, 0L) << {4 * i})" for i in places)
+    per_long = COMPONENTS_PER_LONG // BINS_PER_GROUP
     sketch = (
-        f"bit_or(if(bin DIV {COMPONENTS_PER_LONG} = {n}, {placed}, 0L))"
+        f"bit_or(if(group DIV {per_long} = {n}, shiftleft({components}, group % {per_long} * {4 * len(places)}), 0L))"
         for n in range(BITMAP_LONGS // COMPONENTS_PER_LONG)
     )
-    screens = bins.groupBy("node").agg(
+    screens = groups.groupBy("node").agg(
         F.expr("sum(length) AS length"),
         F.expr(f"array({', '.join(longs)}) AS bitmap"),
         F.expr(f"array({', '.join(sketch)}) AS sketch"),
