@@ -161,7 +161,7 @@ def _with_screens(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _comparison(similarity: LineSimilarity) -> Comparison:
     verify = partial(_verified, similarity=similarity)
-    return Comparison(similarity.threshold, BITMAP_LONGS, verify, _shingle_set("text", similarity))
+    return Comparison(similarity.threshold, BITMAP_LONGS, verify, f"array_distinct({_shingles('text', similarity)})")
 
 
 def _starts(similarity: LineSimilarity) -> str:
@@ -173,17 +173,18 @@ def _shingle_at_start(similarity: LineSimilarity) -> str:
     return f"xxhash64(substring(characters, start, {4 * similarity.shingle}))"
 
 
-def _shingle_set(text: str, similarity: LineSimilarity) -> str:
+def _shingles(text: str, similarity: LineSimilarity) -> str:
     hashes = f"transform({_starts(similarity)}, start -> {_shingle_at_start(similarity)})"
-    every = let("characters", f"encode({text}, 'UTF-32')", hashes)
-    return f"array_distinct({every})"
+    return let("characters", f"encode({text}, 'UTF-32')", hashes)
 
 
 def _verified(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs whose Jaccard similarity reaches the threshold. Behind a generator a value is computed only once."""
-    one, other = (_shingle_set(text, similarity) for text in ("text", "other_text"))
-    sets = pairs.selectExpr("node", "other", f"stack(1, {one}, {other}) AS (a, b)")
-    sizes = sets.selectExpr("node", "other", "stack(1, size(a) + size(b), size(array_union(a, b))) AS (total, either)")
+    one, other = (_shingles(text, similarity) for text in ("text", "other_text"))
+    lists = pairs.selectExpr("node", "other", f"stack(1, {one}, {other}) AS (a, b)")
+    # A generator with a lambda is interpreted. In one of their own, the set operations are compiled for plain longs.
+    total = "size(array_distinct(a)) + size(array_distinct(b))"
+    sizes = lists.selectExpr("node", "other", f"stack(1, {total}, size(array_union(a, b))) AS (total, either)")
     return sizes.where(f"(total - either) / either >= {similarity.threshold}D")
 
 
