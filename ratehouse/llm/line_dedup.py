@@ -28,6 +28,9 @@ CEILING_HASHES = 12
 # The bins of a line's screens that share one group of an aggregation. A group costs far more than a column.
 BINS_PER_GROUP = 4
 
+# What is trimmed from both ends of a line, as written in SQL.
+BLANKS = (" ", r"\t", r"\r")
+
 # Documents with the same id are told apart by their text.
 DOCUMENT_KEY = (f"{DOC_ORDER} AS doc_order", "hash(text) AS variant")
 PLACE = ["doc_order", "variant", "n"]
@@ -82,7 +85,9 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _trimmed(line: str) -> str:
-    return f"btrim({line}, ' \\t\\r')"
+    """`btrim` decodes the whole line, so it is kept for the few that have something to trim."""
+    is_padded = " OR ".join(f"{test}({line}, '{blank}')" for test in ("startswith", "endswith") for blank in BLANKS)
+    return f"if({is_padded}, btrim({line}, '{''.join(BLANKS)}'), {line})"
 
 
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:

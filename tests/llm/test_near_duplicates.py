@@ -196,6 +196,12 @@ def test_fuzzy_lines_match_brute_force(spark, small_crowds):
     assert lines_left(documents(spark, rows), LineSimilarity(bands=16, rows_per_band=2)) == expected_lines(rows)
 
 
+def test_a_line_is_trimmed_of_every_kind_of_blank_at_either_end(spark):
+    padded = [line for blank in " \t\r" for line in (f"{blank}été", f"été{blank}")]
+    text = "\n".join(["été", *padded, "\t \r", "été\x0b"])
+    assert lines_left(documents(spark, [(1, text)])) == {(1, 9, 6, "été\n\t \r\nété\x0b"): 1}
+
+
 def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
     rng = random.Random(6)
     pairs = [(line, edited(rng, line, 1)) for line in (prose(rng, rng.randrange(18, 27)) for _ in range(600))]
