@@ -213,6 +213,16 @@ def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark)
     assert 300 < 0.98 * len(similar) <= len(found) < 600
 
 
+def test_repetitive_lines_match_whatever_their_lengths(spark):
+    rng = random.Random(7)
+    # The separator rules and the spam are made up for this test.
+    units = [*"=-*_#~", "-=", "+--", "buy now ", *(f"{prose(rng, rng.randrange(1, 5))} " for _ in range(41))]
+    rows = list(enumerate("\n".join(unit * times for times in (10, 25, 60, 150, 400)) for unit in units))
+    found = lines_left(documents(spark, rows))
+    assert sum(removed for _, _, removed, _ in found) == 4 * len(units)
+    assert found == expected_lines(rows)
+
+
 def test_an_empty_corpus_has_no_groups_and_no_lines(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert not lines_left(documents(spark, []))
