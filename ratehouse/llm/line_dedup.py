@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratehouse.llm.arrays import GOLDEN
 from ratehouse.llm.banding import COMPONENTS_PER_LONG, Comparison, colliding_nodes, similar_groups
 from ratehouse.llm.frames import DOC_ORDER, Stages, keep, let, whole_row
 from ratehouse.llm.overlap_bounds import BITMAP_LONGS
@@ -89,8 +90,8 @@ def _trimmed(line: str) -> str:
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """(`node`, `buckets`): the bands of each line's MinHash signature.
 
-    A shingle is hashed once, and each permutation flips other leading bits of that hash. The masks of one band lie
-    furthest apart, so that even in a short line its minima fall on different shingles.
+    Each permutation hashes a shingle's hash again with a 64-bit seed of its own. The minima are thus independent, and
+    a pair's chance to share a band depends on its similarity, not on how many shingles it has.
 
     In UTF-16 a shingle is cut out without scanning the text before it. Here, though not when pairs are verified, a
     character beyond U+FFFF therefore counts as two.
@@ -108,8 +109,8 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     size = similarity.bands * similarity.rows_per_band
 
     def minimum(permutation: int) -> str:
-        mask = permutation * 2**64 // size - 2**63
-        permuted = ", ".join(f"shingle_{i} ^ {mask}L" for i in range(SHINGLES_PER_ROW))
+        seed = (permutation + 1) * int(GOLDEN) % 2**64 - 2**63
+        permuted = ", ".join(f"xxhash64(shingle_{i} ^ {seed}L)" for i in range(SHINGLES_PER_ROW))
         return f"min(least({permuted})) AS minimum_{permutation}"
 
     def bucket(band: int) -> str:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -223,6 +224,20 @@ def test_repetitive_lines_match_whatever_their_lengths(spark):
     assert found == expected_lines(rows)
 
 
+@pytest.mark.parametrize(
+    ("shorter", "longer", "recall"),
+    [(12, 13, 0.985), (15, 17, 0.975), (16, 17, 0.998), (23, 27, 0.975), (34, 40, 0.98)],
+)
+def test_the_default_bands_find_nearly_all_similar_short_lines(spark, shorter, longer, recall):
+    rng = random.Random(8)
+    lines = ["".join(rng.choices(ascii_lowercase, k=longer)) for _ in range(2000)]
+    rows = list(enumerate(f"{line}\n{line[:shorter]}" for line in lines))
+    similar = {doc_id for doc_id, _, removed, _ in expected_lines(rows) if removed}
+    found = {doc_id for doc_id, _, removed, _ in lines_left(documents(spark, rows)) if removed}
+    assert len(similar) == len(rows)
+    assert len(found) >= recall * len(similar)
+
+
 def test_an_empty_corpus_has_no_groups_and_no_lines(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert not lines_left(documents(spark, []))
