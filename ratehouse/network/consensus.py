@@ -3,15 +3,20 @@
 With `level` the logarithm of a code's rate from the anchor, a quote says level(target) - level(source) = ln(rate).
 The best levels solve a linear system in the graph's Laplacian. It is solved by conjugate gradients, preconditioned
 by each code's number of quotes, which need nothing but sums over edges. They start from the rates of a walk from the
-anchor, which are right already wherever the quotes agree.
+anchor, which are right already wherever the quotes agree. Long chains of quotes need many steps, so a task first
+solves the codes with few neighbours exactly.
 """
 
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.network.graphs import NODE, Graph, both_ways, graph_of, rate_edges
+from ratehouse.network.days import Day, leaving, search_days
+from ratehouse.network.graphs import NODE, Graph, both_ways, graph_of
 from ratehouse.network.routes import walk
 from ratehouse.operators.shapes import stack
 from ratehouse.scratch import ScratchTables, freeze_as_table
@@ -20,14 +25,86 @@ from ratehouse.star import Star
 # A day is solved when its squared residuals, each divided by its code's degree, average less than this.
 CONVERGED = 1e-26
 
+# Eliminating a code links all its neighbours with each other, which pays only while they are this few.
+FEW_NEIGHBOURS = 5
+
 
 def consensus_rates(star: Star, anchor: str = "USD") -> DataFrame:
-    """The fitted daily `rate` from the anchor to every other code that quotes join to it. All quotes weigh the same.
+    """The fitted daily `rate` from the anchor to every other code that quotes join to it. Quotes weigh the same."""
+    in_task, by_joins = partial(_fit_day, anchor=anchor), partial(_fit_by_joins, anchor=anchor)
+    levels = search_days(star, in_task, by_joins, "currency_code string, level double", "ln(rate)")
+    return levels.selectExpr(*NODE, "exp(level) AS rate")
+
+
+def _fit_day(day: Day, anchor: str) -> pa.Table:
+    links, size = day.both_ways(), len(day.codes)
+    links = links._replace(weight=np.where(links.is_reverse, -links.weight, links.weight))
+    level, is_free = np.zeros(size), np.zeros(size, bool)
+    for hop in links.walk(anchor):
+        level[hop.target], is_free[hop.target] = level[hop.source] + hop.weight, True
+    _, source, target, log_rate, _ = links.take(is_free[links.source])
+    residual = _sums(source, level[target] - level[source] - log_rate, size)
+    is_inner = is_free[target]
+    anchoring = np.where(is_free, _sums(source, ~is_inner, size), 1)
+    level += _corrections(source[is_inner], target[is_inner], anchoring, residual)
+    return pa.table({"currency_code": day.codes, "level": level}).filter(is_free)
+
+
+def _corrections(source: np.ndarray, target: np.ndarray, anchoring: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    """The changes of level that cancel the residuals. `anchoring` is the weight of each code's links to the anchor.
+
+    A code's change is its own part plus a weighted mean of its neighbours', so it can be eliminated and filled in
+    afterwards. Codes that are not neighbours of each other are eliminated together.
+    """
+    size, weight, eliminated, chance = len(residual), np.ones(len(source)), [], np.random.default_rng(0)
+    while True:
+        pairs, places = np.unique(source * size + target, return_inverse=True)
+        (source, target), weight = np.divmod(pairs, size), _sums(places, weight, len(pairs))
+        neighbours, degree = np.bincount(source, minlength=size), anchoring + _sums(source, weight, size)
+        goes, rank = (neighbours > 0) & (neighbours <= FEW_NEIGHBOURS), neighbours + chance.random(size)
+        goes[source[rank[target] <= rank[source]]] = False
+        if 200 * goes.sum() <= np.count_nonzero(neighbours):
+            break
+        cut = np.flatnonzero(goes[source])
+        gone, near, share = source[cut], target[cut], weight[cut] / degree[source[cut]]
+        eliminated.append((gone, near, share))
+        residual = residual + _sums(near, share * residual[gone], size)
+        anchoring = np.where(goes, degree, anchoring + _sums(near, share * anchoring[gone], size))
+        one, other, stays = np.repeat(cut, neighbours[gone]), leaving(source, gone), ~goes[source] & ~goes[target]
+        one, other = one[one != other], other[one != other]
+        weight = np.append(weight[stays], weight[one] * weight[other] / degree[source[one]])
+        source, target = np.append(source[stays], target[one]), np.append(target[stays], target[other])
+    change, is_left, place = residual / degree, neighbours > 0, np.cumsum(neighbours > 0) - 1
+    change[is_left] = _descend(place[source], place[target], weight, degree[is_left], residual[is_left])
+    for gone, near, share in reversed(eliminated):
+        change += _sums(gone, share * change[near], size)
+    return change
+
+
+def _descend(
+    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degree: np.ndarray, residual: np.ndarray
+) -> np.ndarray:
+    change, direction = np.zeros(len(degree)), residual / degree
+    misfit = residual @ direction
+    while misfit > CONVERGED * len(degree):
+        effect = degree * direction - _sums(target, weight * direction[source], len(degree))
+        step = misfit / (direction @ effect)
+        change, residual = change + step * direction, residual - step * effect
+        before, misfit = misfit, residual @ (residual / degree)
+        direction = residual / degree + misfit / before * direction
+    return change
+
+
+def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(places, values, size).astype(float, copy=False)
+
+
+def _fit_by_joins(edges: DataFrame, anchor: str) -> DataFrame:
+    """Each day takes its own steps.
 
-    Each day takes its own steps. A solved day sends nothing more, and solved days leave the loop whenever they have
-    come to make up half of it.
+    A solved day sends nothing more, and solved days leave the loop whenever they have come to make up half of it.
     """
-    with graph_of(both_ways(rate_edges(star))) as graph, ScratchTables(graph.spark) as states:
+    with graph_of(both_ways(edges)) as graph, ScratchTables(graph.spark) as states:
         nodes, solved = states.hold(_first_guess(graph, anchor)), []
         while True:
             pulled = _with_inflow(graph, nodes, nodes.where("direction != 0"), "direction")
@@ -35,7 +112,7 @@ def consensus_rates(star: Star, anchor: str = "USD") -> DataFrame:
             days = _next_steps(state)
             open_days = days.filter(pc.field("step") != 0)
             if not open_days.num_rows:
-                return freeze_as_table(stack([*solved, state]).selectExpr(*NODE, "exp(level) AS rate"))
+                return freeze_as_table(stack([*solved, state]).select(*NODE, "level"))
             if 2 * pc.sum(open_days["codes"]).as_py() <= pc.sum(days["codes"]).as_py():
                 solved.append(graph.scratch.hold(state.join(graph.per_day(open_days), "date", "left_anti")))
                 days = open_days
