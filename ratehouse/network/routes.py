@@ -1,8 +1,13 @@
 """Rates from one anchor currency to all others, over chains of quotes."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.network.days import Day, search_days
 from ratehouse.network.graphs import NODE, Graph, both_ways, graph_of, rate_edges
 from ratehouse.operators.shapes import stack
 from ratehouse.scratch import freeze_as_table
@@ -15,7 +20,27 @@ def derived_rates(star: Star, anchor: str = "USD") -> DataFrame:
     `via` is the least code that is one hop nearer; its quote of the code is preferred to the reverse one.
     `hops`, `via` and `rate` are null for a code that cannot reach the anchor that day.
     """
-    with graph_of(both_ways(rate_edges(star))) as graph:
+    in_task, by_joins = partial(_derive_day, anchor=anchor), partial(_derive_by_joins, anchor=anchor)
+    return search_days(star, in_task, by_joins, "currency_code string, hops int, via string, rate double")
+
+
+def _derive_day(day: Day, anchor: str) -> pa.Table:
+    links, size = day.both_ways(), len(day.codes)
+    hops, via, rate = day.is_code(anchor).astype(np.int32) - 1, np.zeros(size, int), np.ones(size)
+    for count, hop in enumerate(links.walk(anchor), start=1):
+        hops[hop.target], via[hop.target], held = count, hop.source, rate[hop.source]
+        rate[hop.target] = np.where(hop.is_reverse, held / hop.weight, held * hop.weight)
+    columns = {
+        "currency_code": day.codes,
+        "hops": pa.array(hops, mask=hops < 0),
+        "via": day.codes.take(pa.array(via, mask=hops <= 0)),
+        "rate": pa.array(rate, mask=hops < 0),
+    }
+    return pa.table(columns).filter(np.bincount(links.source, minlength=size) > 0)
+
+
+def _derive_by_joins(edges: DataFrame, anchor: str) -> DataFrame:
+    with graph_of(both_ways(edges)) as graph:
         return freeze_as_table(graph.nodes.join(walk(graph, anchor), NODE, "left").select(*NODE, "hops", "via", "rate"))
 
 
