@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.concurrency import together
-from ratehouse.operators.joins import broadcast_calendar, lookup, matching, since_earliest
+from ratehouse.operators.joins import broadcast_calendar, lookup, matching, screen, since_earliest
 from ratehouse.operators.keys import highest_key_value
 from ratehouse.operators.quotes import GRAIN, latest_corrections, repeated_quotes, with_fact_id
 from ratehouse.operators.shapes import stack
@@ -62,12 +62,14 @@ def merge_corrections(warehouse: Warehouse, staged: DataFrame) -> None:
     """Merge revised and late quotes for stored days into the facts.
 
     The last published quote of a base, day and currency overwrites the rate and timestamp of every such fact,
-    which keeps its id; with no such fact it is inserted. Only files that hold a changed fact are rewritten.
+    which keeps its id; with no such fact it is inserted. Only files that hold a changed fact are rewritten, and
+    the facts are screened first, so that little more than the corrected deliveries is shuffled.
     """
     with warehouse.change() as change:
         star = Star(change.read)
         corrections = change.scratch.hold(latest_corrections(staged, star.dates, star.currencies))
-        in_reach = since_earliest(star.facts, corrections, "date_id")
+        recent = since_earliest(star.facts, corrections, "date_id")
+        in_reach, _ = screen(recent, corrections, ["base_currency", "date_id"])
         stored = in_reach.selectExpr(*GRAIN, "fact_id", "struct(rate, timestamp) AS stored_value")
         paired = change.scratch.hold(lookup(stored, corrections, GRAIN))
         revised = paired.where("stored_value IS DISTINCT FROM struct(rate, timestamp)")

@@ -1,10 +1,12 @@
 """Jobs that repair, summarise and publish the fact table."""
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from ratehouse.operators import joins
 from ratehouse.plans import compaction, facts, summaries, upkeep
 from ratehouse.plans.outline import outlined_star
 from ratehouse.schemas import DIM_DATE, FACTS, STAGED_FACTS, STAGED_QUOTES
@@ -132,3 +134,31 @@ def test_a_delivery_widens_the_ranges_once(spark, store):
     for _ in range(2):
         summaries.fold_into_ranges(store, delivery, "monday")
     assert tuples(store.read(summaries.RATE_RANGES)) == [("USD", 2, 4, -1.0, 2.0, 3.0), ("USD", 3, 1, None, None, None)]
+
+
+def test_only_the_facts_of_corrected_deliveries_reach_a_join_that_may_shuffle(spark, filled, monkeypatch):
+    joined = []
+
+    def counting(join, rows, *arguments):
+        joined.append(rows.count())
+        return join(rows, *arguments)
+
+    others = spark.range(100, 20_100).selectExpr("id", "1L", "2L", "1D", "concat('B', id)", "50L").toDF(*FACTS.columns)
+    with filled.change() as change:
+        change.append(FACTS, others.coalesce(1))
+    for module, name in (("plans.facts", "lookup"), ("sources.store", "matching"), ("sources.store", "not_matching")):
+        monkeypatch.setattr(f"ratehouse.{module}.{name}", partial(counting, getattr(joins, name)))
+    rows = [quote(1, 0, "EUR", 8.0, base_currency="B100"), quote(1, 1, "GBP", 9.0, base_currency="B100")]
+    facts.merge_corrections(filled, frame(spark, STAGED_QUOTES, rows))
+    assert joined == [1, 1, 1]
+    revised, inserted = (100, 1, 2, 8.0, "B100", 100), (20_100, 1, 3, 9.0, "B100", 100)
+    assert tuples(filled.read(FACTS)) == [*STORED, revised, *tuples(others)[1:], inserted]
+
+
+def test_corrections_are_exact_when_the_screen_lets_every_fact_through(spark, filled, monkeypatch):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", 1)
+    late = [quote(n, 0, "EUR", 9.0, base_currency=f"B{n}") for n in range(100, 400)]
+    facts.merge_corrections(filled, frame(spark, STAGED_QUOTES, [quote(1, 0, "EUR", 8.0), *late]))
+    revised = [(n, 1, 2, 8.0, "USD", 100) for n in (1, 2)]
+    inserted = [(7 + n, 1, 2, 9.0, f"B{100 + n}", 100) for n in range(300)]
+    assert tuples(filled.read(FACTS)) == revised + STORED[2:] + inserted
