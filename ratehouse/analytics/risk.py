@@ -1,7 +1,10 @@
 """Measures of how much rates move, and with what."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from ratehouse.operators import series
 from ratehouse.operators.joins import lookup
 from ratehouse.operators.keys import number_within
 from ratehouse.operators.series import ALL_EARLIER, BY_DATE, SERIES, SO_FAR
-from ratehouse.schemas import Table
+from ratehouse.schemas import Table, ddl
 from ratehouse.scratch import freeze
 from ratehouse.star import Star
 
@@ -92,23 +95,46 @@ def value_at_risk(star: Star, history: int = 250, min_history: int = MIN_RETURNS
     """Each day's `loss` from holding a currency, beside the limit that the `history` of losses before it would set.
 
     With k the `tail_percent` of that history, rounded up, `value_at_risk` is its k-th greatest loss and
-    `expected_shortfall` the mean of the k greatest. A series is gathered once, which the calendar bounds, and each day
-    sorts its own slice of it; a sliding window would build every history anew.
+    `expected_shortfall` the mean of the k greatest. The series stream past in date order, and no history is ever sorted.
     """
-    losses = series.returns(series.points(star)).groupBy(*SERIES).agg(
-        F.expr("sort_array(collect_list(struct(date, 1 - previous_rate / rate AS loss))) AS days")
-    )
-    days = losses.selectExpr(*SERIES, "days.loss AS losses", "posexplode(days) AS (earlier, day)")
-    judged = days.where(f"earlier >= {min_history}").selectExpr("*", f"least(earlier, {history}) AS history_days")
-    past = "sort_array(slice(losses, earlier - history_days + 1, history_days))"
-    k = f"int(ceil(history_days * {tail_percent} / 100))"
-    tails = judged.selectExpr(*SERIES, "day.*", "history_days", f"explode(array(slice({past}, -{k}, {k}))) AS worst")
-    return tails.selectExpr(
-        "* EXCEPT (worst)",
-        "worst[0] AS value_at_risk",
-        "aggregate(worst, 0D, (total, each) -> total + each) / size(worst) AS expected_shortfall",
-        "loss > worst[0] AS is_breach",
+    losses = series.returns(series.points(star)).selectExpr(
+        *SERIES, "date", "1 - previous_rate / rate AS loss", f"row_number() OVER ({BY_DATE}) - 1 AS earlier"
     )
+    days = losses.selectExpr("*", f"least(earlier, {history}) AS history_days").sortWithinPartitions(*SERIES, "date")
+
+    def with_limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = np.empty(0)
+        for batch in batches:
+            recent, lengths = np.append(recent[-history:], batch["loss"]), batch["history_days"].to_numpy()
+            k = np.ceil(lengths * tail_percent / 100).astype(int).clip(1)
+            worst = _greatest_before(recent, lengths, k.max(initial=1))
+            tails = np.where(np.arange(worst.shape[1], 0, -1) <= k[:, None], worst, 0)
+            limited = batch.append_column("value_at_risk", pa.array(worst[np.arange(len(k)), -k]))
+            yield limited.append_column("expected_shortfall", pa.array(tails.sum(axis=1) / k))
+
+    limits = days.mapInArrow(with_limits, f"{ddl(dict(days.dtypes))}, value_at_risk double, expected_shortfall double")
+    judged = limits.where(f"earlier >= {min_history}").drop("earlier")
+    return judged.selectExpr("*", "loss > value_at_risk AS is_breach")
+
+
+def _greatest_before(values: np.ndarray, lengths: np.ndarray, k: int) -> np.ndarray:
+    """For each of the last values, the `k` greatest among so many before it, ascending and padded with -inf.
+
+    The greatest of every span of 1, 2, 4, ... values come from those of its halves. A length takes one span for
+    each of its binary digits.
+    """
+
+    def merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.sort(np.hstack([one, other]))[:, k:]
+
+    spans = np.pad(values[:, None], ((0, 0), (k - 1, 0)), constant_values=-np.inf)
+    found, ends = np.full((len(lengths), k), -np.inf), np.arange(len(values) - len(lengths), len(values)) - 1
+    for width in 1 << np.arange(int(lengths.max(initial=0)).bit_length()):
+        rows = np.flatnonzero(lengths & width)
+        found[rows] = merged(found[rows], spans[ends[rows]])
+        ends[rows] -= width
+        spans[width:] = merged(spans[width:], spans[:-width])
+    return found
 
 
 def breach_shares(backtest: DataFrame) -> DataFrame:
