@@ -8,13 +8,16 @@ as long as the last. A code remembers only its predecessor, `via`; the cycle is
 
 import math
 from datetime import date
+from functools import partial
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.network.graphs import NODE, Graph, graph_of, rate_edges
+from ratehouse.network.days import Day, leaving, search_days
+from ratehouse.network.graphs import NODE, Graph, graph_of
 from ratehouse.scratch import ScratchTables, freeze_as_table
 from ratehouse.star import Star
 
@@ -31,11 +34,54 @@ def gaining_cycles(star: Star, fee: float = 0.005) -> DataFrame:
 
     A day leaves the search as soon as it has a cycle or no improvement.
     """
-    with graph_of(rate_edges(star)) as graph:
-        cycles = graph.per_day(pa.Table.from_pylist(_search(graph, math.log1p(-fee)), CYCLES))
-        days = graph.nodes.select("date").distinct().join(cycles, "date", "left")
-        found = days.selectExpr("date", "log_gain IS NOT NULL AS has_cycle", "cycle_codes", "exp(log_gain) AS gain")
-        return freeze_as_table(found)
+    in_task, by_joins = (partial(search, log_kept=math.log1p(-fee)) for search in (_cycle_of_day, _cycles_by_joins))
+    days = search_days(star, in_task, by_joins, "cycle_codes array<string>, log_gain double", "ln(rate)")
+    return days.selectExpr("date", "log_gain IS NOT NULL AS has_cycle", "cycle_codes", "exp(log_gain) AS gain")
+
+
+def _cycle_of_day(day: Day, log_kept: float) -> pa.Table:
+    return pa.Table.from_pylist([_search_day(day, log_kept)], CYCLES).drop_columns("date")
+
+
+def _search_day(day: Day, log_kept: float) -> dict:
+    """The passes of `_search` for one day. Here too, the greatest code wins among equal offers."""
+    size, quoting = len(day.codes), np.unique(day.source)
+    _, source, target, log_rate, _ = day.take((day.source != day.target) & np.isin(day.target, quoting))
+    gain, improved = np.zeros(size), quoting
+    for lap in count():
+        origin, passes = np.arange(size), [(improved, gain[improved], improved)]
+        for _ in range(FIRST_LAP << lap):
+            edges = leaving(source, improved)
+            sender, receiver = source[edges], target[edges]
+            offer, best, via = gain[sender] + log_rate[edges] + log_kept, np.full(size, -np.inf), np.zeros(size, int)
+            np.maximum.at(best, receiver, offer)
+            np.maximum.at(via, receiver, np.where(offer == best[receiver], sender, 0))
+            improved = np.flatnonzero(best > gain + NOISE)
+            if not len(improved):
+                return {}
+            gain[improved], origin[improved] = best[improved], origin[via[improved]]
+            passes.append((improved, gain[improved], via[improved]))
+            returned = improved[origin[improved] == improved]
+            if len(returned) or len(quoting) < len(passes):
+                return _read_day_backwards(day, passes, returned[0] if len(returned) else improved[0])
+
+
+def _read_day_backwards(day: Day, passes: list[tuple[np.ndarray, ...]], node: int) -> dict:
+    later = {}
+    for improved, gains, via in reversed(passes):
+        place = np.searchsorted(improved, node)
+        if node in later:
+            break
+        later[node], node = gains[place], via[place]
+    route = list(later)[::-1]
+    codes = day.codes.take(route[: route.index(node) + 1]).to_pylist()
+    return {"cycle_codes": codes, "log_gain": later[node] - gains[place]}
+
+
+def _cycles_by_joins(edges: DataFrame, log_kept: float) -> DataFrame:
+    with graph_of(edges) as graph:
+        cycles = graph.per_day(pa.Table.from_pylist(_search(graph, log_kept), CYCLES))
+        return freeze_as_table(graph.nodes.select("date").distinct().join(cycles, "date", "left"))
 
 
 def _search(graph: Graph, log_kept: float) -> list[dict]:
