@@ -162,3 +162,15 @@ def test_corrections_are_exact_when_the_screen_lets_every_fact_through(spark, fi
     revised = [(n, 1, 2, 8.0, "USD", 100) for n in (1, 2)]
     inserted = [(7 + n, 1, 2, 9.0, f"B{100 + n}", 100) for n in range(300)]
     assert tuples(filled.read(FACTS)) == revised + STORED[2:] + inserted
+
+
+def test_compaction_sorts_a_bounded_number_of_rows_per_task_however_well_they_compress(spark, warehouse):
+    frozen = spark.range(12_000, numPartitions=12).selectExpr("id", "1L", "2L", "1D", "'USD'", "50L")
+    with warehouse.change() as change:
+        change.append(FACTS, frozen.toDF(*FACTS.columns))
+    assert compaction.compact(warehouse, FACTS, target_rows=4000) == (12, 3)
+    version = warehouse.version()
+    assert compaction.compact(warehouse, FACTS, target_rows=4000) == (3, 3)
+    assert warehouse.version() == version
+    assert all(spark.read.parquet(file).count() < 5000 for file in warehouse.read(FACTS).inputFiles())
+    assert tuples(warehouse.read(FACTS)) == tuples(frozen)
