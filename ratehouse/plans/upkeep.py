@@ -11,6 +11,7 @@ from ratehouse.operators.joins import lookup
 from ratehouse.operators.shapes import labelled, stack
 from ratehouse.schemas import STAR_TABLES, Table, quoted
 from ratehouse.sources.files import Folder
+from ratehouse.sources.partitioned import write_in_folders
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.star import Star
 
@@ -70,7 +71,7 @@ def export_flat_rates(star: Star, target: str) -> DataFrame:
     The export is written under `<target>.versions` and takes the target's name only when it is complete. An earlier
     export moves there in exchange and is kept. A target that holds anything else is refused.
 
-    Facts are stored roughly by date, so each task writes to a year or two and no shuffle is needed.
+    Facts are stored roughly by date, so each task writes to a year or two and neither shuffles nor sorts.
     """
     rows = flat_rates(star)
     spark, published = rows.sparkSession, Folder(rows.sparkSession, target)
@@ -78,7 +79,7 @@ def export_flat_rates(star: Star, target: str) -> DataFrame:
         raise FileExistsError(f"{published.path} holds something other than an export.")
     location, name = published.path.rsplit("/", 1)
     parent, version = Folder(spark, f"{location}/"), f"{name}.versions/{uuid.uuid4().hex}"
-    rows.write.parquet(f"{location}/{version}", partitionBy="year")
+    write_in_folders(rows, f"{location}/{version}", "year")
     if parent.exists(name):
         parent.rename(name, f"{version}-replaced")
     parent.rename(version, name)

@@ -4,6 +4,7 @@ import math
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratehouse.operators import joins
@@ -174,3 +175,21 @@ def test_compaction_sorts_a_bounded_number_of_rows_per_task_however_well_they_co
     assert warehouse.version() == version
     assert all(spark.read.parquet(file).count() < 5000 for file in warehouse.read(FACTS).inputFiles())
     assert tuples(warehouse.read(FACTS)) == tuples(frozen)
+
+
+def test_exports_and_appends_keep_files_open_instead_of_sorting(spark, warehouse, tmp_path, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def noting(*arguments, **options):
+        open_files.append(spark.conf.get(setting))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    # One task meets more years than it may keep open.
+    star = star_of(spark, [(1 + n % 20 * 366, "USD", "EUR", 1.0) for n in range(100)])
+    star.facts = star.facts.coalesce(1)
+    with warehouse.change() as change:
+        assert tuples(change.append(FACTS, star.facts)) == tuples(star.facts)
+    assert tuples(upkeep.export_flat_rates(star, str(tmp_path / "flat"))) == tuples(upkeep.flat_rates(star))
+    assert len(list(tmp_path.glob("flat/year=*"))) == 20
+    assert open_files == ["16", "16"] and spark.conf.get(setting) == "0"
