@@ -67,14 +67,15 @@ def similar_groups(suspects: DataFrame, comparison: Comparison, stages: Stages)
     `suspects` is a stored table of `colliding_nodes` with each node's `sketch`, `bitmap`, `length` and `text`.
     """
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame, screen: str = "true") -> DataFrame:
         texts = suspects.select("node", "text", "bitmap", "length")
         others = texts.toDF("other", "other_text", "other_bitmap", "other_length")
-        both = lookup(lookup(pairs, others, ["other"]), texts, ["node"]).where(bitmaps_allow(comparison.threshold))
+        both = lookup(lookup(pairs, others, ["other"]), texts, ["node"]).where(screen)
         return stages.hold(comparison.verify(both).select("node", "other"))
 
     followers = stages.hold(_with_centres(suspects, comparison))
-    roots = find_roots(verified(followers.where("is_candidate").select("node", "other").distinct()), stages)
+    candidates = followers.where("is_candidate").select("node", "other").distinct()
+    roots = find_roots(verified(candidates, bitmaps_allow(comparison.threshold)), stages)
 
     elements = f"if(array_max(places.members) >= {CROWDED_MEMBERS}, {comparison.elements}, NULL) AS elements"
     divided = _in_divided_buckets(followers, roots).join(suspects, "node")
@@ -142,6 +143,6 @@ def _pairs_across_groups(undecided: DataFrame, comparison: Comparison) -> DataFr
     met = seekers.join(others, ["bucket", "slice"]).where(f"""
         (other_in_largest OR root < other_root)
         AND {_sketches_agree(comparison)}
-        AND {bitmaps_allow(comparison.threshold)}
-        AND NOT exists(buckets, earlier -> earlier < bucket AND array_contains(other_buckets, earlier))""")
+        AND NOT exists(buckets, earlier -> earlier < bucket AND array_contains(other_buckets, earlier))
+        AND {bitmaps_allow(comparison.threshold)}""")
     return met.select("node", "other")

@@ -19,7 +19,7 @@ from ratehouse.llm.union_find import with_roots
 from ratehouse.operators.joins import lookup
 
 # The shingles that are hashed in one row of generated code. Their minima are taken in registers, so the aggregation
-# is visited only once for so many.
+# is visited only once for so many. It must be a power of two.
 SHINGLES_PER_ROW = 16
 
 # The bins of a line's screens that share one group of an aggregation. A group costs far more than a column.
@@ -99,10 +99,11 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     last = f"greatest(length(characters) - {2 * similarity.shingle - 1}, 1)"
     encoded = lines.selectExpr("node", "encode(text, 'UTF-16LE') AS characters")
     rows = encoded.selectExpr("*", f"explode(sequence(1, {last}, {2 * SHINGLES_PER_ROW})) AS start")
+    # A start has no bit in common with an offset, so `|` adds them, without the overflow check of `+`.
     hashed = rows.selectExpr("*", f"{last} AS last").selectExpr(
         "node",
         *(
-            f"xxhash64(substring(characters, least(start + {2 * i}, last), {2 * similarity.shingle})) AS shingle_{i}"
+            f"xxhash64(substring(characters, least(start | {2 * i}, last), {2 * similarity.shingle})) AS shingle_{i}"
             for i in range(SHINGLES_PER_ROW)
         ),
     )
@@ -184,9 +185,10 @@ def _verified(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     one, other = (_shingles(text, similarity) for text in ("text", "other_text"))
     lists = pairs.selectExpr("node", "other", f"stack(1, {one}, {other}) AS (a, b)")
     # A generator with a lambda is interpreted. In one of their own, the set operations are compiled for plain longs.
-    total = "size(array_distinct(a)) + size(array_distinct(b))"
-    sizes = lists.selectExpr("node", "other", f"stack(1, {total}, size(array_union(a, b))) AS (total, either)")
-    return sizes.where(f"(total - either) / either >= {similarity.threshold}D")
+    counted = lists.selectExpr("*", "stack(1, size(array_intersect(a, b))) AS common")
+    # The first size counts repeats and is never the smaller, so the union is built only for pairs that fail with it.
+    unions = ("(size(a) + size(b) - common)", "size(array_union(a, b))")
+    return counted.where(" OR ".join(f"common / {union} >= {similarity.threshold}D" for union in unions))
 
 
 def _keep_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ ROUNDING = 1e-6
 def bitmaps_allow(threshold: float) -> str:
     """A condition on two nodes' `bitmap` and `length`, the most elements that each may have.
 
-    Two bags differ in at least as many elements as their bitmaps do in bits.
+    Two bags differ in at least as many elements as their bitmaps do in bits. Written out term by term, the sum
+    would make a method too long for the JVM to compile.
     """
-    differing = " + ".join(f"bit_count(bitmap[{i}] ^ other_bitmap[{i}])" for i in range(BITMAP_LONGS))
+    differing = "aggregate(zip_with(bitmap, other_bitmap, (a, b) -> bit_count(a ^ b)), 0, (total, n) -> total + n)"
     return f"{differing} <= (length + other_length) * {(1 - threshold) / (1 + threshold)}D + {ROUNDING}D"
 
 

@@ -1,6 +1,7 @@
 """Union-find, banding, line dedup and document near-dedup against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 from string import ascii_lowercase
@@ -13,7 +14,7 @@ from ratehouse.llm.banding import Comparison, colliding_nodes, similar_groups
 from ratehouse.llm.frames import SHUFFLE_CLEANUP, Stages
 from ratehouse.llm.line_dedup import LineSimilarity, dedup_lines
 from ratehouse.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from ratehouse.llm.overlap_bounds import BITMAP_LONGS
+from ratehouse.llm.overlap_bounds import BITMAP_LONGS, bitmaps_allow
 from ratehouse.llm.union_find import find_roots
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, prose, stored_rows, words_of
 
@@ -112,6 +113,17 @@ def test_a_large_group_takes_about_one_comparison_per_member(spark):
     assert sum(compared) <= 2 * 5000
 
 
+def test_bitmaps_are_compared_whole_in_methods_that_the_jvm_compiles(spark, capsys):
+    longest_compiled_method = 8000
+    rows = [(bits, [0] * BITMAP_LONGS, [0] * (BITMAP_LONGS - bits) + [-(2**63)] * bits, 90, 90) for bits in range(40)]
+    columns = "bits int, bitmap array<bigint>, other_bitmap array<bigint>, length bigint, other_length bigint"
+    allowed = spark.createDataFrame(rows, columns).where(bitmaps_allow(0.8)).select("bits")
+    assert sorted(row.bits for row in allowed.collect()) == list(range(21))
+    allowed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= longest_compiled_method
+
+
 @pytest.mark.parametrize(
     ("first", "second"),
     [([1] * 50, [1] * 40 + [0] * 10), ([3, 1, 0], [1, 2, 5]), ([1000], [700]), ([5, 100_000], [9, 30_000])],
