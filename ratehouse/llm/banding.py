@@ -64,7 +64,8 @@ def colliding_nodes(signed: DataFrame) -> DataFrame:
 def similar_groups(suspects: DataFrame, comparison: Comparison, stages: Stages) -> DataFrame:
     """(`node`, `root`) for the nodes that verified links join to a lesser one; it lasts as long as `stages`.
 
-    `suspects` is a stored table of `colliding_nodes` with each node's `sketch`, `bitmap`, `length` and `text`.
+    `suspects` is a stored table of `colliding_nodes` with each node's `sketch`, `bitmap`, `length` and `text`. All but
+    the text may be null for a node whose buckets have two members each; its pairs are then verified unscreened.
     """
 
     def verified(pairs: DataFrame, screen: str = "true") -> DataFrame:
@@ -75,7 +76,7 @@ def similar_groups(suspects: DataFrame, comparison: Comparison, stages: Stages)
 
     followers = stages.hold(_with_centres(suspects, comparison))
     candidates = followers.where("is_candidate").select("node", "other").distinct()
-    roots = find_roots(verified(candidates, bitmaps_allow(comparison.threshold)), stages)
+    roots = find_roots(verified(candidates, f"({bitmaps_allow(comparison.threshold)}) IS NOT FALSE"), stages)
 
     elements = f"if(array_max(places.members) >= {CROWDED_MEMBERS}, {comparison.elements}, NULL) AS elements"
     divided = _in_divided_buckets(followers, roots).join(suspects, "node")
@@ -101,7 +102,7 @@ def _with_centres(suspects: DataFrame, comparison: Comparison) -> DataFrame:
     centres = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node, sketch)) AS centre"))
     others = centres.selectExpr("bucket", "centre.node AS other", "centre.sketch AS other_sketch")
     led = lookup(members, others, ["bucket"]).where("node != other")
-    return led.selectExpr("bucket", "node", "other", f"{_sketches_agree(comparison)} AS is_candidate")
+    return led.selectExpr("bucket", "node", "other", f"({_sketches_agree(comparison)}) IS NOT FALSE AS is_candidate")
 
 
 def _in_divided_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:

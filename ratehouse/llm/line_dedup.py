@@ -5,10 +5,12 @@ candidate pair is linked if its exact Jaccard similarity reaches the threshold,
 the first occurrence stays.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import GOLDEN
@@ -17,6 +19,7 @@ from ratehouse.llm.frames import DOC_ORDER, Stages, keep, let, whole_row
 from ratehouse.llm.overlap_bounds import BITMAP_LONGS
 from ratehouse.llm.union_find import with_roots
 from ratehouse.operators.joins import lookup
+from ratehouse.session import overriding
 
 # The shingles that are hashed in one row of generated code. Their minima are taken in registers, so the aggregation
 # is visited only once for so many. It must be a power of two.
@@ -62,7 +65,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         # The buckets are needed twice. Behind a shuffle of their own they are computed once.
         colliding = colliding_nodes(_band_buckets(distinct, similarity).repartition(F.xxhash64("node")))
         judged = distinct.join(colliding, "node", "left")
-        lines = stages.hold(judged.withColumn("text", F.expr("if(centrality IS NULL, NULL, text)")))
+        with _many_keys(docs.sparkSession):
+            lines = stages.hold(judged.withColumn("text", F.expr("if(centrality IS NULL, NULL, text)")))
         suspects = stages.hold(_with_screens(lines.where("centrality IS NOT NULL"), similarity))
         roots = similar_groups(suspects, _comparison(similarity), stages)
 
@@ -71,12 +75,28 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         return _keep_lines(docs, keep(staying.groupBy("doc_order", "variant").agg(F.collect_list("n").alias("firsts"))))
 
 
+@contextmanager
+def _many_keys(spark: SparkSession) -> Iterator[None]:
+    """Settings for steps whose tasks meet far more keys than an aggregation's fast table holds by default.
+
+    A join is not sorted if adaptive execution has seen that each part of one side is small enough to hash.
+    """
+    part_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with (
+        overriding(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"),
+        overriding(spark, "spark.sql.codegen.aggregate.map.twolevel.partialOnly", "false"),
+        overriding(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", part_size),
+    ):
+        yield
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """The `text` and first place of every line that is not blank. Each task drops its copies before the shuffle."""
     split = docs.selectExpr(*DOCUMENT_KEY, "text").selectExpr(
-        "doc_order", "variant", f"posexplode(transform(split(text, '\\n'), line -> {_trimmed('line')})) AS (n, text)"
+        "doc_order", "variant", "posexplode(split(text, '\\n')) AS (n, text)"
     )
-    lines = split.where("text != ''").selectExpr("*", "xxhash64(text) AS node")
+    trimmed = split.withColumn("text", F.expr(_trimmed("text")))
+    lines = trimmed.where("text != ''").selectExpr("*", "xxhash64(text) AS node")
     numbered = lines.withColumn("copy", F.row_number().over(Window.partitionBy("node").orderBy(*PLACE)))
     return numbered.where("copy = 1").drop("copy")
 
@@ -93,31 +113,39 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Each permutation hashes a shingle's hash again with a 64-bit seed of its own. The minima are thus independent, and
     a pair's chance to share a band depends on its similarity, not on how many shingles it has.
 
+    Each row of shingles is compared with the minima of the line's opening ones. Few hashes lie below those, so the
+    processor predicts nearly every comparison, and the result is still the true minimum of the whole line.
+
     In UTF-16 a shingle is cut out without scanning the text before it. Here, though not when pairs are verified, a
     character beyond U+FFFF therefore counts as two.
     """
-    last = f"greatest(length(characters) - {2 * similarity.shingle - 1}, 1)"
-    encoded = lines.selectExpr("node", "encode(text, 'UTF-16LE') AS characters")
-    rows = encoded.selectExpr("*", f"explode(sequence(1, {last}, {2 * SHINGLES_PER_ROW})) AS start")
-    # A start has no bit in common with an offset, so `|` adds them, without the overflow check of `+`.
-    hashed = rows.selectExpr("*", f"{last} AS last").selectExpr(
-        "node",
-        *(
-            f"xxhash64(substring(characters, least(start | {2 * i}, last), {2 * similarity.shingle})) AS shingle_{i}"
-            for i in range(SHINGLES_PER_ROW)
-        ),
-    )
-    size = similarity.bands * similarity.rows_per_band
+    size, offsets = similarity.bands * similarity.rows_per_band, range(0, 2 * SHINGLES_PER_ROW, 2)
+
+    def shingles(start: str) -> list[str]:
+        # A start has no bit in common with an offset, so `|` adds them, without the overflow check of `+`.
+        return [
+            f"xxhash64(substring(characters, least({start} | {i}, last), {2 * similarity.shingle})) AS shingle_{i}"
+            for i in offsets
+        ]
 
-    def minimum(permutation: int) -> str:
+    def permuted(permutation: int) -> str:
         seed = (permutation + 1) * int(GOLDEN) % 2**64 - 2**63
-        permuted = ", ".join(f"xxhash64(shingle_{i} ^ {seed}L)" for i in range(SHINGLES_PER_ROW))
-        return f"min(least({permuted})) AS minimum_{permutation}"
+        return ", ".join(f"xxhash64(shingle_{i} ^ {seed}L)" for i in offsets)
 
     def bucket(band: int) -> str:
         return f"xxhash64({band}, {', '.join(f'minimum_{i}' for i in range(band, size, similarity.bands))})"
 
-    signatures = hashed.groupBy("node").agg(*(F.expr(minimum(permutation)) for permutation in range(size)))
+    encoded = lines.selectExpr("node", "encode(text, 'UTF-16LE') AS characters").selectExpr(
+        "*", f"greatest(length(characters) - {2 * similarity.shingle - 1}, 1) AS last"
+    )
+    # Written twice, a minimum gets a generated method of its own. One for all would be too long for the JVM to compile.
+    openings = encoded.selectExpr("*", *shingles("1")).selectExpr(
+        *encoded.columns, *(f"least({permuted(i)}) & least({permuted(i)}) AS opening_{i}" for i in range(size))
+    )
+    starts = f"sequence({offsets.stop + 1}, greatest(last, {offsets.stop + 1}), {offsets.stop})"
+    rows = openings.selectExpr("*", f"explode({starts}) AS start").selectExpr("*", *shingles("start"))
+    minima = (f"min(least(opening_{i}, {permuted(i)})) AS minimum_{i}" for i in range(size))
+    signatures = rows.groupBy("node").agg(*map(F.expr, minima))
     return signatures.selectExpr("node", f"array({', '.join(map(bucket, range(similarity.bands)))}) AS buckets")
 
 
@@ -126,8 +154,12 @@ def _with_screens(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     The shingles are dealt out to one bin per long of the bitmap. Each sets a bit there, and the least in a bin is a
     component of the sketch.
+
+    All three are null for a line that shares each of its buckets with just one other. Screening it would cost as much
+    as verifying a pair, so its few pairs are all verified.
     """
-    encoded = lines.repartition("node").selectExpr("node", "encode(text, 'UTF-32') AS characters")
+    contested = lines.where("centrality > 2 * size(buckets)")
+    encoded = contested.repartition("node").selectExpr("node", "encode(text, 'UTF-32') AS characters")
     shingles = encoded.selectExpr("*", f"explode({_starts(similarity)}) AS start").selectExpr(
         "node", f"{_shingle_at_start(similarity)} AS shingle"
     )
@@ -158,7 +190,7 @@ def _with_screens(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.expr(f"array({', '.join(longs)}) AS bitmap"),
         F.expr(f"array({', '.join(sketch)}) AS sketch"),
     )
-    return lines.join(screens, "node")
+    return lines.join(screens, "node", "left")
 
 
 def _comparison(similarity: LineSimilarity) -> Comparison:
@@ -197,7 +229,8 @@ def _keep_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     split = lookup(keyed, firsts, ["doc_order", "variant"], "left").selectExpr(
         "row", "coalesce(firsts, array()) AS firsts", "stack(1, split(row.text, '\\n')) AS lines"
     )
-    blanks = f"array_compact(transform(lines, (line, n) -> if({_trimmed('line')} = '', n, NULL)))"
+    # A blank line sorts before the first visible character, so one comparison settles nearly all lines.
+    blanks = f"array_compact(transform(lines, (line, n) -> if(line < '!' AND {_trimmed('line')} = '', n, NULL)))"
     chosen = split.selectExpr("row", "lines", f"sort_array(concat(firsts, {blanks})) AS kept")
     return chosen.selectExpr(
         "row",

@@ -8,8 +8,10 @@ from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ratehouse.llm import bag_minhash, banding, queries
+from ratehouse.llm import bag_minhash, banding, line_dedup, queries
+from ratehouse.llm.arrays import GOLDEN
 from ratehouse.llm.banding import Comparison, colliding_nodes, similar_groups
 from ratehouse.llm.frames import SHUFFLE_CLEANUP, Stages
 from ratehouse.llm.line_dedup import LineSimilarity, dedup_lines
@@ -250,6 +252,36 @@ def test_the_default_bands_find_nearly_all_similar_short_lines(spark, shorter, l
     assert len(found) >= recall * len(similar)
 
 
+def test_the_bands_hold_the_true_minima_of_lines_of_every_length(spark, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefgé語", k=length)) for length in (*range(1, 80), 5000)] + ["-" * 40 + "the end"]
+    lines = spark.createDataFrame(list(enumerate(texts)), "node bigint, text string")
+    hashed = lines.selectExpr("*", "explode(sequence(1, greatest(length(text) - 7, 1))) AS start").selectExpr(
+        "node", "xxhash64(encode(substring(text, start, 8), 'UTF-16LE')) AS shingle"
+    )
+    minima = [f"min(xxhash64(shingle ^ {n * int(GOLDEN) % 2**64 - 2**63}L))" for n in range(1, 33)]
+    bands = ", ".join(f"xxhash64({band}, {', '.join(minima[band::8])})" for band in range(8))
+    found = line_dedup._band_buckets(lines, LineSimilarity())
+    assert dict(found.collect()) == dict(hashed.groupBy("node").agg(F.expr(f"array({bands})")).collect())
+    found.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_lines_with_one_partner_per_bucket_are_verified_without_screens(spark):
+    rng = random.Random(10)
+    pair, trio = prose(rng, 30), prose(rng, 30)
+    texts = [pair, f"{pair}!", prose(rng, 30), trio, f"{trio}!", f"{trio}?", f"{trio}."]
+    buckets = [[0], [0, 1], [1], [2], [2], [2, 3], [3]]
+    lines = spark.createDataFrame(zip(range(7), buckets, texts), "node bigint, buckets array<bigint>, text string")
+    with Stages(spark) as stages:
+        colliding = colliding_nodes(lines).join(lines.select("node", "text"), "node")
+        suspects = stages.hold(line_dedup._with_screens(colliding, LineSimilarity()))
+        assert sorted(row.node for row in suspects.where("bitmap IS NOT NULL").collect()) == [3, 4, 5]
+        roots = similar_groups(suspects, line_dedup._comparison(LineSimilarity()), stages)
+        assert dict(roots.collect()) == {1: 0, 4: 3, 5: 3, 6: 3}
+
+
 def test_an_empty_corpus_has_no_groups_and_no_lines(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert not lines_left(documents(spark, []))
